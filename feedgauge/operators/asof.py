@@ -1,0 +1,65 @@
+"""Matching events to the nearest earlier or later event with the same key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedgauge.functions.periods import HOUR, MICROSECOND
+from feedgauge.operators.frames import join_null_safe
+
+
+def time_to_nearest(
+    events: DataFrame,
+    keys: Sequence[str],
+    is_probe: Column,
+    forward: bool = False,
+    strict: bool = False,
+    slot: timedelta = HOUR,
+) -> DataFrame:
+    """An as-of join within one table: how far each probe is from the nearest other event of its key.
+
+    No pairs are formed and no key is sorted as a whole. Events at one instant collapse into a row, each
+    ``slot`` of time is searched on its own, and a probe that finds nothing there takes the match that the
+    key's one-row-per-slot summary carries over from other slots.
+
+    Args:
+        is_probe: True on the events that seek a match, false on those that can be matched.
+        forward: Seek the earliest later event instead of the latest earlier one.
+        strict: Do not match an event at the probe's own instant.
+
+    Returns:
+        One row per key and ``event_time`` with probes: their number ``probes``, and ``micros`` to the match
+        or null.
+    """
+    # Searching forward is searching backward on a reversed clock.
+    sign = -1 if forward else 1
+    instants = (
+        events.groupBy(*keys, (sign * F.unix_micros("event_time")).alias("clock"))
+        .agg(F.count_if(is_probe).alias("probes"), F.bool_or(~is_probe).alias("matchable"))
+        .withColumn("mark", F.when(F.col("matchable"), F.col("clock")))
+        .withColumn("slot", F.col("clock") - F.pmod("clock", F.lit(slot // MICROSECOND)))
+        .repartition(*keys, "slot")
+    )
+    so_far = (Window.unboundedPreceding, -1 if strict else Window.currentRow)
+    in_slot = Window.partitionBy(*keys, "slot").orderBy("clock").rowsBetween(*so_far)
+    searched = instants.withColumn("match", F.max("mark").over(in_slot))
+
+    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    unmatched = (F.col("probes") > 0) & F.col("match").isNull()
+    carried = (
+        searched.groupBy(*keys, "slot")
+        .agg(F.max("mark").alias("mark"), F.bool_or(unmatched).alias("needed"))
+        .withColumn("carried", F.max("mark").over(earlier_slots))
+        .where(F.col("needed") & F.col("carried").isNotNull())
+        .select(*keys, "slot", "carried")
+    )
+    return join_null_safe(searched.where("probes > 0"), carried, [*keys, "slot"], "left").select(
+        *keys,
+        F.timestamp_micros(sign * F.col("clock")).alias("event_time"),
+        "probes",
+        (F.col("clock") - F.coalesce("match", "carried")).alias("micros"),
+    )

@@ -1,0 +1,43 @@
+"""Small relational building blocks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few parameter rows, held in the plan itself so that it needs no Python worker."""
+    entries = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(entries.cast(f"array<struct<{schema}>>")))
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows, which the optimizer can drop from joins and unions."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(columns).limit(0)
+
+
+def with_blank_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add an all-null row for each key, so that grouping by the key yields it even without data."""
+    return rows.unionByName(keys, allowMissingColumns=True)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-sided join on equally named keys in which null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``incoming``, which is unique by ``keys``, that ``stored`` does not hold yet.
+
+    The stored side is first narrowed to the incoming keys. A small increment is then broadcast and the
+    stored rows are never shuffled, and a key stored very many times collapses before the anti join.
+    """
+    present = join_null_safe(stored.select(*keys), incoming.select(*keys), keys, "left_semi").distinct()
+    return join_null_safe(incoming, present, keys, "left_anti")

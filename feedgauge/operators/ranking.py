@@ -1,0 +1,72 @@
+"""Order statistics over groups that may be too large to sort in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_RANGES_PER_LOG_UNIT = 512
+_TOP_SHARDS = 256
+
+
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
+    """The first ``n`` rows of each group under a total order, numbered from 1 in column ``rank``.
+
+    Spark trims each group to ``n`` rows before the shuffle, but only up to a configured ``n``. Beyond it,
+    the groups are trimmed in shards first.
+    """
+
+    def first_rows(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return frame.withColumn(rank, position).where(F.col(rank) <= n)
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, [*by, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SHARDS))])
+    return first_rows(rows, by)
+
+
+def value_range(column: str) -> Column:
+    """Cuts numbers of any size and sign into narrow ranges whose order is that of the numbers."""
+    return F.floor(F.signum(column) * F.log1p(F.abs(column)) * _RANGES_PER_LOG_UNIT)
+
+
+def running_totals(rows: DataFrame, by: Sequence[str], part: Column, order: str, weight: Column) -> DataFrame:
+    """Add ``weight_before``, the weight of a group's earlier rows, and ``weight_total``, that of all.
+
+    Rows are ordered by ``part`` and then by ``order``, which must be unique within a part. Each part is
+    summed up in its own task; only the totals of the parts meet in one window.
+    """
+    parts = rows.withColumns({"_part": part, "_weight": weight})
+    group = Window.partitionBy(*by)
+    offsets = (
+        parts.groupBy(*by, "_part")
+        .agg(F.sum("_weight").alias("_weight"))
+        .select(
+            *by,
+            "_part",
+            (F.sum("_weight").over(group.orderBy("_part")) - F.col("_weight")).alias("_offset"),
+            F.sum("_weight").over(group).alias("weight_total"),
+        )
+    )
+    within = F.sum("_weight").over(Window.partitionBy(*by, "_part").orderBy(order)) - F.col("_weight")
+    return (
+        parts.join(offsets, [*by, "_part"])
+        .withColumn("weight_before", F.col("_offset") + within)
+        .drop("_part", "_weight", "_offset")
+    )
+
+
+def exact_median(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+    """The ``median`` per non-null key, from one row per distinct value with its number of occurrences.
+
+    An even number of occurrences gives the mean of the middle two. Null values are skipped.
+    """
+    present = counts.where(F.col(value).isNotNull())
+    ranked = running_totals(present, by, value_range(value), value, F.col(count))
+    starts_by_middle = 2 * F.col("weight_before") <= F.col("weight_total")
+    reaches_middle = 2 * (F.col("weight_before") + F.col(count)) >= F.col("weight_total")
+    return ranked.where(starts_by_middle & reaches_middle).groupBy(*by).agg(F.avg(value).alias("median"))

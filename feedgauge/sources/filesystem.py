@@ -1,0 +1,56 @@
+"""Folder operations through Hadoop's file system API, so that they work wherever Spark can write."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTERS = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The entries under ``folder`` that match a glob pattern, as sorted relative paths."""
+    system, path = _resolve(spark, f"{folder.translate(_GLOB_CHARACTERS)}/{pattern}")
+    depth = pattern.count("/") + 1
+    matches = system.globStatus(path) or ()
+    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
+def make_transient_folder(spark: SparkSession, location: str) -> None:
+    """Create a new folder that goes away when the application exits. An existing one is refused."""
+    system, path = _resolve(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file unless it exists."""
+    system, path = _resolve(spark, location)
+    system.createNewFile(path)
+
+
+def move(spark: SparkSession, origin: str, destination: str) -> None:
+    """Move a file or folder to a path that is not taken yet."""
+    system, target = _resolve(spark, destination)
+    if system.exists(target):
+        raise FileExistsError(destination)
+    if not system.rename(_resolve(spark, origin)[1], target):
+        raise OSError(f"Could not move {origin} to {destination}")
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
