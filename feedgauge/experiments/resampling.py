@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.experiments.inference import side_moments, with_ttest
 from feedgauge.experiments.pairs import PAIR, SIDES, Pair, in_pairs, on_side
-from feedgauge.experiments.units import group_ratio
+from feedgauge.experiments.units import assigned, group_ratio
 from feedgauge.operators.frames import literal_table
 from feedgauge.operators.ranking import running_totals, top_per_group
 from feedgauge.scratch import materialize
@@ -33,8 +33,7 @@ _BROADCAST_UNITS = 1_000_000
 def sample_per_group(units: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """A uniform sample without replacement of ``n`` units per group, or all of a smaller group."""
     shuffled = [F.xxhash64(F.lit(seed), "exp_group", "user_id"), "user_id"]
-    assigned = units.where(F.col("exp_group").isNotNull())
-    return top_per_group(assigned, ["exp_group"], shuffled, n, "position").drop("position")
+    return top_per_group(assigned(units), ["exp_group"], shuffled, n, "position").drop("position")
 
 
 def aa_pvalues(
@@ -95,7 +94,7 @@ def poisson_bootstrap(
     thus gives exactly the same distribution, at a cost that hardly grows with the number of users.
     """
     cells = (
-        units.where(F.col("exp_group").isNotNull())
+        assigned(units)
         .groupBy("exp_group", numerator, denominator)
         .count()
         .withColumn("stream", F.xxhash64(F.lit(seed), "exp_group", numerator, denominator))

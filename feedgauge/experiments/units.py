@@ -36,22 +36,27 @@ def experiment_units(
     return user_metrics(rows, start, end, [*by, "exp_group"])
 
 
+def assigned(units: DataFrame) -> DataFrame:
+    """The units that have a group."""
+    return units.where(F.col("exp_group").isNotNull())
+
+
 def group_sizes(units: DataFrame) -> DataFrame:
     """The number of non-null values in each column, per group."""
     counts = [F.count(name).alias(name) for name in units.columns if name != "exp_group"]
-    return _assigned(units).groupBy("exp_group").agg(*counts)
+    return assigned(units).groupBy("exp_group").agg(*counts)
 
 
 def group_ratio(units: DataFrame, numerator: str = "likes", denominator: str = "views") -> DataFrame:
     """Each group's pooled ``ratio``: a ratio of sums, in which active users weigh more."""
     pooled = F.try_divide(F.sum(numerator), F.sum(denominator))
-    return _assigned(units).groupBy("exp_group").agg(pooled.alias("ratio"))
+    return assigned(units).groupBy("exp_group").agg(pooled.alias("ratio"))
 
 
 def group_summary(units: DataFrame) -> DataFrame:
     """Each group's size and totals, with its pooled CTR beside the plain mean of its users' CTRs."""
     totals = (
-        _assigned(units)
+        assigned(units)
         .groupBy("exp_group")
         .agg(
             F.count("*").alias("units"),
@@ -102,7 +107,3 @@ def linearized_likes(feed: DataFrame, start: date, end: date, pairs: Sequence[Pa
     units = experiment_units(feed, start, end, groups_of(pairs))
     by_lifetime = linearize(in_pairs(units, pairs), lifetime_ctr(feed, [control for control, _ in pairs]))
     return linearize(by_lifetime, group_ratio(units), "linearized_in_window")
-
-
-def _assigned(units: DataFrame) -> DataFrame:
-    return units.where(F.col("exp_group").isNotNull())

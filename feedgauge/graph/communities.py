@@ -6,7 +6,7 @@ the next level. Ties and turns are settled by hashes, so the result is the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import sums
@@ -55,10 +55,10 @@ def _move(arcs: DataFrame, labels: DataFrame, total: int, move: int) -> DataFram
     stays = F.col("label") == F.col("own")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") / total * others_volume
-    luck = F.xxhash64("label")
+    luck = _luck("label", "volume")
     if move == 0:
-        # While all are alone, moving only towards greater hashes lets every node act at once without swaps.
-        allowed = (gain > 0) & (luck > F.xxhash64("own"))
+        # While all are alone, moving only towards luckier nodes lets every node act at once without swaps.
+        allowed = (gain > 0) & (luck > _luck("own", "degree"))
         preference = F.struct("weight", luck)
     else:
         allowed = F.pmod(F.xxhash64(F.lit(move), "node"), F.lit(100)) < _MOVING_PERCENT
@@ -72,3 +72,9 @@ def _move(arcs: DataFrame, labels: DataFrame, total: int, move: int) -> DataFram
         .groupBy("node", "degree")
         .agg(F.max_by("label", preference).alias("label"))
     )
+
+
+def _luck(label: str, volume: str) -> Column:
+    """A fixed random draw per community that favours small ones, so that hubs do not gather everyone."""
+    uniform = (F.pmod(F.xxhash64(label), F.lit(2**53)) + 1) / 2**53
+    return F.log(uniform) * F.col(volume)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import DAY, as_utc
 from feedgauge.operators import kpis
+from feedgauge.operators.adhoc import query_logs
 from feedgauge.operators.alerts import THRESHOLD, current_alerts
 from feedgauge.operators.monitoring import day_overlay, monitor_metrics
 from feedgauge.operators.series import metric_series
@@ -70,6 +72,13 @@ def check_alerts(
     return published
 
 
+def ask_logs(
+    spark: SparkSession, feed: Readable, messages: Readable, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run an analyst's SQL over ``feed_actions`` and ``message_actions``, binding its ``:name`` parameters."""
+    return query_logs(read_feed(spark, feed), read_messages(spark, messages), sql, parameters)
+
+
 def _publish_trends(series: DataFrame, target: str, report_date: date) -> DataFrame:
     complete_days = kpis.app_overview_daily(series)
     overview = publish_results(complete_days, f"{target}/overview", "report_date", report_date)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,7 @@ def query_logs(
     ``:name`` markers are bound to ``parameters`` as typed values, so a value is never read as SQL. The two
     names exist only inside this query: views or tables of the session with the same names are not affected.
     """
-    spark = feed.sparkSession
-    suffix = uuid.uuid4().hex
-    logs = {"feed_actions": feed, "message_actions": messages}
-    for name, log in logs.items():
-        log.select("*").createTempView(f"{name}_{suffix}")
-    try:
-        names = ", ".join(f"{name} AS (TABLE {name}_{suffix})" for name in logs)
-        return spark.sql(f"WITH {names} ({sql.rstrip().rstrip(';')}\n)", args=dict(parameters or {}))
-    finally:
-        for name in logs:
-            spark.catalog.dropTempView(f"{name}_{suffix}")
+    # Spark puts the frames in by formatting the text, so the query's own braces are doubled.
+    query = sql.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    scoped = "WITH feed_actions AS (TABLE {feed}), message_actions AS (TABLE {messages}) (" + query + "\n)"
+    return feed.sparkSession.sql(scoped, dict(parameters or {}), feed=feed, messages=messages)

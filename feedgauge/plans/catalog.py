@@ -20,3 +20,15 @@ def all_plans() -> dict[str, Plan]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_plan(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run a ready-made plan on a data folder; with ``target``, also store its result in that new folder."""
+    plans = all_plans()
+    if name not in plans:
+        raise ValueError(f"Unknown plan {name!r}; choose from {', '.join(plans)}")
+    result = plans[name](spark, data_dir)
+    if target is None:
+        return result
+    result.write.parquet(target)
+    return spark.read.parquet(target)

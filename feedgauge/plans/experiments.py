@@ -74,8 +74,8 @@ def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each metric in each group."""
-    percents = [5, 25, 50, 75, 95, 99]
-    return metric_quantiles(_test_units(spark, data_dir), units.UNIT_METRICS, percents, by=["exp_group"])
+    grouped = units.assigned(_test_units(spark, data_dir))
+    return metric_quantiles(grouped, units.UNIT_METRICS, [5, 25, 50, 75, 95, 99], by=["exp_group"])
 
 
 def smoothed_ctr_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order, and running SQL on a data folder."""
 
+import hashlib
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -24,6 +26,16 @@ def database(data_dir):
     return connection
 
 
+def files_in(folder):
+    """The data files under a folder. Rewriting one changes its name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def md5_group(identifier, salt, n_groups):
+    """A hash split computed with Python's big integers."""
+    return int.from_bytes(hashlib.md5(f"{identifier}-{salt}".encode()).digest(), "big") % n_groups
+
+
 def rows_of(frame, *columns):
     """A frame's rows as tuples in a fixed order."""
     return _ordered((frame.select(*columns) if columns else frame).collect())

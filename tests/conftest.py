@@ -6,6 +6,11 @@ import time
 import pytest
 
 from feedgauge.session import build_session
+from tests.awkward import write_awkward_tables, write_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to take sample tables from")
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +29,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Every plan that has a statement in SQL returns exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -12,9 +13,32 @@ def statement_of(plan):
     return getattr(import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
 
 
-STATED = {name: plan for name, plan in all_plans().items() if statement_of(plan)}
+PLANS = all_plans()
+STATED = [name for name, plan in PLANS.items() if statement_of(plan)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons a few at a time, since each alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(PLANS[name](spark, folder), statement_of(PLANS[name]), folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_plan_matches_sql]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
+def test_plan_without_sql_copes_with_empty_logs(spark, empty_dir, name):
+    fixed_rows = {"aa_pvalues": 10_000, "aa_test_job": 1, "bootstrap_lift_interval": 2, "bucket_forecast": 2016}
+    assert len(PLANS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), statement_of(STATED[name]), data_dir)
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])
+def test_plan_matches_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
