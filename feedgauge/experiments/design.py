@@ -12,6 +12,7 @@ from feedgauge.experiments.inference import sample_variance
 from feedgauge.functions.hashing import hash_group
 from feedgauge.functions.measures import each_metric
 from feedgauge.operators.frames import literal_table, with_blank_rows
+from feedgauge.session import shuffle_partitions
 
 SALT = "exp_mess_1"
 N_GROUPS = 5
@@ -99,15 +100,13 @@ def _contingency_cells(users: DataFrame, plans: DataFrame) -> DataFrame:
     ids = F.lit([split.experiment_id for split in splits]).cast("array<long>")
     groups = F.array(*(hash_group("user_id", split.salt, split.n_groups) for split in splits))
     later_groups = F.slice("groups", F.col("first") + 2, len(splits))
-    return (
-        users.select(groups.cast("array<int>").alias("groups"))
+    cells = (
+        users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+        .select(groups.cast("array<int>").alias("groups"))
         .select("groups", F.posexplode_outer("groups").alias("first", "row"))
         .select("first", "row", F.posexplode(later_groups).alias("gap", "column"))
-        .groupBy(
-            F.get(ids, "first").alias("experiment_a"),
-            F.get(ids, F.col("first") + F.col("gap") + 1).alias("experiment_b"),
-            "row",
-            "column",
-        )
+        .groupBy("first", "gap", "row", "column")
         .count()
     )
+    second = F.col("first") + F.col("gap") + 1
+    return cells.withColumns({"experiment_a": F.get(ids, "first"), "experiment_b": F.get(ids, second)})

@@ -10,21 +10,19 @@ from feedgauge.experiments.units import UNIT_METRICS
 from feedgauge.functions.distributions import normal_two_sided
 from feedgauge.functions.measures import ctr, each_metric, likes_and_views
 from feedgauge.operators.frames import with_blank_rows
+from feedgauge.operators.skew import join_lookup
 
 ARMS = ("control", "treatment")
 
 
 def plan_rows(feed: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each feed row once per plan and ``arm`` that its group and date belong to; a null end is open.
-
-    Spark broadcasts the plans after checking their stored size, so the log is not shuffled here.
-    """
+    """Each feed row once per plan and ``arm`` that its group and date belong to; a null end is open."""
     each_arm = F.array(
         *(F.struct(F.lit(arm).alias("arm"), F.col(f"{arm}_group").alias("exp_group")) for arm in ARMS)
     )
     arms = plans.select("experiment_id", "start_date", "end_date", F.inline(each_arm))
     running = F.col("event_date").between(F.col("start_date"), F.coalesce("end_date", "event_date"))
-    return feed.join(arms, "exp_group").where(running)
+    return join_lookup(feed, arms, ["exp_group"]).where(running)
 
 
 def plan_units(feed: DataFrame, plans: DataFrame) -> DataFrame:

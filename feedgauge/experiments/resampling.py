@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.inference import side_moments, with_ttest
 from feedgauge.experiments.pairs import PAIR, SIDES, Pair, in_pairs, on_side
 from feedgauge.experiments.units import assigned, group_ratio
-from feedgauge.operators.frames import literal_table
 from feedgauge.operators.ranking import running_totals, top_per_group
 from feedgauge.scratch import materialize
-from feedgauge.session import shuffle_partitions
+from feedgauge.session import task_slots
 
 SEED = 42
 SAMPLE_SIZE = 500
@@ -61,7 +60,7 @@ def aa_pvalues(
     lookup = numbered.select((first_position + F.col("weight_before")).alias("position"), "side", metric)
     strategy = "broadcast" if sum(sizes.values()) <= _BROADCAST_UNITS else "merge"
 
-    trials = spark.range(replicates, numPartitions=min(replicates, shuffle_partitions(spark)))
+    trials = spark.range(replicates, numPartitions=min(replicates, task_slots(spark)))
     trials = trials.select(F.col("id").cast("int").alias("replicate"))
     samples = _draw_positions(trials, sizes, n, seed).join(lookup.hint(strategy), "position")
     moments = trials.join(side_moments(samples, metric, ["replicate"]), "replicate", "left")
@@ -99,7 +98,7 @@ def poisson_bootstrap(
         .count()
         .withColumn("stream", F.xxhash64(F.lit(seed), "exp_group", numerator, denominator))
         .fillna(0, [numerator, denominator])
-        .repartition(shuffle_partitions(units.sparkSession), "stream")
+        .repartition(task_slots(units.sparkSession), "stream")
     )
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.pairs import Pair, groups_of, in_pairs
 from feedgauge.functions.measures import ctr, likes_and_views, sums
 from feedgauge.functions.periods import on_days
+from feedgauge.operators.skew import join_salted
 
 SMOOTHING = 5.0
 UNIT_METRICS = ("likes", "views", "ctr")
@@ -70,7 +71,7 @@ def group_summary(units: DataFrame) -> DataFrame:
 
 def with_group_ctr(units: DataFrame) -> DataFrame:
     """The units that have a group, each with that group's pooled CTR as ``group_ctr``."""
-    return units.join(group_ratio(units).withColumnRenamed("ratio", "group_ctr"), "exp_group")
+    return join_salted(assigned(units), group_ratio(units).withColumnRenamed("ratio", "group_ctr"), ["exp_group"])
 
 
 def smoothed_ctr(units: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
@@ -95,7 +96,7 @@ def linearize(paired_units: DataFrame, ratios: DataFrame, name: str = "linearize
     """
     controls = ratios.select(F.col("exp_group").alias("group_a"), "ratio")
     surplus = F.col("likes") - F.col("ratio") * F.col("views")
-    return paired_units.join(controls, "group_a", "left").withColumn(name, surplus).drop("ratio")
+    return join_salted(paired_units, controls, ["group_a"], "left").withColumn(name, surplus).drop("ratio")
 
 
 def linearized_likes(feed: DataFrame, start: date, end: date, pairs: Sequence[Pair]) -> DataFrame:

@@ -20,6 +20,6 @@ def strict_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp"))
 
 
-def json_value(value: Column, json_type: str, data_type: DataType) -> Column:
-    """A variant's value if it has the given type and fits ``data_type``; null otherwise."""
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(data_type))
+def json_string(value: Column) -> Column:
+    """A variant's text if it is a string; null otherwise."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -34,6 +34,11 @@ def floor_time(moment: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
     return _EPOCH + (as_utc(moment) - _EPOCH) // width * width
 
 
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970 began."""
+    return (as_utc(moment) - _EPOCH) // MICROSECOND
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal that does not depend on the zone of the Python process."""
     return F.lit(as_utc(moment))

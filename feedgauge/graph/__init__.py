@@ -1 +1,5 @@
-"""Algorithms on the graph of who writes to whom. Every pass ends in a table on shared storage."""
+"""Algorithms on the graph of who writes to whom. Every pass ends in a table on shared storage.
+
+Totals per node or label are stored before they are joined back, too: adaptive execution splits a hub's side
+of a join only if the other side is freshly shuffled, not if it comes straight from an aggregate on that key.
+"""

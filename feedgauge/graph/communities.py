@@ -37,7 +37,7 @@ def message_communities(messages: DataFrame) -> DataFrame:
     """Each user's community, named by its least user id, with their ``contacts`` and those inside it."""
     arcs = both_directions(materialize(contact_edges(messages).drop("mutual"), "edges"))
     members = find_communities(arcs.withColumn("weight", F.lit(1)))
-    names = members.groupBy("label").agg(F.min("node").alias("name")).toDF("node", "label")
+    names = materialize(members.groupBy("label").agg(F.min("node")).toDF("node", "label"), "names")
     named = materialize(relabelled(members, "label", names), "communities")
     ends = relabelled(relabelled(arcs.withColumn("user_id", F.col("node")), "node", named), "neighbour", named)
     return ends.groupBy("user_id", F.col("node").alias("community_id")).agg(
@@ -50,7 +50,7 @@ def _move(arcs: DataFrame, labels: DataFrame, total: int, move: int) -> DataFram
     neighbours = labels.select(F.col("node").alias("neighbour"), "label")
     ties = arcs.where("node != neighbour").join(neighbours, "neighbour").select("node", "label", "weight")
     options = ties.unionByName(labels.select("node", "label", F.lit(0).alias("weight")))
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    volumes = materialize(labels.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
 
     stays = F.col("label") == F.col("own")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)

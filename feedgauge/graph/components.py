@@ -38,7 +38,7 @@ def contact_clusters(messages: DataFrame) -> DataFrame:
     clusters = members.groupBy("label").agg(
         F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "label").drop("label")
+    return members.join(materialize(clusters, "clusters"), "label").drop("label")
 
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:

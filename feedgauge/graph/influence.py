@@ -15,44 +15,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
+from feedgauge.operators.frames import with_blank_rows
 from feedgauge.scratch import materialize
 
 _STEPS_PER_PASS = 10
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
-def influence_rank(messages: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """Each account's PageRank ``score``, weighted by messages, within a relative error of ``tolerance``."""
+def influence_rank(
+    messages: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, shard_links: int = 100_000
+) -> DataFrame:
+    """Each account's PageRank ``score``, weighted by messages, within a relative error of ``tolerance``.
+
+    An account that writes to more than ``shard_links`` others has its links spread over several tasks.
+    """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    links = materialize(_links(messages, damping), "links")
-    state = links.where("stays").select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias(_RESIDUALS[0]))
+    links = materialize(_links(messages, damping, shard_links), "links")
+    sharded = not links.where("shards > 1").isEmpty()
+    start = {"score": F.lit(0.0), _RESIDUALS[0]: F.lit(1.0)}
+    state = links.where("shards IS NOT NULL").select("node", "shards").withColumns(start)
     greatest = 1.0
     while greatest > tolerance / 2:
         for step in range(_STEPS_PER_PASS):
-            state = _push(state, links, step)
+            state = _push(state, links, step, sharded)
         state, greatest = _extrapolate(materialize(state, "ranks"))
     share = F.col("score") / state.agg(F.sum("score")).scalar()
     return state.select(F.col("node").alias("user_id"), share.alias("score"))
 
 
-def _links(messages: DataFrame, damping: float) -> DataFrame:
-    """The damped ``share`` that each node passes to each ``target``, and a loop that its state ``stays`` on."""
+def _links(messages: DataFrame, damping: float, shard_links: int) -> DataFrame:
+    """The damped ``share`` that each node passes to each ``target``, and a loop that its state stays on.
+
+    A node's links are cut into shards of about ``shard_links``. Only the loop has their number, ``shards``.
+    """
     to_others = messages.where(F.col("user_id") != F.col("receiver_id"))
     counts = to_others.groupBy(F.col("user_id").alias("node"), F.col("receiver_id").alias("target")).count()
     counts = materialize(counts, "counts")
-    sent = counts.groupBy("node").agg(F.sum("count").alias("sent"))
-    shares = counts.join(sent, "node").select("node", "target", (damping * F.col("count") / F.col("sent")).alias("share"))
-    nodes = counts.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    return shares.unionByName(loops).withColumn("stays", F.col("node") == F.col("target"))
-
-
-def _push(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    shards = F.floor(F.count("target") / shard_links) + 1
+    ends = with_blank_rows(counts, counts.select(F.col("target").alias("node")))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("count").alias("sent"), shards.alias("shards")), "nodes")
+    shares = counts.join(nodes, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+        "target",
+        (damping * F.col("count") / F.col("sent")).alias("share"),
+    )
+    loops = nodes.drop("sent").withColumns({"shard": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)})
+    return shares.unionByName(loops, allowMissingColumns=True)
+
+
+def _push(state: DataFrame, links: DataFrame, step: int, sharded: bool) -> DataFrame:
     """Add the next residual. Earlier columns travel on the loops, so that the plan uses ``state`` only once."""
-    kept = [F.expr(f"max(if(stays, {name}, null)) AS {name}") for name in ("score", *_RESIDUALS[: step + 1])]
-    pushed = F.sum(F.col("share") * F.col(_RESIDUALS[step])).alias(_RESIDUALS[step + 1])
-    return links.join(state, "node").groupBy(F.col("target").alias("node")).agg(*kept, pushed)
+    key = ["node"]
+    if sharded:
+        state, key = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))), [*key, "shard"]
+    earlier = ("score", *_RESIDUALS[: step + 1])
+    return (
+        links.join(state.drop("shards"), key)
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.max("shards").alias("shards"),
+            *(F.expr(f"max(nvl2(shards, {name}, null)) AS {name}") for name in earlier),
+            F.sum(F.col("share") * F.col(_RESIDUALS[step])).alias(_RESIDUALS[step + 1]),
+        )
+    )
 
 
 def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:

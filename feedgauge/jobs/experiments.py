@@ -1,8 +1,11 @@
-"""Experiment jobs. Each returns its result as stored; histograms are stored beside it for plotting."""
+"""Experiment jobs. Each returns its result as stored; histograms are stored beside it for plotting.
+
+Results are kept by their dates and groups, and assignments by their salt, so a rerun replaces only its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,8 @@ def assign_users(
 ) -> DataFrame:
     """Split all users of the app into groups by a salted hash, and store the assignment."""
     users = design.app_users(read_feed(spark, feed), read_messages(spark, messages))
-    return tables.write_table(design.assign_groups(users, "user_id", salt, n_groups), target)
+    assignment = design.assign_groups(users, "user_id", salt, n_groups)
+    return tables.publish_results(assignment, target, "split", tables.label_of(salt, n_groups))
 
 
 def assign_contact_clusters(
@@ -44,7 +48,8 @@ def assign_contact_clusters(
 ) -> DataFrame:
     """Split senders by whole clusters of mutual contacts, so that a treatment cannot leak between groups."""
     clusters = contact_clusters(read_messages(spark, messages))
-    return tables.write_table(design.assign_groups(clusters, "cluster_id", salt, n_groups), target)
+    assignment = design.assign_groups(clusters, "cluster_id", salt, n_groups)
+    return tables.publish_results(assignment, target, "split", tables.label_of(salt, n_groups))
 
 
 def sample_users(
@@ -71,11 +76,12 @@ def aa_test(
     seed: int = resampling.SEED,
 ) -> DataFrame:
     """Check a split: about 5% of subsamples from two untreated groups should differ significantly in CTR."""
+    publish = _publisher(target, start, end, [groups])
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     tests = resampling.aa_pvalues(units, "ctr", groups, replicates, sample_size, seed)
-    stored = tables.write_table(tests, f"{target}/replicates")
-    tables.write_table(histogram(stored, "p_value", _REPLICATE_BINS), f"{target}/histogram")
-    return tables.write_table(resampling.false_positive_rate(stored), f"{target}/result")
+    stored = publish(tests, "replicates")
+    publish(histogram(stored, "p_value", _REPLICATE_BINS), "histogram")
+    return publish(resampling.false_positive_rate(stored), "result")
 
 
 def smoothed_ctr_test(
@@ -88,15 +94,16 @@ def smoothed_ctr_test(
     alpha: float = SMOOTHING,
 ) -> DataFrame:
     """Test control against treatment on CTR that is smoothed towards each group's pooled rate."""
+    publish = _publisher(target, start, end, [groups])
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     smoothed = materialize(smoothed_ctr(units, alpha), "smoothed")
     shapes = metric_histograms(smoothed, ["ctr", "smoothed_ctr"], by=["exp_group"])
-    tables.write_table(shapes, f"{target}/histogram")
+    publish(shapes, "histogram")
 
     rates = [F.max(on_side(side, "group_ctr")).alias(f"pooled_ctr_{side}") for side in SIDES]
     pooled = in_pairs(smoothed, [groups], keep_empty=True).groupBy(*PAIR).agg(*rates)
     result = pooled.join(welch_ttest(smoothed, "smoothed_ctr", [groups]), list(PAIR))
-    return tables.write_table(result, f"{target}/result")
+    return publish(result, "result")
 
 
 def bootstrap_ctr(
@@ -110,10 +117,11 @@ def bootstrap_ctr(
     seed: int = resampling.SEED,
 ) -> DataFrame:
     """Bootstrap the pooled CTR of control and treatment, to show how far apart the two are."""
+    publish = _publisher(target, start, end, [groups])
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     drawn = resampling.poisson_bootstrap(units, replicates=replicates, seed=seed)
-    stored = tables.write_table(drawn.withColumnRenamed("ratio", "ctr"), f"{target}/replicates")
-    tables.write_table(histogram(stored, "ctr", _REPLICATE_BINS, ["exp_group"]), f"{target}/histogram")
+    stored = publish(drawn.withColumnRenamed("ratio", "ctr"), "replicates")
+    publish(histogram(stored, "ctr", _REPLICATE_BINS, ["exp_group"]), "histogram")
     return stored
 
 
@@ -121,12 +129,13 @@ def linearized_likes_test(
     spark: SparkSession, feed: Readable, target: str, start: date, end: date, pairs: Sequence[Pair]
 ) -> DataFrame:
     """Test each pair on linearized likes, and tell whether that metric is more sensitive than raw CTR."""
+    publish = _publisher(target, start, end, pairs)
     log = read_feed(spark, feed)
     controls = materialize(lifetime_ctr(log, [control for control, _ in pairs]), "controls")
     units = in_pairs(experiment_units(log, start, end, groups_of(pairs)), pairs)
     linearized = materialize(linearize(units, controls), "linearized")
     shapes = histogram(linearized, "linearized_likes", by=[*PAIR, "exp_group"])
-    tables.write_table(shapes, f"{target}/histogram")
+    publish(shapes, "histogram")
 
     every_pair = with_blank_rows(linearized, pair_sides(spark, pairs))
     result = (
@@ -134,7 +143,7 @@ def linearized_likes_test(
         .join(controls.toDF("group_a", "control_ctr"), "group_a", "left")
         .select(*PAIR, "control_ctr", *TEST_COLUMNS, "p_value_ctr", "improved")
     )
-    return tables.write_table(result, f"{target}/result")
+    return publish(result, "result")
 
 
 def experiment_scorecard(spark: SparkSession, feed: Readable, plans: Readable, target: str) -> DataFrame:
@@ -142,3 +151,8 @@ def experiment_scorecard(spark: SparkSession, feed: Readable, plans: Readable, t
     card = portfolio.scorecard(read_feed(spark, feed), read_declared(spark, plans, schemas.EXPERIMENT_PLANS))
     tables.overwrite_partitions(card, target, ["experiment_id"], summary=True)
     return tables.read_table(spark, target, card.schema)
+
+
+def _publisher(target: str, start: date, end: date, pairs: Sequence[Pair]) -> Callable[[DataFrame, str], DataFrame]:
+    compared = "_".join(f"{control}vs{treatment}" for control, treatment in pairs)
+    return tables.publisher(target, "test", tables.label_of(start, end, compared))

@@ -72,20 +72,21 @@ def import_slices(spark: SparkSession, slices: Readable, target: str) -> None:
     tables.overwrite_partitions(rows, target, ["event_date"], summary=True)
 
 
-def repair_slice_table(spark: SparkSession, slices: Readable, target: str) -> DataFrame:
+def repair_slice_table(spark: SparkSession, slices: Readable, target: str, run_date: date) -> DataFrame:
     """Clean a slice table that retries appended to, and return the repaired rows.
 
-    Writes the tables ``repaired``, ``dropped`` (the surplus rows) and ``reload`` (the days within the
-    table's span that are incomplete or missing) under ``target``. The input is left as it is.
+    Publishes ``repaired``, ``dropped`` (the surplus rows) and ``reload`` (the days within the table's span
+    that are incomplete or missing) under the run date. The input is left as it is.
     """
+    publish = tables.publisher(target, "run_date", run_date)
     stored = read_declared(spark, slices, schemas.SLICES)
-    repaired = tables.write_table(repair_slices(stored), f"{target}/repaired")
-    tables.write_table(stored.exceptAll(repaired.select(stored.columns)), f"{target}/dropped")
+    repaired = publish(repair_slices(stored), "repaired")
+    publish(stored.exceptAll(repaired.select(stored.columns)), "dropped")
 
     days = repaired.select("event_date", "day_complete").distinct()
     reason = F.when(F.col("day_complete").isNull(), "missing").when(~F.col("day_complete"), "incomplete")
     calendar = spanning_calendar(repaired, "event_date", DAY).join(days, "event_date", "left")
-    tables.write_table(calendar.select("event_date", reason.alias("reason")).dropna(), f"{target}/reload")
+    publish(calendar.select("event_date", reason.alias("reason")).dropna(), "reload")
     return repaired
 
 

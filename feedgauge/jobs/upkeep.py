@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import days_before, instant
+from feedgauge.functions.periods import days_before, epoch_micros
+from feedgauge.operators.frames import empty_frame
 from feedgauge.operators.quality import published_and_restated
 from feedgauge.operators.registry import merge_into_registry
 from feedgauge.operators.sketches import daily_user_sketches
@@ -16,6 +17,7 @@ from feedgauge.operators.tallies import pool_logs
 from feedgauge.scratch import materialize
 from feedgauge.sources import filesystem, tables
 from feedgauge.sources.logs import Readable, read_feed, read_messages
+from feedgauge.sources.schemas import USER_REGISTRY
 
 logger = logging.getLogger(__name__)
 
@@ -53,25 +55,29 @@ def update_user_registry(
 ) -> DataFrame:
     """Merge the rows that arrived since the last update, and before ``until``, into the user registry.
 
-    Each update commits a new snapshot named after the latest ``loaded_at`` that it counts, and the next one
-    starts from there. A repeated update thus finds nothing to add, and a failed one leaves the previous
+    Each update commits a new snapshot named after the ``loaded_at`` that it is complete through, and the next
+    one starts from there. A repeated update thus finds nothing to add, and a failed one leaves the previous
     snapshot in force. While the logs are being loaded, choose an ``until`` that loading has passed.
     """
     logs = [read_feed(spark, feed), read_messages(spark, messages)]
     snapshots = filesystem.find(spark, target, f"{_SNAPSHOT}=*/_SUCCESS")
     merged = max((int(name.split("/")[0].split("=")[1]) for name in snapshots), default=None)
-    registry = None
+    registry = empty_frame(spark, USER_REGISTRY)
     if merged is not None:
-        registry = spark.read.parquet(f"{target}/{_SNAPSHOT}={merged}")
-        logs = [log.where(F.col("loaded_at") > F.timestamp_micros(F.lit(merged))) for log in logs]
-    if until is not None:
-        logs = [log.where(F.col("loaded_at") < instant(until)) for log in logs]
-
-    latest = pool_logs(*logs).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    if latest is None:
-        logger.info("No rows have arrived since the last update")
-        return merge_into_registry(None, *logs) if registry is None else registry
-    return tables.write_table(merge_into_registry(registry, *logs), f"{target}/{_SNAPSHOT}={latest}")
+        registry = tables.read_partitions(spark, target, USER_REGISTRY, _SNAPSHOT, [merged])
+        logs = [log.where(~_loaded_through(merged)) for log in logs]
+
+    if until is None:
+        through = pool_logs(*logs).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    else:
+        through = epoch_micros(until) - 1
+    if through is None or (merged is not None and through <= merged):
+        logger.info("The registry is up to date")
+        return registry
+    increment = [log.where(_loaded_through(through)) for log in logs]
+    updated = tables.publish_results(merge_into_registry(registry, *increment), target, _SNAPSHOT, through)
+    filesystem.touch(spark, f"{target}/{_SNAPSHOT}={through}/_SUCCESS")
+    return updated
 
 
 def store_user_sketches(
@@ -84,3 +90,7 @@ def store_user_sketches(
     sketches = daily_user_sketches(*logs)
     tables.overwrite_partitions(sketches, target, ["event_date"], summary=True)
     return tables.read_table(spark, target, sketches.schema)
+
+
+def _loaded_through(micros: int) -> Column:
+    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))

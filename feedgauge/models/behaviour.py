@@ -14,8 +14,6 @@ from feedgauge.models.fitting import fit_clusters, fit_probability
 from feedgauge.operators.tallies import pool_logs, sum_tallies
 from feedgauge.scratch import materialize
 
-ATTRIBUTES = ("os", "gender", "age", "source")
-
 _FOLDS = 5
 # A user's or post's like rate starts from this many imagined views at the overall rate.
 _PRIOR_VIEWS = 20

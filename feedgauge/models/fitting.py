@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import logistic, weighted_sum
 from feedgauge.scratch import cached, materialize
-from feedgauge.session import shuffle_partitions
 
 _FEATURE_STEP = 0.02
+_POINTS_PER_TASK = 100_000
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
@@ -43,7 +44,10 @@ def fit_clusters(points: DataFrame, features: Sequence[str], k: int, restarts: i
     fixed to make reruns agree.
     """
     spark = points.sparkSession
-    distinct = points.groupBy(*features).count().repartition(shuffle_partitions(spark), *features)
+    size = points.count()
+    if size == 0:
+        return F.lit(0)
+    distinct = points.groupBy(*features).count().repartition(math.ceil(size / _POINTS_PER_TASK), *features)
     vectors = distinct.sortWithinPartitions(*features).select(
         array_to_vector(F.array(*features)).alias("features"), "count"
     )
@@ -54,8 +58,7 @@ def fit_clusters(points: DataFrame, features: Sequence[str], k: int, restarts: i
         return float(f"{model.summary.trainingCost:.9g}"), sorted(map(list, model.clusterCenters()))
 
     with cached(vectors), ThreadPoolExecutor(restarts) as pool:
-        if vectors.count() == 0:
-            return F.lit(0)
+        vectors.count()
         runs = list(pool.map(inheritable_thread_target(spark)(run), range(restarts)))
     _, centres = min(runs, key=lambda outcome: outcome[0])
     closeness = F.array(*(weighted_sum(features, centre) - np.dot(centre, centre) / 2 for centre in centres))

@@ -22,6 +22,8 @@ from feedgauge.session import shuffle_partitions
 
 _RANK = 10
 _ALS_ITERATIONS = 5
+_LEAST_BLOCKS = 8
+_LIKES_PER_BLOCK = 5_000_000
 _EVERYONE = -1
 # A like of today is worth this many points. Whole points add up the same in any order.
 _FRESH_LIKE_POINTS = 1024
@@ -52,7 +54,8 @@ def recommend_posts(
     fallback = F.col("chart") == _EVERYONE
     score = F.when(fallback, -1.0 - F.col("position")).otherwise(F.col("points") / _FRESH_LIKE_POINTS)
     candidates = (
-        readers.withColumn("position", depth)
+        readers.repartition(shuffle_partitions(feed.sparkSession), "user_id")
+        .withColumn("position", depth)
         .join(charts, ["chart", "position"])
         .groupBy("user_id", "post_id")
         .agg(F.max(score).alias("score"))
@@ -65,12 +68,13 @@ def recommend_posts(
 def _taste_groups(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each user's number of ``liked`` posts and ``taste`` group."""
     users = likes.groupBy("user_id").agg(F.count("*").alias("liked"))
-    if likes.isEmpty():
+    size = likes.count()
+    if size == 0:
         return users.withColumn("taste", F.lit(0))
     # ALS takes 32-bit ids. Ids whose hashes collide share a vector, but keep their own likes and lists.
     ratings = likes.select(F.hash("user_id").alias("user"), F.hash("post_id").alias("item"))
     factorization = ALS(rank=_RANK, maxIter=_ALS_ITERATIONS, implicitPrefs=True, alpha=10.0, seed=seed)
-    factorization.setNumBlocks(shuffle_partitions(likes.sparkSession))
+    factorization.setNumBlocks(max(_LEAST_BLOCKS, size // _LIKES_PER_BLOCK))
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     axes = {f"axis_{i}": F.zeroifnull(F.try_divide(F.col("features")[i], "length")) for i in range(_RANK)}
     factors = factorization.fit(ratings.withColumn("rating", F.lit(1.0))).userFactors.withColumn("length", length)

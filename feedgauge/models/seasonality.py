@@ -79,7 +79,7 @@ def bucket_forecast(
 ) -> DataFrame:
     """A ``forecast`` for each quarter hour of the week from ``as_of`` on, learned from the weeks before.
 
-    The ``actual`` count and that of a ``week_ago`` stand beside it, to judge it against the alert rule's
+    The ``actual`` count and that of a ``week_ago`` stand beside it, to compare it with the alert rule's
     own baseline.
     """
     start, end = midnight(as_of) - history_weeks * WEEK, midnight(as_of) + WEEK

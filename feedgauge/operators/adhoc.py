@@ -18,4 +18,6 @@ def query_logs(
     # Spark puts the frames in by formatting the text, so the query's own braces are doubled.
     query = sql.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
     scoped = "WITH feed_actions AS (TABLE {feed}), message_actions AS (TABLE {messages}) (" + query + "\n)"
-    return feed.sparkSession.sql(scoped, dict(parameters or {}), feed=feed, messages=messages)
+    # It then drops their temporary views, and with them any cache of an identical plan.
+    views = {"feed": feed.where("true"), "messages": messages.where("true")}
+    return feed.sparkSession.sql(scoped, dict(parameters or {}), **views)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import HOUR, MICROSECOND
+from feedgauge.functions.measures import sums
+from feedgauge.functions.periods import MICROSECOND, QUARTER_HOUR
 from feedgauge.operators.frames import join_null_safe
+from feedgauge.operators.skew import split_hot_keys
+
+_SLOT_MICROS = QUARTER_HOUR // MICROSECOND
 
 
 def time_to_nearest(
@@ -18,13 +21,12 @@ def time_to_nearest(
     is_probe: Column,
     forward: bool = False,
     strict: bool = False,
-    slot: timedelta = HOUR,
+    hot_rows: int = 200_000,
 ) -> DataFrame:
     """An as-of join within one table: how far each probe is from the nearest other event of its key.
 
-    No pairs are formed and no key is sorted as a whole. Events at one instant collapse into a row, each
-    ``slot`` of time is searched on its own, and a probe that finds nothing there takes the match that the
-    key's one-row-per-slot summary carries over from other slots.
+    No pairs are formed. An ordinary key takes one shuffle and one sort; a key with more than about
+    ``hot_rows`` events is cut into slots of time, which are searched in different tasks.
 
     Args:
         is_probe: True on the events that seek a match, false on those that can be matched.
@@ -32,34 +34,44 @@ def time_to_nearest(
         strict: Do not match an event at the probe's own instant.
 
     Returns:
-        One row per key and ``event_time`` with probes: their number ``probes``, and ``micros`` to the match
-        or null.
+        The probes' keys and ``event_time``, with ``micros`` to the match or null. A row stands for as many
+        equal probes as its column ``probes`` says.
     """
     # Searching forward is searching backward on a reversed clock.
     sign = -1 if forward else 1
-    instants = (
-        events.groupBy(*keys, (sign * F.unix_micros("event_time")).alias("clock"))
-        .agg(F.count_if(is_probe).alias("probes"), F.bool_or(~is_probe).alias("matchable"))
-        .withColumn("mark", F.when(F.col("matchable"), F.col("clock")))
-        .withColumn("slot", F.col("clock") - F.pmod("clock", F.lit(slot // MICROSECOND)))
-        .repartition(*keys, "slot")
-    )
-    so_far = (Window.unboundedPreceding, -1 if strict else Window.currentRow)
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("clock").rowsBetween(*so_far)
-    searched = instants.withColumn("match", F.max("mark").over(in_slot))
-
-    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    unmatched = (F.col("probes") > 0) & F.col("match").isNull()
-    carried = (
-        searched.groupBy(*keys, "slot")
-        .agg(F.max("mark").alias("mark"), F.bool_or(unmatched).alias("needed"))
-        .withColumn("carried", F.max("mark").over(earlier_slots))
-        .where(F.col("needed") & F.col("carried").isNotNull())
-        .select(*keys, "slot", "carried")
+    clock = sign * F.unix_micros("event_time")
+    timeline = events.select(
+        *keys, clock.alias("clock"), F.when(~is_probe, clock).alias("mark"), is_probe.cast("long").alias("probes")
     )
-    return join_null_safe(searched.where("probes > 0"), carried, [*keys, "slot"], "left").select(
+    ordinary, hot = split_hot_keys(timeline, keys, hot_rows)
+    matched = ordinary.withColumn("match", _latest_mark(keys, strict))
+    if hot is not None:
+        matched = matched.unionByName(_match_in_slots(hot, keys, strict))
+    return matched.where("probes > 0").select(
         *keys,
         F.timestamp_micros(sign * F.col("clock")).alias("event_time"),
         "probes",
-        (F.col("clock") - F.coalesce("match", "carried")).alias("micros"),
+        (F.col("clock") - F.col("match")).alias("micros"),
+    )
+
+
+def _latest_mark(within: Sequence[str], strict: bool) -> Column:
+    # Probes have no mark, so the place of nulls decides whether they see a mark at their own instant.
+    ties = F.asc_nulls_first("mark") if strict else F.asc_nulls_last("mark")
+    so_far = Window.partitionBy(*within).orderBy("clock", ties).rowsBetween(Window.unboundedPreceding, 0)
+    return F.max("mark").over(so_far)
+
+
+def _match_in_slots(timeline: DataFrame, keys: Sequence[str], strict: bool) -> DataFrame:
+    """Collapse equal events, search each slot alone, and fall back on the last mark of earlier slots."""
+    slot = [*keys, "slot"]
+    slotted = timeline.withColumn("slot", F.col("clock") - F.pmod("clock", F.lit(_SLOT_MICROS)))
+    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        slotted.groupBy(*slot)
+        .agg(F.max("mark").alias("mark"))
+        .select(*slot, F.max("mark").over(earlier_slots).alias("carried"))
     )
+    instants = slotted.groupBy(*slot, "clock", "mark").agg(*sums("probes"))
+    searched = join_null_safe(instants.withColumn("match", _latest_mark(slot, strict)), carried, slot)
+    return searched.withColumn("match", F.coalesce("match", "carried")).drop("slot", "carried")

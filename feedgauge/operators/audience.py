@@ -131,21 +131,28 @@ def audience_cube(
 ) -> DataFrame:
     """Daily activity, with exact distinct users, for every subset of the dimensions.
 
-    Profiles are brought together by user before they are repeated for each subset, so the repeats are
-    deduplicated where they are made and only cell totals are shuffled afterwards.
+    A user with one profile on a day cannot be counted twice in a cell. Such users, nearly all, are summed up
+    before rows are repeated for each subset; only the others keep their id and are deduplicated per cell.
     """
+    counters = ("likes", "views", "messages")
     pooled = pool_logs(feed, messages).withColumn("gender", gender_label())
-    profiles = sum_tallies(pooled, "event_date", "user_id", *dimensions).repartition("event_date", "user_id")
+    has_several = F.count("*").over(Window.partitionBy("event_date", "user_id")) > 1
+    finest = (
+        sum_tallies(pooled, "event_date", "user_id", *dimensions)
+        .withColumn("switcher", F.when(has_several, F.col("user_id")))
+        .groupBy("event_date", *dimensions, "switcher")
+        .agg(F.count("*").alias("profiles"), *sums(*counters))
+    )
     subsets = [kept for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
-    counters = ("likes", "views", "messages")
-    cell = ("event_date", "dimensions", *dimensions)
     each_cell = F.inline(F.array(*(_cube_cell(dimensions, kept) for kept in subsets)))
+    cell = ("event_date", "dimensions", *dimensions)
+    users = F.when(F.col("switcher").isNull(), F.col("profiles")).otherwise(1)
     return (
-        profiles.select("event_date", "user_id", *counters, each_cell)
-        .groupBy(*cell, "user_id")
-        .agg(*sums(*counters))
+        finest.select("event_date", "switcher", "profiles", *counters, each_cell)
+        .groupBy(*cell, "switcher")
+        .agg(*sums("profiles", *counters))
         .groupBy(*cell)
-        .agg(F.count("*").alias("users"), *sums(*counters))
+        .agg(F.sum(users).alias("users"), *sums(*counters))
     )
 
 

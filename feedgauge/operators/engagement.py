@@ -11,6 +11,7 @@ from feedgauge.functions.measures import ctr, is_like, is_view, likes_and_views,
 from feedgauge.functions.periods import DAY, MICROSECOND, bucket_start
 from feedgauge.operators.asof import time_to_nearest
 from feedgauge.operators.ranking import exact_median, top_per_group
+from feedgauge.operators.skew import join_lookup
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.scratch import materialize
 
@@ -28,8 +29,7 @@ def top_posts_daily(feed: DataFrame, n: int = 10) -> DataFrame:
     order = [F.desc("views"), F.desc("likes"), "post_id"]
     top = materialize(top_per_group(totals, ["event_date"], order, n, "post_rank"), "top-posts")
     return (
-        posts.where(is_view())
-        .join(top, ["event_date", "post_id"])
+        join_lookup(posts.where(is_view()), top, ["event_date", "post_id"])
         .groupBy(*top.columns)
         .agg(F.count_distinct("user_id").alias("viewers"))
         .select("event_date", "post_rank", "post_id", "views", "viewers", "likes", ctr().alias("ctr"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import each_metric
-from feedgauge.operators.frames import join_null_safe
+from feedgauge.functions.measures import each_metric, sums
+from feedgauge.operators.skew import join_salted
 
 
 def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -18,16 +18,14 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] =
     with a single value spans half a unit to either side of it.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = rows.select(*by, F.col(column).cast("double").alias("value")).where(F.abs(value) < float("inf"))
+    finite = rows.select(*by, F.col(column).cast("double").alias("value")).where(F.abs(value) < float("inf"))
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    span = F.struct((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
-    spans = values.groupBy(*by).agg(span.alias("span"))
-    placed = join_null_safe(values, spans, by) if by else values.withColumn("span", spans.scalar())
+    spans = finite.groupBy(*by).agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
     position = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
     return (
-        placed.select(*by, "span.*", "value")
+        join_salted(finite.groupBy(*by, "value").count(), spans, by)
         .groupBy(*by, "low", "high", position.alias("bin"))
-        .count()
+        .agg(*sums("count"))
         .groupBy(*by, "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))

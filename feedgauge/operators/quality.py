@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import each_metric, sums
-from feedgauge.functions.periods import DAY, HOUR, QUARTER_HOUR, bucket_start
+from feedgauge.functions.periods import DAY, HOUR, MICROSECOND, QUARTER_HOUR, bucket_start
 from feedgauge.operators.activity import COUNTERS, DIMENSIONS, SLICE_KEY
 from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs
 from feedgauge.sources.schemas import FEED_EVENT, MESSAGE_EVENT
@@ -32,15 +32,16 @@ def log_quality_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def bucket_completeness(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """How many rows of each log and bucket had arrived when it closed and later, and the longest delay."""
-    closes = F.col("bucket_ts") + QUARTER_HOUR
-    delay = (F.unix_micros("loaded_at") - F.unix_micros("event_time")) / 1e6
+    arrival = F.unix_micros("loaded_at")
+    after_close = arrival - F.unix_micros("bucket_ts") - QUARTER_HOUR // MICROSECOND
+    delay = (arrival - F.unix_micros("event_time")) / 1e6
     return (
         pool_logs(feed, messages)
         .withColumn("bucket_ts", bucket_start("event_time"))
         .groupBy("log_name", "bucket_ts")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.count_if(F.col("loaded_at") <= closes + wait).alias(name) for name, wait in _WAITS.items()),
+            *(F.count_if(after_close <= wait // MICROSECOND).alias(name) for name, wait in _WAITS.items()),
             F.max(delay).alias("max_delay_seconds"),
         )
     )

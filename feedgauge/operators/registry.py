@@ -9,8 +9,8 @@ from feedgauge.functions.measures import sums
 from feedgauge.operators.tallies import pool_logs
 
 
-def merge_into_registry(registry: DataFrame | None, feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The registry (``None`` for a first load) after adding log rows that it has not counted yet.
+def merge_into_registry(registry: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The registry after adding log rows that it has not counted yet.
 
     Each row has a user's first and last event time, the source at the first and the platform at the last,
     and their rows per log. Merging is associative, so how the logs are cut into increments does not matter.
@@ -25,9 +25,8 @@ def merge_into_registry(registry: DataFrame | None, feed: DataFrame, messages: D
             F.sum("feed_rows").alias("feed_rows"),
             F.sum("messages").alias("message_rows"),
         )
+        .unionByName(registry)
     )
-    if registry is not None:
-        entries = entries.unionByName(registry)
     return entries.groupBy("user_id").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

@@ -1,0 +1,48 @@
+"""Joining and splitting where one key can hold a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedgauge.operators.frames import join_null_safe
+from feedgauge.scratch import materialize
+
+# A key at the limit is expected this often in the probe; seeing it less than half as often is beyond chance.
+_SIGHTINGS_AT_LIMIT = 200
+_SALTS = 64
+_BROADCAST_ROWS = 500_000
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on a key with few values, such as a group, that spreads each value over tasks.
+
+    Null keys match. Adaptive execution still broadcasts the lookup if it turns out to be small.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(log: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spares a log the shuffle if the lookup, which is counted first, is small."""
+    lookup = lookup.dropna(subset=list(keys))
+    if lookup.count() <= _BROADCAST_ROWS:
+        return log.join(F.broadcast(lookup), list(keys))
+    return join_salted(log, lookup, keys)
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with fewer than about ``limit`` rows, and those of larger keys (``None`` if none).
+
+    Sizes are estimated from a thin probe, which only decides a row's route: every row is in exactly one of
+    the two results. The list of hot keys is stored, so a retried task routes as the first attempt did.
+    """
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hot = materialize(sightings.where(F.col("count") >= limit * fraction / 2).select(*keys), "hot-keys")
+    if hot.isEmpty():
+        return rows, None
+    return join_null_safe(rows, hot, keys, "left_anti"), join_null_safe(rows, hot, keys, "left_semi")

@@ -34,7 +34,8 @@ def slice_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove what retries appended to the existing slice table, and flag its incomplete days."""
-    return slices.repair_slice_table(spark, inputs.path(data_dir, "slice_history"), new_folder(spark, "repair"))
+    target = new_folder(spark, "repair")
+    return slices.repair_slice_table(spark, inputs.path(data_dir, "slice_history"), target, RUN_DATE)
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.functions.periods import DAY
 from feedgauge.jobs import reports
 from feedgauge.operators import kpis
-from feedgauge.operators.adhoc import query_logs
 from feedgauge.operators.series import metric_series
 from feedgauge.plans import inputs
 from feedgauge.plans.settings import RUN_DATE
@@ -100,4 +99,4 @@ def latest_snapshot_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_log_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's audience splits between the products, asked in parameterized SQL."""
     days = {"first_day": date(2023, 5, 15), "last_day": RUN_DATE - DAY}
-    return query_logs(*inputs.logs(spark, data_dir), AUDIENCE_SPLIT, days)
+    return reports.ask_logs(spark, *inputs.log_paths(data_dir), AUDIENCE_SPLIT, days)

@@ -17,7 +17,7 @@ SIMILAR_USERS_TEST = (0, 3)
 SIMILAR_POSTS_TEST = (1, 2)
 TESTS = (SIMILAR_USERS_TEST, SIMILAR_POSTS_TEST)
 
-# Models learn from the days before this one and are judged on the days from it on.
+# Models learn from the days before this one and are evaluated on the days from it on.
 MODEL_CUTOFF = date(2023, 6, 7)
 
 # Times of arrival at which a new increment of the user registry, or a new wave of a replayed stream, begins.

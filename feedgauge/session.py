@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +15,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, and wide generated code would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -31,6 +36,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once: the width for a bounded number of rows that each cause much work."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for spreading few rows that each cause much work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle width, to keep adaptive execution from merging partitions that will fan out."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that start in this block one partition per task slot, unless the session chose a number.
+
+    A stream keeps its first number of partitions for life and commits state for each of them in every batch,
+    so Spark's default is too few for a large cluster and far too many for a small one.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, task_slots(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)

@@ -15,7 +15,7 @@ ok        It is loaded. On all other lines the event columns are null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -23,16 +23,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgauge.functions.parsing import json_value, strict_integer, strict_time
+from feedgauge.functions.parsing import json_string, strict_integer, strict_time
 from feedgauge.session import use_utc
 from feedgauge.sources.schemas import FEED, FEED_EVENT, MESSAGE_EVENT, MESSAGES
 
 # The exporting system's own names for our columns, with its spelling.
 EXPORT_NAMES = {"event_time": "time", "receiver_id": "reciever_id"}
 
+# Text is read as a variant, because a string column would also accept numbers, arrays and objects.
+_ENVELOPE_SCHEMA = """
+    items array<struct<
+        user_id: long, post_id: long, action: variant, time: string, os: variant, gender: int, age: int,
+        source: variant, exp_group: int, seal: string
+    >>,
+    fault string
+"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
 _MESSAGE_HEADER = "\t".join(EXPORT_NAMES.get(name, name) for name in MESSAGE_EVENT)
 _NULL_FIELD = r"\N"
 _PARTS_FOLDER = "file_name="
+_PARTS_OF_EMPTY_NAME = "file_name=__HIVE_DEFAULT_PARTITION__"
 
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -57,20 +68,23 @@ def unpack_lines(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Add the ``verdict`` and the feed event of each JSON line. Absent keys are null; others are ignored."""
     line = F.coalesce("line_text", F.lit(""))
-    # The parser stops after the first value. To notice trailing text, the line is followed by its own hash
-    # inside an array: only a line of exactly one value leaves that hash as the second element.
-    seal = F.xxhash64(line)
-    document = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    keys = {name: EXPORT_NAMES.get(name, name) for name in FEED_EVENT}
-    layout = "struct<" + ", ".join(f"{key}: variant" for key in keys.values()) + ">"
-    sealed = F.try_variant_get("document", "$[1]", "long") == seal
-    objects = lines.withColumn("document", document).withColumn(
-        "fields", F.when(sealed, F.try_variant_get("document", "$[0]", layout))
-    )
-    raw = {name: F.col("fields")[key] for name, key in keys.items()}
-    decoded = objects.withColumns({name: _from_json(raw[name], FEED[name].dataType) for name in raw})
-    given = {name: value.isNotNull() & ~F.is_variant_null(value) for name, value in raw.items()}
-    return _judged(decoded, lines.columns, F.when(F.col("fields").isNull(), "malformed"), given)
+    # Parsers stop after the first value. To notice trailing text, the line goes into a list between two
+    # seals made of its own hash, which keep their places only if the line is exactly one value.
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), F.concat_ws(",", sealed, line, sealed), F.lit("]}"))
+    read = lines.withColumn("json", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+
+    raw = {name: F.get("json.items", 1)[EXPORT_NAMES.get(name, name)] for name in FEED_EVENT}
+    texts = {name: json_string(raw[name]) for name in FEED_EVENT if FEED[name].dataType == T.StringType()}
+    decoded = read.withColumns({**raw, **texts, "event_time": strict_time(raw["event_time"])})
+    not_text = [raw[name].isNotNull() & ~F.is_variant_null(raw[name]) & F.col(name).isNull() for name in texts]
+
+    # A fault may be one of syntax or of type. Only then is the line parsed again, without types, to tell.
+    faulty = F.col("json.fault").isNotNull()
+    untyped = F.try_variant_get(F.try_parse_json(envelope), "$.items", "array<struct<seal: string>>")
+    intact = F.when(faulty, _seals_hold(untyped, seal)).otherwise(_seals_hold(F.col("json.items"), seal))
+    return _judged(decoded, lines.columns, FEED_EVENT, F.when(~intact, "malformed"), [faulty, *not_text])
 
 
 def parse_message_lines(lines: DataFrame) -> DataFrame:
@@ -78,10 +92,11 @@ def parse_message_lines(lines: DataFrame) -> DataFrame:
     line = F.coalesce("line_text", F.lit(""))
     raw = {name: F.nullif(F.get("fields", at), F.lit(_NULL_FIELD)) for at, name in enumerate(MESSAGE_EVENT)}
     decoded = lines.withColumn("fields", F.split(line, "\t")).withColumns(
-        {name: _from_text(raw[name], MESSAGES[name].dataType) for name in raw}
+        {name: _from_text(text, MESSAGES[name].dataType) for name, text in raw.items()}
     )
     shape = F.when(line == _MESSAGE_HEADER, "header").when(F.size("fields") != len(raw), "malformed")
-    return _judged(decoded, lines.columns, shape, {name: value.isNotNull() for name, value in raw.items()})
+    undecodable = [text.isNotNull() & F.col(name).isNull() for name, text in raw.items()]
+    return _judged(decoded, lines.columns, MESSAGE_EVENT, shape, undecodable)
 
 
 def is_rejected() -> Column:
@@ -100,10 +115,9 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _from_json(value: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.IntegralType):
-        return json_value(value, "BIGINT", data_type)
-    return _from_text(json_value(value, "STRING", T.StringType()), data_type)
+def _seals_hold(items: Column, seal: Column) -> Column:
+    before, line, after = (F.get(items, position) for position in range(3))
+    return before["seal"].eqNullSafe(seal) & line.isNotNull() & after["seal"].eqNullSafe(seal)
 
 
 def _from_text(text: Column, data_type: T.DataType) -> Column:
@@ -112,25 +126,29 @@ def _from_text(text: Column, data_type: T.DataType) -> Column:
     return strict_time(text) if isinstance(data_type, T.TimestampType) else text
 
 
-def _judged(decoded: DataFrame, kept: Sequence[str], shape: Column, given: Mapping[str, Column]) -> DataFrame:
-    """Complete the verdict that ``shape`` begins. A value that was given but decoded to null is bad."""
-    undecodable = reduce(or_, (was_given & F.col(name).isNull() for name, was_given in given.items()))
+def _judged(
+    decoded: DataFrame, kept: Sequence[str], event: Sequence[str], shape: Column, field_faults: Sequence[Column]
+) -> DataFrame:
+    """Complete the verdict that ``shape`` begins, and blank the event of every line that is not ok."""
     verdict = (
         shape.when(F.col("user_id").isNull(), "bad_user")
         .when(F.col("event_time").isNull(), "bad_time")
-        .when(undecodable, "bad_field")
+        .when(reduce(or_, field_faults), "bad_field")
         .otherwise("ok")
     )
-    event = [F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in given]
-    return decoded.withColumn("verdict", verdict).select(*kept, "verdict", *event)
+    values = [F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in event]
+    return decoded.withColumn("verdict", verdict).select(*kept, "verdict", *values)
 
 
 def _delivered_name(uri: Column) -> Column:
     folder = _unescaped(F.substring_index(F.substring_index(uri, "/", -2), "/", 1))
     # Partition values are escaped once to make a folder name and once more to make a URI.
     name_of_parts = _unescaped(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1)))
-    own_name = _unescaped(F.substring_index(uri, "/", -1))
-    return F.when(folder.startswith(_PARTS_FOLDER), name_of_parts).otherwise(own_name)
+    return (
+        F.when(~folder.startswith(_PARTS_FOLDER), _unescaped(F.substring_index(uri, "/", -1)))
+        .when(folder == _PARTS_OF_EMPTY_NAME, "")
+        .otherwise(name_of_parts)
+    )
 
 
 def _unescaped(text: Column) -> Column:

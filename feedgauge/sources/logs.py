@@ -92,4 +92,9 @@ def _open(
     if streaming or source.format in _FORMATS_WITHOUT_TYPES:
         types = {source.columns.get(column.name, column.name): column.dataType for column in schema}
         reader = reader.schema(T.StructType([T.StructField(*column) for column in types.items()]))
-    return reader.format(source.format).options(**source.options).load(source.location), source.columns
+    reader = reader.format(source.format).options(**source.options)
+    rows = reader.load(source.location)
+    if source.format == "parquet" and (zoned := schemas.with_utc_times(rows.schema)) != rows.schema:
+        # The stored numbers are the same, so declaring the type spares a conversion of every row.
+        rows = reader.schema(zoned).load(source.location)
+    return rows, source.columns

@@ -72,6 +72,16 @@ SLICES = _schema(
     users_sent=_LONG,
 )
 
+USER_REGISTRY = _schema(
+    user_id=_LONG,
+    first_time=_TIME,
+    last_time=_TIME,
+    first_source=_TEXT,
+    last_os=_TEXT,
+    feed_rows=_LONG,
+    message_rows=_LONG,
+)
+
 # Two log rows describe the same event if they agree on everything but their time of arrival.
 FEED_EVENT = tuple(name for name in FEED.names if name != "loaded_at")
 MESSAGE_EVENT = tuple(name for name in MESSAGES.names if name != "loaded_at")
@@ -103,3 +113,9 @@ def declared_columns(
     if problems:
         raise SchemaError("; ".join(problems))
     return columns
+
+
+def with_utc_times(found: T.StructType) -> T.StructType:
+    """The schema with its zoneless timestamps declared as instants."""
+    zoneless = T.TimestampNTZType()
+    return T.StructType([T.StructField(field.name, _TIME) if field.dataType == zoneless else field for field in found])

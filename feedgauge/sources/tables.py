@@ -6,20 +6,25 @@ job commits, so a failed job leaves no half-written partition. One writer per ta
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.frames import empty_frame, join_null_safe
-from feedgauge.session import shuffle_partitions
+from feedgauge.session import task_slots
 from feedgauge.sources import filesystem
 
 # Partition values are named by their text, so strings must not need escaping in a path.
 PartitionValue = date | int | str
 
+_PLAIN = re.compile(r"[A-Za-z0-9_.-]{1,64}")
+
 
 def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All rows of a table; none if it has not been created yet."""
@@ -54,12 +59,6 @@ def distinct_values(rows: DataFrame, column: str) -> list[PartitionValue]:
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
-def write_table(rows: DataFrame, table: str) -> DataFrame:
-    """Store an unpartitioned result in place of the previous one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(table)
-    return read_table(rows.sparkSession, table, rows.schema)
-
-
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows as new files, leaving every stored file as it is."""
     _arrange(rows, partition_by, summary=False).write.mode("append").partitionBy(*partition_by).parquet(table)
@@ -74,22 +73,15 @@ def overwrite_partitions(
         summary: Set when each partition holds only a few aggregated rows, to write one file for each.
             Otherwise a large partition is split over as many tasks as its size calls for.
     """
-    writer = _arrange(rows, partition_by, summary).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    _overwrite(_arrange(rows, partition_by, summary), table, partition_by)
 
 
 def replace_partitions(
     rows: DataFrame, table: str, column: str, values: Iterable[PartitionValue], summary: bool = False
 ) -> None:
     """Like ``overwrite_partitions``, but also empty the partitions in ``values`` that get no new rows."""
-    spark = rows.sparkSession
-    stored = _stored_partitions(spark, table, column, values)
-    old_files = _data_files(spark, table, stored)
-    overwrite_partitions(rows, table, [column], summary)
-    # Every write names its files anew, so a file that is still there marks a partition left untouched.
-    untouched = {name.split("/")[0] for name in old_files & _data_files(spark, table, stored)}
-    for name in sorted(untouched):
-        empty_frame(spark, rows.drop(column).schema).write.mode("overwrite").parquet(f"{table}/{name}")
+    with _emptying_untouched(rows, table, column, values):
+        overwrite_partitions(rows, table, [column], summary)
 
 
 def replace_days(rows: DataFrame, table: str, first: date | None, last: date, summary: bool = False) -> None:
@@ -98,12 +90,24 @@ def replace_days(rows: DataFrame, table: str, first: date | None, last: date, su
     replace_partitions(rows, table, "event_date", days, summary)
 
 
+def label_of(*parameters: object) -> str:
+    """A partition value that names a run by its parameters. Text unfit for a path is replaced by a digest."""
+    parts = [str(parameter) for parameter in parameters]
+    return "_".join(part if _PLAIN.fullmatch(part) else sha256(part.encode()).hexdigest()[:16] for part in parts)
+
+
 def publish_results(rows: DataFrame, table: str, column: str, value: PartitionValue) -> DataFrame:
-    """Store one run's report under ``column=value``, replacing only that run's, and return it as stored."""
-    replace_partitions(rows.withColumn(column, F.lit(value)), table, column, [value])
+    """Store one run's result under ``column=value``, replacing only that run's, and return it as stored."""
+    with _emptying_untouched(rows, table, column, [value]):
+        _overwrite(rows.withColumn(column, F.lit(value)), table, [column])
     return read_partitions(rows.sparkSession, table, rows.schema, column, [value])
 
 
+def publisher(target: str, column: str, value: PartitionValue) -> Callable[[DataFrame, str], DataFrame]:
+    """``publish_results`` for the several tables of one run, each named by its folder under ``target``."""
+    return lambda rows, name: publish_results(rows, f"{target}/{name}", column, value)
+
+
 def upsert(rows: DataFrame, table: str, keys: Sequence[str], column: str) -> None:
     """Update stored rows by key and insert the rest, rewriting only the partitions that ``rows`` fall in."""
     values = distinct_values(rows, column)
@@ -113,9 +117,26 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], column: str) -> Non
         overwrite_partitions(kept.unionByName(rows), table, [column])
 
 
+def _overwrite(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+
+
+@contextmanager
+def _emptying_untouched(rows: DataFrame, table: str, column: str, values: Iterable[PartitionValue]) -> Iterator[None]:
+    """After a successful write of ``rows``, overwrite those of the partitions that it left out with no rows."""
+    spark = rows.sparkSession
+    stored = _stored_partitions(spark, table, column, values)
+    old_files = _data_files(spark, table, stored)
+    yield
+    # Every write names its files anew, so a file that is still there marks a partition left untouched.
+    untouched = {name.split("/")[0] for name in old_files & _data_files(spark, table, stored)}
+    for name in sorted(untouched):
+        empty_frame(spark, rows.drop(column).schema).write.mode("overwrite").parquet(f"{table}/{name}")
+
+
 def _arrange(rows: DataFrame, partition_by: Sequence[str], summary: bool) -> DataFrame:
     if summary:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *partition_by)
+        return rows.repartition(task_slots(rows.sparkSession), *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 

@@ -17,7 +17,7 @@ from feedgauge.operators.series import PERIODS
 from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs, sum_tallies
 from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch, for_each_batch, resumable_writer
+from feedgauge.streaming.batches import add_batch, for_each_batch, start_resumable
 
 _METRICS_SCHEMA = (
     "bucket_ts timestamp, users_feed long, users_messages long, likes long, views long, ctr double, "
@@ -49,8 +49,8 @@ def start_monitor_metrics(
         .where(both_products_active())
         .select(F.col("window.start").alias("bucket_ts"), *METRICS)
     )
-    writer = resumable_writer(buckets, target, interval)
-    return writer.outputMode("append").format("parquet").start(f"{target}/metrics")
+    writer = buckets.writeStream.outputMode("append").format("parquet").option("path", f"{target}/metrics")
+    return start_resumable(spark, writer, target, interval)
 
 
 def start_alerts(

@@ -19,7 +19,7 @@ _DAYS += ["06-12", "06-13", "06-14"]
 _TIMES = ["00:00", "00:00:00.000001", "00:30", "01:00:00.000001", "19:15", "19:30", "19:44:59.999999", "19:45"]
 _TIMES += ["23:59:59.999999"]
 _DELAYS = [timedelta(hours=hours) for hours in (0, 0, 0, 0, 0.25, 1, 35, 168, 168.001, -72)]
-_FILES = ["plain.txt", "two words+more.txt", "100%=all.txt", "_hidden", "007", "café.txt"]
+_FILES = ["plain.txt", "two words+more.txt", "100%=all.txt", "_hidden", "007", "café.txt", "a/b", ""]
 _PLANS = [
     (1, "ordinary", "one", 5, 1, 2, day("05-31"), day("06-06")),
     (2, None, "sél", 2, 0, 3, day("03-06"), None),

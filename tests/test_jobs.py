@@ -28,7 +28,8 @@ def test_a_rerun_replaces_its_day_of_slices_and_no_other(spark, target):
 
 def test_a_stopped_backfill_resumes_where_it_was(spark, awkward_dir, target):
     def backfill(name):
-        return slices.backfill_slices(spark, *inputs.log_paths(awkward_dir), target, name, day("06-13"), days_per_step=7)
+        sources = inputs.log_paths(awkward_dir)
+        return slices.backfill_slices(spark, *sources, target, name, day("06-13"), days_per_step=7)
 
     with patch.object(slices, "write_daily_slices", wraps=slices.write_daily_slices, side_effect=[DEFAULT, OSError]):
         with pytest.raises(OSError):
@@ -47,9 +48,10 @@ def test_repair_sets_surplus_rows_aside_and_lists_days_to_reload(spark, target):
 
     complete = [row("06-01", dimension, 5) for dimension in ("gender", "age", "os")]
     table = arrow_table([*complete, row("06-01", "os", 5), row("06-01", "os", 4), row("06-03", "os", 1)], SLICES)
-    slices.repair_slice_table(spark, spark.createDataFrame(table), target)
+    slices.repair_slice_table(spark, spark.createDataFrame(table), target, day("06-14"))
     assert rows_of(stored(spark, target, "dropped"), "dimensions", "views") == [("os", 4), ("os", 5)]
-    assert_rows(stored(spark, target, "reload"), [(day("06-02"), "missing"), (day("06-03"), "incomplete")])
+    to_reload = rows_of(stored(spark, target, "reload"), "event_date", "reason")
+    assert to_reload == [(day("06-02"), "missing"), (day("06-03"), "incomplete")]
 
 
 def test_reports_are_kept_per_date(spark, target):

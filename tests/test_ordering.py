@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,26 +12,32 @@ from feedgauge.operators.asof import time_to_nearest
 from feedgauge.operators.engagement import user_sessions
 from feedgauge.operators.histograms import histogram
 from feedgauge.operators.ranking import exact_median, top_per_group
+from feedgauge.operators.skew import split_hot_keys
 from tests.builders import at, frame, like, logs, message, view
 from tests.compare import assert_rows
 
 
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict", [False, True])
-def test_time_to_nearest_equals_comparing_all_events(spark, forward, strict):
+@pytest.mark.parametrize("hot_rows", [120, 10**6], ids=["with_a_hot_key", "without"])
+def test_time_to_nearest_equals_comparing_all_events(spark, forward, strict, hot_rows):
     chance = random.Random(2)
-    start = at("06-13").replace(year=1970, month=1, day=1)
-    events = [
-        (chance.choice([1, 1, 2, 3, None]), start + timedelta(minutes=20 * chance.randint(-30, 30)), chance.random() < 0.6)
-        for _ in range(200)
-    ]
+    times = [datetime(1970, 1, 1) + timedelta(minutes=5 * step) for step in range(-30, 30)]
+    events = [(chance.choice([None, None, 1, 2, 3]), chance.choice(times), chance.random() < 0.6) for _ in range(200)]
     expected = []
     for (key, time), probes in Counter((key, time) for key, time, seeks in events if seeks).items():
         gaps = [other - time if forward else time - other for same, other, seeks in events if same == key and not seeks]
         micros = [gap // timedelta(microseconds=1) for gap in gaps]
-        expected.append((key, time, probes, min((gap for gap in micros if gap >= strict), default=None)))
+        expected.append((key, time, min((gap for gap in micros if gap >= strict), default=None), probes))
     table = frame(spark, events, "key int, event_time timestamp, seeks boolean")
-    assert_rows(time_to_nearest(table, ["key"], F.col("seeks"), forward, strict), expected)
+    found = time_to_nearest(table, ["key"], F.col("seeks"), forward, strict, hot_rows)
+    assert_rows(found.groupBy("key", "event_time", "micros").sum("probes"), expected)
+
+
+def test_splitting_off_hot_keys_routes_every_row_once(spark):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    ordinary, hot = split_hot_keys(rows, ["key"], limit=5000)
+    assert (ordinary.count(), hot.count(), hot.where("key IS NULL").count()) == (20_000, 10_000, 10_000)
 
 
 def test_exact_median_with_ties_negatives_and_nulls(spark):

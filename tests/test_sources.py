@@ -29,10 +29,11 @@ def tab_line(user="1", receiver="2", time="2023-06-13 12:00:00", age="20"):
 
 # The broken lines below are made up for the tests.
 JSON_VERDICTS = {
-    "ok": [GOOD_JSON, f" {GOOD_JSON}\r", json_with(user_id=-(2**63), age=None, extra={"age": "x"}, AGE="x")],
+    "ok": [GOOD_JSON, f" {GOOD_JSON}\r", json_with(user_id=-(2**63), age=None, extra={"age": "x"}, AGE="x", seal=[1])],
     "malformed": [
         *(None, "", "null", "7", '"text"', f"[{GOOD_JSON}]", GOOD_JSON[:-1], GOOD_JSON.replace('"', "'")),
-        *(GOOD_JSON + rest for rest in (" x", "]", ",", ",1]", GOOD_JSON, f",{GOOD_JSON}")),
+        *(GOOD_JSON + rest for rest in (" x", "]", "}", ",", ',"a":1', ",{}]}", f",{GOOD_JSON}", GOOD_JSON)),
+        *(GOOD_JSON[:-1] + rest for rest in (",}", ',"x":NaN}', ',"x":01}', ',"os":"\\q"}', ',"x":"\t"}')),
     ],
     "bad_user": ["{}", *(json_with(user_id=user, time="") for user in (None, "1", 1.0, True, 2**63, [1]))],
     "bad_time": [
@@ -53,7 +54,8 @@ TAB_VERDICTS = {
 
 
 @pytest.mark.parametrize(
-    ("parse", "verdicts"), [(deliveries.parse_feed_lines, JSON_VERDICTS), (deliveries.parse_message_lines, TAB_VERDICTS)]
+    ("parse", "verdicts"),
+    [(deliveries.parse_feed_lines, JSON_VERDICTS), (deliveries.parse_message_lines, TAB_VERDICTS)],
 )
 def test_each_line_gets_the_first_verdict_that_applies(spark, parse, verdicts):
     expected = [(line, verdict) for verdict, lines in verdicts.items() for line in lines]

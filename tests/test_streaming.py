@@ -41,8 +41,9 @@ def stopping_before_each_commit(spark, start_job, target):
 
 def test_a_bucket_is_written_once_when_it_closes(spark, target):
     rows = [view(1, "06-13 12:00"), message(1, 2, "06-13 12:05"), view(9, "06-13 12:44:59")]
-    rows += [like(1, "06-13 12:10", loaded_at=at("06-13 13:00")), message(9, 1, "06-13 12:45", loaded_at=at("06-13 13:00"))]
-    rows += [view(2, "06-13 12:01", loaded_at=at("06-13 14:00")), message(2, 1, "06-13 12:01", loaded_at=at("06-13 14:00"))]
+    in_time, too_late = {"loaded_at": at("06-13 13:00")}, {"loaded_at": at("06-13 14:00")}
+    rows += [like(1, "06-13 12:10", **in_time), message(9, 1, "06-13 12:45", **in_time)]
+    rows += [view(2, "06-13 12:01", **too_late), message(2, 1, "06-13 12:01", **too_late)]
     job, waves = monitoring.start_monitor_metrics, ["06-13 13:00", "06-13 14:00"]
     closed = [(at("06-13 12:00"), 1, 1, 1, 1, 1.0, 1)]
     assert tables_after_each_wave(spark, job, monitoring.read_metrics, rows, waves, target) == [[], closed, closed]
@@ -79,7 +80,8 @@ def test_an_alert_is_raised_when_its_bucket_closes_and_withdrawn_by_a_late_basel
     times = ["06-05 23:45", "06-11 23:45", "06-12 23:45"]
     rows = [*(row for time in times for row in (view(1, time), message(1, 2, time))), view(1, "06-12 23:50")]
     rows += [view(1, "06-15 08:00"), view(1, "06-05 23:50", loaded_at=at("06-16"))]
-    seen = tables_after_each_wave(spark, monitoring.start_alerts, monitoring.read_alerts, rows, ["06-15", "06-16"], target)
+    waves = ["06-15", "06-16"]
+    seen = tables_after_each_wave(spark, monitoring.start_alerts, monitoring.read_alerts, rows, waves, target)
     assert seen == [[], [(at("06-12 23:45"), "views", 2.0, -0.5, -0.5, "up")], []]
 
 
