@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.inference import sample_variance
 from feedgauge.functions.hashing import hash_group
 from feedgauge.functions.measures import each_metric
-from feedgauge.operators.frames import literal_table, with_blank_rows
+from feedgauge.relational.frames import literal_table, with_blank_rows
 from feedgauge.session import shuffle_partitions
 
 SALT = "exp_mess_1"
@@ -48,7 +48,7 @@ def split_independence(users: DataFrame, plans: DataFrame) -> DataFrame:
             "column_users": F.sum("count").over(Window.partitionBy(*_SPLIT_PAIR, "column")),
         }
     )
-    expected = F.col("row_users") / F.col("users") * F.col("column_users")
+    expected = F.col("row_users").cast("double") * F.col("column_users") / F.col("users")
     # Over a whole table this adds up to the usual statistic, and an empty cell contributes nothing to it.
     term = F.col("count") * (F.col("count") - expected) / expected
     tables = margins.groupBy(*_SPLIT_PAIR, "users").agg(

@@ -15,8 +15,8 @@ from feedgauge.experiments.pairs import PAIR, SIDES, Pair, in_pairs, on_side
 from feedgauge.experiments.units import with_group_ctr
 from feedgauge.functions.distributions import normal_two_sided, student_two_sided
 from feedgauge.functions.measures import each_metric
-from feedgauge.operators.frames import literal_table
-from feedgauge.operators.ranking import running_totals, value_range
+from feedgauge.relational.frames import literal_table
+from feedgauge.relational.ranking import running_totals, value_range
 
 TEST_COLUMNS = ("n_a", "n_b", "mean_a", "mean_b", "t_stat", "dof", "p_value")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.operators.frames import literal_table, with_blank_rows
+from feedgauge.relational.frames import literal_table, with_blank_rows
 
 Pair = tuple[int, int]
 

@@ -9,8 +9,8 @@ from feedgauge.experiments.inference import adjust_p_values, ttest_sides
 from feedgauge.experiments.units import UNIT_METRICS
 from feedgauge.functions.distributions import normal_two_sided
 from feedgauge.functions.measures import ctr, each_metric, likes_and_views
-from feedgauge.operators.frames import with_blank_rows
-from feedgauge.operators.skew import join_lookup
+from feedgauge.relational.frames import with_blank_rows
+from feedgauge.relational.skew import join_lookup
 
 ARMS = ("control", "treatment")
 

@@ -14,8 +14,8 @@ from feedgauge.experiments.units import experiment_units
 from feedgauge.functions.hashing import hash_group
 from feedgauge.functions.measures import ctr, each_dimension, gender_label, is_like, sums
 from feedgauge.functions.periods import days_before, on_days
-from feedgauge.operators.frames import literal_table, with_blank_rows
 from feedgauge.operators.monitoring import SEGMENT
+from feedgauge.relational.frames import literal_table, with_blank_rows
 from feedgauge.scratch import materialize
 
 

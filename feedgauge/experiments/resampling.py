@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.inference import side_moments, with_ttest
 from feedgauge.experiments.pairs import PAIR, SIDES, Pair, in_pairs, on_side
 from feedgauge.experiments.units import assigned, group_ratio
-from feedgauge.operators.ranking import running_totals, top_per_group
+from feedgauge.relational.ranking import running_totals, top_per_group
 from feedgauge.scratch import materialize
 from feedgauge.session import task_slots
 
@@ -29,10 +29,14 @@ _NUMBERING_SHARDS = 1024
 _BROADCAST_UNITS = 1_000_000
 
 
-def sample_per_group(units: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """A uniform sample without replacement of ``n`` units per group, or all of a smaller group."""
-    shuffled = [F.xxhash64(F.lit(seed), "exp_group", "user_id"), "user_id"]
-    return top_per_group(assigned(units), ["exp_group"], shuffled, n, "position").drop("position")
+def sample_per_group(units: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED, replicates: int = 1) -> DataFrame:
+    """Per ``replicate``, a uniform sample without replacement of ``n`` units per group, or all of a smaller one.
+
+    Every unit is ranked once per replicate; ``aa_pvalues`` has a cheaper way for thousands of them.
+    """
+    repeated = assigned(units).withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    shuffled = [F.xxhash64(F.lit(seed), "replicate", "exp_group", "user_id"), "user_id"]
+    return top_per_group(repeated, ["replicate", "exp_group"], shuffled, n, "position").drop("position")
 
 
 def aa_pvalues(

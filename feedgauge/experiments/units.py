@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.pairs import Pair, groups_of, in_pairs
 from feedgauge.functions.measures import ctr, likes_and_views, sums
 from feedgauge.functions.periods import on_days
-from feedgauge.operators.skew import join_salted
+from feedgauge.relational.skew import join_salted
 
 SMOOTHING = 5.0
 UNIT_METRICS = ("likes", "views", "ctr")

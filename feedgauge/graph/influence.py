@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
-from feedgauge.operators.frames import with_blank_rows
+from feedgauge.relational.frames import with_blank_rows
 from feedgauge.scratch import materialize
 
 _STEPS_PER_PASS = 10

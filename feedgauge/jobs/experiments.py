@@ -16,8 +16,8 @@ from feedgauge.experiments.inference import TEST_COLUMNS, compare_sensitivity, w
 from feedgauge.experiments.pairs import PAIR, SIDES, Pair, groups_of, in_pairs, on_side, pair_sides
 from feedgauge.experiments.units import SMOOTHING, experiment_units, lifetime_ctr, linearize, smoothed_ctr
 from feedgauge.graph.components import contact_clusters
-from feedgauge.operators.frames import with_blank_rows
 from feedgauge.operators.histograms import histogram, metric_histograms
+from feedgauge.relational.frames import with_blank_rows
 from feedgauge.scratch import materialize
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, read_feed, read_messages
@@ -61,7 +61,8 @@ def sample_users(
     seed: int = resampling.SEED,
 ) -> DataFrame:
     """Draw a repeatable random sample of users from each experiment group."""
-    return resampling.sample_per_group(experiment_units(read_feed(spark, feed), start, end), sample_size, seed)
+    units = experiment_units(read_feed(spark, feed), start, end)
+    return resampling.sample_per_group(units, sample_size, seed).drop("replicate")
 
 
 def aa_test(

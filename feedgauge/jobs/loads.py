@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.operators.frames import unseen_rows
+from feedgauge.relational.frames import unseen_rows
 from feedgauge.scratch import materialize
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.deliveries import is_rejected, parse_feed_lines

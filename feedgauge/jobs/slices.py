@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge import filesystem
 from feedgauge.functions.periods import DAY, on_days
 from feedgauge.operators import activity
 from feedgauge.operators.quality import repair_slices
 from feedgauge.operators.series import spanning_calendar
 from feedgauge.operators.tallies import pool_logs
-from feedgauge.sources import filesystem, schemas, tables
+from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, read_feed, read_messages
 
 logger = logging.getLogger(__name__)

@@ -8,14 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge import filesystem
 from feedgauge.functions.periods import days_before, epoch_micros
-from feedgauge.operators.frames import empty_frame
 from feedgauge.operators.quality import published_and_restated
 from feedgauge.operators.registry import merge_into_registry
 from feedgauge.operators.sketches import daily_user_sketches
 from feedgauge.operators.tallies import pool_logs
+from feedgauge.relational.frames import empty_frame
 from feedgauge.scratch import materialize
-from feedgauge.sources import filesystem, tables
+from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, read_feed, read_messages
 from feedgauge.sources.schemas import USER_REGISTRY
 

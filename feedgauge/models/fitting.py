@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,6 +18,7 @@ from feedgauge.scratch import cached, materialize
 
 _FEATURE_STEP = 0.02
 _POINTS_PER_TASK = 100_000
+_SAME_POINT = 1e-20
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
@@ -43,23 +43,46 @@ def fit_clusters(points: DataFrame, features: Sequence[str], k: int, restarts: i
     Equal points are merged into one weighted point. Seeding depends on the order of rows, so that order is
     fixed to make reruns agree.
     """
-    spark = points.sparkSession
-    size = points.count()
-    if size == 0:
+    distinct = materialize(points.groupBy(*features).count(), "points")
+    size = distinct.count()
+    k = min(k, size)
+    if k < 2:
         return F.lit(0)
-    distinct = points.groupBy(*features).count().repartition(math.ceil(size / _POINTS_PER_TASK), *features)
-    vectors = distinct.sortWithinPartitions(*features).select(
-        array_to_vector(F.array(*features)).alias("features"), "count"
-    )
+    ordered = distinct.repartition(math.ceil(size / _POINTS_PER_TASK), *features).sortWithinPartitions(*features)
+    vectors = ordered.select(array_to_vector(F.array(*features)).alias("features"), "count")
+    # MLlib fails if seeding finds fewer than k centres, as its usual two steps can among few points.
+    seeding_steps = k if size < 4 * k else 2
 
     def run(restart: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, weightCol="count", tol=0.01, seed=seed + restart).fit(vectors)
+        model = KMeans(k=k, weightCol="count", initSteps=seeding_steps, tol=0.01, seed=seed + restart).fit(vectors)
         # Runs that find the same clusters differ in the last digits of their cost, depending on timing.
         return float(f"{model.summary.trainingCost:.9g}"), sorted(map(list, model.clusterCenters()))
 
     with cached(vectors), ThreadPoolExecutor(restarts) as pool:
         vectors.count()
-        runs = list(pool.map(inheritable_thread_target(spark)(run), range(restarts)))
+        runs = list(pool.map(inheritable_thread_target(points.sparkSession)(run), range(restarts)))
     _, centres = min(runs, key=lambda outcome: outcome[0])
-    closeness = F.array(*(weighted_sum(features, centre) - np.dot(centre, centre) / 2 for centre in centres))
-    return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
+    return _nearest(features, _without_empty_clusters(distinct, features, centres, k))["cluster"]
+
+
+def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """A point's squared ``distance`` to the nearest centre, and that centre's number, ``cluster``."""
+    distances = [
+        " + ".join(f"pow(`{name}` - {float(value)!r}D, 2)" for name, value in zip(features, centre))
+        for centre in centres
+    ]
+    candidates = [f"named_struct('distance', {sql}, 'cluster', {number})" for number, sql in enumerate(distances)]
+    return F.array_min(F.array(*map(F.expr, candidates)))
+
+
+def _without_empty_clusters(
+    points: DataFrame, features: Sequence[str], centres: list[list[float]], k: int
+) -> list[list[float]]:
+    """Replace centres that no point is nearest to, or that seeding did not find, by the worst served points."""
+    while True:
+        placed = points.select(_nearest(features, centres).alias("nearest"), F.array(*features).alias("point"))
+        farthest = placed.groupBy("nearest.cluster").agg(F.max("nearest.distance").alias("distance")).collect()
+        centres = [centres[row.cluster] for row in sorted(farthest)]
+        if len(centres) == k or max(row.distance for row in farthest) < _SAME_POINT:
+            return centres
+        centres.append(placed.orderBy(F.desc("nearest.distance"), "point").first().point)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.measures import is_like, sums
 from feedgauge.functions.periods import days_before
 from feedgauge.models.fitting import fit_clusters
-from feedgauge.operators.ranking import running_totals, top_per_group
+from feedgauge.relational.ranking import running_totals, top_per_group
 from feedgauge.scratch import materialize
 from feedgauge.session import shuffle_partitions
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import is_like
 from feedgauge.graph.edges import both_directions
-from feedgauge.operators.ranking import top_per_group
+from feedgauge.relational.ranking import top_per_group
 from feedgauge.scratch import materialize
 from feedgauge.session import shuffle_partitions
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import each_dimension, each_metric, gender_label
 from feedgauge.functions.periods import DAY, QUARTER_HOUR, WEEK, bucket_start, during, instant
-from feedgauge.operators.frames import literal_table, with_blank_rows
 from feedgauge.operators.monitoring import METRICS, SEGMENT, closed_range
 from feedgauge.operators.series import PERIODS, bucket_calendar, value_days_earlier
 from feedgauge.operators.tallies import LOG_NAMES, pool_logs, sum_tallies
+from feedgauge.relational.frames import literal_table, with_blank_rows
 
 THRESHOLD = 0.25
 ALERT_COLUMNS = ("bucket_ts", "metric", "current_value", "diff_day", "diff_week", "direction")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import gender_label, sums
 from feedgauge.functions.periods import DAY, WEEK
-from feedgauge.operators.frames import with_blank_rows
 from feedgauge.operators.kpis import LOOKBACK_DAYS, new_user_counts
 from feedgauge.operators.series import spanning_calendar
 from feedgauge.operators.tallies import pool_logs, sum_tallies
+from feedgauge.relational.frames import with_blank_rows
 from feedgauge.scratch import materialize
 
 # The rolling audience measures, with the number of days that each looks back.

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import ctr, is_like, is_view, likes_and_views, sums
 from feedgauge.functions.periods import DAY, MICROSECOND, bucket_start
-from feedgauge.operators.asof import time_to_nearest
-from feedgauge.operators.ranking import exact_median, top_per_group
-from feedgauge.operators.skew import join_lookup
 from feedgauge.operators.tallies import pool_logs
+from feedgauge.relational.asof import time_to_nearest
+from feedgauge.relational.ranking import exact_median, top_per_group
+from feedgauge.relational.skew import join_lookup
 from feedgauge.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)

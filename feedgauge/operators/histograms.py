@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import each_metric, sums
-from feedgauge.operators.skew import join_salted
+from feedgauge.relational.skew import join_salted
 
 
 def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import sums
 from feedgauge.functions.periods import MICROSECOND, QUARTER_HOUR
-from feedgauge.operators.frames import join_null_safe
-from feedgauge.operators.skew import split_hot_keys
+from feedgauge.relational.frames import join_null_safe
+from feedgauge.relational.skew import split_hot_keys
 
 _SLOT_MICROS = QUARTER_HOUR // MICROSECOND
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.frames import join_null_safe
+from feedgauge.relational.frames import join_null_safe
 from feedgauge.scratch import materialize
 
 # A key at the limit is expected this often in the probe; seeing it less than half as often is beyond chance.

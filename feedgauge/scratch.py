@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.sources import filesystem
+from feedgauge import filesystem
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.operators.frames import empty_frame, join_null_safe
+from feedgauge import filesystem
+from feedgauge.relational.frames import empty_frame, join_null_safe
 from feedgauge.session import task_slots
-from feedgauge.sources import filesystem
 
 # Partition values are named by their text, so strings must not need escaping in a path.
 PartitionValue = date | int | str

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedgauge.experiments.portfolio import plan_units
 from feedgauge.functions.measures import ctr, sums
-from feedgauge.operators.frames import unseen_rows
+from feedgauge.relational.frames import unseen_rows
 from feedgauge.scratch import cached
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, stream_feed

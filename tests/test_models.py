@@ -123,6 +123,13 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, request, fol
     assert cost < 1.1 * best
 
 
+@pytest.mark.parametrize(("counts", "segments"), [([1, 2, 500, 501, 502, 502], 5), ([3, 3, 9], 2)])
+def test_no_segment_stays_empty_while_points_differ(spark, counts, segments):
+    rows = [view(user) for user, views in enumerate(counts) for _ in range(views)]
+    found = rows_of(behaviour.user_segments(*logs(spark, rows), restarts=1), "views", "segment")
+    assert len(set(found)) == len({segment for _, segment in found}) == segments
+
+
 def test_segments_do_not_depend_on_partitioning(spark, awkward_dir):
     whole = inputs.logs(spark, awkward_dir)
     scattered = behaviour.user_segments(*(log.repartition(5) for log in whole))

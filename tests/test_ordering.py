@@ -8,11 +8,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.operators.asof import time_to_nearest
 from feedgauge.operators.engagement import user_sessions
 from feedgauge.operators.histograms import histogram
-from feedgauge.operators.ranking import exact_median, top_per_group
-from feedgauge.operators.skew import split_hot_keys
+from feedgauge.relational.asof import time_to_nearest
+from feedgauge.relational.ranking import exact_median, top_per_group
+from feedgauge.relational.skew import split_hot_keys
 from tests.builders import at, frame, like, logs, message, view
 from tests.compare import assert_rows
 

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from feedgauge.operators import skew
 from feedgauge.operators.activity import daily_slices
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.plans import inputs
 from feedgauge.plans.catalog import all_plans
+from feedgauge.relational import skew
 from tests.builders import frame
 from tests.compare import assert_rows
 

@@ -31,7 +31,7 @@ def distance_between_distributions(one, other):
 @pytest.mark.parametrize(
     "draw",
     [
-        lambda rows, seed: resampling.sample_per_group(rows, 20, seed),
+        lambda rows, seed: resampling.sample_per_group(rows, 20, seed, replicates=3),
         lambda rows, seed: resampling.aa_pvalues(rows, "ctr", (0, 1), replicates=30, n=20, seed=seed),
         lambda rows, seed: resampling.poisson_bootstrap(rows, replicates=30, seed=seed),
     ],
@@ -51,6 +51,12 @@ def test_samples_have_the_exact_size_and_spread_over_the_group(spark):
     assert distance_between_distributions(sample.user_id[sample.exp_group == 0], np.arange(4000)) < 0.08
 
 
+def test_replicate_samples_differ_and_favour_nobody(spark):
+    samples = resampling.sample_per_group(units(spark, {0: random_counts(0, 10)}), n=3, replicates=1000).toPandas()
+    assert (samples.groupby("replicate").user_id.nunique() == 3).all()
+    assert samples.user_id.value_counts().between(240, 360).sum() == 10
+
+
 def test_every_subsample_is_equally_likely_and_has_no_unit_twice(spark):
     # Sums of distinct powers of two tell which units were drawn.
     values = [1, 2, 4, 8, 16]

@@ -1,6 +1,8 @@
 """Readers, writers, scratch space and the decoding of delivered lines."""
 
 import json
+import random
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -62,6 +64,47 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, parse, verdicts):
     assert_rows(parse(frame(spark, expected, "line_text string")).select("line_text", "verdict"), expected)
 
 
+def plain_verdict(line):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def fits(value, bits):
+        return type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
+
+    try:
+        event = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    if not isinstance(event, dict):
+        return "malformed"
+    if not fits(event.get("user_id"), 64):
+        return "bad_user"
+    try:
+        if datetime.strptime(event.get("time"), "%Y-%m-%d %H:%M:%S").isoformat(" ") != event["time"]:
+            return "bad_time"
+    except (TypeError, ValueError):
+        return "bad_time"
+    numbers_fit = all(event.get(key) is None or fits(event[key], bits) for key, bits in (("post_id", 64), ("age", 32)))
+    return "ok" if numbers_fit and isinstance(event.get("os"), str | None) else "bad_field"
+
+
+def test_verdicts_on_randomly_damaged_lines_agree_with_pythons_parser(spark):
+    # Every line is a made-up event with random damage.
+    chance = random.Random(8)
+    intact = '{"post_id":12,"os":"iOS","x":[1,{"y":null}],"user_id":34,"age":5,"time":"2023-06-13 12:00:00"}'
+    pieces = [*'{}[]",:\\ -.e09\t', "", "null", "true", "[]", "{}", '"7"', "1e2", "9" * 10, "\\u0041", "é"]
+    lines = set()
+    for _ in range(6000):
+        line = intact
+        for _ in range(chance.randint(1, 2)):
+            position = chance.randrange(len(line) + 1)
+            line = line[:position] + chance.choice(pieces) + line[position + chance.choice([0, 1, 2, 5]) :]
+        lines.add(line)
+    expected = [(line, plain_verdict(line)) for line in lines]
+    parsed = deliveries.parse_feed_lines(frame(spark, expected, "line_text string").repartition(4))
+    assert_rows(parsed.select("line_text", "verdict"), expected)
+
+
 def test_delivered_text_is_kept_as_it_is(spark):
     parsed = deliveries.parse_message_lines(frame(spark, [(tab_line(),)], "line_text string"))
     assert_rows(parsed.drop("line_text"), [("ok", 1, 2, at("06-13 12:00"), ' "iOS', None, 20, "")])
