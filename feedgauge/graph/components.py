@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.graph.edges import both_directions, contact_edges, relabelled, undirected
@@ -12,14 +12,14 @@ from feedgauge.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` of the undirected edges, equal exactly within a component.
 
-    In each pass every node merges into whichever of itself and its neighbours has the least hash. That
-    shrinks any graph, also a long path, by a constant share, so the passes are logarithmic in number and
-    ever cheaper. A hub's edges only meet in aggregates and joins, which Spark can split.
+    Each pass orders the nodes by a fresh hash and merges every node into a lesser one at most two hops away.
+    That collapses a star at once and shrinks even a long path by a constant share, so the passes are
+    logarithmic in number and ever cheaper. A hub's edges only meet in aggregates and joins, which Spark splits.
     """
     merges = []
     edges = materialize(edges.select("low", "high"), "edges")
     while not merges or not edges.isEmpty():
-        labels = materialize(_least_neighbours(edges, salt=len(merges)), "labels")
+        labels = materialize(_merge_targets(edges, salt=len(merges)), "labels")
         edges = materialize(_contracted(edges, labels), "edges")
         merges.append(labels)
 
@@ -41,11 +41,17 @@ def contact_clusters(messages: DataFrame) -> DataFrame:
     return members.join(materialize(clusters, "clusters"), "label").drop("label")
 
 
-def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    own_hash, their_hash = (F.xxhash64(F.lit(salt), end) for end in ("node", "neighbour"))
-    lesser = F.when(own_hash < their_hash, F.col("node")).otherwise(F.col("neighbour"))
-    least = F.min_by(lesser, F.least(own_hash, their_hash))
-    return both_directions(edges).groupBy("node").agg(least.alias("label"))
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    """Each node's ``label``: the lesser of its least neighbour and that neighbour's least neighbour."""
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(salt), column)
+
+    least = both_directions(edges).groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("label"))
+    pointers = materialize(least, "pointers")
+    two_hops = relabelled(pointers.withColumn("beyond", F.col("label")), "beyond", pointers)
+    lesser = F.when(rank("beyond") < rank("label"), F.col("beyond")).otherwise(F.col("label"))
+    return two_hops.select("node", lesser.alias("label"))
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""PageRank on the message graph, with reduced-rank extrapolation to halve the number of shuffles.
+"""PageRank on the message graph, with reduced-rank extrapolation to save about 40% of the shuffles.
 
 Scores are found up to a factor as the solution of ``x = 1 + Ax``, where ``A`` passes a damped share of each
 sender's score to their receivers. What accounts that never send would spread evenly only changes that
@@ -102,4 +102,5 @@ def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
 def _blend(state: DataFrame, weights: np.ndarray) -> DataFrame:
     """The weighted mean of the estimates after each step; that after step ``j`` holds residuals before ``j``."""
     score = F.col("score") + weighted_sum(_RESIDUALS, 1 - np.cumsum(weights))
-    return state.select("node", score.alias("score"), weighted_sum(_RESIDUALS, weights).alias(_RESIDUALS[0]))
+    residual = weighted_sum(_RESIDUALS, weights)
+    return state.select("node", "shards", score.alias("score"), residual.alias(_RESIDUALS[0]))

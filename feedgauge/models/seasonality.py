@@ -19,8 +19,10 @@ from feedgauge.operators.tallies import pool_logs, sum_tallies
 from feedgauge.scratch import materialize
 
 _SLOTS_PER_DAY = DAY // QUARTER_HOUR
-# Neighbouring times of day lend each other their counts with these weights.
-_SMOOTHING = (1.0, 2.0, 3.0, 2.0, 1.0)
+_NEIGHBOUR_SLOTS = 2
+_LEAST_OWN_WEIGHT = 0.25
+# A squared deviation of 20 times the median one is about three standard deviations.
+_PEAK_CONTRAST = 20
 # Only this share of last week's growth is carried forward, and never more than a bounded amount of it.
 _TREND_DAMPING = 0.5
 _MAX_WEEKLY_GROWTH = 1.5
@@ -34,15 +36,28 @@ def slot_counts(buckets: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def slot_shares(counts: DataFrame) -> DataFrame:
-    """The smoothed ``share`` of each metric's daily total that falls in each slot."""
-    neighbour = F.pmod(F.col("slot") + F.col("tap") - len(_SMOOTHING) // 2, F.lit(_SLOTS_PER_DAY))
-    smoothed = (
-        counts.select("*", F.posexplode(F.lit(list(_SMOOTHING))).alias("tap", "weight"))
-        .groupBy("metric", neighbour.alias("slot"))
-        .agg((F.sum(F.col("value") * F.col("weight")) + 1).alias("mass"))
+    """The ``share`` of each metric's daily total that falls in each slot.
+
+    A slot is pulled towards its neighbours unless it stands out from them far more than slots usually do, so
+    noise is smoothed but a daily peak, as after a push notification, is kept. Leaving out each slot's busiest
+    day keeps a one-off surge from passing for such a peak.
+    """
+    metric, is_own = Window.partitionBy("metric"), F.col("offset") == 0
+    slots = (
+        counts.groupBy("metric", "slot")
+        .agg((F.sum("value") - F.max("value") + 1).alias("mass"))
+        .repartition("metric")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-_NEIGHBOUR_SLOTS), F.lit(_NEIGHBOUR_SLOTS))))
+        .groupBy("metric", F.pmod(F.col("slot") + F.col("offset"), F.lit(_SLOTS_PER_DAY)).alias("slot"))
+        .agg(F.max(F.when(is_own, F.col("mass"))).alias("own"), F.median(F.when(~is_own, F.col("mass"))).alias("near"))
+    )
+    excess = F.col("own") - F.col("near")
+    standing_out = 1 - F.try_divide(_PEAK_CONTRAST * F.median("contrast").over(metric), "contrast")
+    return (
+        slots.withColumn("contrast", excess**2 / F.col("near"))
+        .withColumn("mass", F.col("near") + excess * F.greatest(standing_out, F.lit(_LEAST_OWN_WEIGHT)))
+        .select("metric", "slot", (F.col("mass") / F.sum("mass").over(metric)).alias("share"))
     )
-    share = F.col("mass") / F.sum("mass").over(Window.partitionBy("metric"))
-    return smoothed.select("metric", "slot", share.alias("share"))
 
 
 def daily_levels(counts: DataFrame, shares: DataFrame) -> DataFrame:

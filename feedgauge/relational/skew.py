@@ -43,6 +43,9 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Da
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hot = materialize(sightings.where(F.col("count") >= limit * fraction / 2).select(*keys), "hot-keys")
-    if hot.isEmpty():
+    found = hot.count()
+    if found == 0:
         return rows, None
+    if found <= _BROADCAST_ROWS:
+        hot = F.broadcast(hot)
     return join_null_safe(rows, hot, keys, "left_anti"), join_null_safe(rows, hot, keys, "left_semi")

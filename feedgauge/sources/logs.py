@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,19 +83,40 @@ def _open(
         return source, {}
     if isinstance(source, str):
         source = Source(source)
-    reader = spark.readStream if streaming else spark.read
     if source.format == "table":
+        reader = spark.readStream if streaming else spark.read
         return reader.options(**source.options).table(source.location), source.columns
+    return (_stream_files if streaming else _read_files)(spark, source, schema), source.columns
+
+
+def _read_files(spark: SparkSession, source: Source, schema: T.StructType, **defaults: bool) -> DataFrame:
+    reader = spark.read.format(source.format).options(**defaults).options(**_options(source))
     if source.format in _FORMATS_WITHOUT_TYPES:
-        reader = reader.options(mode="FAILFAST", enforceSchema=False)
-    if streaming:
-        reader = reader.option("recursiveFileLookup", True)
-    if streaming or source.format in _FORMATS_WITHOUT_TYPES:
-        types = {source.columns.get(column.name, column.name): column.dataType for column in schema}
-        reader = reader.schema(T.StructType([T.StructField(*column) for column in types.items()]))
-    reader = reader.format(source.format).options(**source.options)
+        return reader.schema(_under_source_names(source, schema)).load(source.location)
     rows = reader.load(source.location)
     if source.format == "parquet" and (zoned := schemas.with_utc_times(rows.schema)) != rows.schema:
         # The stored numbers are the same, so declaring the type spares a conversion of every row.
-        rows = reader.schema(zoned).load(source.location)
-    return rows, source.columns
+        return reader.schema(zoned).load(source.location)
+    return rows
+
+
+def _stream_files(spark: SparkSession, source: Source, schema: T.StructType) -> DataFrame:
+    # A stream would read a missing column as nulls, so it takes its schema from the files that are there.
+    try:
+        stored = _read_files(spark, source, schema, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = _under_source_names(source, schema)
+    reader = spark.readStream.format(source.format).option("recursiveFileLookup", True).options(**_options(source))
+    return reader.schema(stored).load(source.location)
+
+
+def _options(source: Source) -> dict[str, str]:
+    strict = {"mode": "FAILFAST", "enforceSchema": "false"} if source.format in _FORMATS_WITHOUT_TYPES else {}
+    return {**strict, **source.options}
+
+
+def _under_source_names(source: Source, schema: T.StructType) -> T.StructType:
+    types = {source.columns.get(column.name, column.name): column.dataType for column in schema}
+    return T.StructType([T.StructField(*column) for column in types.items()])

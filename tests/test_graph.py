@@ -70,7 +70,7 @@ def test_influence_is_the_page_rank(spark, data_dir):
 
 def test_influence_with_one_way_cycles_silent_accounts_and_a_sharded_hub(spark):
     arcs = [*pairwise([*range(7), 0]), (20, 0), (20, 0), (20, 21), (22, 22), (23, None), (-(2**63), 2**63 - 1)]
-    arcs += [(20, receiver) for receiver in range(30, 45)]
+    arcs += [*((20, receiver) for receiver in range(30, 45)), *pairwise(range(44, 58))]
     assert_is_page_rank(influence_rank(message_log(spark, [message(*arc) for arc in arcs]), shard_links=4), arcs)
 
 

@@ -47,12 +47,12 @@ def test_forecast_ignores_the_days_that_it_predicts(spark, awkward_dir):
     assert_rows(with_future, rows_of(without))
 
 
-def test_anomaly_scores_single_out_lost_likes_and_an_outage(spark):
+def test_anomaly_scores_single_out_lost_likes_and_an_outage_but_not_a_daily_peak(spark):
     chance, rows = random.Random(3), []
     lost_likes, outage = at("06-10 12:00"), at("06-11 18:30")
     for step in range(14 * 96):
         time = at("05-31 00:00") + step * timedelta(minutes=15)
-        busy = 3 if time.hour >= 10 else 1
+        busy = 9 if step % 96 == 80 else 3 if time.hour >= 10 else 1
         for user in range(sum(chance.random() < 0.3 for _ in range(40 * busy))):
             rows.append(view(user, time))
             rows += [like(user, time)] * (chance.random() < 0.6 and time != lost_likes)
@@ -61,7 +61,7 @@ def test_anomaly_scores_single_out_lost_likes_and_an_outage(spark):
     worst = scores.orderBy(F.desc("score")).limit(2).orderBy("bucket_ts").collect()
     assert [(row.bucket_ts, row.direction) for row in worst] == [(lost_likes, "down"), (outage, "down")]
     assert worst[0].top_metric in ("ctr", "likes") and worst[1].top_metric in ("messages", "users_messages")
-    assert scores.where("p_value < 0.001").count() < 15
+    assert scores.where("p_value < 0.001").count() < 10
 
 
 def test_like_propensity_on_held_out_views(spark, data_dir):

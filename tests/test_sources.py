@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge import scratch
 from feedgauge.functions.periods import during
 from feedgauge.sources import deliveries, tables
-from feedgauge.sources.logs import Source, read_feed, read_messages
+from feedgauge.sources.logs import Source, read_feed, read_messages, stream_feed
 from feedgauge.sources.schemas import SchemaError
 from tests.builders import at, day, feed_log, frame, message, message_log, view
 from tests.compare import assert_rows, files_in, rows_of
@@ -116,6 +116,13 @@ def test_a_source_is_refused_with_all_of_its_faults(spark):
         read_feed(spark, faulty)
 
 
+def test_a_stream_may_start_on_an_empty_folder_but_not_on_faulty_files(spark, tmp_path):
+    assert stream_feed(spark, str(tmp_path)).isStreaming
+    feed_log(spark, [view(1)]).drop("action").write.parquet(str(tmp_path / "first"))
+    with pytest.raises(SchemaError, match="action is missing"):
+        stream_feed(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("kind", ["parquet", "orc", "json", "csv", "table"])
 def test_a_log_can_have_any_format_and_its_own_column_names(spark, target, kind):
     log = message_log(spark, [message(1, 2), message(3, None, os=None)])
