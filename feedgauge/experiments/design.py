@@ -14,6 +14,7 @@ from feedgauge.functions.measures import each_metric
 from feedgauge.relational.frames import literal_table, with_blank_rows
 from feedgauge.session import shuffle_partitions
 
+# The salt and number of groups of the default split.
 SALT = "exp_mess_1"
 N_GROUPS = 5
 

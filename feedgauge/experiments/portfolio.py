@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ ARMS = ("control", "treatment")
 
 
 def plan_rows(feed: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each feed row once per plan and ``arm`` that its group and date belong to; a null end is open."""
-    each_arm = F.array(
-        *(F.struct(F.lit(arm).alias("arm"), F.col(f"{arm}_group").alias("exp_group")) for arm in ARMS)
-    )
+    """Each feed row once per plan and ``arm`` that its group and date belong to; a null end is open.
+
+    Days outside the span of all plans are not read.
+    """
+    plans = plans.withColumn("end_date", F.coalesce("end_date", F.lit(date.max)))
+    each_arm = F.array(*(F.struct(F.lit(arm).alias("arm"), F.col(f"{arm}_group").alias("exp_group")) for arm in ARMS))
     arms = plans.select("experiment_id", "start_date", "end_date", F.inline(each_arm))
-    running = F.col("event_date").between(F.col("start_date"), F.coalesce("end_date", "event_date"))
-    return join_lookup(feed, arms, ["exp_group"]).where(running)
+    day = F.col("event_date")
+    spanned = feed.where(day.between(*plans.agg(F.min("start_date"), F.max("end_date")).first()))
+    return join_lookup(spanned, arms, ["exp_group"]).where(day.between(F.col("start_date"), F.col("end_date")))
 
 
 def plan_units(feed: DataFrame, plans: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from feedgauge.functions.measures import ctr, likes_and_views, sums
 from feedgauge.functions.periods import on_days
 from feedgauge.relational.skew import join_salted
 
+# How many views at the group's rate are added to each user's own by default.
 SMOOTHING = 5.0
 UNIT_METRICS = ("likes", "views", "ctr")
 

@@ -57,6 +57,8 @@ def time_of_day(column: str | Column) -> Column:
 
 def on_days(first: date | None, last: date) -> Column:
     """Selects log rows dated ``first`` (``None`` is open) through ``last``."""
+    if first is not None and first > last:
+        raise ValueError(f"There are no days from {first} through {last}")
     day = F.col("event_date")
     return day <= last if first is None else day.between(first, last)
 
@@ -76,6 +78,6 @@ def during(start: datetime | None, end: datetime) -> Column:
 
     The implied bounds on ``event_date`` are spelled out so that a log stored by date is pruned.
     """
-    first = None if start is None else as_utc(start).date()
-    selected = on_days(first, (as_utc(end) - MICROSECOND).date()) & (F.col("event_time") < instant(end))
-    return selected if start is None else selected & (F.col("event_time") >= instant(start))
+    day, moment = F.col("event_date"), F.col("event_time")
+    before_end = (moment < instant(end)) & (day <= (as_utc(end) - MICROSECOND).date())
+    return before_end if start is None else before_end & (moment >= instant(start)) & (day >= as_utc(start).date())

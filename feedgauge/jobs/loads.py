@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.relational.frames import unseen_rows
+from feedgauge.relational.frames import distinct_values, unseen_rows
 from feedgauge.scratch import materialize
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.deliveries import is_rejected, parse_feed_lines
@@ -55,7 +55,7 @@ def merge_feed_delivery(spark: SparkSession, lines: Readable, target: str, quara
     events = valid.select(*schemas.FEED_EVENT, "event_date").distinct()
     # A frame keeps the list of files that it was opened with, so this one does not see the inserts.
     before = tables.read_table(spark, target, events.schema)
-    overlapping = before.where(F.col("event_date").isin(tables.distinct_values(valid, "event_date")))
+    overlapping = before.where(F.col("event_date").isin(distinct_values(valid, "event_date")))
     inserts = materialize(unseen_rows(events, overlapping, schemas.FEED_EVENT), "inserts")
     tables.append_rows(inserts.withColumn("loaded_at", F.current_timestamp()), target, ["event_date"])
 

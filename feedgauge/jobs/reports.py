@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import DAY, as_utc
+from feedgauge.functions.periods import DAY, as_utc, on_any_day
 from feedgauge.operators import kpis
 from feedgauge.operators.adhoc import query_logs
 from feedgauge.operators.alerts import THRESHOLD, current_alerts
-from feedgauge.operators.monitoring import day_overlay, monitor_metrics
+from feedgauge.operators.monitoring import day_overlay, monitor_metrics, overlay_days
 from feedgauge.operators.series import metric_series
 from feedgauge.scratch import materialize
 from feedgauge.sources.logs import Readable, read_feed, read_messages
-from feedgauge.sources.tables import publish_results
+from feedgauge.sources.tables import publish_results, publisher
 
 # Just after midnight the latest closed bucket is yesterday's, whose week-old baseline is eight days back.
 _ALERT_HISTORY_DAYS = 8
@@ -60,15 +60,13 @@ def check_alerts(
     Both tables are kept by bucket, so a retry replaces that bucket's rows and leaves earlier ones. The
     context is each firing metric's course today, yesterday and a week ago.
     """
-    metrics = monitor_metrics(read_feed(spark, feed), read_messages(spark, messages), now, _ALERT_HISTORY_DAYS)
-    buckets = materialize(metrics, "buckets")
+    buckets, latest = _recent_buckets(read_feed(spark, feed), read_messages(spark, messages), now)
     alerts = current_alerts(buckets, threshold)
-    latest = buckets.agg(F.date_format(F.max("bucket_ts"), "yyyyMMdd'T'HHmm")).first()[0]
     if latest is None:
         return alerts
-    published = publish_results(alerts, f"{target}/alerts", "bucket", latest)
-    context = day_overlay(buckets, as_utc(now).date()).join(published, "metric", "left_semi")
-    publish_results(context, f"{target}/context", "bucket", latest)
+    publish = publisher(target, "bucket", f"{latest:%Y%m%dT%H%M}")
+    published = publish(alerts, "alerts")
+    publish(day_overlay(buckets, as_utc(now).date()).join(published, "metric", "left_semi"), "context")
     return published
 
 
@@ -80,7 +78,22 @@ def ask_logs(
 
 
 def _publish_trends(series: DataFrame, target: str, report_date: date) -> DataFrame:
-    complete_days = kpis.app_overview_daily(series)
-    overview = publish_results(complete_days, f"{target}/overview", "report_date", report_date)
-    trend = metric_series(overview, "event_date", kpis.APP_PANELS)
-    return publish_results(trend, f"{target}/trend", "report_date", report_date)
+    publish = publisher(target, "report_date", report_date)
+    overview = publish(kpis.app_overview_daily(series), "overview")
+    return publish(metric_series(overview, "event_date", kpis.APP_PANELS), "trend")
+
+
+def _recent_buckets(feed: DataFrame, messages: DataFrame, now: datetime) -> tuple[DataFrame, datetime | None]:
+    """The metrics that a check needs, and the start of the latest bucket among them.
+
+    Normally that bucket is today's, and three days are enough. Only if today has none yet is the rest read.
+    """
+    today = as_utc(now).date()
+    for days in (on_any_day(overlay_days(today).values()), F.lit(True)):
+        metrics = monitor_metrics(feed.where(days), messages.where(days), now, _ALERT_HISTORY_DAYS)
+        buckets = materialize(metrics, "buckets")
+        seconds = buckets.agg(F.unix_seconds(F.max("bucket_ts"))).first()[0]
+        latest = None if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)
+        if latest is not None and latest.date() == today:
+            break
+    return buckets, latest

@@ -14,6 +14,7 @@ from feedgauge.operators import activity
 from feedgauge.operators.quality import repair_slices
 from feedgauge.operators.series import spanning_calendar
 from feedgauge.operators.tallies import pool_logs
+from feedgauge.relational.frames import distinct_values
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, read_feed, read_messages
 
@@ -54,7 +55,7 @@ def backfill_slices(
     the first unfinished step; a new name rebuilds everything. Returns the range as stored.
     """
     logs = pool_logs(read_feed(spark, feed), read_messages(spark, messages))
-    days = sorted(tables.distinct_values(logs.where(on_days(first, last)), "event_date"))
+    days = sorted(distinct_values(logs.where(on_days(first, last)), "event_date"))
     cuts = days[days_per_step::days_per_step]
     for start, end in zip([first, *cuts], [*(cut - DAY for cut in cuts), last]):
         marker = f"{target}/_backfills/{run_name}/{start or 'start'}_{end}"

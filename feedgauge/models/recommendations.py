@@ -48,14 +48,10 @@ def recommend_posts(
     users = materialize(_taste_groups(likes, tastes, seed), "tastes")
     readers = users.withColumn("chart", F.explode(F.array("taste", F.lit(_EVERYONE))))
     charts = materialize(_charts(likes.join(readers, "user_id")), "charts")
-
-    # However many of a chart's leaders a user has liked already, n others lie within this depth.
-    depth = F.explode(F.sequence(F.lit(0), F.col("liked") + n - 1))
     fallback = F.col("chart") == _EVERYONE
     score = F.when(fallback, -1.0 - F.col("position")).otherwise(F.col("points") / _FRESH_LIKE_POINTS)
     candidates = (
-        readers.repartition(shuffle_partitions(feed.sparkSession), "user_id")
-        .withColumn("position", depth)
+        _positions_to_read(readers, charts, n)
         .join(charts, ["chart", "position"])
         .groupBy("user_id", "post_id")
         .agg(F.max(score).alias("score"))
@@ -65,6 +61,19 @@ def recommend_posts(
     return ranked.select("user_id", "post_rank", "post_id", "score")
 
 
+def _positions_to_read(readers: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """The chart positions that are sure to hold each user's ``n`` posts, whichever ones they have liked."""
+    depth = F.col("liked") + n
+    # One row per taste group, so the broadcast is bounded by their number.
+    lengths = F.broadcast(charts.groupBy(F.col("chart").alias("taste")).agg(F.count("*").alias("length")))
+    return (
+        readers.join(lengths, "taste")
+        .where((F.col("chart") != _EVERYONE) | (F.col("length") < depth))
+        .repartition(shuffle_partitions(readers.sparkSession), "user_id")
+        .select("user_id", "chart", F.explode(F.sequence(F.lit(0), depth - 1)).alias("position"))
+    )
+
+
 def _taste_groups(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each user's number of ``liked`` posts and ``taste`` group."""
     users = likes.groupBy("user_id").agg(F.count("*").alias("liked"))

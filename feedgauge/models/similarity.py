@@ -112,8 +112,9 @@ def _linked_by_masks(posts: DataFrame, n: int) -> DataFrame:
     closest_first = [F.desc(F.col("common_likers") ** 2 / F.col("other_likers")), "other_post_id"]
     best_masks = top_per_group(overlaps, ["mask"], closest_first, keep, "standing")
     offers = best_masks.select("mask", "other_mask", "common_likers").join(_as_other(leaders), "other_mask")
+    best_offers = materialize(top_per_group(offers, ["mask"], closest_first, keep, "standing"), "offers")
     return (
-        shared.join(top_per_group(offers, ["mask"], closest_first, keep, "standing"), "mask")
+        shared.join(best_offers, "mask")
         .where(F.col("post_id") != F.col("other_post_id"))
         .withColumn("similarity", _similarity())
         .select("post_id", F.col("other_post_id").alias("similar_post_id"), "common_likers", "similarity")

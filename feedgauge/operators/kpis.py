@@ -17,9 +17,14 @@ from feedgauge.functions.measures import ctr, likes_and_views
 from feedgauge.functions.periods import DAY, MICROSECOND, days_before, during, midnight
 from feedgauge.operators.series import latest_snapshot, period_change
 from feedgauge.operators.tallies import pool_logs
+from feedgauge.relational.frames import distinct_values
+from feedgauge.relational.skew import join_lookup
+from feedgauge.scratch import materialize
 
+# A user who was not seen for this many days counts as new.
 LOOKBACK_DAYS = 100
 
+# The titles of the trend panels in the two reports, with the metrics that each shows.
 APP_PANELS = {
     "Events": ("events_all",),
     "DAU": ("users", "users_ios", "users_android"),
@@ -171,9 +176,17 @@ def kpi_period_change(feed: DataFrame, messages: DataFrame, as_of: date, by: Seq
 
 
 def segment_freshness(feed: DataFrame, as_of: date, by: Sequence[str]) -> DataFrame:
-    """Each segment's latest ``feed_headlines``, with ``days_stale``: how far it lags behind yesterday."""
-    latest = latest_snapshot(feed_headlines(feed, as_of, None, by), "event_date", by)
-    return latest.withColumn("days_stale", F.datediff(F.lit(as_of - DAY), "event_date"))
+    """Each segment's latest ``feed_headlines``, with ``days_stale``: how far it lags behind yesterday.
+
+    The latest days are found first, so that users are only counted on those.
+    """
+    # Structs are equal even where both hold a null, which makes null a segment like any other.
+    rows = feed.where(days_before(as_of)).withColumn("segment", F.struct(*by))
+    latest = rows.groupBy(*by).agg(F.max("event_date").alias("event_date"))
+    latest = materialize(latest.select(F.struct(*by).alias("segment"), "event_date"), "latest-days")
+    candidates = rows.where(F.col("event_date").isin(distinct_values(latest, "event_date")))
+    figures = feed_headlines(join_lookup(candidates, latest, latest.columns), as_of, None, by)
+    return figures.withColumn("days_stale", F.datediff(F.lit(as_of - DAY), "event_date"))
 
 
 def _lookback(feed: DataFrame, messages: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -21,6 +21,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """Collect the values of a column that tables are partitioned by, such as the date: one per folder."""
+    return [row[column] for row in rows.select(column).distinct().collect()]
+
+
 def with_blank_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add an all-null row for each key, so that grouping by the key yields it even without data."""
     return rows.unionByName(keys, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge import filesystem
-from feedgauge.relational.frames import empty_frame, join_null_safe
+from feedgauge.relational.frames import distinct_values, empty_frame, join_null_safe
 from feedgauge.session import task_slots
 
 # Partition values are named by their text, so strings must not need escaping in a path.
@@ -54,11 +54,6 @@ def read_days(spark: SparkSession, table: str, schema: StructType, first: date |
     return read_partitions(spark, table, schema, "event_date", stored_days(spark, table, first, last))
 
 
-def distinct_values(rows: DataFrame, column: str) -> list[PartitionValue]:
-    """The values of a partition column that occur in ``rows``: one per folder that they would fill."""
-    return [row[column] for row in rows.select(column).distinct().collect()]
-
-
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows as new files, leaving every stored file as it is."""
     _arrange(rows, partition_by, summary=False).write.mode("append").partitionBy(*partition_by).parquet(table)

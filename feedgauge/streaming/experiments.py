@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedgauge.experiments.portfolio import plan_units
 from feedgauge.functions.measures import ctr, sums
-from feedgauge.relational.frames import unseen_rows
+from feedgauge.relational.frames import distinct_values, unseen_rows
 from feedgauge.scratch import cached
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, stream_feed
@@ -34,7 +34,7 @@ def start_experiment_board(
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(plan_units(batch, planned)) as units:
             members = units.select(*_MEMBER)
-            touched = tables.distinct_values(units, "experiment_id")
+            touched = distinct_values(units, "experiment_id")
             enrolled = earlier_batches(members, f"{target}/members", batch_id, "experiment_id", touched)
             with cached(unseen_rows(members, enrolled, _MEMBER)) as newcomers:
                 additions = units.unionByName(newcomers.withColumn("users", F.lit(1)), allowMissingColumns=True)

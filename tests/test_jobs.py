@@ -96,6 +96,11 @@ def test_experiment_jobs_store_their_histograms(spark, awkward_dir, target, job,
     assert {table: stored(spark, target, table).count() for table in sizes} == sizes
 
 
+def test_swapped_dates_are_refused_rather_than_reported_as_an_empty_test(spark, awkward_dir, target):
+    with pytest.raises(ValueError, match="no days"):
+        experiments.aa_test(spark, inputs.path(awkward_dir, "feed_actions"), target, *AA_WEEK[::-1], (2, 3))
+
+
 def test_a_file_is_loaded_once_however_often_the_load_runs(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()

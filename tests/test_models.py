@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge.experiments.units import experiment_units
 from feedgauge.models import anomalies, behaviour, recommendations, seasonality, similarity, uplift
 from feedgauge.plans import inputs, models
 from feedgauge.plans.settings import MODEL_CUTOFF, TEST_WEEK
@@ -199,3 +200,13 @@ def test_uplift_finds_the_platform_that_a_treatment_helps(spark):
     assert len(scored) == 2 * 801 and scored[scored.group_b == 9].uplift.isna().all()
     assert helped.roll_out.all() and not harmed.roll_out.any()
     assert (abs(helped.uplift - 0.2) < 4 * helped.uplift_se).all() and tested.uplift_se.max() < 0.03
+
+
+def test_held_out_users_gain_more_where_uplift_is_predicted_higher(spark, data_dir):
+    feed, held_out = inputs.feed(spark, data_dir), F.xxhash64("user_id") > 0
+    blinded = feed.withColumn("exp_group", F.when(~held_out, F.col("exp_group")))
+    predicted = uplift.treatment_uplift(blinded, *TEST_WEEK, [(1, 2)])
+    users = experiment_units(feed.where(held_out), *TEST_WEEK, [1, 2]).join(predicted, "user_id").toPandas()
+    totals = users.groupby([users.uplift > users.uplift.median(), "exp_group"])[["likes", "views"]].sum()
+    rates = totals.likes / totals.views
+    assert rates[True, 2] - rates[True, 1] > rates[False, 2] - rates[False, 1] + 0.03
