@@ -18,19 +18,18 @@ _MOVING_PERCENT = 75
 
 
 def find_communities(arcs: DataFrame, levels: int = 2, moves: int = 2) -> DataFrame:
-    """A community ``label`` per ``node``, from ``weight``-ed edges given in both directions."""
-    membership = None
-    for level in range(levels):
-        degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "degrees")
-        labels = degrees.withColumn("label", F.col("node"))
-        total = degrees.agg(F.sum("degree")).first()[0] or 1
-        for move in range(1 + moves):
-            labels = materialize(_move(arcs, labels, total, move), "labels")
-        membership = labels if membership is None else relabelled(membership, "label", labels)
-        if level + 1 < levels:
-            merged = relabelled(relabelled(arcs, "node", labels), "neighbour", labels)
-            arcs = materialize(merged.groupBy("node", "neighbour").agg(*sums("weight")), "arcs")
-    return membership.select("node", "label")
+    """A community ``label`` per ``node``, from edges with a ``weight`` that are given in both directions."""
+    degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "degrees")
+    total = degrees.agg(F.sum("degree")).first()[0] or 1
+    between_nodes = arcs.where(F.col("node") != F.col("neighbour"))
+    labels = materialize(_first_move(between_nodes, degrees, total), "labels")
+    for turn in range(1, moves + 1):
+        labels = materialize(_next_move(between_nodes, labels, total, turn), "labels")
+    if levels > 1:
+        merged = relabelled(relabelled(arcs, "node", labels), "neighbour", labels)
+        coarse = materialize(merged.groupBy("node", "neighbour").agg(*sums("weight")), "arcs")
+        labels = relabelled(labels, "label", find_communities(coarse, levels - 1, moves))
+    return labels.select("node", "label")
 
 
 def message_communities(messages: DataFrame) -> DataFrame:
@@ -45,35 +44,45 @@ def message_communities(messages: DataFrame) -> DataFrame:
     )
 
 
-def _move(arcs: DataFrame, labels: DataFrame, total: int, move: int) -> DataFrame:
-    """Let nodes choose between their own community and those of their neighbours."""
+def _first_move(arcs: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
+    """While all are alone, moving only towards luckier nodes lets every node act at once without swaps."""
+    singletons = degrees.select(F.col("node").alias("neighbour"), F.col("degree").alias("volume"))
+    luck = _luck("neighbour", "volume")
+    choices = (
+        arcs.join(singletons, "neighbour")
+        .join(degrees, "node")
+        .where((_gain(total) > 0) & (luck > _luck("node", "degree")))
+        .groupBy("node")
+        .agg(F.max_by("neighbour", F.struct("weight", luck)).alias("label"))
+    )
+    return degrees.join(choices, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _next_move(arcs: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
+    """Let the nodes whose turn it is choose between their own community and those of their neighbours."""
     neighbours = labels.select(F.col("node").alias("neighbour"), "label")
-    ties = arcs.where("node != neighbour").join(neighbours, "neighbour").select("node", "label", "weight")
+    ties = arcs.join(neighbours, "neighbour").select("node", "label", "weight")
     options = ties.unionByName(labels.select("node", "label", F.lit(0).alias("weight")))
     volumes = materialize(labels.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-
     stays = F.col("label") == F.col("own")
-    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total * others_volume
-    luck = _luck("label", "volume")
-    if move == 0:
-        # While all are alone, moving only towards luckier nodes lets every node act at once without swaps.
-        allowed = (gain > 0) & (luck > _luck("own", "degree"))
-        preference = F.struct("weight", luck)
-    else:
-        allowed = F.pmod(F.xxhash64(F.lit(move), "node"), F.lit(100)) < _MOVING_PERCENT
-        preference = F.struct(gain, luck)
+    has_turn = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(100)) < _MOVING_PERCENT
     return (
         options.groupBy("node", "label")
         .agg(*sums("weight"))
         .join(volumes, "label")
         .join(labels.withColumnRenamed("label", "own"), "node")
-        .where(stays | allowed)
+        .where(stays | has_turn)
+        .withColumn("volume", F.col("volume") - F.when(stays, F.col("degree")).otherwise(0))
         .groupBy("node", "degree")
-        .agg(F.max_by("label", preference).alias("label"))
+        .agg(F.max_by("label", F.struct(_gain(total), F.xxhash64("label"))).alias("label"))
     )
 
 
+def _gain(total: int) -> Column:
+    """A node's ties to a community beyond what its degree and the other members' ``volume`` lead one to expect."""
+    return F.col("weight") - F.col("degree") / total * F.col("volume")
+
+
 def _luck(label: str, volume: str) -> Column:
     """A fixed random draw per community that favours small ones, so that hubs do not gather everyone."""
     uniform = (F.pmod(F.xxhash64(label), F.lit(2**53)) + 1) / 2**53

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
 from feedgauge.functions.distributions import chi_square_tail
-from feedgauge.functions.periods import QUARTER_HOUR
+from feedgauge.functions.periods import DAY, QUARTER_HOUR, WEEK, bucket_start
 from feedgauge.models.seasonality import daily_levels, slot_counts, slot_shares
 from feedgauge.operators.monitoring import COUNT_METRICS, METRICS, bucket_metrics
-from feedgauge.operators.series import spanning_calendar
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.scratch import materialize
 
@@ -30,14 +29,14 @@ _VARIANCE_FLOOR = 0.01
 def learned_anomaly_scores(
     feed: DataFrame, messages: DataFrame, now: datetime, days: int | None = None
 ) -> DataFrame:
-    """Score every closed bucket from the first to the last with activity, silent ones included.
+    """Score the closed buckets from the first to the last with activity, also those of a silent week.
 
     Columns: ``score``, the squared distance from normal; ``p_value``, the chance of such a score if
     residuals were Gaussian; each metric's own deviation in standard units as ``z_<metric>``; and
     ``top_metric`` with its ``direction``, the one that deviates most.
     """
     observed = materialize(bucket_metrics(pool_logs(feed, messages), now, days), "buckets")
-    buckets = spanning_calendar(observed, "bucket_ts", QUARTER_HOUR).join(observed, "bucket_ts", "left")
+    buckets = _expected_buckets(observed).join(observed, "bucket_ts", "left")
     residuals = materialize(_residuals(slot_counts(buckets.fillna(0), COUNT_METRICS)), "residuals")
     rough = residuals.withColumns(_fit_normal(residuals))
     scored = residuals.withColumns(_fit_normal(rough.where(F.col("score") <= _OUTLIER_SCORE)))
@@ -59,6 +58,15 @@ def learned_anomaly_scores(
     )
 
 
+def _expected_buckets(observed: DataFrame) -> DataFrame:
+    """All buckets within a week after a day with activity; one row dated 1970 must not add decades of silence."""
+    active_days = observed.select(bucket_start("bucket_ts", DAY).alias("day")).distinct()
+    days = active_days.select(F.explode(F.sequence("day", F.col("day") + WEEK, F.lit(DAY))).alias("day")).distinct()
+    of_the_day = F.sequence("day", F.col("day") + (DAY - QUARTER_HOUR), F.lit(QUARTER_HOUR))
+    first, last = (observed.agg(extreme("bucket_ts")).scalar() for extreme in (F.min, F.max))
+    return days.select(F.explode(of_the_day).alias("bucket_ts")).where(F.col("bucket_ts").between(first, last))
+
+
 def _residuals(counts: DataFrame) -> DataFrame:
     """One column per metric: observed less expected, after Anscombe's variance-stabilizing transform."""
     shares = slot_shares(counts)

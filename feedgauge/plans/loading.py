@@ -9,7 +9,7 @@ from feedgauge.operators import quality
 from feedgauge.plans import inputs
 from feedgauge.plans.settings import REGISTRY_CUTOFFS, RUN_DATE
 from feedgauge.scratch import new_folder
-from feedgauge.sources.deliveries import unpack_lines
+from feedgauge.sources.landing import unpack_lines
 
 
 def feed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
