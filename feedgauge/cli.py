@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.experiments.pairs import Pair
 from feedgauge.jobs import experiments, loads, reports, slices, upkeep
-from feedgauge.plans.catalog import run_plan
+from feedgauge.plans.catalog import all_plans, run_plan
+from feedgauge.plans.settings import Period
 from feedgauge.session import build_session
 from feedgauge.sources.logs import Readable, Source
 from feedgauge.streaming.experiments import start_experiment_board
@@ -73,24 +74,19 @@ def pair(text: str) -> Pair:
     return int(control), int(treatment)
 
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_TIME = {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"}
-_PAIR = {"type": pair, "metavar": "CONTROL:TREATMENT"}
 _OPTIONS = {
     Readable: {"type": source, "metavar": "SOURCE"},
     str: {},
-    str | None: {},
     int: {"type": int},
-    int | None: {"type": int},
     float: {"type": float},
-    date: _DAY,
-    date | None: _DAY,
-    datetime: _TIME,
-    datetime | None: _TIME,
-    Pair: _PAIR,
-    Sequence[Pair]: {**_PAIR, "nargs": "+"},
-    Mapping[str, object] | None: {"type": json.loads, "metavar": "JSON"},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
+    Period: {"type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY"), "nargs": 2},
+    Pair: {"type": pair, "metavar": "CONTROL:TREATMENT"},
+    Sequence[Pair]: {"type": pair, "metavar": "CONTROL:TREATMENT", "nargs": "+"},
+    Mapping[str, object]: {"type": json.loads, "metavar": "JSON"},
 }
+_OPTIONS |= {kind | None: option for kind, option in _OPTIONS.items()}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -102,6 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
         description, hints = inspect.getdoc(job), get_type_hints(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        if job is run_plan:
+            command.epilog = f"Plans: {', '.join(all_plans())}."
         for parameter in inspect.signature(job).parameters.values():
             if hints[parameter.name] is SparkSession:
                 continue

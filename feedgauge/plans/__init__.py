@@ -1,6 +1,8 @@
 """Ready-made analyses of a data folder, each a function ``(spark, data_dir) -> DataFrame``.
 
-A plan binds an operator, job or stream to the tables of the folder and to the dates and groups in
-``settings``. Plans that store something write to a fresh scratch folder and return what they stored.
-Beside most modules stands a ``*_sql`` module that states the same results independently in DuckDB SQL.
+A plan binds an operator, job or stream to the tables of the folder. Its dates and groups are optional arguments,
+with defaults from ``settings``. Plans that store something write to a fresh scratch folder and return what they
+stored; to keep those tables, run the job itself with a target.
+
+Beside each module of plans stands a ``*_sql`` module that states the same results independently in DuckDB SQL.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import DAY
@@ -13,35 +15,35 @@ from feedgauge.scratch import new_folder
 from feedgauge.sources import schemas, tables
 
 
-def daily_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_slices_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store yesterday's activity by gender, age and platform."""
-    return slices.load_slices(spark, *inputs.log_paths(data_dir), new_folder(spark, "slices"), RUN_DATE)
+    return slices.load_slices(spark, *inputs.log_paths(data_dir), new_folder(spark, "slices"), run_date)
 
 
-def daily_slices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_slices_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rebuild the slice table for all days before the run date."""
     target = new_folder(spark, "slices")
-    return slices.backfill_slices(spark, *inputs.log_paths(data_dir), target, "history", RUN_DATE - DAY)
+    return slices.backfill_slices(spark, *inputs.log_paths(data_dir), target, "history", run_date - DAY)
 
 
-def slice_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_table_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Reload the last week into a copy of the existing slice table, and return the whole table."""
     target = new_folder(spark, "slices")
     slices.import_slices(spark, inputs.path(data_dir, "slice_history"), target)
-    slices.load_slices(spark, *inputs.log_paths(data_dir), target, RUN_DATE, days=7)
+    slices.load_slices(spark, *inputs.log_paths(data_dir), target, run_date, days=7)
     return tables.read_table(spark, target, schemas.SLICES)
 
 
-def slice_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_table_repair(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Remove what retries appended to the existing slice table, and flag its incomplete days."""
     target = new_folder(spark, "repair")
-    return slices.repair_slice_table(spark, inputs.path(data_dir, "slice_history"), target, RUN_DATE)
+    return slices.repair_slice_table(spark, inputs.path(data_dir, "slice_history"), target, run_date)
 
 
-def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store the six activity counters per day and profile, over all history."""
     target = new_folder(spark, "activity")
-    return slices.load_user_activity(spark, *inputs.log_paths(data_dir), target, RUN_DATE)
+    return slices.load_user_activity(spark, *inputs.log_paths(data_dir), target, run_date)
 
 
 def message_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +51,24 @@ def message_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.message_user_daily(inputs.messages(spark, data_dir))
 
 
-def feed_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_user_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Views and likes per day and profile, over all history."""
-    return activity.feed_user_daily(inputs.feed(spark, data_dir), RUN_DATE, days=None)
+    return activity.feed_user_daily(inputs.feed(spark, data_dir), run_date, days=None)
 
 
-def messages_sent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_sent_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Messages sent and distinct receivers per day and profile, over all history."""
-    return activity.messages_sent_daily(inputs.messages(spark, data_dir), RUN_DATE, days=None)
+    return activity.messages_sent_daily(inputs.messages(spark, data_dir), run_date, days=None)
 
 
-def messages_received_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_received_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Messages received and distinct senders per day and user, over all history."""
-    return activity.messages_received_daily(inputs.messages(spark, data_dir), RUN_DATE, days=None)
+    return activity.messages_received_daily(inputs.messages(spark, data_dir), run_date, days=None)
 
 
-def platform_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_slices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily totals per platform in which, unlike in the slice table, users who only sent count too."""
-    sent, received = messages_sent_daily(spark, data_dir), messages_received_daily(spark, data_dir)
-    senders = activity.message_profiles(sent, received, how="left")
-    return activity.slice_by(activity.user_activity_daily(feed_user_daily(spark, data_dir), senders), "os")
+    sent = messages_sent_daily(spark, data_dir, run_date)
+    senders = activity.message_profiles(sent, messages_received_daily(spark, data_dir, run_date), how="left")
+    users = activity.user_activity_daily(feed_user_daily(spark, data_dir, run_date), senders)
+    return activity.slice_by(users, "os")

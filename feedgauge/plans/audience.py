@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import days_before
@@ -12,9 +14,9 @@ from feedgauge.plans.settings import RUN_DATE
 from feedgauge.scratch import new_folder
 
 
-def new_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_users_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """New users on every past day as that day's report counted them."""
-    finished_days = (log.where(days_before(RUN_DATE)) for log in inputs.logs(spark, data_dir))
+    finished_days = (log.where(days_before(run_date)) for log in inputs.logs(spark, data_dir))
     return audience.new_users_history(*finished_days)
 
 

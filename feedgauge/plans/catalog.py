@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.experiments.pairs import Pair
 from feedgauge.plans import activity, audience, experiments, loading, models, monitoring, reports, streams
+from feedgauge.plans.settings import Period
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
@@ -22,12 +25,26 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
-def run_plan(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run a ready-made plan on a data folder; with ``target``, also store its result in that new folder."""
+def run_plan(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    target: str | None = None,
+    run_date: date | None = None,
+    now: datetime | None = None,
+    period: Period | None = None,
+    groups: Pair | None = None,
+    pairs: Sequence[Pair] | None = None,
+) -> DataFrame:
+    """Run a ready-made plan on a data folder; with ``target``, also store its result in that new folder.
+
+    The remaining parameters replace the plan's default dates and groups. One that it does not use is refused.
+    """
     plans = all_plans()
     if name not in plans:
         raise ValueError(f"Unknown plan {name!r}; choose from {', '.join(plans)}")
-    result = plans[name](spark, data_dir)
+    choices = {"run_date": run_date, "now": now, "period": period, "groups": groups, "pairs": pairs}
+    result = plans[name](spark, data_dir, **{key: value for key, value in choices.items() if value is not None})
     if target is None:
         return result
     result.write.parquet(target)

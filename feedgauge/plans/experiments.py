@@ -8,12 +8,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.experiments import design, inference, portfolio, priors, readouts, resampling, units
-from feedgauge.experiments.pairs import PAIR, groups_of, in_pairs
+from feedgauge.experiments.pairs import PAIR, Pair, groups_of, in_pairs
 from feedgauge.jobs import experiments as jobs
 from feedgauge.operators import histograms
 from feedgauge.operators.sketches import metric_quantiles
 from feedgauge.plans import inputs
-from feedgauge.plans.settings import AA_GROUPS, AA_WEEK, SIMILAR_POSTS_TEST, STORED_GROUPS, TEST_WEEK, TESTS
+from feedgauge.plans.settings import AA_GROUPS, AA_WEEK, SIMILAR_POSTS_TEST, STORED_GROUPS, TEST_WEEK, TESTS, Period
 from feedgauge.scratch import materialize, new_folder
 
 
@@ -28,146 +28,174 @@ def split_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.split_independence(users, inputs.experiment_plans(spark, data_dir))
 
 
-def experiment_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_sample_size(spark: SparkSession, data_dir: str, period: Period = AA_WEEK) -> DataFrame:
     """Users needed per group to detect lifts of 1% to 10%, judging by the untreated week."""
-    users = units.user_metrics(inputs.feed(spark, data_dir), *AA_WEEK)
+    users = units.user_metrics(inputs.feed(spark, data_dir), *period)
     return design.sample_sizes(users, units.UNIT_METRICS, [1, 2, 5, 10])
 
 
-def student_ttest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_ttest_pairs(spark: SparkSession, data_dir: str, period: Period = AA_WEEK) -> DataFrame:
     """User CTR compared between every two groups in the untreated week."""
-    untreated = units.experiment_units(inputs.feed(spark, data_dir), *AA_WEEK, STORED_GROUPS)
+    untreated = _units(spark, data_dir, period, STORED_GROUPS)
     return inference.student_ttest(untreated, "ctr", list(combinations(STORED_GROUPS, 2)))
 
 
-def sample_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_per_group(spark: SparkSession, data_dir: str, period: Period = AA_WEEK) -> DataFrame:
     """A repeatable sample of 500 users from each group of the untreated week."""
-    return jobs.sample_users(spark, inputs.path(data_dir, "feed_actions"), *AA_WEEK)
+    return jobs.sample_users(spark, inputs.path(data_dir, "feed_actions"), *period)
 
 
-def aa_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_pvalues(spark: SparkSession, data_dir: str, period: Period = AA_WEEK, groups: Pair = AA_GROUPS) -> DataFrame:
     """One t-test for each of 10,000 pairs of subsamples from two untreated groups."""
-    untreated = units.experiment_units(inputs.feed(spark, data_dir), *AA_WEEK, AA_GROUPS)
-    return resampling.aa_pvalues(untreated, "ctr", AA_GROUPS).drop("units_a", "units_b")
+    untreated = _units(spark, data_dir, period, groups)
+    return resampling.aa_pvalues(untreated, "ctr", groups).drop("units_a", "units_b")
 
 
-def aa_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_test_job(spark: SparkSession, data_dir: str, period: Period = AA_WEEK, groups: Pair = AA_GROUPS) -> DataFrame:
     """Run and store the A/A check, and return its share of false positives."""
     feed, target = inputs.path(data_dir, "feed_actions"), new_folder(spark, "aa-test")
-    return jobs.aa_test(spark, feed, target, *AA_WEEK, AA_GROUPS)
+    return jobs.aa_test(spark, feed, target, *period, groups)
 
 
-def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_units(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """Likes, views and CTR per group and user in the test week."""
-    return _test_units(spark, data_dir)
+    return _units(spark, data_dir, period)
 
 
-def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_sizes(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """How many units of each group have each metric."""
-    return units.group_sizes(_test_units(spark, data_dir))
+    return units.group_sizes(_units(spark, data_dir, period))
 
 
-def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_summary(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """Size, pooled CTR and mean CTR of each group."""
-    return units.group_summary(_test_units(spark, data_dir))
+    return units.group_summary(_units(spark, data_dir, period))
 
 
-def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_user_quantiles(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """Estimated percentiles of each metric in each group."""
-    grouped = units.assigned(_test_units(spark, data_dir))
+    grouped = units.assigned(_units(spark, data_dir, period))
     return metric_quantiles(grouped, units.UNIT_METRICS, [5, 25, 50, 75, 95, 99], by=["exp_group"])
 
 
-def smoothed_ctr_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_ctr_users(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """Each user's CTR smoothed towards their group's."""
-    return units.smoothed_ctr(_test_units(spark, data_dir)).drop("ctr")
+    return units.smoothed_ctr(_units(spark, data_dir, period)).drop("ctr")
 
 
-def smoothing_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_prior_fit(spark: SparkSession, data_dir: str, period: Period = TEST_WEEK) -> DataFrame:
     """The smoothing weight that fits each group best."""
-    return priors.fit_smoothing_weight(_test_units(spark, data_dir))
+    return priors.fit_smoothing_weight(_units(spark, data_dir, period))
 
 
-def smoothed_ctr_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_ctr_test_job(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, groups: Pair = SIMILAR_POSTS_TEST
+) -> DataFrame:
     """Run and store the test on smoothed CTR."""
     feed, target = inputs.path(data_dir, "feed_actions"), new_folder(spark, "smoothed-ctr")
-    return jobs.smoothed_ctr_test(spark, feed, target, *TEST_WEEK, SIMILAR_POSTS_TEST).drop(*PAIR)
+    return jobs.smoothed_ctr_test(spark, feed, target, *period, groups).drop(*PAIR)
 
 
-def linearized_likes_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_likes_users(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Each user's likes beyond what their control group's CTR predicts."""
-    linearized = units.linearized_likes(inputs.feed(spark, data_dir), *TEST_WEEK, TESTS)
+    linearized = units.linearized_likes(inputs.feed(spark, data_dir), *period, pairs)
     return linearized.withColumnRenamed("group_a", "control_group").select(
         "exp_group", "user_id", "control_group", "likes", "views", "linearized_likes", "linearized_in_window"
     )
 
 
-def linearized_likes_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_likes_test_job(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Run and store both tests on linearized likes."""
     feed, target = inputs.path(data_dir, "feed_actions"), new_folder(spark, "linearized-likes")
-    return jobs.linearized_likes_test(spark, feed, target, *TEST_WEEK, TESTS)
+    return jobs.linearized_likes_test(spark, feed, target, *period, pairs)
 
 
-def smoothing_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_sensitivity(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Whether smoothing makes either test more sensitive than it is on raw CTR."""
-    smoothed = units.smoothed_ctr(_test_units(spark, data_dir, groups_of(TESTS)))
-    return inference.compare_sensitivity(in_pairs(smoothed, TESTS, keep_empty=True), "ctr", "smoothed_ctr")
+    smoothed = units.smoothed_ctr(_units(spark, data_dir, period, groups_of(pairs)))
+    return inference.compare_sensitivity(in_pairs(smoothed, pairs, keep_empty=True), "ctr", "smoothed_ctr")
 
 
-def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_histograms(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, groups: Pair = SIMILAR_POSTS_TEST
+) -> DataFrame:
     """The shapes of raw CTR, smoothed CTR and linearized likes in one experiment's two groups."""
-    control, _ = SIMILAR_POSTS_TEST
-    smoothed = units.smoothed_ctr(_test_units(spark, data_dir, SIMILAR_POSTS_TEST))
+    control, _ = groups
+    smoothed = units.smoothed_ctr(_units(spark, data_dir, period, groups))
     control_ctr = units.lifetime_ctr(inputs.feed(spark, data_dir), [control])
-    values = materialize(units.linearize(in_pairs(smoothed, [SIMILAR_POSTS_TEST]), control_ctr), "metrics")
+    values = materialize(units.linearize(in_pairs(smoothed, [groups]), control_ctr), "metrics")
     return histograms.metric_histograms(values, ["ctr", "smoothed_ctr", "linearized_likes"], by=["exp_group"])
 
 
-def bootstrap_ctr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_ctr_job(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, groups: Pair = SIMILAR_POSTS_TEST
+) -> DataFrame:
     """Draw and store 2,000 bootstrap replicates of one experiment's pooled CTRs."""
     feed, target = inputs.path(data_dir, "feed_actions"), new_folder(spark, "bootstrap")
-    return jobs.bootstrap_ctr(spark, feed, target, *TEST_WEEK, SIMILAR_POSTS_TEST)
+    return jobs.bootstrap_ctr(spark, feed, target, *period, groups)
 
 
-def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_lift_interval(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """A 95% bootstrap interval for each experiment's change in pooled CTR."""
-    return resampling.bootstrap_lift(_test_units(spark, data_dir, groups_of(TESTS)), TESTS)
+    return resampling.bootstrap_lift(_units(spark, data_dir, period, groups_of(pairs)), pairs)
 
 
-def pooled_ctr_delta_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_ctr_delta_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments on pooled CTR, by the delta method."""
-    return inference.pooled_ctr_test(_test_units(spark, data_dir, groups_of(TESTS)), TESTS)
+    return inference.pooled_ctr_test(_units(spark, data_dir, period, groups_of(pairs)), pairs)
 
 
-def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_sum_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments on the ranks of user CTR."""
-    return inference.rank_sum_test(_test_units(spark, data_dir, groups_of(TESTS)), "ctr", TESTS)
+    return inference.rank_sum_test(_units(spark, data_dir, period, groups_of(pairs)), "ctr", pairs)
 
 
-def bucketed_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucketed_ctr_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments on 50 hash buckets of users per group."""
-    return readouts.bucketed_ctr_test(_test_units(spark, data_dir, groups_of(TESTS)), TESTS)
+    return readouts.bucketed_ctr_test(_units(spark, data_dir, period, groups_of(pairs)), pairs)
 
 
-def welch_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def welch_ttest_by_segment(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, groups: Pair = SIMILAR_POSTS_TEST
+) -> DataFrame:
     """One experiment's effect on CTR within each platform, source, gender and age."""
     feed = inputs.feed(spark, data_dir)
-    return readouts.segment_ctr_tests(feed, *TEST_WEEK, [SIMILAR_POSTS_TEST]).drop(*PAIR)
+    return readouts.segment_ctr_tests(feed, *period, [groups]).drop(*PAIR)
 
 
-def cumulative_daily_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_daily_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments as they stood at the end of each day."""
-    return readouts.cumulative_ctr_tests(inputs.feed(spark, data_dir), *TEST_WEEK, TESTS)
+    return readouts.cumulative_ctr_tests(inputs.feed(spark, data_dir), *period, pairs)
 
 
-def cuped_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def cuped_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments on likes per user, adjusted by the week before."""
-    return readouts.cuped_test(inputs.feed(spark, data_dir), *TEST_WEEK, TESTS)
+    return readouts.cuped_test(inputs.feed(spark, data_dir), *period, pairs)
 
 
-def messenger_guardrail_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def messenger_guardrail_test(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """Both experiments on messages sent per user."""
-    return readouts.messenger_guardrail_test(*inputs.logs(spark, data_dir), *TEST_WEEK, TESTS)
+    return readouts.messenger_guardrail_test(*inputs.logs(spark, data_dir), *period, pairs)
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,5 +210,5 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.sample_ratio_check(feed, plans)
 
 
-def _test_units(spark: SparkSession, data_dir: str, groups: Sequence[int] | None = None) -> DataFrame:
-    return units.experiment_units(inputs.feed(spark, data_dir), *TEST_WEEK, groups)
+def _units(spark: SparkSession, data_dir: str, period: Period, groups: Sequence[int] | None = None) -> DataFrame:
+    return units.experiment_units(inputs.feed(spark, data_dir), *period, groups)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import loads, upkeep
@@ -38,9 +40,9 @@ def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_quality_audit(*inputs.logs(spark, data_dir))
 
 
-def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store the daily figures as published, correct them for late rows, and return those that changed."""
-    return upkeep.restate_figures(spark, *inputs.log_paths(data_dir), new_folder(spark, "figures"), RUN_DATE)
+    return upkeep.restate_figures(spark, *inputs.log_paths(data_dir), new_folder(spark, "figures"), run_date)
 
 
 def user_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.experiments.pairs import Pair
 from feedgauge.graph import communities, influence
 from feedgauge.jobs.experiments import assign_contact_clusters
 from feedgauge.models import anomalies, behaviour, recommendations, seasonality, similarity, uplift
 from feedgauge.plans import inputs
-from feedgauge.plans.settings import MODEL_CUTOFF, RUN_TIME, TEST_WEEK, TESTS
+from feedgauge.plans.settings import MODEL_CUTOFF, RUN_TIME, TEST_WEEK, TESTS, Period
 from feedgauge.scratch import new_folder
 
 
@@ -28,24 +32,24 @@ def message_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influence_rank(inputs.messages(spark, data_dir))
 
 
-def bucket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_forecast(spark: SparkSession, data_dir: str, run_date: date = MODEL_CUTOFF) -> DataFrame:
     """Likes, views and messages forecast for each quarter hour of a week."""
-    return seasonality.bucket_forecast(*inputs.logs(spark, data_dir), MODEL_CUTOFF)
+    return seasonality.bucket_forecast(*inputs.logs(spark, data_dir), run_date)
 
 
-def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_anomaly_scores(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """How unusual each past bucket is, judged on all six metrics together."""
-    return anomalies.learned_anomaly_scores(*inputs.logs(spark, data_dir), RUN_TIME)
+    return anomalies.learned_anomaly_scores(*inputs.logs(spark, data_dir), now)
 
 
-def like_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def like_propensity(spark: SparkSession, data_dir: str, run_date: date = MODEL_CUTOFF) -> DataFrame:
     """The chance that a user likes a post that they are shown."""
-    return behaviour.like_propensity(inputs.feed(spark, data_dir), MODEL_CUTOFF)
+    return behaviour.like_propensity(inputs.feed(spark, data_dir), run_date)
 
 
-def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_return_model(spark: SparkSession, data_dir: str, run_date: date = MODEL_CUTOFF) -> DataFrame:
     """The chance that a recent user comes back within a week."""
-    return behaviour.user_return_model(*inputs.logs(spark, data_dir), MODEL_CUTOFF)
+    return behaviour.user_return_model(*inputs.logs(spark, data_dir), run_date)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +62,13 @@ def similar_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_posts(inputs.feed(spark, data_dir))
 
 
-def recommend_from_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_similar_users(spark: SparkSession, data_dir: str, run_date: date = MODEL_CUTOFF) -> DataFrame:
     """Ten posts for each user from what people with similar taste liked."""
-    return recommendations.recommend_posts(inputs.feed(spark, data_dir), MODEL_CUTOFF)
+    return recommendations.recommend_posts(inputs.feed(spark, data_dir), run_date)
 
 
-def treatment_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatment_uplift(
+    spark: SparkSession, data_dir: str, period: Period = TEST_WEEK, pairs: Sequence[Pair] = TESTS
+) -> DataFrame:
     """How much each of the two new recommendations would change each user's CTR."""
-    return uplift.treatment_uplift(inputs.feed(spark, data_dir), *TEST_WEEK, TESTS)
+    return uplift.treatment_uplift(inputs.feed(spark, data_dir), *period, pairs)

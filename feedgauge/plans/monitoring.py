@@ -2,77 +2,80 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.functions.periods import QUARTER_HOUR, floor_time, on_any_day
+from feedgauge.functions.periods import QUARTER_HOUR, as_utc, floor_time, on_any_day
 from feedgauge.jobs.reports import check_alerts
 from feedgauge.operators import alerts, monitoring, quality
 from feedgauge.plans import inputs
-from feedgauge.plans.settings import RUN_DATE, RUN_TIME
+from feedgauge.plans.settings import RUN_TIME
 from feedgauge.scratch import new_folder
 
 
-def anomaly_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_alerts_job(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Score the latest closed bucket and publish its alerts."""
-    return check_alerts(spark, *inputs.log_paths(data_dir), new_folder(spark, "alerts"), RUN_TIME)
+    return check_alerts(spark, *inputs.log_paths(data_dir), new_folder(spark, "alerts"), now)
 
 
-def monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_metrics(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The six metrics for the last week's closed buckets with rows in both logs."""
-    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), RUN_TIME)
+    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), now)
 
 
-def gapless_monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gapless_monitor_metrics(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The six metrics for every closed bucket of the last week, with zeros where a log was silent."""
-    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), RUN_TIME, fill_gaps=True)
+    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), now, fill_gaps=True)
 
 
-def feed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_buckets(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The feed's own metrics per closed bucket, over all history."""
-    return monitoring.feed_buckets(inputs.feed(spark, data_dir), RUN_TIME, days=None)
+    return monitoring.feed_buckets(inputs.feed(spark, data_dir), now, days=None)
 
 
-def message_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_buckets(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The messenger's own metrics per closed bucket, over all history."""
-    return monitoring.message_buckets(inputs.messages(spark, data_dir), RUN_TIME, days=None)
+    return monitoring.message_buckets(inputs.messages(spark, data_dir), now, days=None)
 
 
-def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_backtest(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The alert rule's verdict on every past bucket and metric."""
-    return alerts.score_anomalies(alerts.seasonal_baselines(_all_buckets(spark, data_dir)))
+    return alerts.score_anomalies(alerts.seasonal_baselines(_all_buckets(spark, data_dir, now)))
 
 
-def alert_day_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_day_overlay(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Each metric today, yesterday and a week ago, aligned on the time of day."""
-    compared = on_any_day(monitoring.overlay_days(RUN_DATE).values())
+    today = as_utc(now).date()
+    compared = on_any_day(monitoring.overlay_days(today).values())
     feed, messages = (log.where(compared) for log in inputs.logs(spark, data_dir))
-    return monitoring.day_overlay(monitoring.monitor_metrics(feed, messages, RUN_TIME), RUN_DATE)
+    return monitoring.day_overlay(monitoring.monitor_metrics(feed, messages, now), today)
 
 
-def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_alerts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The last week's quarter hours in which a product logged nothing."""
-    return alerts.outage_alerts(*inputs.logs(spark, data_dir), RUN_TIME)
+    return alerts.outage_alerts(*inputs.logs(spark, data_dir), now)
 
 
-def segment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_alerts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """All past alerts within single platforms and sources."""
-    buckets = monitoring.segment_metrics(*inputs.logs(spark, data_dir), RUN_TIME, ["os", "source"])
+    buckets = monitoring.segment_metrics(*inputs.logs(spark, data_dir), now, ["os", "source"])
     return alerts.firing_alerts(buckets, by=monitoring.SEGMENT)
 
 
-def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_threshold_sweep(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """How many alerts each metric would have raised at seven thresholds."""
-    return alerts.threshold_sweep(_all_buckets(spark, data_dir), [10, 15, 20, 25, 30, 40, 50])
+    return alerts.threshold_sweep(_all_buckets(spark, data_dir, now), [10, 15, 20, 25, 30, 40, 50])
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """All past alerts merged into incidents."""
-    return alerts.alert_episodes(alerts.firing_alerts(_all_buckets(spark, data_dir)))
+    return alerts.alert_episodes(alerts.firing_alerts(_all_buckets(spark, data_dir, now)))
 
 
-def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_drilldown(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Which segments account for the movement in the latest closed bucket."""
-    return alerts.alert_drilldown(*inputs.logs(spark, data_dir), floor_time(RUN_TIME) - QUARTER_HOUR)
+    return alerts.alert_drilldown(*inputs.logs(spark, data_dir), floor_time(now) - QUARTER_HOUR)
 
 
 def bucket_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +83,5 @@ def bucket_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bucket_completeness(*inputs.logs(spark, data_dir))
 
 
-def _all_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), RUN_TIME, days=None)
+def _all_buckets(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    return monitoring.monitor_metrics(*inputs.logs(spark, data_dir), now, days=None)

@@ -34,69 +34,69 @@ AUDIENCE_SPLIT = """
 """
 
 
-def feed_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_report_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the feed report and return its seven days."""
     target = new_folder(spark, "feed-report")
-    return reports.feed_report(spark, inputs.path(data_dir, "feed_actions"), target, RUN_DATE)
+    return reports.feed_report(spark, inputs.path(data_dir, "feed_actions"), target, run_date)
 
 
-def app_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_report_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the app report and return its ten headline figures."""
-    return reports.app_report(spark, *inputs.log_paths(data_dir), new_folder(spark, "app-report"), RUN_DATE)
+    return reports.app_report(spark, *inputs.log_paths(data_dir), new_folder(spark, "app-report"), run_date)
 
 
-def app_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_trend_series(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the app's overview and return its three trend panels."""
-    return reports.app_trends(spark, *inputs.log_paths(data_dir), new_folder(spark, "app-trends"), RUN_DATE)
+    return reports.app_trends(spark, *inputs.log_paths(data_dir), new_folder(spark, "app-trends"), run_date)
 
 
-def app_overview_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_overview_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """All daily figures of both products side by side, for the last eight days."""
-    return kpis.app_overview_daily(kpis.app_series(*inputs.logs(spark, data_dir), RUN_DATE))
+    return kpis.app_overview_daily(kpis.app_series(*inputs.logs(spark, data_dir), run_date))
 
 
-def feed_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_trend_series(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The feed report's four trend panels, over all history."""
-    headlines = kpis.feed_headlines(inputs.feed(spark, data_dir), RUN_DATE, days=None)
+    headlines = kpis.feed_headlines(inputs.feed(spark, data_dir), run_date, days=None)
     return metric_series(headlines, "event_date", kpis.FEED_PANELS)
 
 
-def feed_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_kpis_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The feed's daily figures over all history."""
-    return kpis.feed_kpis_daily(inputs.feed(spark, data_dir), RUN_DATE, days=None)
+    return kpis.feed_kpis_daily(inputs.feed(spark, data_dir), run_date, days=None)
 
 
-def message_kpis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_kpis_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The messenger's daily figures over all history."""
-    return kpis.message_kpis_daily(inputs.messages(spark, data_dir), RUN_DATE, days=None)
+    return kpis.message_kpis_daily(inputs.messages(spark, data_dir), run_date, days=None)
 
 
-def active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_users_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily users of the whole app, in total and per platform, over all history."""
-    return kpis.active_users_daily(*inputs.logs(spark, data_dir), RUN_DATE, days=None)
+    return kpis.active_users_daily(*inputs.logs(spark, data_dir), run_date, days=None)
 
 
-def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each user's first day within the lookback that defines a new user."""
-    return kpis.first_seen(*inputs.logs(spark, data_dir), RUN_DATE)
+    return kpis.first_seen(*inputs.logs(spark, data_dir), run_date)
 
 
-def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_users_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """New users per day of the report window, in total and by source."""
-    return kpis.new_users_daily(*inputs.logs(spark, data_dir), RUN_DATE)
+    return kpis.new_users_daily(*inputs.logs(spark, data_dir), run_date)
 
 
-def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_period_change(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily and weekly change of every daily figure, per acquisition source."""
-    return kpis.kpi_period_change(*inputs.logs(spark, data_dir), RUN_DATE, by=["source"])
+    return kpis.kpi_period_change(*inputs.logs(spark, data_dir), run_date, by=["source"])
 
 
-def latest_snapshot_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot_by_segment(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The latest feed figures of each platform and source, with their age."""
-    return kpis.segment_freshness(inputs.feed(spark, data_dir), RUN_DATE, by=["os", "source"])
+    return kpis.segment_freshness(inputs.feed(spark, data_dir), run_date, by=["os", "source"])
 
 
-def adhoc_log_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's audience splits between the products, asked in parameterized SQL."""
-    days = {"first_day": date(2023, 5, 15), "last_day": RUN_DATE - DAY}
+def adhoc_log_sql(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How the audience of each of the last 30 days splits between the products, asked in parameterized SQL."""
+    days = {"first_day": run_date - 30 * DAY, "last_day": run_date - DAY}
     return reports.ask_logs(spark, *inputs.log_paths(data_dir), AUDIENCE_SPLIT, days)

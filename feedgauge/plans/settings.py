@@ -1,11 +1,14 @@
-"""The dates and groups that the ready-made plans use. Operators and jobs take all of them as arguments."""
+"""The dates and groups that the ready-made plans use unless they are given others."""
 
 from datetime import date, datetime, timezone
 
+# The first and the last day of a range.
+Period = tuple[date, date]
+
 RUN_DATE = date(2023, 6, 14)
 RUN_TIME = datetime(2023, 6, 14, 19, 50, tzinfo=timezone.utc)
 
-# First and last day of the untreated week before the experiments, and of the experiments themselves.
+# The untreated week before the experiments, and the week of the experiments themselves.
 AA_WEEK = (date(2023, 5, 24), date(2023, 5, 30))
 TEST_WEEK = (date(2023, 5, 31), date(2023, 6, 6))
 

@@ -54,6 +54,6 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if master.split("[")[0] != "local":
+    if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"

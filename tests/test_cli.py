@@ -8,6 +8,7 @@ import pytest
 from feedgauge.cli import COMMANDS, build_parser, main
 from feedgauge.plans import inputs
 from feedgauge.sources.logs import Source
+from tests.builders import day
 from tests.compare import rows_of
 
 
@@ -36,3 +37,12 @@ def test_a_job_runs_from_its_arguments(spark, awkward_dir, target):
 def test_a_plan_can_be_stored(spark, awkward_dir, target, capsys):
     main(["plan", "--name", "weekly_growth", "--data-dir", awkward_dir, "--target", target])
     assert spark.read.parquet(target).count() == 17 and "churned" in capsys.readouterr().out
+
+
+def test_a_plan_takes_other_dates_and_groups(spark, awkward_dir, target):
+    plan = ["plan", "--name", "cumulative_daily_test", "--data-dir", awkward_dir]
+    main([*plan, "--target", target, "--period", "2023-06-12", "2023-06-13", "--pairs", "4:1"])
+    expected = [(4, 1, day("06-12")), (4, 1, day("06-13"))]
+    assert rows_of(spark.read.parquet(target), "group_a", "group_b", "through_date") == expected
+    with pytest.raises(TypeError, match="run_date"):
+        main([*plan, "--run-date", "2023-06-12"])

@@ -186,6 +186,13 @@ def test_recommendations_are_full_lists_of_unliked_posts(spark, awkward_dir):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_recommendations_ignore_later_rows_and_partitioning(spark, data_dir):
+    feed = inputs.feed(spark, data_dir)
+    past = feed.where(F.col("event_date") < MODEL_CUTOFF).repartition(5)
+    from_past, from_all = (recommendations.recommend_posts(rows, MODEL_CUTOFF) for rows in (past, feed))
+    assert_rows(from_past, rows_of(from_all))
+
+
 def test_uplift_finds_the_platform_that_a_treatment_helps(spark):
     chance, rows = random.Random(5), [like(-1, "06-01 12:00", exp_group=None, os=None, age=None)]
     for user in range(800):

@@ -68,6 +68,13 @@ def test_every_subsample_is_equally_likely_and_has_no_unit_twice(spark):
     assert all(abs(times - 100) < 45 for times in drawn.values())
 
 
+def test_subsamples_are_the_same_when_the_groups_are_too_large_to_broadcast(spark, monkeypatch):
+    rows = units(spark, {0: random_counts(0, 100), 1: random_counts(1, 100)})
+    broadcast = rows_of(resampling.aa_pvalues(rows, "ctr", (0, 1), replicates=30))
+    monkeypatch.setattr(resampling, "_BROADCAST_UNITS", 0)
+    assert_rows(resampling.aa_pvalues(rows, "ctr", (0, 1), replicates=30), broadcast)
+
+
 @pytest.mark.parametrize(("other_rate", "least", "most"), [(0.2, 4, 6), (0.25, 90, 100)])
 def test_false_positive_rate_tells_a_sound_split_from_a_biased_one(spark, other_rate, least, most):
     rows = units(spark, {2: random_counts(2, 40_000), 3: random_counts(3, 40_000, other_rate)})
