@@ -62,7 +62,7 @@ def update_user_registry(
     """
     logs = [read_feed(spark, feed), read_messages(spark, messages)]
     snapshots = filesystem.find(spark, target, f"{_SNAPSHOT}=*/_SUCCESS")
-    merged = max((int(name.split("/")[0].split("=")[1]) for name in snapshots), default=None)
+    merged = max((int(tables.partition_value(name)) for name in snapshots), default=None)
     registry = empty_frame(spark, USER_REGISTRY)
     if merged is not None:
         registry = tables.read_partitions(spark, target, USER_REGISTRY, _SNAPSHOT, [merged])

@@ -31,7 +31,7 @@ def join_lookup(log: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
     lookup = lookup.dropna(subset=list(keys))
     if lookup.count() <= _BROADCAST_ROWS:
         return log.join(F.broadcast(lookup), list(keys))
-    return join_salted(log, lookup, keys)
+    return join_salted(log, lookup.hint("merge"), keys)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:

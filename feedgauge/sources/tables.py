@@ -43,9 +43,14 @@ def read_partitions(
     return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(schema.names)
 
 
+def partition_value(path: str) -> str:
+    """The value of the first partition column in a path within a table."""
+    return path.split("/")[0].split("=", 1)[1]
+
+
 def stored_days(spark: SparkSession, table: str, first: date | None, last: date) -> list[date]:
     """The days from ``first`` (``None`` is open) through ``last`` that have a partition."""
-    days = [date.fromisoformat(name.split("=")[1]) for name in filesystem.find(spark, table, "event_date=*")]
+    days = [date.fromisoformat(partition_value(name)) for name in filesystem.find(spark, table, "event_date=*")]
     return [day for day in days if (first or date.min) <= day <= last]
 
 

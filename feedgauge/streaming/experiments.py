@@ -40,7 +40,7 @@ def start_experiment_board(
                 additions = units.unionByName(newcomers.withColumn("users", F.lit(1)), allowMissingColumns=True)
                 increments = additions.fillna(0, _TOTALS).groupBy(*_ARM).agg(*sums(*_TOTALS))
                 add_batch(increments, f"{target}/increments", batch_id)
-                add_batch(newcomers, f"{target}/members", batch_id, "experiment_id")
+                add_batch(newcomers, f"{target}/members", batch_id, ["experiment_id"])
         booked = tables.read_table(spark, f"{target}/increments", increments.schema)
         board = booked.where(F.col("experiment_id").isin(touched)).groupBy(*_ARM).agg(*sums(*_TOTALS))
         tables.overwrite_partitions(

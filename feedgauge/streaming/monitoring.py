@@ -17,7 +17,7 @@ from feedgauge.operators.series import PERIODS
 from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs, sum_tallies
 from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch, for_each_batch, start_resumable
+from feedgauge.streaming.batches import add_batch_by_day, for_each_batch, start_resumable
 
 _METRICS_SCHEMA = (
     "bucket_ts timestamp, users_feed long, users_messages long, likes long, views long, ctr double, "
@@ -70,13 +70,13 @@ def start_alerts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         users = sum_tallies(batch, "event_date", bucket_start("event_time").alias("bucket_ts"), "user_id")
-        touched = add_batch(users, f"{target}/tallies", batch_id, "event_date")
+        touched = add_batch_by_day(users, f"{target}/tallies", batch_id)
         if touched:
             stored = tables.read_partitions(spark, f"{target}/tallies", users.schema, "event_date", touched)
             merged = sum_tallies(stored, "event_date", "bucket_ts", "user_id")
             metrics = metrics_of_users(merged, "event_date", "bucket_ts")
             tables.overwrite_partitions(metrics, f"{target}/metrics", ["event_date"], summary=True)
-            _rescore(spark, target, metrics.schema, set(map(date.fromisoformat, touched)), threshold)
+            _rescore(spark, target, metrics.schema, touched, threshold)
 
     events = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages))
     needed = events.select("event_date", "event_time", "user_id", *TALLY_COUNTERS)

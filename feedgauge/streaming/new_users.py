@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from feedgauge.functions.periods import HOUR, bucket_start
 from feedgauge.operators.tallies import pool_logs
+from feedgauge.relational.frames import distinct_values
 from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch, earlier_batches, for_each_batch
+from feedgauge.streaming.batches import add_batch, for_each_batch, with_batch_id
 
+_JOURNAL_SCHEMA = "user_id long, first_time timestamp, first_feed_time timestamp, weight int, event_date date"
 _COUNTS_SCHEMA = "hour_ts timestamp, new_users long, via_feed long, via_messages long"
 
 
@@ -24,16 +26,18 @@ def start_new_users(
     Everyone seen is remembered in a journal of arrivals. If a late row shows that a user came earlier, the
     journal takes the old arrival back with weight -1 and books the new one, and both days are recounted.
     """
-    journal = f"{target}/arrivals"
+
+    def journal() -> DataFrame:
+        return tables.read_table(spark, f"{target}/arrivals", with_batch_id(StructType.fromDDL(_JOURNAL_SCHEMA)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = _earliest(batch)
-        booked = earlier_batches(seen, journal, batch_id, "event_date", None)
-        entries = _corrections(seen, _earliest(booked.join(seen, "user_id", "left_semi")))
-        touched = add_batch(entries, journal, batch_id, "event_date")
-        if touched:
-            counts = _hourly(tables.read_partitions(spark, journal, entries.schema, "event_date", touched))
-            tables.replace_partitions(counts, f"{target}/counts", "event_date", touched, summary=True)
+        known = _earliest(journal().where(F.col("batch_id") < batch_id).join(seen, "user_id", "left_semi"))
+        add_batch(_corrections(seen, known), f"{target}/arrivals", batch_id)
+        entries = journal()
+        touched = distinct_values(entries.where(F.col("batch_id") == batch_id), "event_date")
+        counts = _hourly(entries.where(F.col("event_date").isin(touched)))
+        tables.replace_partitions(counts, f"{target}/counts", "event_date", touched, summary=True)
 
     sightings = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages)).select(
         "user_id",

@@ -9,7 +9,7 @@ from feedgauge.operators.activity import PROFILE, daily_slices
 from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs, sum_tallies
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch, for_each_batch
+from feedgauge.streaming.batches import add_batch_by_day, for_each_batch
 
 _GRAIN = (*PROFILE, "receiver_id")
 
@@ -25,7 +25,7 @@ def start_daily_slices(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tallies = sum_tallies(batch, *_GRAIN)
-        touched = add_batch(tallies, f"{target}/tallies", batch_id, "event_date")
+        touched = add_batch_by_day(tallies, f"{target}/tallies", batch_id)
         stored = tables.read_partitions(spark, f"{target}/tallies", tallies.schema, "event_date", touched)
         tables.overwrite_partitions(daily_slices(stored), f"{target}/slices", ["event_date"], summary=True)
 
