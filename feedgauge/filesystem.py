@@ -36,6 +36,12 @@ def make_transient_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file unless it exists."""
     system, path = _resolve(spark, location)

@@ -26,6 +26,11 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows and, if they are few, mark it to be broadcast in joins."""
+    return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
+
+
 def join_lookup(log: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that spares a log the shuffle if the lookup, which is counted first, is small."""
     lookup = lookup.dropna(subset=list(keys))

@@ -6,12 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge import filesystem
 
 _run_folders: dict[tuple[str, str | None], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -28,7 +30,23 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again. Other frames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            filesystem.remove(table.sparkSession, folder)
+
+
+def supersede(table: DataFrame, rows: DataFrame, label: str = "table") -> DataFrame:
+    """Materialize the next state of a loop and release the ``table`` that held the last one."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
 
 
 @contextmanager
