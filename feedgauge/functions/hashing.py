@@ -1,4 +1,4 @@
-"""Salted hashing of ids into groups."""
+"""Salted hashing of ids into groups and into repeatable random numbers."""
 
 from __future__ import annotations
 
@@ -9,17 +9,22 @@ _WORD_DIGITS = 8
 _DIGEST_DIGITS = 32
 
 
-def hash_group(id_column: str | Column, salt: str, n_groups: int) -> Column:
+def hash_group(id_column: str | Column, salt: str | Column, n_groups: int | Column) -> Column:
     """The MD5 digest of ``<id>-<salt>``, read as one 128-bit number, modulo ``n_groups``.
 
     Spark has no 128-bit integer, so the remainder is carried through the digest 32 bits at a time.
     """
-    if not 0 < n_groups < 2**31:
+    if isinstance(n_groups, int) and not 0 < n_groups < 2**31:
         raise ValueError(f"n_groups must be a positive 32-bit integer, got {n_groups}")
     ids = F.col(id_column) if isinstance(id_column, str) else id_column
-    digest = F.md5(F.concat(ids.cast("string"), F.lit(f"-{salt}")))
+    digest = F.md5(F.concat(ids.cast("string"), F.lit("-"), F.lit(salt)))
     remainder = F.lit(0).cast("long")
     for position in range(1, _DIGEST_DIGITS, _WORD_DIGITS):
         word = F.conv(F.substring(digest, position, _WORD_DIGITS), 16, 10).cast("long")
         remainder = (remainder * 16**_WORD_DIGITS + word) % n_groups
     return remainder.cast("int")
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on the keys."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +82,17 @@ USER_REGISTRY = _schema(
     message_rows=_LONG,
 )
 
+ATTRIBUTE_CHANGES = _schema(
+    user_id=_LONG,
+    hour_ts=_TIME,
+    revision=_TIME,
+    event_time=_TIME,
+    os=_TEXT,
+    gender=_INT,
+    age=_INT,
+    source=_TEXT,
+)
+
 # Two log rows describe the same event if they agree on everything but their time of arrival.
 FEED_EVENT = tuple(name for name in FEED.names if name != "loaded_at")
 MESSAGE_EVENT = tuple(name for name in MESSAGES.names if name != "loaded_at")
@@ -92,29 +103,33 @@ class SchemaError(ValueError):
 
 
 def declared_columns(
-    found: T.StructType, declared: T.StructType, names: Mapping[str, str] | None = None
+    found: T.StructType, declared: T.StructType, names: Mapping[str, str] | None = None, optional: Collection[str] = ()
 ) -> list[Column]:
     """The projection of a source onto a declared schema; ``names`` maps declared names to the source's.
 
-    Raises ``SchemaError`` listing every missing or mistyped column, before any data is read.
+    Raises ``SchemaError`` listing every missing or mistyped column, before any data is read. An ``optional``
+    column that does not fit is left out instead.
     """
     types = {field.name: field.dataType for field in found}
-    columns, problems = [], []
+    columns, problems = [], {}
     for field in declared:
-        name = (names or {}).get(field.name, field.name)
+        name, expected = (names or {}).get(field.name, field.name), field.dataType.simpleString()
         if name not in types:
-            problems.append(f"column {name} is missing")
+            problems[field.name] = f"column {name} is missing"
         elif types[name] not in (field.dataType, *_LOSSLESS.get(field.dataType, ())):
-            expected = field.dataType.simpleString()
-            problems.append(f"column {name} is {types[name].simpleString()}, expected {expected}")
+            problems[field.name] = f"column {name} is {types[name].simpleString()}, expected {expected}"
         else:
-            quoted = name.replace("`", "``")
-            columns.append(F.expr(f"CAST(`{quoted}` AS {field.dataType.simpleString()}) AS {field.name}"))
-    if problems:
-        raise SchemaError("; ".join(problems))
+            columns.append(F.expr(f"CAST({quoted(name)} AS {expected}) AS {field.name}"))
+    if serious := [problem for name, problem in problems.items() if name not in optional]:
+        raise SchemaError("; ".join(serious))
     return columns
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def with_utc_times(found: T.StructType) -> T.StructType:
     """The schema with its zoneless timestamps declared as instants."""
     zoneless = T.TimestampNTZType()
