@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.hashing import uniform
 from feedgauge.relational.ranking import top_per_group
 from feedgauge.relational.skew import broadcast_if_small
 from feedgauge.scratch import materialize
 from feedgauge.session import setting
+from feedgauge.sources.schemas import quoted
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -28,9 +30,10 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     repeated = broadcast_if_small(materialize(repeated, "repeated-ids"))
-    content = F.struct("text", *(name for name in docs.columns if name not in ("doc_id", "text")))
+    content = F.struct("text", *(quoted(name) for name in docs.columns if name not in ("doc_id", "text")))
     chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(content).alias("content"))
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("doc_id", "content.*"))
+    parts = docs.join(repeated, "doc_id", "left_anti"), chosen.select("doc_id", "content.*")
+    return DataFrame.union(*(part.select(*map(quoted, docs.columns)) for part in parts))
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -46,11 +49,6 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
 
 
-def uniform(*keys: Column | str) -> Column:
-    """A number strictly between 0 and 1 that looks random but depends only on the keys."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)
-
-
 def sample_per_class(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows per non-null value of ``column``, chosen by a hash of their content.
 

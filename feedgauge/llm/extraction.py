@@ -174,7 +174,9 @@ def _has_headline(element: Element) -> bool:
 
 
 def _prose_chars(element: Element) -> int:
-    return sum(len(block.text) - block.link_chars for block in element.texts())
+    """The characters outside links, and outside furniture that is beyond doubt."""
+    doubtful = (child for child in element.children if not child.furniture or _has_headline(child))
+    return len(element.text) - element.link_chars + sum(map(_prose_chars, doubtful))
 
 
 def _dominant_child(region: _Region) -> int | None:

@@ -167,13 +167,16 @@ def _spherical_k_means(features: Ragged, weights: Ragged, k: int) -> np.ndarray:
 def _usual_similarities(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     """Per centroid and length band, a low quantile of the cosines of its language's correctly classified texts.
 
-    A band without texts follows the next shorter one, and no band asks for more than a longer one does.
+    A band without texts follows the next shorter one, and no band asks for more than a longer one does. Below the
+    shortest texts, the cosine is taken to fall with the square root of the length.
     """
     predicted = labelled.select("lang", model.predict().alias("language")).select("lang", "language.*")
-    percent = F.when(F.col("lang") == F.col("lang_pred"), F.floor(F.col("score") * 100))
-    quantiles = predicted.groupBy("lang", "length_band").agg(F.percentile(percent, _LOW_QUANTILE).alias("percent"))
+    if_right = F.when(F.col("lang") == F.col("lang_pred"), F.floor(F.col("score") * 100))
+    quantiles = predicted.groupBy("lang", "length_band").agg(F.percentile(if_right, _LOW_QUANTILE).alias("percent"))
     usual = np.zeros_like(model.floors)
-    for row in sorted(quantiles.collect(), key=lambda row: row.length_band):
-        if row.percent is not None:
-            usual[model.languages == row.lang, row.length_band :] = row.percent / 100
+    for lang, band, percent in sorted(quantiles.dropna().collect()):
+        own = model.languages == lang
+        if not usual[own].any():
+            usual[own, :band] = percent / 100 * np.sqrt(0.5) ** np.arange(band, 0, -1)
+        usual[own, band:] = percent / 100
     return np.minimum.accumulate(usual[:, ::-1], axis=1)[:, ::-1]

@@ -42,6 +42,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Generated classes, and those that only describe the layout, such as "has-sidebar".
+_NOT_A_NAME = re.compile(r"[0-9][a-z]|\b(?:has|with|without|no)[_-]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -140,7 +142,7 @@ def _describe(name: str, attributes: str) -> tuple[str, bool]:
     """A start tag's label, without the digits that differ from page to page, and whether it declares furniture."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("id", "").split(), *values.get("role", "").split()]
-    words = {part.lower() for own in names for part in _NAME_PART.findall(own) if not re.search(r"\d\D", own)}
+    words = {part.lower() for own in names for part in _NAME_PART.findall(own) if not _NOT_A_NAME.search(own)}
     hidden = "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", ""))
     label = f"{name}.{re.sub('[0-9]{3,}', '', names[0])}" if names else name
     return label, bool(name in _FURNITURE_TAGS or words & _FURNITURE_WORDS or hidden)

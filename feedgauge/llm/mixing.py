@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import one_per_id, uniform
+from feedgauge.functions.hashing import uniform
+from feedgauge.llm.corpus import one_per_id
 from feedgauge.llm.words import WORD_PATTERN
 from feedgauge.relational.frames import join_null_safe
 from feedgauge.relational.ranking import running_totals, value_range

@@ -3,7 +3,7 @@
 Most words are too rare, or too evenly used, for the labels to say anything about them, and estimating them twice
 would only add noise. Both models leave them to the shared counts: they form one neutral class, within which a word is
 as likely in either model, so that this factor cancels. The telling words and the neutral class are modelled per
-label, backing off from bigrams to the label's continuation counts and from there to those that both labels share.
+label, backing off from bigrams to the label's continuation counts and from there to the word counts of both labels.
 """
 
 from __future__ import annotations
@@ -96,8 +96,8 @@ def fit_toxicity_model(
     n_ids = len(words) + _FIRST_WORD
     counts = _count_by_label(sample, lambda texts: _bigrams(texts, words)).toArrow().sort_by("key")
     keys, *by_label = (counts[name].to_numpy() for name in ("key", "ordinary", "toxic"))
-    shared = (np.bincount(keys % n_ids, minlength=n_ids) + (np.arange(n_ids) != _START)) / (len(keys) + n_ids - 1)
-    models = (KneserNey.estimate(keys[own > 0], own[own > 0], shared) for own in by_label)
+    shared = np.bincount(keys % n_ids, sum(by_label), n_ids) + (np.arange(n_ids) != _START)
+    models = (KneserNey.estimate(keys[own > 0], own[own > 0], shared / shared.sum()) for own in by_label)
     model = _calibrated(ToxicityModel(words, *models), sample)
     release(sample)
     return model
