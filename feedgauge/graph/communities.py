@@ -6,30 +6,36 @@ the next level. Ties and turns are settled by hashes, so the result is the same
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.hashing import uniform
 from feedgauge.functions.measures import sums
 from feedgauge.graph.edges import both_directions, contact_edges, relabelled
-from feedgauge.scratch import materialize
+from feedgauge.scratch import materialize, release, supersede
 
 # If all nodes moved at once, neighbours would swap communities for ever instead of joining.
 _MOVING_PERCENT = 75
 
 
-def find_communities(arcs: DataFrame, levels: int = 2, moves: int = 2) -> DataFrame:
-    """A community ``label`` per ``node``, from edges with a ``weight`` that are given in both directions."""
-    degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "degrees")
-    total = degrees.agg(F.sum("degree")).first()[0] or 1
-    between_nodes = arcs.where(F.col("node") != F.col("neighbour"))
-    labels = materialize(_first_move(between_nodes, degrees, total), "labels")
-    for turn in range(1, moves + 1):
-        labels = materialize(_next_move(between_nodes, labels, total, turn), "labels")
-    if levels > 1:
+def find_communities(arcs: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """A stored community ``label`` per ``node``, from edges with a ``weight`` that are given in both directions.
+
+    Nodes move until a turn adds less than ``tolerance`` to the modularity, and levels follow until a whole one does.
+    """
+    arcs = arcs.select("node", "neighbour", "weight")
+    labels, gain = _settle(arcs, tolerance)
+    members = materialize(labels.select("node", "label"), "members")
+    while gain >= tolerance:
         merged = relabelled(relabelled(arcs, "node", labels), "neighbour", labels)
-        coarse = materialize(merged.groupBy("node", "neighbour").agg(*sums("weight")), "arcs")
-        labels = relabelled(labels, "label", find_communities(coarse, levels - 1, moves))
-    return labels.select("node", "label")
+        arcs = supersede(arcs, merged.groupBy("node", "neighbour").agg(*sums("weight")), "arcs")
+        release(labels)
+        labels, gain = _settle(arcs, tolerance)
+        members = supersede(members, relabelled(members, "label", labels), "members")
+    release(arcs, labels)
+    return members
 
 
 def message_communities(messages: DataFrame) -> DataFrame:
@@ -38,12 +44,32 @@ def message_communities(messages: DataFrame) -> DataFrame:
     members = find_communities(arcs.withColumn("weight", F.lit(1)))
     names = materialize(members.groupBy("label").agg(F.min("node")).toDF("node", "label"), "names")
     named = materialize(relabelled(members, "label", names), "communities")
+    release(members, names)
     ends = relabelled(relabelled(arcs.withColumn("user_id", F.col("node")), "node", named), "neighbour", named)
     return ends.groupBy("user_id", F.col("node").alias("community_id")).agg(
         F.count("*").alias("contacts"), F.count_if(F.col("node") == F.col("neighbour")).alias("contacts_inside")
     )
 
 
+def _settle(arcs: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """One level's best labels, and how much more modular they are than its nodes alone."""
+    degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "degrees")
+    total = degrees.agg(F.sum("degree")).first()[0] or 1
+    between_nodes = arcs.where(F.col("node") != F.col("neighbour"))
+    labels = supersede(degrees, _first_move(between_nodes, degrees, total), "labels")
+    earlier, earlier_gain = degrees, -1.0
+    for turn in count(1):
+        # A move weighs each node's present community too, and so measures the labels that it starts from.
+        moved = _next_move(between_nodes, labels, total, turn)
+        gain = round((moved.agg(F.sum("present_gain")).first()[0] or 0) / total, 9)
+        if gain - earlier_gain < tolerance:
+            best, worse = (labels, earlier) if gain >= earlier_gain else (earlier, labels)
+            release(worse, moved)
+            return best, max(gain, earlier_gain)
+        release(earlier)
+        earlier, earlier_gain, labels = labels, gain, moved
+
+
 def _first_move(arcs: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
     """While all are alone, moving only towards luckier nodes lets every node act at once without swaps."""
     singletons = degrees.select(F.col("node").alias("neighbour"), F.col("degree").alias("volume"))
@@ -66,7 +92,8 @@ def _next_move(arcs: DataFrame, labels: DataFrame, total: int, turn: int) -> Dat
     volumes = materialize(labels.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
     stays = F.col("label") == F.col("own")
     has_turn = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(100)) < _MOVING_PERCENT
-    return (
+    best = F.max_by("label", F.struct(_gain(total), F.xxhash64("label")))
+    choices = (
         options.groupBy("node", "label")
         .agg(*sums("weight"))
         .join(volumes, "label")
@@ -74,8 +101,9 @@ def _next_move(arcs: DataFrame, labels: DataFrame, total: int, turn: int) -> Dat
         .where(stays | has_turn)
         .withColumn("volume", F.col("volume") - F.when(stays, F.col("degree")).otherwise(0))
         .groupBy("node", "degree")
-        .agg(F.max_by("label", F.struct(_gain(total), F.xxhash64("label"))).alias("label"))
+        .agg(best.alias("label"), F.max(F.when(stays, _gain(total))).alias("present_gain"))
     )
+    return supersede(volumes, choices, "labels")
 
 
 def _gain(total: int) -> Column:
@@ -85,5 +113,4 @@ def _gain(total: int) -> Column:
 
 def _luck(label: str, volume: str) -> Column:
     """A fixed random draw per community that favours small ones, so that hubs do not gather everyone."""
-    uniform = (F.pmod(F.xxhash64(label), F.lit(2**53)) + 1) / 2**53
-    return F.log(uniform) * F.col(volume)
+    return F.log(uniform(label)) * F.col(volume)

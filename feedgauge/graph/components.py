@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.graph.edges import both_directions, contact_edges, relabelled, undirected
-from feedgauge.scratch import materialize
+from feedgauge.scratch import materialize, release, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` of the undirected edges, equal exactly within a component.
+    """A stored ``label`` for each ``node`` of the undirected edges, equal exactly within a component.
 
     Each pass orders the nodes by a fresh hash and merges every node into a lesser one at most two hops away.
     That collapses a star at once and shrinks even a long path by a constant share, so the passes are
@@ -19,22 +19,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.select("low", "high"), "edges")
     while not merges or not edges.isEmpty():
-        labels = materialize(_merge_targets(edges, salt=len(merges)), "labels")
-        edges = materialize(_contracted(edges, labels), "edges")
+        labels = _merge_targets(edges, salt=len(merges))
+        edges = supersede(edges, _contracted(edges, labels), "edges")
         merges.append(labels)
 
     # Composing from the last pass back keeps every join as small as the graph was at that pass.
-    labels = merges.pop()
-    while merges:
-        labels = relabelled(merges.pop(), "label", labels)
-    return labels
+    for earlier in reversed(merges[:-1]):
+        labels = relabelled(earlier, "label", labels)
+    components = materialize(labels, "components")
+    release(edges, *merges)
+    return components
 
 
 def contact_clusters(messages: DataFrame) -> DataFrame:
     """Each sender's cluster of mutual contacts, named by its least user id, with the cluster's size."""
     labels = connected_components(contact_edges(messages).where("mutual"))
     senders = messages.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    members = materialize(relabelled(senders, "label", labels), "members")
+    members = supersede(labels, relabelled(senders, "label", labels), "members")
     clusters = members.groupBy("label").agg(
         F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -51,7 +52,7 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     pointers = materialize(least, "pointers")
     two_hops = relabelled(pointers.withColumn("beyond", F.col("label")), "beyond", pointers)
     lesser = F.when(rank("beyond") < rank("label"), F.col("beyond")).otherwise(F.col("label"))
-    return two_hops.select("node", lesser.alias("label"))
+    return supersede(pointers, two_hops.select("node", lesser.alias("label")), "labels")
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:

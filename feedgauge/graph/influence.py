@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
 from feedgauge.relational.frames import with_blank_rows
-from feedgauge.scratch import materialize
+from feedgauge.scratch import cached, materialize, release, supersede
+from feedgauge.session import shuffle_partitions
 
 _STEPS_PER_PASS = 10
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
@@ -27,19 +28,23 @@ def influence_rank(
 ) -> DataFrame:
     """Each account's PageRank ``score``, weighted by messages, within a relative error of ``tolerance``.
 
-    An account that writes to more than ``shard_links`` others has its links spread over several tasks.
+    An account that writes to more than ``shard_links`` others has its links spread over several tasks. The links
+    are partitioned and sorted by their join key once, so that each step shuffles only scores.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    links = materialize(_links(messages, damping, shard_links), "links")
-    sharded = not links.where("shards > 1").isEmpty()
+    stored = _links(messages, damping, shard_links)
+    key = ["node"] if stored.where("shards > 1").isEmpty() else ["node", "shard"]
     start = {"score": F.lit(0.0), _RESIDUALS[0]: F.lit(1.0)}
-    state = links.where("shards IS NOT NULL").select("node", "shards").withColumns(start)
+    state = ranks = stored.where("shards IS NOT NULL").select("node", "shards").withColumns(start)
     greatest = 1.0
-    while greatest > tolerance / 2:
-        for step in range(_STEPS_PER_PASS):
-            state = _push(state, links, step, sharded)
-        state, greatest = _extrapolate(materialize(state, "ranks"))
+    with cached(stored.repartition(shuffle_partitions(stored.sparkSession), *key).sortWithinPartitions(*key)) as links:
+        while greatest > tolerance / 2:
+            for step in range(_STEPS_PER_PASS):
+                state = _push(state, links, step, key)
+            ranks = supersede(ranks, state, "ranks")
+            state, greatest = _extrapolate(ranks)
+    release(stored)
     share = F.col("score") / state.agg(F.sum("score")).scalar()
     return state.select(F.col("node").alias("user_id"), share.alias("score"))
 
@@ -62,14 +67,15 @@ def _links(messages: DataFrame, damping: float, shard_links: int) -> DataFrame:
         (damping * F.col("count") / F.col("sent")).alias("share"),
     )
     loops = nodes.drop("sent").withColumns({"shard": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)})
-    return shares.unionByName(loops, allowMissingColumns=True)
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True), "links")
+    release(counts, nodes)
+    return links
 
 
-def _push(state: DataFrame, links: DataFrame, step: int, sharded: bool) -> DataFrame:
+def _push(state: DataFrame, links: DataFrame, step: int, key: list[str]) -> DataFrame:
     """Add the next residual. Earlier columns travel on the loops, so that the plan uses ``state`` only once."""
-    key = ["node"]
-    if sharded:
-        state, key = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))), [*key, "shard"]
+    if "shard" in key:
+        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     earlier = ("score", *_RESIDUALS[: step + 1])
     return (
         links.join(state.drop("shards"), key)

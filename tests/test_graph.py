@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,7 +84,7 @@ def test_communities_are_modular_and_their_counts_are_right(spark, data_dir):
     assert rows == [(user, community[user], contacts[user], inside[user]) for user in sorted(contacts)]
     assert all(name <= user and community[name] == name for user, name in community.items())
     volumes = Counter(community[user] for user, _ in arcs)
-    assert inside.total() / len(arcs) - sum((volume / len(arcs)) ** 2 for volume in volumes.values()) > 0.5
+    assert inside.total() / len(arcs) - sum((volume / len(arcs)) ** 2 for volume in volumes.values()) > 0.72
 
 
 def test_a_help_desk_does_not_merge_the_circles_that_write_to_it(spark):
@@ -97,3 +98,13 @@ def test_a_help_desk_does_not_merge_the_circles_that_write_to_it(spark):
 def test_communities_do_not_depend_on_partitioning(spark, awkward_dir):
     messages = inputs.messages(spark, awkward_dir)
     assert_rows(message_communities(messages.repartition(5)), rows_of(message_communities(messages)))
+
+
+@pytest.mark.parametrize("search", [contact_clusters, influence_rank, message_communities])
+def test_iterations_leave_no_scratch_tables_behind(spark, search):
+    def scratch_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+    before = scratch_tables()
+    result = search(message_log(spark, [message(*arc) for arc in [*pairwise(range(12)), *pairwise(range(12, 0, -1))]]))
+    assert result.count() >= 12 and len(scratch_tables() - before) <= 2
