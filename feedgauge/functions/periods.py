@@ -16,7 +16,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -31,12 +31,12 @@ def midnight(day: date) -> datetime:
 
 def floor_time(moment: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
     """The start of the bucket that holds ``moment``."""
-    return _EPOCH + (as_utc(moment) - _EPOCH) // width * width
+    return EPOCH + (as_utc(moment) - EPOCH) // width * width
 
 
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since 1970 began."""
-    return (as_utc(moment) - _EPOCH) // MICROSECOND
+    return (as_utc(moment) - EPOCH) // MICROSECOND
 
 
 def instant(moment: datetime) -> Column:

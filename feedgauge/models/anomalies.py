@@ -10,35 +10,44 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
 from feedgauge.functions.distributions import chi_square_tail
-from feedgauge.functions.periods import DAY, QUARTER_HOUR, WEEK, bucket_start
+from feedgauge.functions.periods import EPOCH, MICROSECOND
 from feedgauge.models.seasonality import daily_levels, slot_counts, slot_shares
-from feedgauge.operators.monitoring import COUNT_METRICS, METRICS, bucket_metrics
+from feedgauge.operators.monitoring import COUNT_METRICS, METRICS, bucket_metrics, closed_range
+from feedgauge.operators.series import bucket_calendar
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.scratch import materialize
 
 # The 99.9th percentile of chi-square with six degrees of freedom. Buckets beyond it are not learned from.
 _OUTLIER_SCORE = 22.46
 _VARIANCE_FLOOR = 0.01
+_AUDIENCES = ("users_feed", "users_messages")
 
 
 def learned_anomaly_scores(
     feed: DataFrame, messages: DataFrame, now: datetime, days: int | None = None
 ) -> DataFrame:
-    """Score the closed buckets from the first to the last with activity, also those of a silent week.
+    """Score every closed bucket up to ``now``, also during an outage of any length that may still be going on.
+
+    Scores start ``days`` days ago, or else with the first activity; give ``days`` if stray rows are dated years back.
 
     Columns: ``score``, the squared distance from normal; ``p_value``, the chance of such a score if
     residuals were Gaussian; each metric's own deviation in standard units as ``z_<metric>``; and
     ``top_metric`` with its ``direction``, the one that deviates most.
     """
     observed = materialize(bucket_metrics(pool_logs(feed, messages), now, days), "buckets")
-    buckets = _expected_buckets(observed).join(observed, "bucket_ts", "left")
+    start, end = closed_range(now, days)
+    if start is None:
+        first = observed.agg(F.unix_micros(F.min("bucket_ts"))).first()[0]
+        start = end if first is None else EPOCH + first * MICROSECOND
+    buckets = bucket_calendar(feed.sparkSession, start, end).join(observed, "bucket_ts", "left")
     residuals = materialize(_residuals(slot_counts(buckets.fillna(0), COUNT_METRICS)), "residuals")
-    rough = residuals.withColumns(_fit_normal(residuals))
+    usual = residuals.where(~F.col("in_outage"))
+    rough = usual.withColumns(_fit_normal(usual))
     scored = residuals.withColumns(_fit_normal(rough.where(F.col("score") <= _OUTLIER_SCORE)))
 
     deviations = [f"z_{metric}" for metric in METRICS]
@@ -58,25 +67,28 @@ def learned_anomaly_scores(
     )
 
 
-def _expected_buckets(observed: DataFrame) -> DataFrame:
-    """All buckets within a week after a day with activity; one row dated 1970 must not add decades of silence."""
-    active_days = observed.select(bucket_start("bucket_ts", DAY).alias("day")).distinct()
-    days = active_days.select(F.explode(F.sequence("day", F.col("day") + WEEK, F.lit(DAY))).alias("day")).distinct()
-    of_the_day = F.sequence("day", F.col("day") + (DAY - QUARTER_HOUR), F.lit(QUARTER_HOUR))
-    first, last = (observed.agg(extreme("bucket_ts")).scalar() for extreme in (F.min, F.max))
-    return days.select(F.explode(of_the_day).alias("bucket_ts")).where(F.col("bucket_ts").between(first, last))
+def _expectations(counts: DataFrame) -> DataFrame:
+    """Add the ``expected`` value. A ``silent`` day of a metric teaches nothing, and keeps the last level before it."""
+    day = ["metric", "event_date"]
+    days = counts.groupBy(day).agg((F.sum("value") == 0).alias("silent"))
+    live = counts.join(days.where(~F.col("silent")), day, "left_semi")
+    shares = materialize(slot_shares(live), "shares")
+    carried = {
+        "level": F.last("level", ignorenulls=True).over(Window.partitionBy("metric").orderBy("event_date")),
+        "weekday_factor": F.max("weekday_factor").over(Window.partitionBy("metric", F.dayofweek("event_date"))),
+    }
+    levels = days.join(daily_levels(live, shares), day, "left").withColumns(carried).fillna(1.0, "weekday_factor")
+    expected = F.zeroifnull(F.col("level") * F.col("weekday_factor") * F.col("share"))
+    return counts.join(levels, day).join(shares, ["metric", "slot"], "left").withColumn("expected", expected)
 
 
 def _residuals(counts: DataFrame) -> DataFrame:
     """One column per metric: observed less expected, after Anscombe's variance-stabilizing transform."""
-    shares = slot_shares(counts)
-    expected = F.col("level") * F.col("weekday_factor") * F.col("share")
     wide = (
-        counts.join(daily_levels(counts, shares), ["metric", "event_date"])
-        .join(shares, ["metric", "slot"])
+        _expectations(counts)
         .groupBy("bucket_ts")
         .pivot("metric", list(COUNT_METRICS))
-        .agg(F.max("value").alias("seen"), F.max(expected).alias("expected"))
+        .agg(F.max("value").alias("seen"), F.max("expected").alias("expected"), F.max("silent").alias("silent"))
     )
 
     def residual(seen: str, usual: Column) -> Column:
@@ -85,6 +97,7 @@ def _residuals(counts: DataFrame) -> DataFrame:
     likes_for_views = F.col("views_seen") * F.zeroifnull(F.try_divide("likes_expected", "views_expected"))
     return wide.select(
         "bucket_ts",
+        F.greatest(*(F.col(f"{log}_silent") & (F.col(f"{log}_expected") > 0) for log in _AUDIENCES)).alias("in_outage"),
         *(residual(f"{metric}_seen", F.col(f"{metric}_expected")).alias(metric) for metric in COUNT_METRICS),
         residual("likes_seen", likes_for_views).alias("ctr"),
     )

@@ -12,7 +12,7 @@ from feedgauge.functions.measures import is_like, is_view, sums
 from feedgauge.functions.periods import DAY, instant, midnight, on_days
 from feedgauge.models.fitting import fit_clusters, fit_probability
 from feedgauge.operators.tallies import pool_logs, sum_tallies
-from feedgauge.scratch import materialize
+from feedgauge.scratch import materialize, release
 
 _FOLDS = 5
 # A user's or post's like rate starts from this many imagined views at the overall rate.
@@ -28,6 +28,24 @@ def attribute_features() -> dict[str, Column]:
     return {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
 
 
+def impressions(feed: DataFrame) -> DataFrame:
+    """Per user and post that they viewed: the ``event_time`` and attributes of the first view, and ``liked_at``."""
+    attributes = attribute_features()
+    first_view, first_like = (F.min(F.when(action, F.col("event_time"))) for action in (is_view(), is_like()))
+    view = F.when(F.col("event_time").isNotNull(), F.struct("event_time", *attributes))
+    # Picking attributes by time needs a sorting aggregate, so the raw rows are first reduced by a hashing one.
+    return (
+        feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
+        .withColumns(attributes)
+        .groupBy("user_id", "post_id", *attributes)
+        .agg(first_view.alias("event_time"), first_like.alias("liked_at"))
+        .groupBy("user_id", "post_id")
+        .agg(F.min(view).alias("view"), F.min("liked_at").alias("liked_at"))
+        .where(F.col("view").isNotNull())
+        .select("user_id", "post_id", "view.*", "liked_at")
+    )
+
+
 def like_propensity(feed: DataFrame, as_of: date) -> DataFrame:
     """The ``probability`` of a like for each user and post first shown from ``as_of`` on, and the outcome.
 
@@ -36,16 +54,8 @@ def like_propensity(feed: DataFrame, as_of: date) -> DataFrame:
     folds, so that its own outcome does not leak into them.
     """
     cutoff = instant(midnight(as_of))
-    first_view = F.min(F.when(is_view(), F.struct("event_time", *attribute_features())))
-    pairs = materialize(
-        feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
-        .withColumns(attribute_features())
-        .groupBy("user_id", "post_id")
-        .agg(first_view.alias("view"), F.min(F.when(is_like(), F.col("event_time"))).alias("liked_at"))
-        .where(F.col("view").isNotNull())
-        .select("user_id", "post_id", "view.*", "liked_at"),
-        "impressions",
-    ).withColumn("fold", F.pmod(F.xxhash64("user_id", "post_id"), F.lit(_FOLDS)))
+    pairs = materialize(impressions(feed), "impressions")
+    pairs = pairs.withColumn("fold", F.pmod(F.xxhash64("user_id", "post_id"), F.lit(_FOLDS)))
     past = pairs.where(F.col("event_time") < cutoff).withColumn("liked", (F.col("liked_at") < cutoff).eqNullSafe(True))
     future = pairs.where(F.col("event_time") >= cutoff).withColumn("fold", F.lit(_FOLDS))
 
@@ -61,17 +71,24 @@ def like_propensity(feed: DataFrame, as_of: date) -> DataFrame:
 
 
 def user_return_model(
-    feed: DataFrame, messages: DataFrame, as_of: date, history_days: int = 28, horizon_days: int = 7
+    feed: DataFrame,
+    messages: DataFrame,
+    as_of: date,
+    recent_days: int = 28,
+    horizon_days: int = 7,
+    half_life_days: float = 14.0,
 ) -> DataFrame:
-    """The ``probability`` that each recent user is active in the days from ``as_of`` on, and the outcome.
+    """The ``probability`` that each user of the ``recent_days`` is active from ``as_of`` on, and the outcome.
 
-    The model is trained on the same question asked one horizon earlier, whose answer is known by ``as_of``.
+    Features cover a user's whole history, in which a day counts half as much after each ``half_life_days``. The
+    model is trained on the same question asked one horizon earlier, whose answer is known by ``as_of``.
     """
     trained_at = as_of - horizon_days * DAY
-    needed = on_days(trained_at - history_days * DAY, as_of + (horizon_days - 1) * DAY)
+    needed = on_days(None, as_of + (horizon_days - 1) * DAY)
     user_days = sum_tallies(pool_logs(feed, messages).where(needed), "user_id", "event_date")
     age = F.datediff("snapshot", "event_date")
-    seen = age.between(1, history_days)
+    seen = age >= 1
+    recency = F.when(seen, 0.5 ** (age / half_life_days))
     snapshots = materialize(
         user_days.withColumn("snapshot", F.explode(F.lit([trained_at, as_of])))
         .groupBy("user_id", "snapshot")
@@ -79,14 +96,15 @@ def user_return_model(
             F.min(F.when(seen, age)).alias("days_idle"),
             F.max(F.when(seen, age)).alias("days_known"),
             F.count_if(seen).alias("active_days"),
-            F.count_if(age.between(1, horizon_days)).alias("recent_days"),
-            *(F.sum(F.when(seen, F.col(name))).alias(name) for name in ("views", "likes", "messages")),
+            F.count_if(age.between(1, horizon_days)).alias("latest_days"),
+            F.sum(recency).alias("visits"),
+            *(F.sum(recency * F.col(name)).alias(name) for name in ("views", "likes", "messages")),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
         )
-        .where("active_days > 0"),
+        .where(F.col("days_idle") <= recent_days),
         "snapshots",
     )
-    counts = ("days_idle", "days_known", "active_days", "recent_days", "views", "likes", "messages")
+    counts = ("days_idle", "days_known", "active_days", "latest_days", "visits", "views", "likes", "messages")
     # A silence says more about someone who used to come daily than about an occasional visitor.
     missed_visits = (F.col("days_idle") - 1) * F.col("active_days") / (F.col("days_known") - F.col("days_idle") + 3)
     features = {f"log_{name}": F.log1p(name) for name in counts} | {"log_missed": F.log1p(missed_visits)}
@@ -97,7 +115,7 @@ def user_return_model(
     )
 
 
-def user_segments(feed: DataFrame, messages: DataFrame, k: int = 5, restarts: int = 4, seed: int = 42) -> DataFrame:
+def user_segments(feed: DataFrame, messages: DataFrame, k: int = 5, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Each user's lifetime counts and ``segment``, from k-means on the logarithms of those counts."""
     users = materialize(
         pool_logs(feed, messages)
@@ -106,9 +124,11 @@ def user_segments(feed: DataFrame, messages: DataFrame, k: int = 5, restarts: in
         "users",
     )
     axes = {f"log_{name}": F.log1p(name) for name in _SEGMENT_COUNTS}
-    points = users.withColumns(axes)
+    distinct = users.groupBy(*_SEGMENT_COUNTS).agg(F.count("*").alias("weight"))
+    points = materialize(distinct.withColumns({"key": F.array(*_SEGMENT_COUNTS), **axes}), "points")
     segment = fit_clusters(points, list(axes), k, restarts, seed)
-    return points.select("user_id", *_SEGMENT_COUNTS, segment.alias("segment"))
+    release(points)
+    return users.withColumns(axes).select("user_id", *_SEGMENT_COUNTS, segment.alias("segment"))
 
 
 def _rates_without_each_fold(pairs: DataFrame, key: str, overall: float) -> DataFrame:

@@ -2,70 +2,105 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.algebra import logistic, weighted_sum
-from feedgauge.scratch import cached, materialize
+from feedgauge.functions.algebra import cross_products, logistic, symmetric_matrix, weighted_sum
+from feedgauge.functions.hashing import uniform
+from feedgauge.scratch import materialize, release
 
-_FEATURE_STEP = 0.02
-_POINTS_PER_TASK = 100_000
+_LOSS_TOLERANCE = 1e-9
+_SEEDING_POINTS = 10_000
 _SAME_POINT = 1e-20
+# Sums differ in their last digits with the order of the additions, which must not reach the next pass.
+_STABLE_DIGITS = 10
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3) -> Column:
-    """The chance that ``label`` is true, by logistic regression on features of about unit scale.
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-4) -> Column:
+    """The chance that ``label`` is true, by ridge logistic regression on features of about unit scale.
 
-    Examples are rounded and counted first, so the optimizer's many passes read cells instead of rows.
+    Each Newton step is one aggregation over all examples, halved if it overshoots, until the loss stops falling.
     Without examples of both outcomes the result is a constant, by Laplace's rule.
     """
-    rounded = [(F.round(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in features]
-    cells = materialize(examples.groupBy(*rounded, F.col(label).cast("int").alias("label")).count(), "cells")
-    outcomes = dict(cells.groupBy("label").sum("count").collect())
-    if len(outcomes) < 2:
-        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    regression = LogisticRegression(weightCol="count", regParam=penalty)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    return logistic(weighted_sum(features, model.coefficients.toArray()) + model.intercept)
-
-
-def fit_clusters(points: DataFrame, features: Sequence[str], k: int, restarts: int, seed: int) -> Column:
-    """The number of the nearest centre, from the best of several k-means runs.
-
-    Equal points are merged into one weighted point. Seeding depends on the order of rows, so that order is
-    fixed to make reruns agree.
+    rows = materialize(examples.select(*features, F.col(label).cast("int").alias("label")), "examples")
+    size, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    terms, weights = ["intercept", *features], np.zeros(len(features) + 1)
+    weights[0] = np.log((positives + 1) / (size - positives + 1))
+    ridge = penalty * size * np.eye(len(terms))
+    best, step = np.inf, np.zeros(len(terms))
+    while 0 < positives < size:
+        fitted = rows.withColumn("intercept", F.lit(1.0)).withColumn("p", logistic(weighted_sum(terms, weights)))
+        error = F.col("p") - F.col("label")
+        sums = F.sum(-F.log1p(-F.abs(error))), F.array(*(F.sum(error * F.col(term)) for term in terms))
+        loss, slopes, curvature = fitted.agg(*sums, cross_products(terms, "p * (1 - p)")).first()
+        loss, gradient = loss + weights @ ridge @ weights / 2, slopes + ridge @ weights
+        if loss > best + _LOSS_TOLERANCE * size:
+            step /= 2
+            weights += step
+            continue
+        best, step = loss, np.linalg.solve(symmetric_matrix(curvature) + ridge, gradient)
+        weights -= step
+        if gradient @ step <= _LOSS_TOLERANCE * size:
+            break
+    release(rows)
+    return logistic(weighted_sum(features, weights[1:]) + float(weights[0]))
+
+
+def fit_clusters(
+    points: DataFrame, features: Sequence[str], k: int, restarts: int, seed: int, tolerance: float = 1e-4
+) -> Column:
+    """The number of the nearest centre, by k-means on a stored table of points with a unique ``key`` and a ``weight``.
+
+    The seeds are the best of several clusterings of the points that win a weighted draw by a hash of their key.
+    Lloyd's steps over all points follow, until the cost would fall by less than the share ``tolerance``.
     """
-    distinct = materialize(points.groupBy(*features).count(), "points")
-    size = distinct.count()
-    k = min(k, size)
-    if k < 2:
+    draw = (-F.log(uniform(F.lit(seed), "key")) / F.col("weight")).alias("draw")
+    drawn = points.select(draw, "weight", *features).orderBy("draw").limit(_SEEDING_POINTS).toArrow().to_pandas()
+    if drawn.empty:
         return F.lit(0)
-    ordered = distinct.repartition(math.ceil(size / _POINTS_PER_TASK), *features).sortWithinPartitions(*features)
-    vectors = ordered.select(array_to_vector(F.array(*features)).alias("features"), "count")
-    # MLlib fails if seeding finds fewer than k centres, as its usual two steps can among few points.
-    seeding_steps = k if size < 4 * k else 2
-
-    def run(restart: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, weightCol="count", initSteps=seeding_steps, tol=0.01, seed=seed + restart).fit(vectors)
-        # Runs that find the same clusters differ in the last digits of their cost, depending on timing.
-        return float(f"{model.summary.trainingCost:.9g}"), sorted(map(list, model.clusterCenters()))
-
-    with cached(vectors), ThreadPoolExecutor(restarts) as pool:
-        vectors.count()
-        runs = list(pool.map(inheritable_thread_target(points.sparkSession)(run), range(restarts)))
-    _, centres = min(runs, key=lambda outcome: outcome[0])
-    return _nearest(features, _without_empty_clusters(distinct, features, centres, k))["cluster"]
+    # Dividing by the chance of being drawn lets the winners stand for all points.
+    weights = (drawn.weight / -np.expm1(-drawn.weight * drawn.draw.max())).to_numpy()
+    random = np.random.default_rng(seed)
+    runs = (_seeds(drawn[list(features)].to_numpy(), weights, k, random, tolerance) for _ in range(restarts))
+    _, centres = min(runs, key=lambda run: run[0])
+
+    weight = F.col("weight")
+    mean = F.array(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in features))
+    while True:
+        placed = points.withColumn("nearest", _nearest(features, centres)).groupBy("nearest.cluster")
+        found = sorted(placed.agg(F.sum(weight), F.sum(weight * F.col("nearest.distance")), mean).collect())
+        used, masses, costs, means = map(np.array, zip(*found))
+        if len(used) < len(centres):
+            centres = np.vstack([centres[used], _worst_served(points, features, centres)])
+        elif masses @ ((means - centres) ** 2).sum(axis=1) <= tolerance * costs.sum() + _SAME_POINT * masses.sum():
+            return _nearest(features, centres)["cluster"]
+        else:
+            centres = means.round(_STABLE_DIGITS)
+
+
+def _seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, tolerance: float
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of one converged k-means++ run; fewer than ``k`` only if so few points differ."""
+    centres, gaps = [], np.full(len(points), np.inf)
+    while len(centres) < k and gaps.max() > _SAME_POINT:
+        chances = weights * gaps if centres else weights
+        centres.append(random.choice(points, p=chances / chances.sum()))
+        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+    centres, cost = np.array(centres), np.inf
+    while True:
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest, earlier, cost = distances.argmin(axis=1), cost, weights @ distances.min(axis=1)
+        if earlier - cost <= tolerance * cost:
+            return cost, centres
+        for cluster in set(nearest):
+            centres[cluster] = np.average(points[nearest == cluster], axis=0, weights=weights[nearest == cluster])
 
 
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     """A point's squared ``distance`` to the nearest centre, and that centre's number, ``cluster``."""
     distances = [
         " + ".join(f"pow(`{name}` - {float(value)!r}D, 2)" for name, value in zip(features, centre))
@@ -75,14 +110,8 @@ def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Col
     return F.array_min(F.array(*map(F.expr, candidates)))
 
 
-def _without_empty_clusters(
-    points: DataFrame, features: Sequence[str], centres: list[list[float]], k: int
-) -> list[list[float]]:
-    """Replace centres that no point is nearest to, or that seeding did not find, by the worst served points."""
-    while True:
-        placed = points.select(_nearest(features, centres).alias("nearest"), F.array(*features).alias("point"))
-        farthest = placed.groupBy("nearest.cluster").agg(F.max("nearest.distance").alias("distance")).collect()
-        centres = [centres[row.cluster] for row in sorted(farthest)]
-        if len(centres) == k or max(row.distance for row in farthest) < _SAME_POINT:
-            return centres
-        centres.append(placed.orderBy(F.desc("nearest.distance"), "point").first().point)
+def _worst_served(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """The point farthest from every centre, to replace one that has lost its points; none if all lie on a centre."""
+    distance = _nearest(features, centres)["distance"]
+    farthest = points.where(distance > _SAME_POINT).orderBy(distance.desc(), "key").select(*features).take(1)
+    return np.array(farthest).reshape(-1, len(features))

@@ -1,29 +1,27 @@
 """Recommending what people with similar taste have liked lately.
 
-Users are embedded by implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008) and clustered
-into taste groups. Each group has a chart of posts, and a user gets the top of their group's chart. No user
-is ever compared with all other users or all posts, so the work is linear in the likes.
+Users are embedded by the posts that they liked and clustered into taste groups. Each group has a chart of posts, and
+a user gets the top of their group's chart. No user is ever compared with all other users or all posts, so the work
+is linear in the likes.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import is_like, sums
 from feedgauge.functions.periods import days_before
+from feedgauge.models.embedding import user_directions
 from feedgauge.models.fitting import fit_clusters
 from feedgauge.relational.ranking import running_totals, top_per_group
-from feedgauge.scratch import materialize
+from feedgauge.scratch import materialize, supersede
 from feedgauge.session import shuffle_partitions
 
-_RANK = 10
-_ALS_ITERATIONS = 5
-_LEAST_BLOCKS = 8
-_LIKES_PER_BLOCK = 5_000_000
+_AXES = [f"axis_{number}" for number in range(10)]
+_POSITIONS_PER_BLOCK = 10_000
 _EVERYONE = -1
 # A like of today is worth this many points. Whole points add up the same in any order.
 _FRESH_LIKE_POINTS = 1024
@@ -31,12 +29,19 @@ _TIE_SHARDS = 64
 
 
 def recommend_posts(
-    feed: DataFrame, as_of: date, n: int = 10, tastes: int = 24, half_life_days: float = 3.0, seed: int = 42
+    feed: DataFrame,
+    as_of: date,
+    n: int = 10,
+    tastes: int = 24,
+    half_life_days: float = 3.0,
+    seed: int = 42,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """``n`` posts that others liked for everyone who liked something before ``as_of``.
 
     ``score`` is the post's recency-weighted likes in the user's taste group. If the group has too few posts
-    that are new to the user, the overall chart fills up the list, with negative scores.
+    that are new to the user, the overall chart fills up the list, with negative scores. The embedding is
+    refined until a pass improves it by less than the share ``tolerance``.
     """
     worth = F.ceil(_FRESH_LIKE_POINTS * 0.5 ** (F.datediff(F.lit(as_of), F.max("event_date")) / half_life_days))
     likes = materialize(
@@ -45,7 +50,7 @@ def recommend_posts(
         .agg(worth.alias("points")),
         "likes",
     )
-    users = materialize(_taste_groups(likes, tastes, seed), "tastes")
+    users = _taste_groups(likes, tastes, seed, tolerance)
     readers = users.withColumn("chart", F.explode(F.array("taste", F.lit(_EVERYONE))))
     charts = materialize(_charts(likes.join(readers, "user_id")), "charts")
     fallback = F.col("chart") == _EVERYONE
@@ -66,31 +71,25 @@ def _positions_to_read(readers: DataFrame, charts: DataFrame, n: int) -> DataFra
     depth = F.col("liked") + n
     # One row per taste group, so the broadcast is bounded by their number.
     lengths = F.broadcast(charts.groupBy(F.col("chart").alias("taste")).agg(F.count("*").alias("length")))
+    # An account that liked very many posts reads deep, so its positions are dealt out in blocks.
+    blocks = F.sequence(F.lit(0), depth - 1, F.lit(_POSITIONS_PER_BLOCK))
+    positions = F.sequence("first", F.least(F.col("first") + _POSITIONS_PER_BLOCK, depth) - 1)
     return (
         readers.join(lengths, "taste")
         .where((F.col("chart") != _EVERYONE) | (F.col("length") < depth))
-        .repartition(shuffle_partitions(readers.sparkSession), "user_id")
-        .select("user_id", "chart", F.explode(F.sequence(F.lit(0), depth - 1)).alias("position"))
+        .withColumn("first", F.explode(blocks))
+        .repartition(shuffle_partitions(readers.sparkSession), "user_id", "first")
+        .select("user_id", "chart", F.explode(positions).alias("position"))
     )
 
 
-def _taste_groups(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Each user's number of ``liked`` posts and ``taste`` group."""
+def _taste_groups(likes: DataFrame, tastes: int, seed: int, tolerance: float) -> DataFrame:
+    """A stored table of each user's number of ``liked`` posts and ``taste`` group."""
+    directions = user_directions(likes, _AXES, seed, tolerance)
+    points = directions.withColumns({"key": F.col("user_id"), "weight": F.lit(1)})
+    grouped = directions.select("user_id", fit_clusters(points, _AXES, tastes, restarts=1, seed=seed).alias("taste"))
     users = likes.groupBy("user_id").agg(F.count("*").alias("liked"))
-    size = likes.count()
-    if size == 0:
-        return users.withColumn("taste", F.lit(0))
-    # ALS takes 32-bit ids. Ids whose hashes collide share a vector, but keep their own likes and lists.
-    ratings = likes.select(F.hash("user_id").alias("user"), F.hash("post_id").alias("item"))
-    factorization = ALS(rank=_RANK, maxIter=_ALS_ITERATIONS, implicitPrefs=True, alpha=10.0, seed=seed)
-    factorization.setNumBlocks(max(_LEAST_BLOCKS, size // _LIKES_PER_BLOCK))
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-    axes = {f"axis_{i}": F.zeroifnull(F.try_divide(F.col("features")[i], "length")) for i in range(_RANK)}
-    factors = factorization.fit(ratings.withColumn("rating", F.lit(1.0))).userFactors.withColumn("length", length)
-    directions = materialize(factors.withColumns(axes).select("id", *axes), "directions")
-    taste = fit_clusters(directions, list(axes), tastes, restarts=1, seed=seed)
-    grouped = directions.select("id", taste.alias("taste"))
-    return users.withColumn("id", F.hash("user_id")).join(grouped, "id").drop("id")
+    return supersede(directions, users.join(grouped, "user_id"), "tastes")
 
 
 def _charts(votes: DataFrame) -> DataFrame:

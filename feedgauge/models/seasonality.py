@@ -16,7 +16,7 @@ from feedgauge.functions.measures import each_metric
 from feedgauge.functions.periods import DAY, QUARTER_HOUR, WEEK, bucket_start, during, midnight
 from feedgauge.operators.series import bucket_calendar, value_days_earlier
 from feedgauge.operators.tallies import pool_logs, sum_tallies
-from feedgauge.scratch import materialize
+from feedgauge.scratch import materialize, supersede
 
 _SLOTS_PER_DAY = DAY // QUARTER_HOUR
 _NEIGHBOUR_SLOTS = 2
@@ -63,7 +63,8 @@ def slot_shares(counts: DataFrame) -> DataFrame:
 def daily_levels(counts: DataFrame, shares: DataFrame) -> DataFrame:
     """Per metric and day: its ``weekday_factor``, its total ``adjusted`` for that, and the local ``level``.
 
-    A day that is covered only in part is scaled up by the shares of the slots that it has.
+    A day that is covered only in part is scaled up by the shares of the slots that it has. A week counts towards the
+    factors by its traffic, so the noise of a product's quiet beginnings does not outvote its present rhythm.
     """
     days = (
         counts.join(shares, ["metric", "slot"])
@@ -73,11 +74,12 @@ def daily_levels(counts: DataFrame, shares: DataFrame) -> DataFrame:
     )
     week_around = Window.partitionBy("metric").orderBy("event_date").rowsBetween(-3, 3)
     same_weekday = Window.partitionBy("metric", F.dayofweek("event_date"))
-    factor = F.coalesce(F.nullif(F.median("relative").over(same_weekday), F.lit(0.0)), F.lit(1.0))
+    typical = F.percentile(F.try_divide("total", "usual"), 0.5, F.ceil("usual")).over(same_weekday)
+    factor = F.coalesce(F.nullif(typical, F.lit(0.0)), F.lit(1.0))
     nearby = F.col("nearby")
     middle = [F.get(nearby, F.floor((F.size(nearby) - side) / 2).cast("int")) for side in (0, 1)]
     return (
-        days.withColumn("relative", F.try_divide("total", F.avg("total").over(week_around)))
+        days.withColumn("usual", F.avg("total").over(week_around))
         .withColumn("weekday_factor", factor)
         .withColumn("adjusted", F.col("total") / F.col("weekday_factor"))
         .withColumn("nearby", F.sort_array(F.collect_list("adjusted").over(week_around)))
@@ -86,22 +88,21 @@ def daily_levels(counts: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def bucket_forecast(
-    feed: DataFrame,
-    messages: DataFrame,
-    as_of: date,
-    metrics: Sequence[str] = ("likes", "views", "messages"),
-    history_weeks: int = 4,
+    feed: DataFrame, messages: DataFrame, as_of: date, metrics: Sequence[str] = ("likes", "views", "messages")
 ) -> DataFrame:
-    """A ``forecast`` for each quarter hour of the week from ``as_of`` on, learned from the weeks before.
+    """A ``forecast`` for each quarter hour of the week from ``as_of`` on, learned from all earlier rows.
 
     The ``actual`` count and that of a ``week_ago`` stand beside it, to compare it with the alert rule's
     own baseline.
     """
-    start, end = midnight(as_of) - history_weeks * WEEK, midnight(as_of) + WEEK
-    rows = pool_logs(feed, messages).where(during(start, end))
-    observed = sum_tallies(rows, bucket_start("event_time").alias("bucket_ts"))
-    buckets = bucket_calendar(feed.sparkSession, start, end).join(observed, "bucket_ts", "left").fillna(0)
-    counts = slot_counts(materialize(buckets, "buckets"), metrics)
+    rows = pool_logs(feed, messages).where(during(None, midnight(as_of) + WEEK))
+    observed = materialize(sum_tallies(rows, bucket_start("event_time").alias("bucket_ts")), "buckets")
+    # The two weeks that set the trend and the forecast week are needed whole, and any other day if it has rows.
+    latest = bucket_calendar(feed.sparkSession, midnight(as_of) - 2 * WEEK, midnight(as_of) + WEEK, DAY)
+    days = latest.union(observed.select(bucket_start("bucket_ts", DAY))).distinct()
+    of_the_day = F.sequence("bucket_ts", F.col("bucket_ts") + (DAY - QUARTER_HOUR), F.lit(QUARTER_HOUR))
+    buckets = days.select(F.explode(of_the_day).alias("bucket_ts")).join(observed, "bucket_ts", "left").fillna(0)
+    counts = slot_counts(supersede(observed, buckets, "buckets"), metrics)
     history = counts.where(F.col("event_date") < as_of)
     shares = slot_shares(history)
     return (

@@ -6,50 +6,65 @@ that it liked, and they are counted, exactly, in two ways:
 
 * A pair that an ordinary user links gets the heavy likers it shares from the two masks.
 * Among pairs that only heavy accounts link, posts with the same mask differ in nothing but their number of
-  likers. Masks are compared instead of posts, and only the few least liked posts of a mask can rank.
+  likers, so only the few least liked posts of a mask are on offer. The partners that a post has found already
+  bound how many likers a better one can have. Each mask scans the blocks of offers within its bound, by bit
+  operations inside a task, and only its best few leave the task.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import is_like
 from feedgauge.graph.edges import both_directions
 from feedgauge.relational.ranking import top_per_group
-from feedgauge.scratch import materialize
-from feedgauge.session import shuffle_partitions
+from feedgauge.scratch import materialize, release
+from feedgauge.session import share_package, shuffle_partitions
 
 _MIN_COMMON_LIKERS = 2
-_MASK_BITS = 63
+_WORD_BITS = 64
+_MASKS_PER_BLOCK = 2048
+# Keeps a partner that ties with the bound from being lost to rounding.
+_SLACK = 1 + 1e-9
+_OFFERS = "mask array<long>, other_post_id long, other_likers long, common_likers long"
 
 
-def similar_posts(feed: DataFrame, n: int = 10, heavy_likes: int = 256) -> DataFrame:
+def similar_posts(feed: DataFrame, n: int = 10, heavy_likes: int = 256, mask_bits: int = 1024) -> DataFrame:
     """Each post's ``n`` most similar posts among those with at least two likers in common.
 
-    ``heavy_likes`` only tunes the plan. Accounts with more likes get a bit, as far as the mask has room,
+    ``heavy_likes`` and ``mask_bits`` only tune the plan. Accounts with more likes get a bit, the heaviest first,
     and the likes of any others are paired in blocks of that size by different tasks.
     """
     liked = feed.where(is_like() & F.col("post_id").isNotNull()).select("user_id", "post_id").distinct()
     likes = materialize(liked, "likes")
     users = materialize(likes.groupBy("user_id").agg(F.count("*").alias("liked")), "likers")
-    heaviest = users.where(F.col("liked") > heavy_likes).orderBy(F.desc("liked"), "user_id").take(_MASK_BITS)
+    heaviest = users.where(F.col("liked") > heavy_likes).orderBy(F.desc("liked"), "user_id").take(mask_bits)
     heavy = [row.user_id for row in heaviest]
+    words = range(math.ceil(len(heavy) / _WORD_BITS))
 
-    place = F.array_position(F.lit(heavy).cast("array<long>"), F.col("user_id"))
-    bit = F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0L)")
-    posts = likes.withColumn("place", place).groupBy("post_id")
-    posts = materialize(posts.agg(F.count("*").alias("likers"), F.bit_or(bit).alias("mask")), "posts")
+    is_heavy = F.col("user_id").isin(heavy)
+    place = F.when(is_heavy, F.array_position(F.lit(heavy).cast("array<long>"), F.col("user_id")) - 1)
+    bits = (F.bit_or(F.expr(f"if(place div {_WORD_BITS} = {word}, shiftleft(1L, int(place)), 0L)")) for word in words)
+    mask = F.array(*bits).cast("array<long>")
+    figures = F.count("*").alias("likers"), F.count("place").alias("bits"), mask.alias("mask")
+    posts = materialize(likes.withColumn("place", place).groupBy("post_id").agg(*figures), "posts")
 
-    ordinary = likes.where(place == 0).join(users.where("liked > 1"), "user_id")
+    ordinary = likes.where(~is_heavy).join(users.where("liked > 1"), "user_id")
     rankable = posts.where(F.col("likers") >= _MIN_COMMON_LIKERS)
-    ranked = _best(_linked_by_ordinary_users(ordinary.join(rankable, "post_id"), heavy_likes), n)
-    if len(heavy) >= _MIN_COMMON_LIKERS:
-        # Masks alone undercount a pair that ordinary users link too, so the greater count is the true one.
-        candidates = ranked.drop("post_rank").unionByName(_linked_by_masks(posts, n))
-        figures = [F.max(name).alias(name) for name in ("common_likers", "similarity")]
-        ranked = _best(candidates.groupBy("post_id", "similar_post_id").agg(*figures), n)
-    return ranked
+    ranked = materialize(_best(_linked_by_ordinary_users(ordinary.join(rankable, "post_id"), heavy_likes, words), n))
+    release(likes, users)
+    if len(heavy) < _MIN_COMMON_LIKERS:
+        return ranked
+    # Masks alone undercount a pair that ordinary users link too, so the greater count is the true one.
+    candidates = ranked.drop("post_rank").unionByName(_linked_by_masks(posts, ranked, n))
+    greatest = [F.max(name).alias(name) for name in ("common_likers", "similarity")]
+    return _best(candidates.groupBy("post_id", "similar_post_id").agg(*greatest), n)
 
 
 def _best(candidates: DataFrame, n: int) -> DataFrame:
@@ -62,25 +77,19 @@ def _similarity() -> Column:
     return F.sqrt(F.col("common_likers") ** 2 / (F.col("likers").cast("double") * F.col("other_likers")))
 
 
-def _shared_heavy_likers() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
-
-
-def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keys})
-
-
-def _linked_by_ordinary_users(likes: DataFrame, block_size: int) -> DataFrame:
+def _linked_by_ordinary_users(likes: DataFrame, block_size: int, words: range) -> DataFrame:
     blocks = F.ceil(F.col("liked") / block_size)
     key = ["user_id", "block"]
-    in_own_block = _as_other(likes.withColumn("block", F.pmod(F.xxhash64("post_id"), blocks)), *key)
+    others = (F.col(name).alias(f"other_{name}") for name in ("post_id", "likers", "mask"))
+    in_own_block = likes.withColumn("block", F.pmod(F.xxhash64("post_id"), blocks)).select(*key, *others)
+    in_both_masks = (F.bit_count(F.col("mask")[word].bitwiseAND(F.col("other_mask")[word])) for word in words)
     pairs = (
         likes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .repartition(shuffle_partitions(likes.sparkSession), *key)
         .join(in_own_block, key)
         .where(F.col("post_id") < F.col("other_post_id"))
         .groupBy(F.col("post_id").alias("low"), F.col("other_post_id").alias("high"), "likers", "other_likers")
-        .agg((F.count("*") + F.max(_shared_heavy_likers())).alias("common_likers"))
+        .agg((F.count("*") + F.max(sum(in_both_masks, F.lit(0)))).alias("common_likers"))
         .where(F.col("common_likers") >= _MIN_COMMON_LIKERS)
         .withColumn("similarity", _similarity())
     )
@@ -88,34 +97,64 @@ def _linked_by_ordinary_users(likes: DataFrame, block_size: int) -> DataFrame:
     return directed.withColumnsRenamed({"node": "post_id", "neighbour": "similar_post_id"})
 
 
-def _linked_by_masks(posts: DataFrame, n: int) -> DataFrame:
-    """Each post's best ``n`` partners if only the heavy accounts counted as common likers."""
+def _linked_by_masks(posts: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """Each post's best ``n`` partners if only heavy accounts counted, as far as they could enter ``ranked``."""
+    share_package(posts.sparkSession)
     # One more than n is kept throughout, because a post is among the best partners of its own mask.
     keep = n + 1
-    shared = posts.where(F.bit_count("mask") >= _MIN_COMMON_LIKERS)
-    leaders = materialize(top_per_group(shared, ["mask"], ["likers", "post_id"], keep, "standing"), "leaders")
-
-    # Two masks meet once, under the highest bit that they share. That is never the lowest bit of either.
-    bit = F.col("bit")
-    masks = (
-        leaders.where("standing = 1")
-        .withColumn("bit", F.explode(F.lit([1 << position for position in range(_MASK_BITS)])))
-        .where((F.col("mask").bitwiseAND(bit) != 0) & (F.col("mask").bitwiseAND(bit - 1) != 0))
-    )
-    other_shared_bits = F.col("mask").bitwiseAND(F.col("other_mask")) - bit
-    overlaps = (
-        masks.repartition(shuffle_partitions(posts.sparkSession), "mask")
-        .join(_as_other(masks, "bit"), "bit")
-        .where(other_shared_bits.between(1, bit - 1))
-        .withColumn("common_likers", _shared_heavy_likers())
-    )
+    shared = posts.where(F.col("bits") >= _MIN_COMMON_LIKERS)
+    offers = materialize(top_per_group(shared, ["mask"], ["likers", "post_id"], keep, "standing"), "offers")
+
+    # A partner with L likers scores at most min(bits, L)^2 / (likers * L), squared.
+    bar = ranked.where(F.col("post_rank") == n).select("post_id", (F.col("similarity") ** 2).alias("bar"))
+    most_likers = F.coalesce(_SLACK * F.col("bits") ** 2 / (F.col("likers") * F.col("bar")), F.lit(math.inf))
+    seekers = shared.join(bar, "post_id", "left").withColumn("most_likers", most_likers).where("most_likers >= bits")
+    masks = materialize(seekers.groupBy("mask").agg(F.max("most_likers").alias("most_likers")), "masks")
+
+    seeking, offered = _in_tiles(masks, offers)
+    found = seeking.cogroup(offered).applyInPandas(lambda left, right: _best_offers(left, right, keep), _OFFERS)
     closest_first = [F.desc(F.col("common_likers") ** 2 / F.col("other_likers")), "other_post_id"]
-    best_masks = top_per_group(overlaps, ["mask"], closest_first, keep, "standing")
-    offers = best_masks.select("mask", "other_mask", "common_likers").join(_as_other(leaders), "other_mask")
-    best_offers = materialize(top_per_group(offers, ["mask"], closest_first, keep, "standing"), "offers")
     return (
-        shared.join(best_offers, "mask")
+        seekers.join(materialize(top_per_group(found, ["mask"], closest_first, keep, "standing"), "offers"), "mask")
         .where(F.col("post_id") != F.col("other_post_id"))
         .withColumn("similarity", _similarity())
         .select("post_id", F.col("other_post_id").alias("similar_post_id"), "common_likers", "similarity")
     )
+
+
+def _in_tiles(masks: DataFrame, offers: DataFrame) -> list:
+    """Both sides grouped by a ``shard`` of the masks and a ``block`` of the offers, which ascend by their likers."""
+
+    def doublings(likers: str) -> Column:
+        return F.floor(F.least(F.log2(likers), F.lit(_WORD_BITS - 1))).cast("int")
+
+    sizes = dict(offers.groupBy(doublings("likers")).count().collect())
+    bounds = F.lit([0, *accumulate(math.ceil(sizes.get(size, 0) / _MASKS_PER_BLOCK) for size in range(_WORD_BITS))])
+    first, end = bounds[doublings("likers")], bounds[doublings("likers") + 1]
+    shards = masks.count() // _MASKS_PER_BLOCK + 1
+    within_bound = F.sequence(F.lit(0), F.greatest(bounds[doublings("most_likers") + 1] - 1, F.lit(0)))
+    sides = (
+        masks.withColumn("block", F.explode(within_bound)).withColumn("shard", F.pmod(F.hash("mask"), F.lit(shards))),
+        offers.withColumn("block", first + F.pmod(F.hash("post_id"), end - first)).withColumn(
+            "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+        ),
+    )
+    width = shuffle_partitions(masks.sparkSession)
+    return [side.repartition(width, "shard", "block").groupBy("shard", "block") for side in sides]
+
+
+def _best_offers(masks: pd.DataFrame, offers: pd.DataFrame, keep: int) -> pd.DataFrame:
+    """The ``keep`` closest offers of one block for each mask of one shard; ties go to the least post."""
+    if masks.empty or offers.empty:
+        return pd.DataFrame()
+    offers = offers.sort_values("post_id")
+    common = np.zeros((len(masks), len(offers)), np.int32)
+    for own, other in zip(*(np.stack(side["mask"]).view(np.uint64).T for side in (masks, offers))):
+        common += np.bitwise_count(own[:, None] & other)
+    closeness = np.where(common >= _MIN_COMMON_LIKERS, common**2 / offers.likers.to_numpy(), 0)
+    last = max(len(offers) - keep, 0)
+    bar = np.partition(closeness, last, axis=1)[:, [last]]
+    tied = closeness == bar
+    rows, columns = np.nonzero((closeness > bar) | (tied & (bar > 0) & (tied.cumsum(axis=1, dtype=np.int32) <= keep)))
+    chosen = {f"other_{name}": offers[name].to_numpy()[columns] for name in ("post_id", "likers")}
+    return pd.DataFrame({"mask": masks["mask"].to_numpy()[rows], **chosen, "common_likers": common[rows, columns]})

@@ -1,6 +1,6 @@
 """How much a treatment changes each user's CTR, to decide whom to roll it out to.
 
-One regression per group predicts CTR during the test from what was known about a user before it. The
+One regression per group predicts CTR during the test from all that was known about a user before it. The
 difference between the treatment's and the control's prediction is the user's uplift: the T-learner of
 Kuenzel et al. (2019). All groups are fitted from one aggregation of cross products.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.pairs import Pair, groups_of
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
 from feedgauge.functions.measures import ctr, is_like, is_view
-from feedgauge.functions.periods import DAY, on_days
+from feedgauge.functions.periods import on_days
 from feedgauge.models.behaviour import attribute_features
 from feedgauge.scratch import materialize
 
@@ -35,7 +35,7 @@ class _Fit:
 
 
 def treatment_uplift(
-    feed: DataFrame, start: date, end: date, pairs: Sequence[Pair], earlier_days: int = 14, confidence: float = 0.95
+    feed: DataFrame, start: date, end: date, pairs: Sequence[Pair], confidence: float = 0.95
 ) -> DataFrame:
     """One row per pair and user active in the test, whatever their own group.
 
@@ -43,7 +43,7 @@ def treatment_uplift(
     ``uplift_se``, and ``roll_out``, set if the uplift is positive with the given one-sided confidence. Users
     who changed group are scored but not learned from. A pair with too few users gives nulls.
     """
-    users = materialize(_user_histories(feed, start, end, earlier_days), "histories")
+    users = materialize(_user_histories(feed, start, end), "histories")
     usual = users.agg(F.try_divide(F.sum("earlier_likes"), F.sum("earlier_views"))).first()[0] or 0.0
     surplus = F.col("earlier_likes") - usual * F.col("earlier_views")
     derived = {
@@ -63,11 +63,11 @@ def treatment_uplift(
     )
 
 
-def _user_histories(feed: DataFrame, start: date, end: date, earlier_days: int) -> DataFrame:
+def _user_histories(feed: DataFrame, start: date, end: date) -> DataFrame:
     in_test = F.col("event_date") >= start
     test_group = F.when(in_test, F.col("exp_group"))
     return (
-        feed.where(on_days(start - earlier_days * DAY, end))
+        feed.where(on_days(None, end))
         .groupBy("user_id")
         .agg(
             F.bool_or(in_test).alias("took_part"),

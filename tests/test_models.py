@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import experiment_units
-from feedgauge.models import anomalies, behaviour, recommendations, seasonality, similarity, uplift
+from feedgauge.models import anomalies, behaviour, embedding, fitting, recommendations, seasonality, similarity, uplift
 from feedgauge.plans import inputs, models
 from feedgauge.plans.settings import MODEL_CUTOFF, TEST_WEEK
-from tests.builders import at, feed_log, like, logs, message, view
+from tests.builders import at, feed_log, frame, like, logs, message, view
 from tests.compare import assert_matches_sql, assert_rows, database, rows_of
 
 
@@ -65,6 +65,39 @@ def test_anomaly_scores_single_out_lost_likes_and_an_outage_but_not_a_daily_peak
     assert scores.where("p_value < 0.001").count() < 10
 
 
+def test_a_long_outage_and_one_that_goes_on_are_scored_in_full(spark):
+    active_days = (*range(8), *range(28, 31))
+    times = [at("05-01") + timedelta(days, minutes=15 * slot) for days in active_days for slot in range(96)]
+    rows = [row for time in times for user in range(4) for row in (view(user, time), message(user, 0, time))]
+    scores = anomalies.learned_anomaly_scores(*logs(spark, rows), at("06-10 00:05")).toPandas()
+    assert len(scores) == 40 * 96
+    assert ((scores.p_value < 0.001) == ~scores.bucket_ts.isin(times)).all()
+
+
+def test_regression_sees_small_differences_in_a_feature(spark):
+    examples = [(0.004, True), (-0.004, False)] * 3 + [(0.004, False), (-0.004, True)]
+    rows = frame(spark, examples, "x double, y boolean")
+    fitted = rows.select("x", fitting.fit_probability(rows, ["x"], "y", penalty=1e-14)).distinct()
+    assert_rows(fitted, [(-0.004, 0.25), (0.004, 0.75)], tolerance=1e-4)
+
+
+def test_clusters_converge_on_all_points_from_a_small_draw(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "_SEEDING_POINTS", 3)
+    points = frame(spark, [(n, 1, float(n)) for n in range(200)], "key long, weight long, x double")
+    sizes = rows_of(points.groupBy(fitting.fit_clusters(points, ["x"], 2, restarts=1, seed=1)).count(), "count")
+    assert len(sizes) == 2 and sizes[0][0] >= 99
+
+
+def test_ids_with_the_same_short_hash_keep_their_own_tastes(spark):
+    ids = spark.range(300_000).select(F.xxhash64("id").alias("id"))
+    one, other = ids.groupBy(F.hash("id")).agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    circles = {(one, 1, 2): (10, 11, 12), (other, 3, 4): (20, 21)}
+    likes = [(user, post) for users, posts in circles.items() for user in users for post in posts]
+    found = embedding.user_directions(frame(spark, likes, "user_id long, post_id long"), ["x", "y", "z"], 1, 0.01)
+    directions = {user: np.array(vector) for user, *vector in found.collect()}
+    assert [directions[one] @ directions[user] for user in (1, other)] == pytest.approx([1, 0], abs=1e-6)
+
+
 def test_like_propensity_on_held_out_views(spark, data_dir):
     rows = models.like_propensity(spark, data_dir).toPandas()
     assert rows.probability.between(0, 1, inclusive="neither").all()
@@ -137,8 +170,11 @@ def test_segments_do_not_depend_on_partitioning(spark, awkward_dir):
     assert_rows(scattered, rows_of(behaviour.user_segments(*whole)))
 
 
-@pytest.mark.parametrize(("users", "heavy_likes"), [(12, 1000), (12, 15), (12, 1), (90, 3)])
-def test_similar_posts_equal_brute_force_whoever_counts_as_heavy(spark, users, heavy_likes):
+@pytest.mark.parametrize(
+    ("users", "heavy_likes", "mask_bits"), [(12, 1000, 64), (12, 15, 64), (12, 1, 64), (90, 3, 20), (200, 3, 1024)]
+)
+def test_similar_posts_equal_brute_force_whoever_counts_as_heavy(spark, monkeypatch, users, heavy_likes, mask_bits):
+    monkeypatch.setattr(similarity, "_MASKS_PER_BLOCK", 8)
     chance = random.Random(users)
     sizes = [40, 40, 25, *(chance.randint(1, 12) for _ in range(users))]
     liked = [(user, post) for user, size in enumerate(sizes) for post in chance.sample(range(-5, 35), size)]
@@ -155,7 +191,7 @@ def test_similar_posts_equal_brute_force_whoever_counts_as_heavy(spark, users, h
         for rank, (negated, other, common) in enumerate(sorted(found)[:3], 1)
     ]
     rows = [like(user, post_id=post) for user, post in liked + liked[:9]] + [like(1, post_id=None), view(2)]
-    assert_rows(similarity.similar_posts(feed_log(spark, rows), 3, heavy_likes), expected)
+    assert_rows(similarity.similar_posts(feed_log(spark, rows), 3, heavy_likes, mask_bits), expected)
 
 
 def test_recommendations_beat_the_most_liked_posts(spark, data_dir):
