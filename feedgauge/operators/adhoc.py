@@ -6,18 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from feedgauge.session import isolated_session
+
 
 def query_logs(
     feed: DataFrame, messages: DataFrame, sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a Spark SQL query in which the logs are called ``feed_actions`` and ``message_actions``.
+    """Run any Spark SQL statement, unchanged, with the logs as the views ``feed_actions`` and ``message_actions``.
 
-    ``:name`` markers are bound to ``parameters`` as typed values, so a value is never read as SQL. The two
-    names exist only inside this query: views or tables of the session with the same names are not affected.
+    ``:name`` markers are bound to ``parameters`` as typed values, so a value is never read as SQL. The statement
+    runs in a copy of the session, so the session's own views and settings are not affected.
     """
-    # Spark puts the frames in by formatting the text, so the query's own braces are doubled.
-    query = sql.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    scoped = "WITH feed_actions AS (TABLE {feed}), message_actions AS (TABLE {messages}) (" + query + "\n)"
-    # It then drops their temporary views, and with them any cache of an identical plan.
-    views = {"feed": feed.where("true"), "messages": messages.where("true")}
-    return feed.sparkSession.sql(scoped, dict(parameters or {}), **views)
+    session = isolated_session(feed.sparkSession, feed_actions=feed, message_actions=messages)
+    return session.sql(sql, dict(parameters or {}))

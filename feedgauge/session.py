@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +26,13 @@ SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State grows with the users, so it is kept off the heap, and a batch saves only its changes to it.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,6 +41,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def isolated_session(spark: SparkSession, **views: DataFrame) -> SparkSession:
+    """A copy of the session in which frames are temporary views. What is set or created there stays there."""
+    carriers = {name: f"carrier_{uuid.uuid4().hex}" for name in views}
+    for name, rows in views.items():
+        # Dropping a view also drops any cache of an identical plan, so the plan is made to differ.
+        rows.where("true").createTempView(carriers[name])
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, carrier in carriers.items():
+        session.table(carrier).createOrReplaceTempView(name)
+        for holder in (session, spark):
+            holder.catalog.dropTempView(carrier)
+    return session
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session to UTC, the zone of the logs and of every day and bucket derived from them."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -70,17 +92,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sized_for_streaming(spark: SparkSession) -> Iterator[None]:
-    """Give the streams that start in this block one partition per task slot, unless the session chose a number.
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give the streams that start in this block RocksDB and one partition per task slot, unless the session chose.
 
     A stream keeps its first number of partitions for life and commits state for each of them in every batch,
     so Spark's default is too few for a large cluster and far too many for a small one.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+    with ExitStack() as applied:
+        for key, value in {_SHUFFLE_PARTITIONS: str(task_slots(spark)), **_STREAM_SETTINGS}.items():
+            applied.enter_context(setting(spark, key, value))
         yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, task_slots(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)

@@ -1,6 +1,7 @@
 """Readers for the two event logs and the small tables beside them.
 
-Every reader checks its source against the declared schema and pins the session to UTC.
+Every reader checks its source against the declared schema and pins the session to UTC. A log needs its time of
+arrival, ``loaded_at``, only for jobs that ask for ``arrivals``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +18,15 @@ from feedgauge.session import use_utc
 from feedgauge.sources import schemas
 
 _FORMATS_WITHOUT_TYPES = ("csv", "json")
+_FORMATS_WITH_NAMES = ("parquet", "orc", "json")
+_PROBED_LINES = 1000
+# By type, a value that no log holds. Spark reads it in place of a column that a streamed file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775783",
+    "int": "-2147483629",
+    "string": "'<column is absent from this file>'",
+    "timestamp": "TIMESTAMP '1901-02-03 04:05:06.070809'",
+}
 
 
 @dataclass(frozen=True)
@@ -40,24 +50,27 @@ class Source:
 Readable = str | Source | DataFrame
 
 
-def read_feed(spark: SparkSession, source: Readable) -> DataFrame:
+def read_feed(spark: SparkSession, source: Readable, arrivals: bool = False) -> DataFrame:
     """The feed log, one row per action on a post, with its UTC ``event_date``."""
-    return _read_log(spark, source, schemas.FEED, streaming=False)
+    return _read_log(spark, source, schemas.FEED, arrivals, streaming=False)
 
 
-def read_messages(spark: SparkSession, source: Readable) -> DataFrame:
+def read_messages(spark: SparkSession, source: Readable, arrivals: bool = False) -> DataFrame:
     """The message log, one row per message sent, with its UTC ``event_date``."""
-    return _read_log(spark, source, schemas.MESSAGES, streaming=False)
+    return _read_log(spark, source, schemas.MESSAGES, arrivals, streaming=False)
 
 
-def stream_feed(spark: SparkSession, source: Readable) -> DataFrame:
-    """The feed log as a stream of the files that appear anywhere under a folder."""
-    return _read_log(spark, source, schemas.FEED, streaming=True)
+def stream_feed(spark: SparkSession, source: Readable, arrivals: bool = False) -> DataFrame:
+    """The feed log as a stream of the files that appear anywhere under a folder.
+
+    A batch fails if one of its files lacks a column that the job reads. JSON lines must therefore spell nulls out.
+    """
+    return _read_log(spark, source, schemas.FEED, arrivals, streaming=True)
 
 
-def stream_messages(spark: SparkSession, source: Readable) -> DataFrame:
-    """The message log as a stream of the files that appear anywhere under a folder."""
-    return _read_log(spark, source, schemas.MESSAGES, streaming=True)
+def stream_messages(spark: SparkSession, source: Readable, arrivals: bool = False) -> DataFrame:
+    """The message log as a stream, checked like that of ``stream_feed``."""
+    return _read_log(spark, source, schemas.MESSAGES, arrivals, streaming=True)
 
 
 def read_declared(spark: SparkSession, source: Readable, schema: T.StructType) -> DataFrame:
@@ -66,9 +79,11 @@ def read_declared(spark: SparkSession, source: Readable, schema: T.StructType) -
     return rows.select(schemas.declared_columns(rows.schema, schema, names))
 
 
-def _read_log(spark: SparkSession, source: Readable, schema: T.StructType, streaming: bool) -> DataFrame:
+def _read_log(
+    spark: SparkSession, source: Readable, schema: T.StructType, arrivals: bool, streaming: bool
+) -> DataFrame:
     rows, names = _open(spark, source, schema, streaming)
-    columns = schemas.declared_columns(rows.schema, schema, names)
+    columns = schemas.declared_columns(rows.schema, schema, names, optional=() if arrivals else ("loaded_at",))
     # A log stored by date keeps that column, so that date filters prune its partitions.
     if ("event_date", "date") in rows.dtypes:
         return rows.select(*columns, "event_date")
@@ -90,26 +105,53 @@ def _open(
 
 
 def _read_files(spark: SparkSession, source: Source, schema: T.StructType, **defaults: bool) -> DataFrame:
-    reader = spark.read.format(source.format).options(**defaults).options(**_options(source))
-    if source.format in _FORMATS_WITHOUT_TYPES:
-        return reader.schema(_under_source_names(source, schema)).load(source.location)
+    options = {**defaults, **_options(source)}
+    reader, declared = spark.read.format(source.format).options(**options), _under_source_names(source, schema)
+    if source.format == "json":
+        present = _with_json_keys(spark.read.options(**options).text(source.location), declared)
+        return reader.schema(present).load(source.location)
     rows = reader.load(source.location)
+    if source.format == "csv":
+        return reader.schema(declared[: len(rows.columns) or None]).load(source.location)
     if source.format == "parquet" and (zoned := schemas.with_utc_times(rows.schema)) != rows.schema:
         # The stored numbers are the same, so declaring the type spares a conversion of every row.
         return reader.schema(zoned).load(source.location)
     return rows
 
 
+def _with_json_keys(lines: DataFrame, declared: T.StructType) -> T.StructType:
+    """The declared columns that some line has as a key. Only a key that the first lines lack is sought further."""
+    keys = lines.select(F.explode(F.regexp_extract_all("value", F.lit(r'"([^"\\]+)"\s*:'))).alias("key"))
+    early = {row.key for row in keys.take(_PROBED_LINES * len(declared))}
+    absent = {name for name in set(declared.names) - early if early and keys.where(F.col("key") == name).isEmpty()}
+    return T.StructType([column for column in declared if column.name not in absent])
+
+
 def _stream_files(spark: SparkSession, source: Source, schema: T.StructType) -> DataFrame:
-    # A stream would read a missing column as nulls, so it takes its schema from the files that are there.
+    # The files that are there give the schema, so that a mismatch shows before the stream starts.
     try:
         stored = _read_files(spark, source, schema, recursiveFileLookup=True).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         stored = _under_source_names(source, schema)
+    if source.format in _FORMATS_WITH_NAMES:
+        stored = T.StructType([_marked_if_absent(column) for column in stored])
     reader = spark.readStream.format(source.format).option("recursiveFileLookup", True).options(**_options(source))
-    return reader.schema(stored).load(source.location)
+    return reader.schema(stored).load(source.location).select(*map(_unless_absent, stored))
+
+
+def _marked_if_absent(column: T.StructField) -> T.StructField:
+    marker = _ABSENT.get(column.dataType.simpleString())
+    return T.StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": marker} if marker else {})
+
+
+def _unless_absent(column: T.StructField) -> Column:
+    value = F.col(schemas.quoted(column.name))
+    if marker := column.metadata.get("EXISTS_DEFAULT"):
+        failure = F.raise_error(f"column {column.name} is missing from a file of the stream")
+        value = F.when(value == F.expr(marker), failure).otherwise(value)
+    return value.alias(column.name)
 
 
 def _options(source: Source) -> dict[str, str]:

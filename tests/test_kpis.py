@@ -1,5 +1,7 @@
 """Daily figures, their comparison over time, and ad-hoc SQL."""
 
+import pytest
+
 from feedgauge.operators import audience, kpis
 from feedgauge.operators.adhoc import query_logs
 from feedgauge.operators.series import latest_snapshot, period_change
@@ -59,3 +61,10 @@ def test_sql_leaves_the_views_and_caches_of_the_session_alone(spark):
     assert [table.name for table in session.catalog.listTables()] == ["message_actions"]
     assert session.table("message_actions").count() == 3 and messages.storageLevel.useMemory
     messages.unpersist()
+
+
+@pytest.mark.parametrize(
+    "sql", ["SELECT count(*) FROM feed_actions; -- done", "DESCRIBE feed_actions", "EXPLAIN TABLE message_actions"]
+)
+def test_any_statement_runs_as_it_is(spark, sql):
+    assert query_logs(*logs(spark, [view(1)]), sql).collect()

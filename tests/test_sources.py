@@ -15,6 +15,7 @@ from feedgauge.functions.periods import during
 from feedgauge.sources import deliveries, tables
 from feedgauge.sources.logs import Source, read_feed, read_messages, stream_feed
 from feedgauge.sources.schemas import SchemaError
+from feedgauge.streaming.batches import for_each_batch
 from tests.builders import at, day, feed_log, frame, message, message_log, view
 from tests.compare import assert_rows, files_in, rows_of
 
@@ -116,6 +117,40 @@ def test_a_source_is_refused_with_all_of_its_faults(spark):
         read_feed(spark, faulty)
 
 
+def test_json_lines_without_a_key_are_refused_but_a_rare_key_is_found(spark, target):
+    rows = [*(view(user, post_id=None, action=None) for user in range(2000)), view(1, action=None)]
+    feed_log(spark, rows).coalesce(1).write.json(target)
+    with pytest.raises(SchemaError, match="^column action is missing$"):
+        read_feed(spark, Source(target, "json"))
+
+
+@pytest.mark.parametrize("kind", ["parquet", "json", "csv"])
+def test_the_time_of_arrival_is_needed_only_where_it_is_asked_for(spark, target, kind):
+    log = feed_log(spark, [view(1)]).drop("loaded_at")
+    log.drop("event_date").write.format(kind).save(target)
+    assert_rows(read_feed(spark, Source(target, kind)), rows_of(log))
+    with pytest.raises(SchemaError, match="loaded_at is missing"):
+        read_feed(spark, Source(target, kind), arrivals=True)
+
+
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+@pytest.mark.parametrize("column", ["action", "age", "post_id", "event_time"])
+def test_a_later_file_without_a_column_stops_the_stream(spark, tmp_path, target, kind, column):
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+    stream = stream_feed(spark, Source(str(landing), kind))
+
+    def deliver(rows):
+        rows.drop("event_date").write.format(kind).option("ignoreNullFields", False).mode("append").save(str(landing))
+        for_each_batch(stream, lambda batch, _: seen.extend(batch.collect()), target, None).awaitTermination()
+
+    log = feed_log(spark, [view(1, action=None, age=None, post_id=None)])
+    deliver(log)
+    with pytest.raises(PySparkException, match=f"column {column} is missing"):
+        deliver(log.drop(column))
+    assert_rows(log, seen)
+
+
 def test_a_stream_may_start_on_an_empty_folder_but_not_on_faulty_files(spark, tmp_path):
     assert stream_feed(spark, str(tmp_path)).isStreaming
     feed_log(spark, [view(1)]).drop("action").write.parquet(str(tmp_path / "first"))
@@ -173,6 +208,14 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+def test_only_scratch_tables_can_be_released(spark, target):
+    spark.range(1).write.parquet(target)
+    table = scratch.materialize(spark.range(1, numPartitions=1))
+    (stored,) = table.inputFiles()
+    scratch.release(table, spark.read.parquet(target))
+    assert files_in(target) and not Path(stored.removeprefix("file://")).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
