@@ -36,6 +36,7 @@ def load_message_files(spark: SparkSession, landing: str, target: str) -> DataFr
 
 def import_feed(spark: SparkSession, feed: Readable, target: str) -> None:
     """Copy a feed log into a table stored by event date, replacing the days that it covers."""
+    tables.require_daily_layout(spark, target)
     tables.overwrite_partitions(read_feed(spark, feed), target, ["event_date"])
 
 
@@ -45,6 +46,7 @@ def merge_feed_delivery(spark: SparkSession, lines: Readable, target: str, quara
     Only the days that the delivery mentions are compared, and inserts are new files beside the stored ones.
     Merging again, or after a failure, inserts only what is still missing.
     """
+    tables.require_daily_layout(spark, target)
     parsed = parse_feed_lines(read_declared(spark, lines, schemas.EXPORT_LINES))
     parsed = materialize(parsed.withColumn("line_text", F.when(is_rejected(), F.col("line_text"))), "delivery")
     rejected = parsed.where(is_rejected()).select(*schemas.EXPORT_LINES.names, "verdict")

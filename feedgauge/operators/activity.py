@@ -75,6 +75,18 @@ def daily_slices(tallies: DataFrame) -> DataFrame:
     return dimension_slices(_stack(feed_cells, message_users))
 
 
+def message_slices(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """What some users add to the slices, from the tallies of all messages that they sent and that they received."""
+    profiles = message_profiles(_sent_counters(sent), _received_counters(received))
+    return dimension_slices(profiles.withColumns({"views": F.lit(0), "likes": F.lit(0)}))
+
+
+def weekly_slices(slices: DataFrame) -> DataFrame:
+    """Slices summed per week from Monday, with the number of ``days`` that each has rows on."""
+    weeks = slices.groupBy(F.trunc("event_date", "week").alias("week_start"), "dimensions", "dimensions_value")
+    return weeks.agg(F.count("*").alias("days"), *sums(*COUNTERS))
+
+
 def message_user_daily(messages: DataFrame) -> DataFrame:
     """The four message counters per day and user, including users who only sent or only received."""
     contacts = messages.groupBy("event_date", "user_id", "receiver_id").agg(F.count("*").alias("messages"))

@@ -59,6 +59,16 @@ def read_days(spark: SparkSession, table: str, schema: StructType, first: date |
     return read_partitions(spark, table, schema, "event_date", stored_days(spark, table, first, last))
 
 
+def require_daily_layout(spark: SparkSession, table: str) -> None:
+    """Refuse a table unless it is new or has all its files directly in ``event_date`` partitions.
+
+    Every writer of a log uses this layout, and one file in another would make the whole table unreadable.
+    """
+    strays = [name for name in filesystem.find(spark, table, "[^_.]*") if not name.startswith("event_date=")]
+    if foreign := strays or filesystem.find(spark, table, "event_date=*/*=*"):
+        raise ValueError(f"{table} is not stored by event_date alone: it holds {foreign[0]}")
+
+
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows as new files, leaving every stored file as it is."""
     _arrange(rows, partition_by, summary=False).write.mode("append").partitionBy(*partition_by).parquet(table)
@@ -73,7 +83,7 @@ def overwrite_partitions(
         summary: Set when each partition holds only a few aggregated rows, to write one file for each.
             Otherwise a large partition is split over as many tasks as its size calls for.
     """
-    _overwrite(_arrange(rows, partition_by, summary), table, partition_by)
+    overwrite_as_arranged(_arrange(rows, partition_by, summary), table, partition_by)
 
 
 def replace_partitions(
@@ -90,6 +100,13 @@ def replace_days(rows: DataFrame, table: str, first: date | None, last: date, su
     replace_partitions(rows, table, "event_date", days, summary)
 
 
+def empty_partitions(like: DataFrame, table: str, column: str, values: Iterable[PartitionValue]) -> None:
+    """Overwrite those of the partitions that exist with no rows, and the columns of ``like``."""
+    spark = like.sparkSession
+    for name in _stored_partitions(spark, table, column, values):
+        empty_frame(spark, like.drop(column).schema).write.mode("overwrite").parquet(f"{table}/{name}")
+
+
 def label_of(*parameters: object) -> str:
     """A partition value that names a run by its parameters. Text unfit for a path is replaced by a digest."""
     parts = [str(parameter) for parameter in parameters]
@@ -99,7 +116,7 @@ def label_of(*parameters: object) -> str:
 def publish_results(rows: DataFrame, table: str, column: str, value: PartitionValue) -> DataFrame:
     """Store one run's result under ``column=value``, replacing only that run's, and return it as stored."""
     with _emptying_untouched(rows, table, column, [value]):
-        _overwrite(rows.withColumn(column, F.lit(value)), table, [column])
+        overwrite_as_arranged(rows.withColumn(column, F.lit(value)), table, [column])
     return read_partitions(rows.sparkSession, table, rows.schema, column, [value])
 
 
@@ -117,7 +134,8 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], column: str) -> Non
         overwrite_partitions(kept.unionByName(rows), table, [column])
 
 
-def _overwrite(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def overwrite_as_arranged(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Like ``overwrite_partitions``, but with a file for each task and partition, as the rows are spread already."""
     rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 
@@ -129,9 +147,7 @@ def _emptying_untouched(rows: DataFrame, table: str, column: str, values: Iterab
     old_files = _data_files(spark, table, stored)
     yield
     # Every write names its files anew, so a file that is still there marks a partition left untouched.
-    untouched = {name.split("/")[0] for name in old_files & _data_files(spark, table, stored)}
-    for name in sorted(untouched):
-        empty_frame(spark, rows.drop(column).schema).write.mode("overwrite").parquet(f"{table}/{name}")
+    empty_partitions(rows, table, column, map(partition_value, old_files & _data_files(spark, table, stored)))
 
 
 def _arrange(rows: DataFrame, partition_by: Sequence[str], summary: bool) -> DataFrame:

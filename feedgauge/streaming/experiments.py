@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedgauge.experiments.portfolio import plan_units
-from feedgauge.functions.measures import ctr, sums
-from feedgauge.relational.frames import distinct_values, unseen_rows
-from feedgauge.scratch import cached
+from feedgauge.experiments.portfolio import plan_rows
+from feedgauge.functions.measures import ctr
+from feedgauge.operators.tallies import tally_feed
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, stream_feed
-from feedgauge.streaming.batches import add_batch, earlier_batches, for_each_batch
+from feedgauge.streaming.batches import add_to_totals, first_sightings, for_each_batch
 
 _ARM = ("experiment_id", "arm")
-_MEMBER = (*_ARM, "user_id")
 _TOTALS = ("users", "likes", "views")
 _BOARD_SCHEMA = "experiment_id long, arm string, users long, likes long, views long, pooled_ctr double"
 
@@ -26,29 +24,19 @@ def start_experiment_board(
 ) -> StreamingQuery:
     """Keep exact users, likes, views and pooled CTR current for both arms of every plan.
 
-    Each batch enrols the users that an arm has not seen and books what it adds to the arm's totals. Those
-    increments simply add up, so the board is refreshed without going back to earlier events.
+    The state remembers each arm's users, so every figure of a batch is an increment that simply adds up.
     """
-    planned = read_declared(spark, plans, schemas.EXPERIMENT_PLANS)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(plan_units(batch, planned)) as units:
-            members = units.select(*_MEMBER)
-            touched = distinct_values(units, "experiment_id")
-            enrolled = earlier_batches(members, f"{target}/members", batch_id, "experiment_id", touched)
-            with cached(unseen_rows(members, enrolled, _MEMBER)) as newcomers:
-                additions = units.unionByName(newcomers.withColumn("users", F.lit(1)), allowMissingColumns=True)
-                increments = additions.fillna(0, _TOTALS).groupBy(*_ARM).agg(*sums(*_TOTALS))
-                add_batch(increments, f"{target}/increments", batch_id)
-                add_batch(newcomers, f"{target}/members", batch_id, ["experiment_id"])
-        booked = tables.read_table(spark, f"{target}/increments", increments.schema)
-        board = booked.where(F.col("experiment_id").isin(touched)).groupBy(*_ARM).agg(*sums(*_TOTALS))
-        tables.overwrite_partitions(
-            board.withColumn("pooled_ctr", ctr()), f"{target}/board", ["experiment_id"], summary=True
-        )
+
+    def process(increments: DataFrame, batch_id: int) -> None:
+        totals, _ = add_to_totals(increments, f"{target}/totals", batch_id, _ARM, _TOTALS)
+        board = totals.withColumn("pooled_ctr", ctr())
+        tables.overwrite_partitions(board, f"{target}/board", ["experiment_id"], summary=True)
 
     events = stream_feed(spark, feed).select("event_date", "exp_group", "user_id", "action")
-    return for_each_batch(events, process, target, interval)
+    rows = plan_rows(events, read_declared(spark, plans, schemas.EXPERIMENT_PLANS))
+    newcomers = first_sightings(rows, [*_ARM, "user_id"]).select(*_ARM, F.lit(1).alias("users"))
+    increments = tally_feed(rows).select(*_ARM, "likes", "views").unionByName(newcomers, allowMissingColumns=True)
+    return for_each_batch(increments, process, target, interval, "update")
 
 
 def read_board(spark: SparkSession, target: str) -> DataFrame:

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedgauge.functions.measures import ctr
 from feedgauge.functions.periods import DAY, bucket_start
 from feedgauge.operators.alerts import THRESHOLD, firing_alerts
-from feedgauge.operators.monitoring import METRICS, both_products_active, metrics_of_users
+from feedgauge.operators.monitoring import COUNT_METRICS, METRICS, both_products_active, metrics_of_users
 from feedgauge.operators.series import PERIODS
-from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs, sum_tallies
+from feedgauge.operators.tallies import LOG_NAMES, pool_logs, sum_tallies
+from feedgauge.scratch import materialize, release
 from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch_by_day, for_each_batch, start_resumable
+from feedgauge.streaming.batches import add_batch, add_to_totals, first_sightings, for_each_batch
 
+_BUCKET = ("event_date", "bucket_ts")
 _METRICS_SCHEMA = (
     "bucket_ts timestamp, users_feed long, users_messages long, likes long, views long, ctr double, "
     "messages long"
@@ -36,21 +39,35 @@ def start_monitor_metrics(
     target: str,
     watermark: str = "30 minutes",
     interval: str | None = None,
+    max_lead_minutes: int | None = None,
 ) -> StreamingQuery:
     """Append each bucket's six metrics to a table once, when events have passed its end by ``watermark``.
 
     State holds one tally per user of an open bucket. Rows for a bucket that was already written are dropped.
+
+    One device with its clock in the future would close every bucket before its time. With ``max_lead_minutes``,
+    rows dated more than that after their ``loaded_at`` are not counted, and go to the table ``premature`` instead.
     """
-    events = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages))
-    timed = events.withWatermark("event_time", watermark)
+    guarded = max_lead_minutes is not None
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch, "buckets")
+        add_batch(rows.where("bucket_ts IS NOT NULL").select("bucket_ts", *METRICS), f"{target}/metrics", batch_id)
+        if guarded:
+            add_batch(rows.where("bucket_ts IS NULL").select("event.*"), f"{target}/premature", batch_id)
+        release(rows)
+
+    events = pool_logs(stream_feed(spark, feed, guarded), stream_messages(spark, messages, guarded))
+    premature = F.lit(False)
+    if guarded:
+        premature = F.col("event_time") > F.col("loaded_at") + timedelta(minutes=max_lead_minutes)
+    timed = events.where(~premature).withWatermark("event_time", watermark)
     users = sum_tallies(timed, F.window("event_time", "15 minutes"), "user_id")
-    buckets = (
-        metrics_of_users(users, "window")
-        .where(both_products_active())
-        .select(F.col("window.start").alias("bucket_ts"), *METRICS)
-    )
-    writer = buckets.writeStream.outputMode("append").format("parquet").option("path", f"{target}/metrics")
-    return start_resumable(spark, writer, target, interval)
+    buckets = metrics_of_users(users, "window").where(both_products_active())
+    output = buckets.select(F.col("window.start").alias("bucket_ts"), *METRICS)
+    if guarded:
+        output = output.unionByName(events.where(premature).select(F.struct("*").alias("event")), True)
+    return for_each_batch(output, process, target, interval)
 
 
 def start_alerts(
@@ -63,24 +80,24 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep tables of bucket metrics and alerts right, however late a row arrives.
 
-    No watermark can allow for that, so the memory is a table of per-user tallies rather than stream state.
-    A batch recomputes the metrics of the days it touches, and the alerts of those days and of the days
-    that use them as a baseline, which revises or withdraws earlier alerts.
+    No watermark can allow for that, so the state remembers the users of every bucket. A batch then only adds to
+    the stored metrics. It rescores the days that it touches and the days that use them as a baseline, which
+    revises or withdraws earlier alerts.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        users = sum_tallies(batch, "event_date", bucket_start("event_time").alias("bucket_ts"), "user_id")
-        touched = add_batch_by_day(users, f"{target}/tallies", batch_id)
+    def process(increments: DataFrame, batch_id: int) -> None:
+        totals, touched = add_to_totals(increments, f"{target}/totals", batch_id, _BUCKET, COUNT_METRICS)
         if touched:
-            stored = tables.read_partitions(spark, f"{target}/tallies", users.schema, "event_date", touched)
-            merged = sum_tallies(stored, "event_date", "bucket_ts", "user_id")
-            metrics = metrics_of_users(merged, "event_date", "bucket_ts")
+            metrics = totals.withColumn("ctr", ctr())
             tables.overwrite_partitions(metrics, f"{target}/metrics", ["event_date"], summary=True)
-            _rescore(spark, target, metrics.schema, touched, threshold)
+            _rescore(spark, target, metrics.schema, set(touched), threshold)
 
     events = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages))
-    needed = events.select("event_date", "event_time", "user_id", *TALLY_COUNTERS)
-    return for_each_batch(needed, process, target, interval)
+    rows = events.withColumn("bucket_ts", bucket_start("event_time"))
+    audiences = ((F.col("log_name") == log).cast("int").alias(f"users_{log}") for log in LOG_NAMES)
+    newcomers = first_sightings(rows, [*_BUCKET, "log_name", "user_id"]).select(*_BUCKET, *audiences)
+    increments = rows.select(*_BUCKET, "likes", "views", "messages").unionByName(newcomers, allowMissingColumns=True)
+    return for_each_batch(increments, process, target, interval, "update")
 
 
 def read_metrics(spark: SparkSession, target: str) -> DataFrame:

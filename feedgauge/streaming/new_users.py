@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.periods import HOUR, bucket_start
 from feedgauge.operators.tallies import pool_logs
-from feedgauge.relational.frames import distinct_values
+from feedgauge.session import share_package
 from feedgauge.sources import tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch, for_each_batch, with_batch_id
+from feedgauge.streaming.batches import add_to_totals, for_each_batch
 
-_JOURNAL_SCHEMA = "user_id long, first_time timestamp, first_feed_time timestamp, weight int, event_date date"
 _COUNTS_SCHEMA = "hour_ts timestamp, new_users long, via_feed long, via_messages long"
 
 
@@ -23,28 +26,32 @@ def start_new_users(
 ) -> StreamingQuery:
     """Keep hourly counts of first-time users current, split by the product that they entered through.
 
-    Everyone seen is remembered in a journal of arrivals. If a late row shows that a user came earlier, the
-    journal takes the old arrival back with weight -1 and books the new one, and both days are recounted.
+    The state holds one number per user, their ``entry``. If a late row shows that a user came earlier, the old
+    entry is taken back with weight -1 and the new one is booked.
     """
 
-    def journal() -> DataFrame:
-        return tables.read_table(spark, f"{target}/arrivals", with_batch_id(StructType.fromDDL(_JOURNAL_SCHEMA)))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _earliest(batch)
-        known = _earliest(journal().where(F.col("batch_id") < batch_id).join(seen, "user_id", "left_semi"))
-        add_batch(_corrections(seen, known), f"{target}/arrivals", batch_id)
-        entries = journal()
-        touched = distinct_values(entries.where(F.col("batch_id") == batch_id), "event_date")
-        counts = _hourly(entries.where(F.col("event_date").isin(touched)))
+    def process(changes: DataFrame, batch_id: int) -> None:
+        first_time = F.timestamp_micros(F.shiftright("entry", 1))
+        increments = changes.select(
+            F.to_date(first_time).alias("event_date"),
+            bucket_start(first_time, HOUR).alias("hour_ts"),
+            F.col("weight").alias("new_users"),
+            (F.col("weight") * F.col("entry").bitwiseAND(1)).alias("via_messages"),
+        )
+        keys, counters = ["event_date", "hour_ts"], ["new_users", "via_messages"]
+        totals, touched = add_to_totals(increments, f"{target}/totals", batch_id, keys, counters)
+        counts = totals.where("new_users > 0").withColumn("via_feed", F.col("new_users") - F.col("via_messages"))
         tables.replace_partitions(counts, f"{target}/counts", "event_date", touched, summary=True)
 
-    sightings = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages)).select(
-        "user_id",
-        F.col("event_time").alias("first_time"),
-        F.when(F.col("log_name") == "feed", F.col("event_time")).alias("first_feed_time"),
+    share_package(spark)
+    # Entries compare by time, and at the same time one through the feed comes first.
+    entry = (2 * F.unix_micros("event_time") + F.col("messages")).alias("entry")
+    sightings = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages)).select("user_id", entry)
+    per_user = sightings.mapInPandas(_earliest_sightings, sightings.schema).groupBy("user_id")
+    changes = per_user.applyInPandasWithState(
+        _book_entry, "entry long, weight long", "entry long", "append", GroupStateTimeout.NoTimeout
     )
-    return for_each_batch(sightings, process, target, interval)
+    return for_each_batch(changes, process, target, interval)
 
 
 def read_new_users(spark: SparkSession, target: str) -> DataFrame:
@@ -52,41 +59,14 @@ def read_new_users(spark: SparkSession, target: str) -> DataFrame:
     return tables.read_table(spark, f"{target}/counts", StructType.fromDDL(_COUNTS_SCHEMA))
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    times = [F.min(name).alias(name) for name in ("first_time", "first_feed_time")]
-    return sightings.groupBy("user_id").agg(*times)
-
-
-def _via_feed() -> Column:
-    return F.col("first_feed_time").eqNullSafe(F.col("first_time"))
-
+def _earliest_sightings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin the rows out before the shuffle, so that a hot user's do not all meet in one task."""
+    return (frame.groupby("user_id", as_index=False).min() for frame in frames)
 
-def _corrections(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """Journal entries for the users who are new, or whom this batch shows to have come earlier."""
 
-    def arrivals(users: DataFrame, name: str, weight: int) -> DataFrame:
-        # Arrivals compare by time, and at the same time one through the feed comes first.
-        precedence = F.struct("first_time", (~_via_feed()).alias("via_messages"))
-        entry = F.struct("first_time", "first_feed_time", F.lit(weight).alias("weight"))
-        return users.select("user_id", precedence.alias(name), entry.alias(f"{name}_entry"))
-
-    return (
-        arrivals(seen, "seen", 1)
-        .join(arrivals(known, "known", -1), "user_id", "left")
-        .where(F.col("known").isNull() | (F.col("seen") < F.col("known")))
-        .select("user_id", F.inline(F.array("seen_entry", "known_entry")))
-        .where(F.col("weight").isNotNull())
-        .withColumn("event_date", F.to_date("first_time"))
-    )
-
-
-def _hourly(entries: DataFrame) -> DataFrame:
-    return (
-        entries.groupBy("event_date", bucket_start("first_time", HOUR).alias("hour_ts"))
-        .agg(
-            F.sum("weight").alias("new_users"),
-            F.sum(F.when(_via_feed(), F.col("weight")).otherwise(0)).alias("via_feed"),
-        )
-        .where("new_users > 0")
-        .withColumn("via_messages", F.col("new_users") - F.col("via_feed"))
-    )
+def _book_entry(_: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    earliest = min(int(frame["entry"].to_numpy().min()) for frame in sightings)
+    known = list(state.getOption or ())
+    if not known or earliest < known[0]:
+        state.update((earliest,))
+        yield pd.DataFrame({"entry": [earliest, *known], "weight": [1, *(-1 for _ in known)]})

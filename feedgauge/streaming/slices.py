@@ -3,31 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.operators.activity import PROFILE, daily_slices
+from feedgauge.operators.activity import COUNTERS, PROFILE, SLICE_KEY, daily_slices, message_slices
 from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs, sum_tallies
+from feedgauge.relational.frames import distinct_values
+from feedgauge.relational.skew import broadcast_if_small
+from feedgauge.scratch import materialize, release
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.logs import Readable, stream_feed, stream_messages
-from feedgauge.streaming.batches import add_batch_by_day, for_each_batch
+from feedgauge.streaming.batches import add_batch, add_to_totals, for_each_batch, read_batches
 
 _GRAIN = (*PROFILE, "receiver_id")
+_ENDS = ("user_id", "receiver_id")
 
 
 def start_daily_slices(
     spark: SparkSession, feed: Readable, messages: Readable, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, rebuild the slices of the days that it touches, however old they are.
+    """After each batch, update the slices of the days that it touches, however old they are.
 
-    One message can change the counters of both its users, so slices cannot be updated by adding. They are
-    rebuilt from stored tallies instead: a few rows per batch for the feed, one per contact for messages.
+    Views and likes are simply added. One message can change all counters of both its users, so a tally per
+    contact is stored, and the share of the batch's users in the slices is taken out and worked out anew.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tallies = sum_tallies(batch, *_GRAIN)
-        touched = add_batch_by_day(tallies, f"{target}/tallies", batch_id)
-        stored = tables.read_partitions(spark, f"{target}/tallies", tallies.schema, "event_date", touched)
-        tables.overwrite_partitions(daily_slices(stored), f"{target}/slices", ["event_date"], summary=True)
+        tallies = materialize(sum_tallies(batch, *_GRAIN), "tallies")
+        contacts = tallies.where("messages > 0")
+        stored = read_batches(contacts, f"{target}/contacts", "event_date", distinct_values(contacts, "event_date"))
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+        changes = daily_slices(tallies.where("messages = 0")).unionByName(_message_changes(contacts, earlier))
+        totals, _ = add_to_totals(changes, f"{target}/totals", batch_id, SLICE_KEY, COUNTERS)
+        tables.overwrite_partitions(totals, f"{target}/slices", ["event_date"], summary=True)
+        add_batch(contacts, f"{target}/contacts", batch_id, ["event_date"])
+        release(tallies)
 
     feed_without_users = stream_feed(spark, feed).drop("user_id")
     events = pool_logs(feed_without_users, stream_messages(spark, messages))
@@ -37,3 +47,11 @@ def start_daily_slices(
 def read_slices(spark: SparkSession, target: str) -> DataFrame:
     """The slice table as it stands."""
     return tables.read_table(spark, f"{target}/slices", schemas.SLICES)
+
+
+def _message_changes(contacts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What the users of the new ``contacts`` now add to the slices, and negated, what they added before."""
+    users = broadcast_if_small(contacts.select("event_date", F.explode(F.array(*_ENDS)).alias("user")))
+    histories = [earlier.join(users.toDF("event_date", end), ["event_date", end], "left_semi") for end in _ENDS]
+    taken_out = message_slices(*histories).withColumns({name: -F.col(name) for name in COUNTERS})
+    return message_slices(*(history.unionByName(contacts) for history in histories)).unionByName(taken_out)

@@ -2,13 +2,16 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from feedgauge.plans import inputs, streams, streams_sql
 from feedgauge.streaming import experiments, ingest, monitoring, new_users, slices
+from feedgauge.streaming.batches import follow
 from feedgauge.streaming.replay import replay_files, replay_logs
-from tests.builders import at, like, logs, message, view
+from tests.builders import at, feed_log, like, logs, message, view
 from tests.compare import assert_matches_sql, database, rows_of
 
 
@@ -52,6 +55,19 @@ def test_a_bucket_is_written_once_when_it_closes(spark, target):
         assert all(row.key[0].start > at("06-13 12:00") for row in state.collect())
 
 
+def test_a_row_from_the_future_can_be_set_aside_and_dropped_rows_are_reported(spark, target, caplog):
+    def run(*landings):
+        query = monitoring.start_monitor_metrics(spark, *landings, target, max_lead_minutes=60)
+        follow(query)
+        return query
+
+    rows = [view(7, "12-01 00:00", loaded_at=at("06-13 11:00")), view(1), message(1, 2), view(1, "06-13 13:00")]
+    replay_logs(logs(spark, [*rows, view(2, loaded_at=at("06-14"))]), [at("06-13 12:00"), at("06-14")], run)
+    assert rows_of(monitoring.read_metrics(spark, target)) == [(at("06-13 12:00"), 1, 1, 0, 1, 0.0, 1)]
+    assert rows_of(spark.read.parquet(f"{target}/premature"), "user_id") == [(7,)]
+    assert "too late" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_streamed_metrics_lack_at_most_the_late_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -124,6 +140,55 @@ def test_the_clean_log_keeps_first_copies_and_overdue_rows_go_aside(spark, awkwa
     assert_matches_sql(overdue, f"FROM feed_actions WHERE NOT {in_time}", awkward_dir)
 
 
+def test_deduplication_forgets_old_events_but_loses_none_to_wrong_clocks_or_stray_files(spark, tmp_path, target):
+    old, future = view(1, "05-01 10:00"), view(2, "12-01 10:00", loaded_at=at("05-01"))
+    recent, stray = view(4, "06-02"), view(5, "05-01 10:00")
+    for rows in [[old, future], [view(3, "06-01")], [recent], [old, future, recent, stray]]:
+        feed_log(spark, rows).drop("event_date").write.mode("append").parquet(str(tmp_path / "landing"))
+        ingest.start_feed_dedup(spark, str(tmp_path / "landing"), target).awaitTermination()
+    assert [user for (user,) in rows_of(ingest.read_clean_feed(spark, target), "user_id")] == [1, 2, 3, 4, 5]
+    state = spark.read.format("statestore").load(f"{target}/_checkpoint")
+    assert [user for (user,) in rows_of(state, "key.user_id")] == [2, 3, 4]
+
+
+def rows_opened_by(run):
+    """The rows of all the stored tables and partitions that a function opens."""
+    opened, read = [], DataFrameReader.parquet
+
+    def counting(reader, *paths):
+        opened.append((rows := read(reader, *paths)).count())
+        return rows
+
+    with patch.object(DataFrameReader, "parquet", counting):
+        run()
+    return sum(opened)
+
+
+@pytest.mark.parametrize("name", ["alerts", "slices", "new_users", "board", "dedup"])
+def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, awkward_dir, tmp_path, name):
+    plans = inputs.path(awkward_dir, "experiment_plans")
+    start_job = {
+        "alerts": monitoring.start_alerts,
+        "slices": slices.start_daily_slices,
+        "new_users": new_users.start_new_users,
+        "board": lambda spark, feed, _, target: experiments.start_experiment_board(spark, feed, plans, target),
+        "dedup": lambda spark, feed, _, target: ingest.start_feed_dedup(spark, feed, target),
+    }[name]
+
+    def rows_read_for(rows, folder):
+        landings = [f"{folder}/feed", f"{folder}/messages"]
+        for log, landing in zip(logs(spark, rows), landings):
+            log.drop("event_date").coalesce(1).write.mode("append").parquet(landing)
+        return rows_opened_by(lambda: start_job(spark, *landings, f"{folder}/target").awaitTermination())
+
+    costs = []
+    for users in (50, 500):
+        history = [row for user in range(users) for row in (view(user, "06-02 12:00"), message(user, 0, "06-01 12:00"))]
+        rows_read_for(history, tmp_path / str(users))
+        costs.append(rows_read_for([view(-1, "06-02 12:01"), message(1, 2, "06-02 12:01")], tmp_path / str(users)))
+    assert 0 < costs[1] <= costs[0]
+
+
 def test_a_file_load_that_runs_twice_counts_once(spark, awkward_dir, target):
     lines = inputs.export_lines(spark, awkward_dir, "message_export_lines")
     replay_files(lines, 2, stopping_before_each_commit(spark, ingest.start_message_load, target))
