@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.inference import sample_variance
@@ -18,8 +18,7 @@ from feedgauge.session import shuffle_partitions
 SALT = "exp_mess_1"
 N_GROUPS = 5
 
-# Splits are compared two by two, so their number must stay that of a configuration.
-_MAX_SPLITS = 1000
+_PLANS_PER_BLOCK = 64
 _SPLIT_PAIR = ("experiment_a", "experiment_b")
 
 
@@ -38,8 +37,8 @@ def assign_groups(
 def split_independence(users: DataFrame, plans: DataFrame) -> DataFrame:
     """Pearson's test of independence and Cramer's V between the salted splits of every two plans.
 
-    Experiments can share users only if their splits are independent. The plans become expressions, so each
-    user is hashed once per plan and only the cells of the contingency tables are shuffled.
+    Experiments can share users only if their splits are independent. Any number of plans is compared in
+    blocks, a user being hashed once per plan for two whole blocks, and only the cells of the tables are summed.
     """
     cells = _contingency_cells(users, plans)
     margins = cells.withColumns(
@@ -93,21 +92,37 @@ def sample_sizes(
     )
 
 
+def _block_pairs(plans: DataFrame) -> DataFrame:
+    """The plans that split, cut into blocks: each block's ``splits`` beside its own and every later one's."""
+    splitting = plans.where("n_groups >= 2")
+    n_blocks = splitting.count() // _PLANS_PER_BLOCK + 1
+    blocks = splitting.groupBy(F.pmod(F.hash("experiment_id"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct("experiment_id", "salt", "n_groups")).alias("splits")
+    )
+    paired = blocks.withColumn("other_block", F.explode(F.sequence("block", F.lit(n_blocks - 1))))
+    return paired.join(blocks.toDF("other_block", "other_splits"), "other_block")
+
+
 def _contingency_cells(users: DataFrame, plans: DataFrame) -> DataFrame:
-    splitting = plans.where("n_groups >= 2").select("experiment_id", "salt", "n_groups")
-    splits = sorted(splitting.take(_MAX_SPLITS + 1))
-    if len(splits) > _MAX_SPLITS:
-        raise ValueError(f"Cannot compare more than {_MAX_SPLITS} splits; pass those that run together")
-    ids = F.lit([split.experiment_id for split in splits]).cast("array<long>")
-    groups = F.array(*(hash_group("user_id", split.salt, split.n_groups) for split in splits))
-    later_groups = F.slice("groups", F.col("first") + 2, len(splits))
-    cells = (
-        users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-        .select(groups.cast("array<int>").alias("groups"))
-        .select("groups", F.posexplode_outer("groups").alias("first", "row"))
-        .select("first", "row", F.posexplode(later_groups).alias("gap", "column"))
-        .groupBy("first", "gap", "row", "column")
+    def assigned(split: Column) -> Column:
+        group = hash_group("user_id", split["salt"], split["n_groups"])
+        return F.struct(split["experiment_id"].alias("plan"), group.alias("group"))
+
+    width = shuffle_partitions(users.sparkSession)
+    sharded = users.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(width))).repartition(width, "user_id")
+    blocks = _block_pairs(plans).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    same_block = F.col("block") == F.col("other_block")
+    others = F.when(same_block, F.col("groups")).otherwise(F.transform("other_splits", assigned))
+    a, b = F.least("one", "other"), F.greatest("one", "other")
+    return (
+        sharded.join(blocks, "shard")
+        .withColumn("groups", F.transform("splits", assigned))
+        .select(same_block.alias("same_block"), "groups", others.alias("others"))
+        .select("same_block", "others", F.explode_outer("groups").alias("one"))
+        .select("same_block", "one", F.explode_outer("others").alias("other"))
+        .where(~F.col("same_block") | (F.col("one.plan") < F.col("other.plan")))
+        .select(a["plan"], b["plan"], a["group"], b["group"])
+        .toDF(*_SPLIT_PAIR, "row", "column")
+        .groupBy(*_SPLIT_PAIR, "row", "column")
         .count()
     )
-    second = F.col("first") + F.col("gap") + 1
-    return cells.withColumns({"experiment_a": F.get(ids, "first"), "experiment_b": F.get(ids, second)})

@@ -1,6 +1,6 @@
 """Experiment jobs. Each returns its result as stored; histograms are stored beside it for plotting.
 
-Results are kept by their dates and groups, and assignments by their salt, so a rerun replaces only its own.
+Results are kept by all their parameters, and assignments by their salt, so a rerun replaces only its own.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def aa_test(
     seed: int = resampling.SEED,
 ) -> DataFrame:
     """Check a split: about 5% of subsamples from two untreated groups should differ significantly in CTR."""
-    publish = _publisher(target, start, end, [groups])
+    publish = _publisher(target, start, end, [groups], size=sample_size, replicates=replicates, seed=seed)
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     tests = resampling.aa_pvalues(units, "ctr", groups, replicates, sample_size, seed)
     stored = publish(tests, "replicates")
@@ -95,7 +95,7 @@ def smoothed_ctr_test(
     alpha: float = SMOOTHING,
 ) -> DataFrame:
     """Test control against treatment on CTR that is smoothed towards each group's pooled rate."""
-    publish = _publisher(target, start, end, [groups])
+    publish = _publisher(target, start, end, [groups], alpha=float(alpha))
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     smoothed = materialize(smoothed_ctr(units, alpha), "smoothed")
     shapes = metric_histograms(smoothed, ["ctr", "smoothed_ctr"], by=["exp_group"])
@@ -118,7 +118,7 @@ def bootstrap_ctr(
     seed: int = resampling.SEED,
 ) -> DataFrame:
     """Bootstrap the pooled CTR of control and treatment, to show how far apart the two are."""
-    publish = _publisher(target, start, end, [groups])
+    publish = _publisher(target, start, end, [groups], replicates=replicates, seed=seed)
     units = experiment_units(read_feed(spark, feed), start, end, groups)
     drawn = resampling.poisson_bootstrap(units, replicates=replicates, seed=seed)
     stored = publish(drawn.withColumnRenamed("ratio", "ctr"), "replicates")
@@ -154,6 +154,9 @@ def experiment_scorecard(spark: SparkSession, feed: Readable, plans: Readable, t
     return tables.read_table(spark, target, card.schema)
 
 
-def _publisher(target: str, start: date, end: date, pairs: Sequence[Pair]) -> Callable[[DataFrame, str], DataFrame]:
+def _publisher(
+    target: str, start: date, end: date, pairs: Sequence[Pair], **settings: float
+) -> Callable[[DataFrame, str], DataFrame]:
     compared = "_".join(f"{control}vs{treatment}" for control, treatment in pairs)
-    return tables.publisher(target, "test", tables.label_of(start, end, compared))
+    named = (f"{name}{value}" for name, value in settings.items())
+    return tables.publisher(target, "test", tables.label_of(start, end, compared, *named))
