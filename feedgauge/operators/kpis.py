@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import ctr, likes_and_views
+from feedgauge.functions.measures import ctr, likes_and_views, sums
 from feedgauge.functions.periods import DAY, MICROSECOND, days_before, during, midnight
 from feedgauge.operators.series import latest_snapshot, period_change
-from feedgauge.operators.tallies import pool_logs
+from feedgauge.operators.tallies import TALLY_COUNTERS, pool_logs
 from feedgauge.relational.frames import distinct_values
 from feedgauge.relational.skew import join_lookup
 from feedgauge.scratch import materialize
@@ -35,6 +34,8 @@ FEED_PANELS = {metric: (metric,) for metric in ("dau", "likes", "views", "ctr")}
 _DIGEST_METRICS = ("events", *APP_PANELS["DAU"], *APP_PANELS["New users"], "likes", "views", "mpu")
 _FEED_METRICS = ("dau_feed", "likes", "views", "ctr")
 _MESSAGE_METRICS = ("dau_msg", "msgs", "mpu")
+_PLATFORMS = {"users_ios": "iOS", "users_android": "Android"}
+_NEW_USER_METRICS = ("new_users", "new_users_organic", "new_users_ads")
 
 
 def feed_headlines(feed: DataFrame, as_of: date, days: int | None = 7, by: Sequence[str] = ()) -> DataFrame:
@@ -81,14 +82,13 @@ def message_kpis_daily(
 
 def active_users_daily(feed: DataFrame, messages: DataFrame, as_of: date, days: int | None = 8) -> DataFrame:
     """Distinct users of either product per day, in total and per platform. One user can be on both."""
-    platforms = {"users_ios": "iOS", "users_android": "Android"}
     return (
         pool_logs(feed, messages)
         .where(days_before(as_of, days))
         .groupBy("event_date", "user_id")
-        .agg(*(F.bool_or(F.col("os") == os).alias(name) for name, os in platforms.items()))
+        .agg(*_platform_flags())
         .groupBy("event_date")
-        .agg(F.count("*").alias("users"), *(F.count_if(name).alias(name) for name in platforms))
+        .agg(F.count("*").alias("users"), *(F.count_if(name).alias(name) for name in _PLATFORMS))
     )
 
 
@@ -129,17 +129,40 @@ def new_users_daily(
 
 
 def app_series(feed: DataFrame, messages: DataFrame, as_of: date, days: int = 8) -> DataFrame:
-    """The four daily series side by side plus ``events_all``, with nulls where a series lacks a day."""
-    series = (
-        feed_kpis_daily(feed, as_of, days),
-        message_kpis_daily(messages, as_of, days),
-        new_users_daily(feed, messages, as_of, days),
-        active_users_daily(feed, messages, as_of, days),
+    """The four daily series side by side plus ``events_all``, with nulls where a series lacks a day.
+
+    All figures about users come from one tally of both logs; only distinct posts need a narrow pass of their own.
+    """
+    per_user = _user_days(feed, messages, as_of, days)
+    totals = per_user.groupBy("event_date").agg(
+        F.count("*").alias("users"),
+        F.count_if(F.col("feed_rows") > 0).alias("dau_feed"),
+        F.count_if(F.col("messages") > 0).alias("dau_msg"),
+        F.sum("messages").alias("msgs"),
+        *sums("likes", "views"),
+        *(F.count_if(name).alias(name) for name in _PLATFORMS),
+        *(F.sum(F.when(F.col("is_new"), F.col(name))).alias(name) for name in _NEW_USER_METRICS),
     )
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), series)
-    figures = [F.max(name).alias(name) for name in stacked.columns if name != "event_date"]
-    wide = stacked.groupBy("event_date").agg(*figures)
-    return wide.withColumn("events_all", F.col("events") + F.col("msgs"))
+    posts = feed.where(days_before(as_of, days)).groupBy("event_date").agg(F.count_distinct("post_id").alias("posts"))
+    derived = {
+        "events": F.col("likes") + F.col("views"),
+        "lpu": F.try_divide("likes", "dau_feed"),
+        "ctr": ctr(),
+        "mpu": F.try_divide("msgs", "dau_msg"),
+    }
+
+    def series(audience: str, *others: str) -> list[Column]:
+        has_day = (F.col(audience) > 0) & (F.col("event_date") < as_of)
+        return [F.when(has_day, F.col(name)).alias(name) for name in (audience, *others)]
+
+    wide = totals.join(posts, "event_date", "left").withColumns(derived)
+    return wide.select(
+        "event_date",
+        *series("dau_feed", "likes", "views", "events", "posts", "lpu", "ctr"),
+        *series(*_MESSAGE_METRICS),
+        *_NEW_USER_METRICS,
+        *series("users", *_PLATFORMS),
+    ).withColumn("events_all", F.col("events") + F.col("msgs"))
 
 
 def app_overview_daily(series: DataFrame) -> DataFrame:
@@ -189,6 +212,29 @@ def segment_freshness(feed: DataFrame, as_of: date, by: Sequence[str]) -> DataFr
     return figures.withColumn("days_stale", F.datediff(F.lit(as_of - DAY), "event_date"))
 
 
+def _platform_flags() -> list[Column]:
+    return [F.bool_or(F.col("os") == os).alias(name) for name, os in _PLATFORMS.items()]
+
+
+def _user_days(feed: DataFrame, messages: DataFrame, as_of: date, days: int) -> DataFrame:
+    """Per user and reported day: their tally, platforms and sources, and whether the user ``is_new`` on it.
+
+    Earlier days only tell that a user is not new, so they are folded into one before anything is shuffled.
+    """
+    first, day = as_of - days * DAY, F.col("event_date")
+    start_date = F.min(F.when(day >= as_of - LOOKBACK_DAYS * DAY, day)).over(Window.partitionBy("user_id"))
+    return (
+        _lookback(feed, messages, as_of, max(days, LOOKBACK_DAYS))
+        .groupBy("user_id", F.greatest(day, F.lit(first - DAY)).alias("event_date"), "source")
+        .agg(*sums(*TALLY_COUNTERS), *_platform_flags())
+        .repartition("user_id")
+        .groupBy("user_id", "event_date")
+        .agg(*sums(*TALLY_COUNTERS), *(F.bool_or(name).alias(name) for name in _PLATFORMS), *new_user_counts())
+        .withColumn("is_new", day == start_date)
+        .where(day >= first)
+    )
+
+
 def _lookback(feed: DataFrame, messages: DataFrame, as_of: date, days: int) -> DataFrame:
     # The range includes both of its ends, so an event at exactly midnight of the run date counts.
     end = midnight(as_of)

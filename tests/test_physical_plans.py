@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from feedgauge.models.behaviour import impressions
 from feedgauge.operators.activity import daily_slices
+from feedgauge.operators.kpis import app_series
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.plans import inputs
 from feedgauge.plans.catalog import all_plans
 from feedgauge.relational import skew
-from tests.builders import frame
+from tests.builders import day, frame
 from tests.compare import assert_rows
 
 
@@ -69,6 +71,17 @@ def test_slices_do_not_even_read_the_users_of_the_feed(spark, awkward_dir):
     assert "user_id" not in scan
 
 
+def test_the_app_report_reads_users_once_and_posts_once(spark, awkward_dir):
+    operators = operators_of(app_series(*inputs.logs(spark, awkward_dir), day("06-14")))
+    assert [len(scans_of(operators, table)) for table in ("feed_actions", "message_actions")] == [2, 1]
+    assert not any("Expand" in operator for operator in operators)
+
+
+def test_raw_views_and_likes_are_reduced_before_anything_is_sorted(spark, awkward_dir):
+    from_the_scan_up = "".join(reversed(operators_of(impressions(inputs.feed(spark, awkward_dir)))))
+    assert from_the_scan_up.index("Exchange") < from_the_scan_up.index("Sort")
+
+
 def test_samples_are_trimmed_before_they_are_shuffled(spark, awkward_dir):
     operators = operators_of(all_plans()["sample_per_group"](spark, awkward_dir))
     assert any("WindowGroupLimit" in operator and "Partial" in operator for operator in operators)
