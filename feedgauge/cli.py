@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.experiments.pairs import Pair
-from feedgauge.jobs import experiments, loads, reports, slices, upkeep
+from feedgauge.jobs import compaction, experiments, loads, reports, slices, upkeep
 from feedgauge.plans.catalog import all_plans, run_plan
 from feedgauge.plans.settings import Period
 from feedgauge.session import build_session
 from feedgauge.sources.logs import Readable, Source
+from feedgauge.streaming.batches import follow
 from feedgauge.streaming.experiments import start_experiment_board
 from feedgauge.streaming.ingest import start_feed_dedup, start_feed_load, start_message_load
 from feedgauge.streaming.monitoring import start_alerts, start_monitor_metrics
@@ -27,6 +28,7 @@ from feedgauge.streaming.slices import start_daily_slices
 
 COMMANDS: dict[str, Callable] = {
     "load-slices": slices.load_slices,
+    "load-slice-table": slices.load_slices_into_table,
     "backfill-slices": slices.backfill_slices,
     "import-slices": slices.import_slices,
     "repair-slices": slices.repair_slice_table,
@@ -48,8 +50,12 @@ COMMANDS: dict[str, Callable] = {
     "load-message-files": loads.load_message_files,
     "import-feed": loads.import_feed,
     "merge-feed-delivery": loads.merge_feed_delivery,
+    "compact-log": compaction.compact_log,
     "restate-figures": upkeep.restate_figures,
     "update-registry": upkeep.update_user_registry,
+    "read-registry": upkeep.read_user_registry,
+    "update-attributes": upkeep.update_attribute_history,
+    "read-attributes": upkeep.read_attribute_history,
     "store-sketches": upkeep.store_user_sketches,
     "stream-metrics": start_monitor_metrics,
     "stream-alerts": start_alerts,
@@ -118,6 +124,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("feedgauge").setLevel(logging.INFO)
     outcome = job(build_session(), **options)
     if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
+        follow(outcome)
     elif isinstance(outcome, DataFrame) and rows:
         outcome.show(rows, truncate=40)

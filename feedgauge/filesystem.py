@@ -37,7 +37,7 @@ def make_transient_folder(spark: SparkSession, location: str) -> None:
 
 
 def remove(spark: SparkSession, location: str) -> None:
-    """Remove a scratch folder that this application made."""
+    """Remove a working folder that this application made."""
     system, path = _resolve(spark, location)
     system.delete(path, True)
 

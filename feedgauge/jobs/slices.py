@@ -15,7 +15,7 @@ from feedgauge.operators.quality import repair_slices
 from feedgauge.operators.series import spanning_calendar
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.relational.frames import distinct_values
-from feedgauge.sources import schemas, tables
+from feedgauge.sources import catalog, schemas, tables
 from feedgauge.sources.logs import Readable, read_declared, read_feed, read_messages
 
 logger = logging.getLogger(__name__)
@@ -39,6 +39,26 @@ def load_slices(
     return tables.read_days(spark, target, schemas.SLICES, first, last)
 
 
+def load_slices_into_table(
+    spark: SparkSession,
+    feed: Readable,
+    messages: Readable,
+    database: str,
+    table: str,
+    last: date,
+    first: date | None = None,
+) -> DataFrame:
+    """Load the slices from ``first`` (default: the start of the logs) through ``last`` into a catalog table.
+
+    The table is created if absent, and refused before any write if it has other columns. Those days are replaced
+    and others left alone. Returns the whole table, read by its name.
+    """
+    logs = pool_logs(read_feed(spark, feed), read_messages(spark, messages))
+    name = catalog.ensure_daily_table(spark, database, table, schemas.SLICES)
+    catalog.replace_table_days(activity.daily_slices(logs.where(on_days(first, last))), name, first, last)
+    return spark.table(name)
+
+
 def backfill_slices(
     spark: SparkSession,
     feed: Readable,

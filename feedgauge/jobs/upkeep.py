@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge import filesystem
-from feedgauge.functions.periods import days_before, epoch_micros
+from feedgauge.functions.periods import days_before
+from feedgauge.operators.attributes import attribute_periods, latest_revisions, revised_hours
 from feedgauge.operators.quality import published_and_restated
-from feedgauge.operators.registry import merge_into_registry
+from feedgauge.operators.registry import merge_entries, registry_entries
 from feedgauge.operators.sketches import daily_user_sketches
 from feedgauge.operators.tallies import pool_logs
-from feedgauge.relational.frames import empty_frame
 from feedgauge.scratch import materialize
 from feedgauge.sources import tables
+from feedgauge.sources.increments import IncrementalSummary
 from feedgauge.sources.logs import Readable, read_feed, read_messages
-from feedgauge.sources.schemas import USER_REGISTRY
-
-logger = logging.getLogger(__name__)
+from feedgauge.sources.schemas import ATTRIBUTE_CHANGES, USER_REGISTRY
 
 _FIGURE = ["event_date", "metric"]
-_SNAPSHOT = "loaded_through"
+_REGISTRY = IncrementalSummary(USER_REGISTRY, merge_entries)
+_ATTRIBUTE_HISTORY = IncrementalSummary(ATTRIBUTE_CHANGES, latest_revisions)
 
 
 def restate_figures(
@@ -35,9 +34,7 @@ def restate_figures(
     stored as published. Months without a change are not rewritten, so a second run writes nothing.
     """
     recent = days_before(run_date, days)
-    figures = published_and_restated(
-        read_feed(spark, feed).where(recent), read_messages(spark, messages).where(recent)
-    )
+    figures = published_and_restated(*(log.where(recent) for log in _with_arrivals(spark, feed, messages)))
     figures = materialize(figures.withColumn("month", F.trunc("event_date", "month")), "figures")
 
     def stored() -> DataFrame:
@@ -56,29 +53,33 @@ def update_user_registry(
 ) -> DataFrame:
     """Merge the rows that arrived since the last update, and before ``until``, into the user registry.
 
-    Each update commits a new snapshot named after the ``loaded_at`` that it is complete through, and the next
-    one starts from there. A repeated update thus finds nothing to add, and a failed one leaves the previous
-    snapshot in force. While the logs are being loaded, choose an ``until`` that loading has passed.
+    An update writes only the users of its own rows, and can be repeated or stopped at any point. Rows may still
+    arrive with the latest ``loaded_at`` that it saw, but not with an earlier one. Returns the whole registry.
     """
-    logs = [read_feed(spark, feed), read_messages(spark, messages)]
-    snapshots = filesystem.find(spark, target, f"{_SNAPSHOT}=*/_SUCCESS")
-    merged = max((int(tables.partition_value(name)) for name in snapshots), default=None)
-    registry = empty_frame(spark, USER_REGISTRY)
-    if merged is not None:
-        registry = tables.read_partitions(spark, target, USER_REGISTRY, _SNAPSHOT, [merged])
-        logs = [log.where(~_loaded_through(merged)) for log in logs]
-
-    if until is None:
-        through = pool_logs(*logs).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    else:
-        through = epoch_micros(until) - 1
-    if through is None or (merged is not None and through <= merged):
-        logger.info("The registry is up to date")
-        return registry
-    increment = [log.where(_loaded_through(through)) for log in logs]
-    updated = tables.publish_results(merge_into_registry(registry, *increment), target, _SNAPSHOT, through)
-    filesystem.touch(spark, f"{target}/{_SNAPSHOT}={through}/_SUCCESS")
-    return updated
+    _REGISTRY.update(pool_logs(*_with_arrivals(spark, feed, messages)), registry_entries, target, until)
+    return read_user_registry(spark, target)
+
+
+def read_user_registry(spark: SparkSession, target: str) -> DataFrame:
+    """Return the user registry as it stands, one row per user."""
+    return _REGISTRY.read(spark, target)
+
+
+def update_attribute_history(
+    spark: SparkSession, feed: Readable, messages: Readable, target: str, until: datetime | None = None
+) -> None:
+    """Merge the rows that arrived since the last update, and before ``until``, into the users' attribute history.
+
+    Only the hours of the users that they touch are worked out again, from the logs' rows of those days. Updates
+    can be repeated or stopped like those of the registry.
+    """
+    log = pool_logs(*_with_arrivals(spark, feed, messages))
+    _ATTRIBUTE_HISTORY.update(log, partial(revised_hours, log), target, until)
+
+
+def read_attribute_history(spark: SparkSession, target: str) -> DataFrame:
+    """Return each user's periods of one platform, gender, age and source, as they stand."""
+    return attribute_periods(_ATTRIBUTE_HISTORY.read(spark, target))
 
 
 def store_user_sketches(
@@ -93,5 +94,5 @@ def store_user_sketches(
     return tables.read_table(spark, target, sketches.schema)
 
 
-def _loaded_through(micros: int) -> Column:
-    return F.col("loaded_at") <= F.timestamp_micros(F.lit(micros))
+def _with_arrivals(spark: SparkSession, feed: Readable, messages: Readable) -> tuple[DataFrame, DataFrame]:
+    return read_feed(spark, feed, arrivals=True), read_messages(spark, messages, arrivals=True)

@@ -6,36 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import sums
-from feedgauge.operators.tallies import pool_logs
 
 
-def merge_into_registry(registry: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The registry after adding log rows that it has not counted yet.
-
-    Each row has a user's first and last event time, the source at the first and the platform at the last,
-    and their rows per log. Merging is associative, so how the logs are cut into increments does not matter.
-    """
+def registry_entries(tallies: DataFrame) -> DataFrame:
+    """Per user: their first and last event time, the source at the first, the platform at the last, and their rows."""
     # Picking text by time needs a sorting aggregate, so the raw rows are first reduced by a hashing one.
-    entries = (
-        pool_logs(feed, messages)
-        .groupBy("user_id", F.col("source").alias("first_source"), F.col("os").alias("last_os"))
-        .agg(
+    return merge_entries(
+        tallies.groupBy("user_id", F.col("source").alias("first_source"), F.col("os").alias("last_os")).agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.sum("feed_rows").alias("feed_rows"),
             F.sum("messages").alias("message_rows"),
         )
-        .unionByName(registry)
     )
+
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One entry per user from several. Merging is associative, so how the logs are cut up does not matter."""
     return entries.groupBy("user_id").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
-        _text_at_least(F.unix_micros("first_time"), "first_source"),
-        _text_at_least(-F.unix_micros("last_time"), "last_os"),
+        text_at_least(F.unix_micros("first_time"), "first_source"),
+        text_at_least(-F.unix_micros("last_time"), "last_os"),
         *sums("feed_rows", "message_rows"),
     )
 
 
-def _text_at_least(order: Column, name: str) -> Column:
+def text_at_least(order: Column, name: str) -> Column:
     """The text on the rows with the least ``order``; ties go to the least non-null text."""
     return F.min(F.struct(order, F.col(name).isNull(), name))[name].alias(name)

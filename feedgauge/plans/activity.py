@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from feedgauge.jobs import slices
 from feedgauge.operators import activity
 from feedgauge.plans import inputs
 from feedgauge.plans.settings import RUN_DATE
-from feedgauge.scratch import new_folder
+from feedgauge.scratch import materialize, new_folder
 from feedgauge.sources import schemas, tables
 
 
@@ -34,6 +35,19 @@ def slice_table_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return tables.read_table(spark, target, schemas.SLICES)
 
 
+def slice_catalog_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Load the history and then yesterday into a catalog table, from logs without arrival times; return its weeks."""
+    database, folder = f"feedgauge_{uuid.uuid4().hex}", new_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": folder})
+    logs, yesterday = [log.drop("loaded_at") for log in inputs.logs(spark, data_dir)], run_date - DAY
+    try:
+        slices.load_slices_into_table(spark, *logs, database, "slices", yesterday - DAY)
+        slices.load_slices_into_table(spark, *logs, database, "slices", yesterday, first=yesterday)
+        return materialize(activity.weekly_slices(spark.table(f"{database}.slices")), "weeks")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def slice_table_repair(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Remove what retries appended to the existing slice table, and flag its incomplete days."""
     target = new_folder(spark, "repair")

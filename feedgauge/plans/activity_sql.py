@@ -60,6 +60,12 @@ ALL_SLICES = f"{_activity('INNER')} {_slice('gender')} UNION ALL {_slice('age')}
 DAILY_SLICES_JOB = f"SELECT * FROM ({ALL_SLICES}) WHERE event_date = '2023-06-13'"
 DAILY_SLICES_BACKFILL = f"SELECT * FROM ({ALL_SLICES}) WHERE event_date < '2023-06-14'"
 
+SLICE_CATALOG_JOB = f"""
+SELECT date_trunc('week', event_date)::DATE AS week_start, dimensions, dimensions_value, count(*) AS days,
+       sum({_EACH_COUNTER})::BIGINT
+FROM ({DAILY_SLICES_BACKFILL}) GROUP BY ALL
+"""
+
 SLICE_TABLE_UPSERT = f"""
 SELECT * FROM ({ALL_SLICES}) WHERE event_date BETWEEN '2023-06-07' AND '2023-06-13'
 UNION ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import days_before
 from feedgauge.jobs.upkeep import store_user_sketches
-from feedgauge.operators import audience, engagement, sketches
+from feedgauge.operators import audience, engagement, funnel, sketches
 from feedgauge.plans import inputs
 from feedgauge.plans.settings import RUN_DATE
 from feedgauge.scratch import new_folder
@@ -25,6 +25,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(*inputs.logs(spark, data_dir))
 
 
+def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new users of each day and source viewed, then liked, then wrote a message in their first week."""
+    return funnel.activation_funnel(*inputs.logs(spark, data_dir))
+
+
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returned and churned users per week."""
     return audience.weekly_growth(*inputs.logs(spark, data_dir))

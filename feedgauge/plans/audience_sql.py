@@ -123,3 +123,30 @@ SELECT event_date, count(*) AS messages, count(DISTINCT list_sort([user_id, rece
        avg(wait) AS mean_seconds, median(wait) AS median_seconds
 FROM waits GROUP BY ALL
 """
+
+_IN_FIRST_WEEK = "user_id = users.user_id AND event_time < users.started + INTERVAL 168 HOUR"
+
+ACTIVATION_FUNNEL = f"""
+WITH {LOGS},
+starts AS (
+    SELECT user_id, min(event_time) AS started, first(source ORDER BY event_time, source NULLS LAST) AS source
+    FROM logs GROUP BY user_id
+),
+viewers AS (
+    SELECT *, (SELECT min(event_time) FROM feed WHERE {_IN_FIRST_WEEK} AND action = 'view') AS view_time
+    FROM starts users
+),
+likers AS (
+    SELECT *, (
+        SELECT min(event_time) FROM feed WHERE {_IN_FIRST_WEEK} AND action = 'like' AND event_time >= view_time
+    ) AS like_time
+    FROM viewers users
+),
+writers AS (
+    SELECT *, (SELECT min(event_time) FROM msgs WHERE {_IN_FIRST_WEEK} AND event_time >= like_time) AS message_time
+    FROM likers users
+)
+SELECT started::DATE AS cohort_date, source, count(*) AS users, count(view_time) AS viewed, count(like_time) AS liked,
+       count(message_time) AS messaged, avg(epoch_us(message_time) - epoch_us(started)) / 1e6 AS mean_seconds
+FROM writers GROUP BY ALL
+"""

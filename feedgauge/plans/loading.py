@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedgauge.jobs import loads, upkeep
+from feedgauge.jobs import compaction, loads, upkeep
 from feedgauge.operators import quality
 from feedgauge.plans import inputs
 from feedgauge.plans.settings import REGISTRY_CUTOFFS, RUN_DATE
 from feedgauge.scratch import new_folder
 from feedgauge.sources.landing import unpack_lines
+from feedgauge.sources.tables import read_table
+from feedgauge.streaming.replay import replay_loads
 
 
 def feed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,22 @@ def feed_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.merge_feed_delivery(spark, lines, log, new_folder(spark, "quarantine"))
 
 
+def feed_log_compaction(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Compact a copy of the feed log as its daily loads left it, and return each day's contents and files."""
+    feed, log = inputs.feed(spark, data_dir), new_folder(spark, "feed-log")
+    replay_loads(feed, log)
+    files = compaction.compact_log(spark, log, run_date)
+    distinct = read_table(spark, log, feed.schema).groupBy(feed.columns).count()
+    contents = distinct.groupBy("event_date").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.count_distinct("user_id").alias("users"),
+        F.size(F.collect_set(F.to_date("loaded_at"))).cast("long").alias("loads"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    return contents.join(files, "event_date")
+
+
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats and unexpected values per log and day."""
     return quality.log_quality_audit(*inputs.logs(spark, data_dir))
@@ -51,3 +70,11 @@ def user_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for cutoff in REGISTRY_CUTOFFS:
         upkeep.update_user_registry(spark, *logs, target, until=cutoff)
     return upkeep.update_user_registry(spark, *logs, target)
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of users' attributes from three increments of the logs."""
+    logs, target = inputs.logs(spark, data_dir), new_folder(spark, "attributes")
+    for cutoff in (*REGISTRY_CUTOFFS, None):
+        upkeep.update_attribute_history(spark, *logs, target, until=cutoff)
+    return upkeep.read_attribute_history(spark, target)

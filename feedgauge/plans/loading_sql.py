@@ -108,3 +108,22 @@ SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time,
        count(*) FILTER (log_name = 'feed') AS feed_rows, {MESSAGES} AS message_rows
 FROM logs GROUP BY user_id
 """
+
+USER_ATTRIBUTE_HISTORY = f"""
+WITH {LOGS},
+states AS (
+    SELECT user_id, event_time, os, gender, age, source FROM logs
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, event_time
+        ORDER BY loaded_at DESC, os NULLS LAST, gender NULLS LAST, age NULLS LAST, source NULLS LAST
+    ) = 1
+),
+starts AS (
+    FROM states
+    QUALIFY (os, gender, age, source) IS DISTINCT FROM
+        lag((os, gender, age, source)) OVER (PARTITION BY user_id ORDER BY event_time)
+)
+SELECT user_id, (row_number() OVER in_time)::INT AS version, event_time AS valid_from,
+       lead(event_time) OVER in_time AS valid_to, os, gender, age, source
+FROM starts WINDOW in_time AS (PARTITION BY user_id ORDER BY event_time)
+"""

@@ -1,16 +1,20 @@
 """What jobs store, and that stopping or repeating them does no harm."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import DEFAULT, patch
 
 import pytest
 
-from feedgauge.jobs import experiments, loads, reports, slices, upkeep
-from feedgauge.plans import activity_sql, inputs, loading_sql
+from feedgauge.jobs import compaction, experiments, loads, reports, slices, upkeep
+from feedgauge.plans import activity_sql, inputs, loading, loading_sql
 from feedgauge.plans.settings import AA_WEEK, TEST_WEEK
+from feedgauge.sources import tables
+from feedgauge.sources.increments import IncrementalSummary
 from feedgauge.sources.logs import read_feed
-from feedgauge.sources.schemas import SLICES
-from tests.builders import arrow_table, at, day, like, logs, message, view
+from feedgauge.sources.schemas import EXPORT_LINES, SLICES, SchemaError
+from feedgauge.streaming.replay import replay_loads
+from tests.builders import arrow_table, at, day, feed_log, frame, like, logs, message, view
 from tests.compare import assert_matches_sql, assert_rows, files_in, rows_of
 
 
@@ -26,6 +30,22 @@ def test_a_rerun_replaces_its_day_of_slices_and_no_other(spark, target):
     assert_rows(platforms, [(day("06-12"), "iOS", 1), (day("06-13"), "Android", 1)])
 
 
+def test_a_catalog_table_has_its_days_replaced_and_a_foreign_one_is_refused(spark, target):
+    def load(rows, table, first):
+        without_arrivals = [log.drop("loaded_at") for log in logs(spark, rows)]
+        return slices.load_slices_into_table(spark, *without_arrivals, "analytics", table, day("06-13"), first)
+
+    spark.sql(f"CREATE DATABASE analytics LOCATION '{target}'")
+    load([view(1, "06-11 10:00"), view(1, "06-12 10:00"), view(1)], "slices", None)
+    load([view(2, os="Android")], "slices", day("06-12"))
+    platforms = spark.sql("SELECT event_date, dimensions_value FROM analytics.slices WHERE dimensions = 'os'")
+    assert_rows(platforms, [(day("06-11"), "iOS"), (day("06-13"), "Android")])
+    spark.range(1).write.saveAsTable("analytics.other")
+    with pytest.raises(SchemaError):
+        load([view(1)], "other", None)
+    assert spark.table("analytics.other").count() == 1
+
+
 def test_a_stopped_backfill_resumes_where_it_was(spark, awkward_dir, target):
     def backfill(name):
         sources = inputs.log_paths(awkward_dir)
@@ -96,6 +116,13 @@ def test_experiment_jobs_store_their_histograms(spark, awkward_dir, target, job,
     assert {table: stored(spark, target, table).count() for table in sizes} == sizes
 
 
+def test_runs_with_other_parameters_are_kept_apart(spark, awkward_dir, target):
+    for alpha in (5, 50, 5.0):
+        experiments.smoothed_ctr_test(spark, inputs.feed(spark, awkward_dir), target, *TEST_WEEK, (1, 2), alpha)
+    labels = rows_of(stored(spark, target, "result"), "test")
+    assert [label.split("_")[-1] for (label,) in labels] == ["alpha5.0", "alpha50.0"]
+
+
 def test_swapped_dates_are_refused_rather_than_reported_as_an_empty_test(spark, awkward_dir, target):
     with pytest.raises(ValueError, match="no days"):
         experiments.aa_test(spark, inputs.path(awkward_dir, "feed_actions"), target, *AA_WEEK[::-1], (2, 3))
@@ -129,6 +156,60 @@ def test_a_merge_only_adds_files_and_a_second_one_adds_nothing(spark, awkward_di
     assert spark.read.parquet(quarantine).count() == spark.read.parquet(lines).count() - first.lines_valid.sum()
 
 
+def test_loads_merges_and_compaction_share_one_log(spark, tmp_path, target):
+    def line(user):
+        return f'{{"user_id": {user}, "time": "2023-06-13 12:00:00"}}'
+
+    landing, log = tmp_path / "landing", f"{target}/log"
+    landing.mkdir()
+    for loaded, merged in ((1, 2), (3, 4)):
+        (landing / f"{loaded}.jsonl").write_text(line(loaded))
+        loads.load_feed_files(spark, str(landing), target)
+        lines = frame(spark, [(n, "x", line(n)) for n in (loaded, merged)], EXPORT_LINES.toDDL())
+        loads.merge_feed_delivery(spark, lines, log, f"{target}/rejected")
+        assert rows_of(compaction.compact_log(spark, log, day("06-14")), "files_after") == [(1,)]
+    assert rows_of(read_feed(spark, log), "user_id") == [(1,), (2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("partitions", [[], ["event_date", "os"]])
+def test_a_log_in_another_layout_is_refused_before_any_write(spark, awkward_dir, target, partitions):
+    feed_log(spark, [view(1)]).write.partitionBy(*partitions).parquet(f"{target}/log")
+    files, lines = files_in(target), inputs.path(awkward_dir, "feed_export_lines")
+    with pytest.raises(ValueError, match="not stored by event_date alone"):
+        loads.merge_feed_delivery(spark, lines, f"{target}/log", f"{target}/quarantine")
+    assert files_in(target) == files
+
+
+def test_compaction_keeps_every_days_contents(spark, awkward_dir):
+    report = loading.feed_log_compaction(spark, awkward_dir)
+    contents = """
+        SELECT event_time::DATE AS event_date, count(*) AS row_count, count(DISTINCT feed_actions) AS distinct_rows,
+               count(DISTINCT user_id) AS users, count(DISTINCT loaded_at::DATE) AS loads,
+               max(loaded_at) AS last_loaded_at
+        FROM feed_actions GROUP BY ALL
+    """
+    assert_matches_sql(report.drop("files_before", "bytes_before", "files_after"), contents, awkward_dir)
+    as_promised = "files_before >= loads AND files_after = if(event_date < '2023-06-14', 1, files_before)"
+    assert report.where(f"NOT ({as_promised})").isEmpty()
+
+
+def test_a_compaction_that_stopped_within_its_swap_loses_nothing_and_a_second_rewrites_nothing(spark, target):
+    def stop_within_swap(*_):
+        shutil.rmtree(f"{target}/event_date=2023-06-10")
+        raise OSError
+
+    days = ("06-10", "06-11")
+    feed = feed_log(spark, [view(1, time, loaded_at=at(load)) for time in days for load in days])
+    replay_loads(feed, target)
+    with patch.object(tables, "overwrite_as_arranged", stop_within_swap), pytest.raises(OSError):
+        compaction.compact_log(spark, target, day("06-14"))
+    compaction.compact_log(spark, target, day("06-14"))
+    compacted = files_in(target)
+    assert rows_of(compaction.compact_log(spark, target, day("06-14")), "files_before") == [(1,), (1,)]
+    assert files_in(target) == compacted
+    assert_rows(read_feed(spark, target), rows_of(feed))
+
+
 def test_restating_corrects_only_what_late_rows_changed(spark, target):
     on_time = [view(1, "05-10 10:00"), view(1, "06-10 10:00", loaded_at=at("06-11 10:59:59"))]
     assert upkeep.restate_figures(spark, *logs(spark, on_time), target, day("06-11")).isEmpty()
@@ -146,7 +227,37 @@ def test_the_registry_survives_repeated_and_unfinished_updates(spark, awkward_di
 
     for until in ("01-01", "06-03", "06-03", "05-01", "06-12"):
         update(at(until))
-    # Without its marker the latest snapshot looks like one whose writer was stopped.
-    max(Path(target).glob("*/_SUCCESS")).unlink()
+    # Without its marker the latest closed part looks like one whose writer was stopped.
+    max(Path(target).glob("loaded=[0-9]*[0-9]/_COMPLETE")).unlink()
     update(None)
     assert_matches_sql(update(None), loading_sql.USER_REGISTRY_UPSERT, awkward_dir)
+
+
+def test_the_registry_takes_rows_of_an_arrival_time_it_has_seen_and_rewrites_no_other_user(spark, target):
+    rows = [view(9, "06-12 10:00"), view(1)]
+    upkeep.update_user_registry(spark, *logs(spark, rows), target)
+    settled = files_in(next(Path(target).glob("loaded=start_*")))
+    registry = upkeep.update_user_registry(spark, *logs(spark, [*rows, view(2), view(1), view(3, "06-14")]), target)
+    assert_rows(registry.select("user_id", "feed_rows"), [(1, 2), (2, 1), (3, 1), (9, 1)])
+    assert settled < files_in(target) and spark.read.parquet(target).count() == 4
+
+
+def test_many_increments_are_merged_into_few_parts(spark, target):
+    def total(rows):
+        return rows.groupBy("user_id").sum("post_id").toDF("user_id", "post_id")
+
+    log = feed_log(spark, [view(1, f"06-0{number}") for number in range(1, 7)])
+    summary = IncrementalSummary(total(log).schema, total, max_parts=2)
+    for number in range(1, 7):
+        summary.update(log, total, target, at(f"06-0{number} 12:00"))
+        assert_rows(summary.read(spark, target), [(1, number)])
+    assert spark.read.parquet(target).count() <= 3
+
+
+def test_late_rows_split_and_join_periods_of_attributes(spark, target):
+    rows = [view(1, "06-01 10:00"), view(1, "06-03 10:00"), view(1, "06-02 10:00", os="Android", loaded_at=at("06-04"))]
+    both, seen = logs(spark, [*rows, message(1, 2, "06-02 10:00", loaded_at=at("06-05"))]), []
+    for until in ("06-04", "06-05", "06-05", "06-06"):
+        upkeep.update_attribute_history(spark, *both, target, at(until))
+        seen.append([os for _, os in rows_of(upkeep.read_attribute_history(spark, target), "version", "os")])
+    assert seen == [["iOS"], ["iOS", "Android", "iOS"], ["iOS", "Android", "iOS"], ["iOS"]]
