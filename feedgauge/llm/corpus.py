@@ -70,7 +70,7 @@ def count_spectrum(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def most_frequent(counts: DataFrame, key: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` keys with the highest ``count``, and these counts, falling. A tie is taken whole or not at all."""
+    """At most ``limit`` keys with the highest ``count``, and these counts, falling. No tie is split."""
     values, rows = count_spectrum(counts)
     too_low = int(values[np.cumsum(rows) > limit].max(initial=0))
     top = counts.where(F.col("count") > too_low).toArrow().sort_by([("count", "descending"), (key, "ascending")])

@@ -74,7 +74,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per ``doc_id``, null being one: whether it is ``contaminated``, by which ``item_ids``, and its top containment."""
+    """Per ``doc_id``, null being one: whether it is ``contaminated``, by which ``item_ids``, and how far at most."""
     return (
         with_blank_rows(leaks, docs.select(F.col("doc_id").cast("long")))
         .groupBy("doc_id")
@@ -148,7 +148,8 @@ def _windows(rows: Ragged, width: int) -> Ragged:
     """Cut rows into windows, each given as ``width`` places. A row's last window repeats its last place."""
     windows = ranges(0, -(-rows.sizes // width))
     starts = np.repeat(rows.offsets[:-1], windows.sizes) + windows.values * width
-    return windows.holding(np.minimum(starts + np.arange(width)[:, None], np.repeat(rows.offsets[1:], windows.sizes) - 1).T)
+    lasts = np.repeat(rows.offsets[1:], windows.sizes) - 1
+    return windows.holding(np.minimum(starts + np.arange(width)[:, None], lasts).T)
 
 
 def _min_hashes(windows: np.ndarray, n_hashes: int) -> np.ndarray:

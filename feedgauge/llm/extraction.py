@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     # Beyond this size the join shuffles, and adaptive execution splits the large hosts.
     if (wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0) <= _BROADCAST_BYTES:
         wrappers = F.broadcast(wrappers)
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), F.col("html").alias("text"))
+    names = F.col("page_id").cast("long"), F.col("url").cast("string")
+    hosted = pages.select(*names, _host(), F.col("html").alias("text"))
     return map_texts(hosted.join(wrappers, "host", "left"), extract, "page_id long, url string, text string")
 
 
@@ -187,4 +188,5 @@ def _dominant_child(region: _Region) -> int | None:
     loose = sum(child.weight for child in region.children if child.element.name not in {*CONTAINERS, "h1"})
     alone = sum(child.kind == best.kind for child in region.children) == 1
     dominant = 2 * best.weight > sum(weights) and loose <= _MAX_LOOSE_SHARE * sum(weights)
-    return place if region.element.name != "article" and best.element.name in CONTAINERS and alone and dominant else None
+    can_descend = region.element.name != "article" and best.element.name in CONTAINERS
+    return place if can_descend and alone and dominant else None

@@ -85,7 +85,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for every row, whether or not its id is null or repeated."""
+    """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for every row, also if its id is null or repeated."""
     predicted = docs.select("doc_id", model.predict().alias("language"))
     return predicted.select("doc_id", "language.lang_pred", "language.score", "language.rejected")
 

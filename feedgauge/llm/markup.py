@@ -13,8 +13,8 @@ CONTAINERS = frozenset("article center div form header main section table tbody
 _MAX_DEPTH = 100
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form header menu nav select".split())
-_FLOW_TAGS = "address blockquote caption dd details dl dt figcaption figure li ol p pre summary tfoot th thead ul".split()
-_BLOCK_TAGS = CONTAINERS | _HEADINGS | _FURNITURE_TAGS | frozenset(_FLOW_TAGS)
+_FLOW_TAGS = "address blockquote caption dd details dl dt figcaption figure li ol p pre summary tfoot th thead ul"
+_BLOCK_TAGS = CONTAINERS | _HEADINGS | _FURNITURE_TAGS | frozenset(_FLOW_TAGS.split())
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -35,7 +35,8 @@ _FURNITURE_WORDS = frozenset(
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|iframe|svg|object|video|audio)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
+    | <(script|style|title|textarea|noscript|template|iframe|svg|object|video|audio)
+      (?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)
     | <[!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,

@@ -49,14 +49,13 @@ class SpanClassifier:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``spans`` of each row's whole text, ordered by kind as in ``KINDS`` and then by start.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and is ``base`` if a strict pattern found
-    it. Spans of one kind never overlap, and added ones never overlap a base span. Null and empty texts have none. Every
-    row comes back, whatever its id.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and is ``base`` if a strict pattern
+    found it. Spans of one kind never overlap, and added ones never overlap a base span. Null and empty texts have none.
+    Every row comes back, whatever its id.
     """
     proposals = materialize(propose_spans(docs), "proposed-spans")
     accepted = F.filter("spans", fit_span_classifier(proposals).accepts)
-    public = ("kind", "start", "end", "base")
-    return proposals.withColumn("spans", F.transform(accepted, lambda span: F.struct(*(span[x].alias(x) for x in public))))
+    return proposals.withColumn("spans", F.transform(accepted, lambda span: span.dropFields("votes", "traits")))
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def _propose(texts: pa.Array) -> dict[str, list]:
 def _spans_in(text: str, hints: set[str]) -> list[tuple]:
     spans, taken = [], np.zeros(len(text), bool)
     for base, finders in ((True, BASE_FINDERS), (False, CANDIDATE_FINDERS)):
-        matches = ((finder, match) for finder in finders if finder.hint in hints for match in finder.pattern.finditer(text))
-        for finder, match in matches:
+        hinted = (finder for finder in finders if finder.hint in hints)
+        for finder, match in ((finder, match) for finder in hinted for match in finder.pattern.finditer(text)):
             start, end = match.span()
             if finder.valid(match[0]) and (base or not taken[start:end].any()):
                 taken[start:end] = base

@@ -95,7 +95,8 @@ CANDIDATE_FINDERS = (
     _finder(
         "name",
         r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}",
-        rf"\b(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?!Dear )(?:(?={_GIVEN})|(?!\w++ {_GIVEN})){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b",
+        rf"\b(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?!Dear )(?:(?={_GIVEN})|(?!\w++ {_GIVEN}))"
+        rf"{_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b",
     ),
     _finder("secret", "[0-9]", r"(?a)(?<![\w-])(?=[\w-]{8})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++"),
 )

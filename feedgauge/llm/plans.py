@@ -49,8 +49,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir), _fold(1, of=5)
     model = train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.value.unigrams.tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFr
 
 
 def written_and_read_back(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files, by default to scratch, and return each row's ``start``, ``n_tokens`` and ``ids_crc32`` in them.
+    """Write token files, by default to scratch, and read each row's ``start``, ``n_tokens`` and ``ids_crc32``.
 
     ``TOKENIZER_FILE`` is taken from ``tokenizer_dir``, or else from the folder that ``$TOKENIZER_DIR`` names.
     """

@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 20
 _SHORT_WORD_BYTES = 3
 _SCORE_STEPS = 10_000
 _CHARACTER_CLASSES = {"n_symbols": "#*$%&|<>", "n_capitals": string.ascii_uppercase, "n_marks": string.punctuation}
-_STATISTICS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_lines", "n_short_words", *_CHARACTER_CLASSES)
+_WORD_STATISTICS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_lines", "n_short_words")
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` are the code points in words. ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier
     one. ``n_repeat_words`` lie in a five-word window that occurs twice or more. A null text counts zero of everything.
     """
-    counts = per_text(_count, ", ".join(f"{name} long" for name in _STATISTICS))
+    counts = per_text(_count, ", ".join(f"{name} long" for name in (*_WORD_STATISTICS, *_CHARACTER_CLASSES)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     counted = docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)

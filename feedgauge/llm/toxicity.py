@@ -23,7 +23,8 @@ from feedgauge.llm.logistic import fit_logistic, sigmoid
 from feedgauge.llm.words import bare_words, shingles
 from feedgauge.scratch import release
 
-_START, _NEUTRAL, _FIRST_WORD = 0, 1, 2
+# The id between these two is that of the neutral class.
+_START, _FIRST_WORD = 0, 2
 _DISCOUNT = 0.75
 _RIDGE = 1e-3
 

@@ -41,7 +41,8 @@ def texts_of(pages):
 
 def invented_page(layout, seed):
     chance = random.Random(seed)
-    title, *blocks = (prose(chance.random(), size) for size in [6, *chance.choices(range(20, 60), k=chance.randint(2, 9))])
+    sizes = [6, *chance.choices(range(20, 60), k=chance.randint(2, 9))]
+    title, *blocks = (prose(chance.random(), size) for size in sizes)
     forms = ["<p>{}</p>", "<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     parts = {
         "title": title,

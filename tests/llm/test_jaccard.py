@@ -61,8 +61,8 @@ def test_small_sets_of_common_words_are_cheaper_by_subsets(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, index: compared.append(pairs.count()) or verify(pairs, index))
+    compared, run = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or run(pairs, *rest))
     rows = [(key, edited(prose(5, 200), key, 1)) for key in range(1000)]
     groups = jaccard.near_duplicate_groups(jaccard.index_shingles(documents(spark, rows)))
     assert_rows(groups.groupBy("component_id").count(), [(0, 1000)])

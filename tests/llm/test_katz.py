@@ -90,7 +90,8 @@ def test_scores_equal_the_plain_model(spark, order, min_count, tokens_per_shard)
 
 def test_a_context_that_has_seen_everything_saves_nothing(spark):
     training, scored = ["a a b", "a", "a a a c"], ["a z a a", "b a", None]
-    found = katz.score_documents(documents(spark, enumerate(scored)), katz.train_katz(documents(spark, enumerate(training))))
+    model = katz.train_katz(documents(spark, enumerate(training)))
+    found = katz.score_documents(documents(spark, enumerate(scored)), model)
     assert_rows(found, [PlainKatz(training, 3, 2).row(*row) for row in enumerate(scored)], tolerance=1e-6)
 
 

@@ -26,8 +26,8 @@ def corpus(spark):
     chance = random.Random(2)
     sources = ["Z"] * 30 + ["a"] * 900 + ["b"] * 150 + ["é"] * 250 + ["😀"] * 5 + [None] * 100
     rows = [(key, "word " * int(400 ** chance.random()), None, source) for key, source in enumerate(sources)]
-    odd = [(-1, None, None, "b"), (-2, " ", None, "~"), (-3, "long " * 20_000, None, "a"), rows[40], (None, "x", None, "a")]
-    return documents(spark, rows + odd)
+    odd = [(-1, None, None, "b"), (-2, " ", None, "~"), (-3, "long " * 20_000, None, "a")]
+    return documents(spark, [*rows, *odd, rows[40], (None, "no id", None, "a")])
 
 
 @pytest.fixture(scope="module")
@@ -76,5 +76,6 @@ def test_an_empty_table_mixes_to_nothing(spark):
 
 def test_the_sample_corpus_keeps_its_size(spark, data_dir):
     rows = plans.source_mix(spark, data_dir).toPandas()
-    assert dict(zip(rows.doc_id, rows["size"])) == {r["doc_id"]: len(words_of(r["text"])) for r in sample_table(data_dir)}
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in sample_table(data_dir)}
+    assert dict(zip(rows.doc_id, rows["size"])) == sizes
     assert rows.taken.sum() == pytest.approx(rows["size"].sum(), rel=0.01)

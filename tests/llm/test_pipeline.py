@@ -14,7 +14,7 @@ from tests.llm.texts import documents, edited, prose
 ITEM = prose(77, 30, 10**6)
 CLEAN = [(key, prose(key, 80 + key), "xx", "aab"[key % 3]) for key in range(60)]
 ODD = [(60, prose(60, 30_000), None, None), CLEAN[5], (None, prose(61, 90), "xx", "a")]
-UNREADABLE = [(70, None, "xx", "a"), (71, "", None, None), (72, "Это текст на совсем другом языке, которого нет", None, "a")]
+UNREADABLE = [(70, None, "xx", "a"), (71, "", None, None), (72, "Это текст на совсем другом языке", None, "a")]
 COPIES = [(80, CLEAN[1][1].upper(), "xx", "a"), (81, edited(CLEAN[2][1], 1, 1), "xx", "b")]
 LEAK = [(90, f"{prose(90, 70)} {ITEM} {prose(91, 20)}", "xx", "a")]
 

@@ -28,7 +28,7 @@ def plain_statistics(text):
 def test_statistics_equal_plain_counting(spark):
     chance = random.Random(4)
     noise = ["".join(chance.choices("aA é# \n\r", k=chance.randrange(300))) for _ in range(300)]
-    texts = [*AWKWARD_TEXTS, *noise, "a a a a a a", "a b c d e", "a b c d e", "x\n \n \nx\nx \nx", prose(1, 100_000, 20)]
+    texts = [*AWKWARD_TEXTS, *noise, "a a a a a a", *["a b c d e"] * 2, "x\n \n \nx\nx \nx", prose(1, 100_000, 20)]
     counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     found = quality.rule_statistics(documents(spark, enumerate(texts))).select("doc_id", *counted)
     assert_rows(found, [(key, *plain_statistics(text)) for key, text in enumerate(texts)])

@@ -28,8 +28,8 @@ def tokenizer_file(name=plans.TOKENIZER_FILE):
 
 
 def plain_ids(texts, name=plans.TOKENIZER_FILE):
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def ragged(rows):
@@ -55,7 +55,7 @@ def test_the_encoder_equals_the_library_even_as_its_table_overflows(monkeypatch,
     monkeypatch.setattr(tokenizing, "_CACHED_IDS", 900)
     tricky = ["It's 'sad  I'LL x<|endoftext|>y <|startoftext|>", "e ́é ΟΔΟΣ Σ İ a\x85b\x1cc", ""]
     encoder = tokenizing.Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    for texts in [*([prose(seed, 200), *tricky] for seed in range(5)), [prose(9, 3000)], [""]]:
+    for texts in [*([prose(seed, 200), *tricky] for seed in range(5)), [prose(9, 3000)], [""], ["a \x01 b\x01c"]]:
         assert [row.tolist() for row in encoder.encode(pa.array(texts))] == plain_ids(texts, name)
 
 

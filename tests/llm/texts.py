@@ -12,7 +12,7 @@ from tests.builders import frame
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = ("score", "label", "count", "size", "copies", "shard", "key", "spans", "start", "document", "content", "a.b")
-AWKWARD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "One", "a\x00b \xa0 É é 語 😀", "x" * 70_000, "Tab\tand\r\nLINE feeds  here\n"]
+AWKWARD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "One", "a\x00b \xa0 É é 語 😀", "x" * 70_000, "Tab\t\r\nLINE  feed\n"]
 
 
 def documents(spark, rows, clashing=True):
