@@ -2,11 +2,15 @@
 
 As Spark rows, such records would be many times the size of the texts. Tasks therefore send them as compressed blocks
 of integer columns, one block per destination shard, and Spark shuffles, sorts and stores the blocks.
+
+A larger corpus has more shards, which would leave a block only a few records. Beyond ``_FAN_OUT`` shards, records
+therefore travel through relays that each serve a range of shards: one more shuffle for every such factor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -14,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +30,13 @@ SENDER_CHUNK_BYTES = 1 << 22
 
 _LAYOUT = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "data": pa.binary()})
 _MIN_SHARDS = 128
+_FAN_OUT = 1024
 _MAX_BLOCK_RECORDS = 1 << 16
+_RELAYED_BYTES = 1 << 25
 
 
 class Block(NamedTuple):
-    """Records of one ``kind`` that belong to one shard."""
+    """Records of one ``kind`` for one shard. For a relay, the kind is inverted and the shards are a column."""
 
     shard: int
     kind: int
@@ -46,6 +53,9 @@ class Block(NamedTuple):
         return columns
 
 
+Reducer = Callable[[int, Iterator[Block]], Batches]
+
+
 def shard_count(records: int, records_per_shard: int) -> int:
     """Enough shards for each to fit in a task's memory, and for a small input to be spread too."""
     return max(_MIN_SHARDS, records // records_per_shard)
@@ -57,7 +67,7 @@ def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
 
 
 def to_blocks(kind: int, shards: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Address records to their shards, keeping their order. They pack best if sorted by the first column."""
+    """Address records straight to their shards, in order. They pack best if sorted by the first column."""
     shards = np.broadcast_to(shards, len(columns[0]))
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     matrix = np.stack(columns, dtype=np.int64)
@@ -70,14 +80,27 @@ def to_blocks(kind: int, shards: np.ndarray | int, *columns: np.ndarray) -> pa.R
     return pa.RecordBatch.from_pylist(blocks, _LAYOUT)
 
 
-def per_shard(blocks: DataFrame, reduce: Callable[[int, Iterator[Block]], Batches], schema: str) -> DataFrame:
-    """Shuffle the blocks and stream those of each shard, ordered by kind, through ``reduce``."""
+def send(n_shards: int, kind: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Address records that may be bound for any of ``n_shards`` shards, through relays if these are many."""
+    return _routed(_hops(n_shards), kind, shards, *columns)
 
-    def by_shard(batches: Batches) -> Batches:
-        for shard, own in groupby(_blocks_in(batches), attrgetter("shard")):
-            yield from reduce(shard, own)
 
-    return map_batches(blocks.repartition("shard").sortWithinPartitions("shard", "kind"), by_shard, schema)
+def multicast(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """Repeat each block for ``copies`` shards from its own on. Many copies are made in steps, by ever more tasks."""
+    for hops in reversed(range(_hops(n_shards) + 1)):
+        parts = blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_FAN_OUT**hops))))
+        shard = ((F.col("shard") + F.col("offset")) % n_shards).cast("int")
+        copies = F.least(F.col("copies") - F.col("offset"), F.lit(_FAN_OUT**hops))
+        blocks = parts.withColumns({"shard": shard, "copies": copies})
+        blocks = blocks.repartition("shard") if hops else blocks
+    return blocks.drop("offset", "copies")
+
+
+def per_shard(blocks: DataFrame, n_shards: int, reduce: Reducer, schema: str) -> DataFrame:
+    """Shuffle blocks for shards below ``n_shards``, and stream those of each, ordered by kind, through ``reduce``."""
+    for hops_left in reversed(range(_hops(n_shards))):
+        blocks = _shuffled(blocks, partial(_relay, hops_left), BLOCKS)
+    return _shuffled(blocks, reduce, schema)
 
 
 def by_kind(blocks: Iterable[Block]) -> Iterator[tuple[int, Iterator[Block]]]:
@@ -99,6 +122,50 @@ def to_rows(blocks: DataFrame, kind: int, *names: str) -> DataFrame:
     return map_batches(blocks.where(F.col("kind") == kind), unpack, ", ".join(f"`{name}` long" for name in names))
 
 
+def _hops(n_shards: int) -> int:
+    """How many relays a record passes."""
+    return 0 if n_shards <= _FAN_OUT else 1 + _hops(-(-n_shards // _FAN_OUT))
+
+
+def _routed(hops: int, kind: int, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    if not hops:
+        return to_blocks(kind, shards, *columns)
+    served = _FAN_OUT**hops
+    # Of the relays for a range of shards each task uses one, and a second attempt of the task uses the same.
+    relay = shard_of(np.array([TaskContext.get().partitionId()]), served)
+    return to_blocks(~kind, shards - shards % served + relay, *columns, shards)
+
+
+def _shuffled(blocks: DataFrame, reduce: Reducer, schema: str) -> DataFrame:
+    def by_shard(batches: Batches) -> Batches:
+        for shard, own in groupby(_blocks_in(batches), attrgetter("shard")):
+            yield from reduce(shard, own)
+
+    return map_batches(blocks.repartition("shard").sortWithinPartitions("shard", "kind"), by_shard, schema)
+
+
+def _relay(hops_left: int, _: int, received: Iterator[Block]) -> Batches:
+    """Pool the records of many senders and address them anew. Blocks that are at their shard already stay there."""
+    for kind, parts in by_kind(received):
+        for pool in _pools(parts):
+            if kind >= 0:
+                yield pa.RecordBatch.from_pylist([block._asdict() for block in pool], _LAYOUT)
+            else:
+                *columns, shards = joined(pool)
+                yield _routed(hops_left, ~kind, shards, *columns)
+
+
+def _pools(blocks: Iterator[Block]) -> Iterator[list[Block]]:
+    pool, size = [], 0
+    for block in blocks:
+        if size >= _RELAYED_BYTES:
+            yield pool
+            pool, size = [], 0
+        pool.append(block)
+        size += zstandard.frame_content_size(block.data[1:])
+    yield pool
+
+
 def _blocks_in(batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for shard, kind, data in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["data"]):

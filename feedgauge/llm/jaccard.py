@@ -23,7 +23,7 @@ from feedgauge.graph.edges import relabelled, undirected
 from feedgauge.llm import blocks
 from feedgauge.llm.arrays import Ragged, ranges, runs, scramble, tally
 from feedgauge.llm.batches import Batches, map_texts
-from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, shard_of, to_blocks
+from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, send, shard_of, to_blocks
 from feedgauge.llm.corpus import most_frequent, one_per_id, stored
 from feedgauge.llm.words import SHINGLE_WORDS, folded_words, shingles
 from feedgauge.relational.ranking import top_per_group
@@ -156,12 +156,12 @@ def _shared_shingles(docs: DataFrame, threshold: Fraction, width: int, shingles_
             sets, ids = _shingle_sets(chunk, width), chunk["doc_id"].to_numpy()
             found, owners = sets.values, np.repeat(ids, sets.sizes)
             digest = sets.sums(found), sets.sums(scramble(found))
-            yield to_blocks(_PROFILE, shard_of(ids, n_shards), ids, sets.sizes, *digest)
+            yield send(n_shards, _PROFILE, shard_of(ids, n_shards), ids, sets.sizes, *digest)
             places = common.value.index.get_indexer(found)
             known = places >= 0
             counts = common.value.to_numpy()[places[known]]
-            yield to_blocks(_SHARED, shard_of(owners[known], n_shards), owners[known], counts, found[known])
-            yield to_blocks(_POSTING, shard_of(found[~known], n_shards), owners[~known], found[~known])
+            yield send(n_shards, _SHARED, shard_of(owners[known], n_shards), owners[known], counts, found[known])
+            yield send(n_shards, _POSTING, shard_of(found[~known], n_shards), owners[~known], found[~known])
 
     def keep_shared(shard: int, received: Iterator[Block]) -> Batches:
         for kind, parts in blocks.by_kind(received):
@@ -173,14 +173,14 @@ def _shared_shingles(docs: DataFrame, threshold: Fraction, width: int, shingles_
             sizes, counts = runs(found[order]).sizes, np.empty_like(found)
             counts[order] = np.repeat(sizes, sizes)
             owners, counts, found = (column[counts > 1] for column in (owners, counts, found))
-            yield to_blocks(_SHARED, shard_of(owners, n_shards), owners, counts, found)
+            yield send(n_shards, _SHARED, shard_of(owners, n_shards), owners, counts, found)
 
     def assemble(_: int, received: Iterator[Block]) -> Batches:
         records = {kind: blocks.joined(parts) for kind, parts in blocks.by_kind(received)}
         yield _ordered_sets(records[_PROFILE], records.get(_SHARED, np.zeros((3, 0), np.int64)), threshold)
 
-    counted = blocks.per_shard(map_texts(docs, post, BLOCKS, SENDER_CHUNK_BYTES), keep_shared, BLOCKS)
-    return blocks.per_shard(counted, assemble, _SETS)
+    counted = blocks.per_shard(map_texts(docs, post, BLOCKS, SENDER_CHUNK_BYTES), n_shards, keep_shared, BLOCKS)
+    return blocks.per_shard(counted, n_shards, assemble, _SETS)
 
 
 def _ordered_sets(profiles: np.ndarray, postings: np.ndarray, threshold: Fraction) -> pa.RecordBatch:

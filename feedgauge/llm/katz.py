@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from feedgauge.llm import blocks
 from feedgauge.llm.arrays import Ragged, full_tally, look_up, partial_tallies, ranges, runs, tally
 from feedgauge.llm.batches import Batches, map_texts
-from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, shard_of, to_blocks
+from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, send, shard_of, to_blocks
 from feedgauge.llm.corpus import count_spectrum, most_frequent, one_per_id, stored
 from feedgauge.llm.words import folded_words
+from feedgauge.relational.skew import broadcast_if_small
 from feedgauge.scratch import release
 
 START, RARE, _FIRST_WORD = 0, 1, 2
@@ -117,13 +118,16 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables of word counts and of n-grams with their backoff weights, and what is needed to read them."""
+    """The stored tables of word counts and of n-grams with their backoff weights, and what is needed to read them.
+
+    Replica ``i`` serves as shard ``n_shards + i`` and is a copy of shard ``replicated[i]``.
+    """
 
     word_counts: DataFrame
     ngrams: DataFrame
     lexicon: Broadcast[Lexicon]
     discounts: dict[int, np.ndarray]
-    replicas: dict[int, int]
+    replicated: np.ndarray
 
 
 def train_katz(
@@ -147,10 +151,10 @@ def train_katz(
     counts = stored(_count_ngrams(texts, lexicon), "ngram-counts")
     summary = stored(blocks.to_rows(counts, _SUMMARY, "shard", "order", "count", "ngrams", "tokens"), "ngram-summary")
     discounts = {own: _discounts_of(summary.where(F.col("order") == own)) for own in range(2, order + 1)}
-    replicas = _replicas(summary.where(F.col("order") == order), _BUSY_SHARD * (unigrams.tokens // n_shards + 1))
+    replicated = _busy_shards(summary.where(F.col("order") == order), _BUSY_SHARD * (unigrams.tokens // n_shards + 1))
     ngrams = stored(_with_backoff_weights(counts, lexicon, discounts), "ngrams")
     release(counts, summary)
-    return KatzModel(word_counts, ngrams, lexicon, discounts, replicas)
+    return KatzModel(word_counts, ngrams, lexicon, discounts, replicated)
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -282,7 +286,7 @@ def _merged_counts(parts: Iterator[Block]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(texts: DataFrame, shared: Broadcast[Lexicon]) -> DataFrame:
-    """Blocks of n-grams with their counts, the bigrams of a split word in each of its shards, and a summary of them."""
+    """Blocks of n-grams with their counts, and a summary. A split word's bigrams need ``copies`` for all its shards."""
 
     def count(chunks: Batches) -> Batches:
         lexicon = shared.value
@@ -290,24 +294,26 @@ def _count_ngrams(texts: DataFrame, shared: Broadcast[Lexicon]) -> DataFrame:
             occurrences = lexicon.ngrams(chunk["text"]).values
             for order in range(lexicon.order, 1, -1):
                 keys, counts = tally(occurrences)
-                yield to_blocks(order, lexicon.shards(keys, order), *_fields(keys, order), counts)
+                yield send(lexicon.n_shards, order, lexicon.shards(keys, order), *_fields(keys, order), counts)
                 occurrences = _shortened(occurrences)
 
     def add_up(shard: int, received: Iterator[Block]) -> Batches:
+        def own_blocks(copies: int, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
+            batch = to_blocks(kind, shard, *columns)
+            return batch.append_column("copies", pa.array([copies] * len(batch), pa.int64()))
+
         lexicon = shared.value
         for order, parts in blocks.by_kind(received):
             keys, counts = _merged_counts(parts)
             classes = counts.clip(max=MAX_DISCOUNTED + 2)
             ngrams, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
-            yield to_blocks(_SUMMARY, shard, *np.broadcast_arrays(shard, order, np.arange(len(ngrams)), ngrams, tokens))
-            if order > 2:
-                yield to_blocks(order, shard, *_fields(keys, order), counts)
-            else:
-                copies = ranges(shard, lexicon.splits[keys >> _ID_BITS])
-                keys, counts = np.repeat([keys, counts], copies.sizes, axis=1)
-                yield to_blocks(order, copies.values % lexicon.n_shards, *_fields(keys, order), counts)
+            yield own_blocks(1, _SUMMARY, *np.broadcast_arrays(shard, order, np.arange(len(ngrams)), ngrams, tokens))
+            splits = lexicon.splits[keys >> _ID_BITS] if order == 2 else np.ones(len(keys), np.int64)
+            for copies in tally(splits)[0]:
+                yield own_blocks(copies, order, *_fields(keys[splits == copies], order), counts[splits == copies])
 
-    return blocks.per_shard(map_texts(texts, count, BLOCKS, SENDER_CHUNK_BYTES), add_up, BLOCKS)
+    sent = map_texts(texts, count, BLOCKS, SENDER_CHUNK_BYTES)
+    return blocks.per_shard(sent, shared.value.n_shards, add_up, f"{BLOCKS}, copies long")
 
 
 def _discounts_of(summary: DataFrame) -> np.ndarray:
@@ -315,10 +321,11 @@ def _discounts_of(summary: DataFrame) -> np.ndarray:
     return good_turing_discounts(spectrum["count"].to_numpy(), spectrum["ngrams"].to_numpy())
 
 
-def _replicas(summary: DataFrame, tokens_per_replica: int) -> dict[int, int]:
-    """How many copies each of the few shards needs that one hot context keeps busy."""
-    needs = summary.groupBy("shard").agg(F.ceil(F.sum("tokens") / tokens_per_replica).alias("replicas"))
-    return dict(needs.where(F.col("replicas") > 1).collect())
+def _busy_shards(summary: DataFrame, tokens_per_replica: int) -> np.ndarray:
+    """The few shards that a hot context keeps busy, in order, each once for every replica that it needs."""
+    needs = summary.groupBy("shard").agg(F.floor(F.sum("tokens") / tokens_per_replica).alias("replicas"))
+    busy = needs.where(F.col("replicas") > 0).toArrow().sort_by("shard")
+    return np.repeat(busy["shard"].to_numpy(), busy["replicas"].to_numpy())
 
 
 def _with_backoff_weights(counts: DataFrame, shared: Broadcast[Lexicon], discounts: dict[int, np.ndarray]) -> DataFrame:
@@ -336,23 +343,26 @@ def _with_backoff_weights(counts: DataFrame, shared: Broadcast[Lexicon], discoun
             yield to_blocks(order, shard, *_fields(keys, order), totals, carried)
             shorter_keys, shorter = keys, level.probabilities
 
-    return blocks.per_shard(counts.where(F.col("kind") != _SUMMARY), normalize, BLOCKS)
+    placed = blocks.multicast(counts.where(F.col("kind") != _SUMMARY), shared.value.n_shards)
+    return blocks.per_shard(placed, shared.value.n_shards, normalize, BLOCKS)
 
 
 def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Per document, the ``score`` of its ids: each token goes to its shard, and the shards' sums are added."""
-    shared, discounts, busy, n_shards = model.lexicon, model.discounts, model.replicas, model.lexicon.value.n_shards
+    shared, discounts, replicated = model.lexicon, model.discounts, model.replicated
+    n_shards = shared.value.n_shards
 
-    def send(chunks: Batches) -> Batches:
-        lexicon, replicas = shared.value, np.ones(n_shards, np.int64)
-        replicas[list(busy)] = list(busy.values())
+    def ask(chunks: Batches) -> Batches:
+        lexicon = shared.value
         for chunk in chunks:
             ngrams = lexicon.ngrams(chunk["text"])
             places = np.argsort(ngrams.values)
             keys, doc_ids = ngrams.values[places], np.repeat(chunk["doc_id"].to_numpy(), ngrams.sizes)[places]
             shards = lexicon.shards(keys, lexicon.order)
-            shards += n_shards * shard_of(doc_ids, replicas[shards])
-            yield to_blocks(_TOKENS, shards, *_fields(keys, lexicon.order), doc_ids)
+            first, end = (np.searchsorted(replicated, shards, side) for side in ("left", "right"))
+            replica = first + shard_of(doc_ids, end - first + 1)
+            shards = np.where(replica < end, n_shards + replica, shards)
+            yield send(n_shards + len(replicated), _TOKENS, shards, *_fields(keys, lexicon.order), doc_ids)
 
     def evaluate(_: int, received: Iterator[Block]) -> Batches:
         shard, order = _Shard(shared.value), shared.value.order
@@ -363,19 +373,23 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
             asked = map(Block.columns, parts)
             sums = (tally(doc_ids, shard.log_probabilities(_key(fields), order)) for *fields, doc_ids in asked)
             for doc_ids, units in partial_tallies(sums):
-                yield to_blocks(_SUMS, shard_of(doc_ids, n_shards), doc_ids, units)
+                yield send(n_shards, _SUMS, shard_of(doc_ids, n_shards), doc_ids, units)
 
     def add_up(_: int, received: Iterator[Block]) -> Batches:
         doc_ids, units = full_tally(map(Block.columns, received))
         yield pa.record_batch({"doc_id": doc_ids, "score": units * _LOG_UNIT})
 
-    replica_counts = F.create_map(*(F.lit(value) for item in busy.items() for value in item)).cast("map<int,int>")
-    replica = F.explode(F.sequence(F.lit(0), F.coalesce(replica_counts[F.col("shard")], F.lit(1)) - 1))
-    copies = model.ngrams.withColumn("replica", replica)
-    served = copies.select((F.col("shard") + n_shards * F.col("replica")).alias("shard"), "kind", "data")
-    tokens = map_texts(docs, send, BLOCKS, SENDER_CHUNK_BYTES)
-    sums = blocks.per_shard(served.unionByName(tokens), evaluate, BLOCKS)
-    return blocks.per_shard(sums, add_up, "doc_id long, score double")
+    tokens = map_texts(docs, ask, BLOCKS, SENDER_CHUNK_BYTES)
+    sums = blocks.per_shard(_with_replicas(model).unionByName(tokens), n_shards + len(replicated), evaluate, BLOCKS)
+    return blocks.per_shard(sums, n_shards, add_up, "doc_id long, score double")
+
+
+def _with_replicas(model: KatzModel) -> DataFrame:
+    if not len(model.replicated):
+        return model.ngrams
+    replicas = model.lexicon.value.n_shards + np.arange(len(model.replicated), dtype=np.int32)
+    origins = model.ngrams.sparkSession.createDataFrame(pa.table({"shard": model.replicated, "replica": replicas}))
+    return model.ngrams.union(model.ngrams.join(broadcast_if_small(origins), "shard").select("replica", "kind", "data"))
 
 
 def _word_scores(docs: DataFrame, model: KatzModel) -> DataFrame:

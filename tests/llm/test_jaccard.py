@@ -38,7 +38,7 @@ def test_chains_borderline_pairs_and_odd_rows(spark):
     texts = [*AWKWARD_TEXTS * 2, *chain, *at_threshold, *below_it, *loose_group, *short, long, edited(long, 1, 500)]
     keyed = dict(zip(random.Random(1).sample(range(-(2**61), 2**61), len(texts)), texts))
     repeats = [*list(keyed.items())[20:25], (max(keyed, key=lambda key: keyed[key] or ""), base), (None, base)]
-    index = jaccard.index_shingles(documents(spark, [*keyed.items(), *repeats]), shingles_per_shard=300)
+    index = jaccard.index_shingles(documents(spark, [*keyed.items(), *repeats]), shingles_per_shard=60)
     pairs, groups = brute_force(keyed)
     assert_rows(jaccard.near_duplicate_groups(index), groups)
     assert_rows(jaccard.similar_pairs(index), pairs)

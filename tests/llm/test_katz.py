@@ -75,14 +75,14 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert (counts * items * (1 - discounts.take(counts, mode="clip"))).sum() == pytest.approx(1000)
 
 
-@pytest.mark.parametrize(("order", "min_count", "tokens_per_shard"), [(3, 2, 10**6), (2, 9, 40)])
+@pytest.mark.parametrize(("order", "min_count", "tokens_per_shard"), [(3, 2, 12), (2, 9, 10**6)])
 def test_scores_equal_the_plain_model(spark, order, min_count, tokens_per_shard):
     training = [*(prose(seed, 150) for seed in range(60)), *AWKWARD_TEXTS, "hot pair " * 3000, *[prose(1, 150)] * 3]
     scored = [*training[50:], prose(100, 20_000), "never seen before", "hot hot pair pair"]
     plain = PlainKatz(training, order, min_count)
     model = katz.train_katz(documents(spark, enumerate(training)), order, len(plain.lexicon), tokens_per_shard)
     found = katz.score_documents(documents(spark, [*enumerate(scored), (0, ""), (None, "no id")]), model)
-    assert model.replicas
+    assert len(model.replicated)
     assert_rows(found, [plain.row(*row) for row in enumerate(scored)], tolerance=1e-3)
     for context in [*list(plain.followers)[:40], ("hot", "pair")[1 - order :]]:
         assert sum(plain.probability(context, word) for word in [*plain.lexicon, RARE]) == pytest.approx(1)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgauge.llm import blocks
+from feedgauge.llm.batches import map_batches
 from feedgauge.llm.corpus import binary_labels, most_frequent, one_per_id, sample_per_class
 from feedgauge.llm.words import bare_words, folded_words, shingles
 from tests.builders import frame
@@ -46,6 +47,21 @@ def test_blocks_return_every_record_to_its_shard_in_order(records):
     assert unpacked == sorted(records, key=lambda record: record[0])
 
 
+def test_records_for_millions_of_shards_travel_in_few_blocks_and_all_arrive(spark):
+    def send(batches):
+        return (blocks.send(3_000_000, 3, batch["id"].to_numpy() * 997, batch["id"].to_numpy()) for batch in batches)
+
+    def receive(shard, received):
+        for kind, parts in blocks.by_kind(received):
+            (values,) = blocks.joined(parts)
+            yield pa.record_batch([np.full(len(values), shard), np.full(len(values), kind), values], [*"abc"])
+
+    sent = map_batches(spark.range(3000, numPartitions=2), send, blocks.BLOCKS)
+    assert sent.count() <= 4
+    arrived = blocks.per_shard(sent, 3_000_000, receive, "a long, b long, c long")
+    assert_rows(arrived, [(value * 997, 3, value) for value in range(3000)])
+
+
 def test_one_row_stands_for_each_id(spark):
     rows = [(1, "a", "x"), (1, "b", "en"), (1, None, "y"), (2, None), (2, None), (None, "c"), (3, "d")]
     docs = one_per_id(documents(spark, rows))
