@@ -110,7 +110,8 @@ def match_children(element: Element, term: Term) -> list[Term]:
     """The part of ``term`` that each child matches. A child that it does not cover gets a wrapper of its own."""
     members, keys = list(_members(term.parts)), [key_of(child) for child in element.children]
     by_key = {member.key: member for member in members}
-    by_label = {member.label: member for member in members if member.key not in keys}
+    unclaimed = by_key.keys() - keys
+    by_label = {member.label: member for member in members if member.key in unclaimed}
     matched = [by_key.get(key) or by_label.get(child.label) for key, child in zip(keys, element.children)]
     if len(by_key) < len(members):
         for place, child, size in SequenceMatcher(None, [m.key for m in members], keys, False).get_matching_blocks():
