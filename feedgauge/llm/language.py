@@ -29,6 +29,8 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LENGTH_BANDS = _FEATURE_BITS + 1
 _LOW_QUANTILE = 0.05
 _MIN_GAIN = 1e-6
+# Shares are counted in whole units, so that their sums do not depend on the order of the additions.
+_SHARE_UNITS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,10 @@ def fit_language_model(
     95% of the language's texts of similar length reach. More than ``MAX_CENTROIDS`` (256 kB each) are refused.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() * centroids_per_language > MAX_CENTROIDS:
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_CENTROIDS + 1))
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"Too many languages for {centroids_per_language} centroids each; {MAX_CENTROIDS} fit in all")
-    idf = _inverse_document_frequencies(labelled)
+    idf = _inverse_document_frequencies(labelled, sizes)
     sample = sample_per_class(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", sample_per_language)
     languages, centroids = _fit_centroids(sample, idf, centroids_per_language)
     model = LanguageModel(idf, centroids, languages, np.zeros((len(languages), _LENGTH_BANDS)))
@@ -116,17 +119,21 @@ def _similarities(features: Ragged, weights: Ragged, centroids: np.ndarray) -> n
     return np.array([row @ centroids.take(own, axis=0) for own, row in zip(features, weights)], np.float64)
 
 
-def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Every language counts alike. Otherwise the n-grams of the largest would weigh least, and lose it mixed texts."""
+
     def count(chunks: Batches) -> Batches:
-        documents = np.zeros(_FEATURES, np.int64)
+        units = np.zeros(_FEATURES)
         for chunk in chunks:
-            documents += np.bincount(_ngram_counts(chunk["text"])[0].values, minlength=_FEATURES)
-        yield pa.record_batch({"feature": np.flatnonzero(documents), "documents": documents[documents > 0]})
-
-    partial = map_texts(labelled.select("text"), count, "feature long, documents long")
-    totals = partial.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
-    frequencies = np.bincount(totals["feature"].to_numpy(), totals["documents"].to_numpy(), _FEATURES)
-    return (1 + np.log((1 + labelled.count()) / (1 + frequencies))).astype(np.float32)
+            features, _ = _ngram_counts(chunk["text"])
+            per_document = [_SHARE_UNITS // sizes[lang] for lang in chunk["lang"].to_pylist()]
+            units += np.bincount(features.values, np.repeat(per_document, features.sizes), _FEATURES)
+        yield pa.record_batch({"feature": np.flatnonzero(units), "units": units[units > 0]})
+
+    totals = map_texts(labelled, count, "feature long, units double").groupBy("feature").sum("units").toArrow()
+    units = np.bincount(*(column.to_numpy() for column in totals.columns), _FEATURES)
+    shares, documents = units / _SHARE_UNITS / max(len(sizes), 1), sum(sizes.values())
+    return (1 + np.log((1 + documents) / (1 + documents * shares))).astype(np.float32)
 
 
 def _fit_centroids(sample: DataFrame, idf: np.ndarray, per_language: int) -> tuple[np.ndarray, np.ndarray]:

@@ -44,6 +44,12 @@ def test_the_whole_text_decides(model, data_dir):
     assert model.classify(pa.array([english[:5000] + german[:60_000] * 9]))["lang_pred"].tolist() == ["de"]
 
 
+def test_a_mixed_text_gets_its_main_language_even_if_that_is_the_commonest(model, data_dir):
+    english, french = (" ".join(r["text"] for r in sample_table(data_dir) if r["lang"] == x) for x in ("en", "fr"))
+    mixed = [english[:28_000] + french[:22_000], english[:22_000] + french[:28_000]]
+    assert model.classify(pa.array(mixed))["lang_pred"].tolist() == ["en", "fr"]
+
+
 def test_odd_rows_and_ties(spark):
     blank = [(3, None, "xx"), (4, "", "xx"), (5, "12 + 3!", None)]
     docs = documents(spark, [(1, "same", "bb"), (1, "same", "bb"), (None, "SAME", "aa"), (2, "same", None), *blank])
