@@ -22,6 +22,8 @@ _GIVEN_NAMES = """
     Pedro Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 _GIVEN = rf"(?:{'|'.join(_GIVEN_NAMES)})\b"
+# How the access keys of well-known services begin.
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk[_-]|xox[abps]-"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?)", r"(?: ?[\[(]dot[\])] ?| dot )"
@@ -98,7 +100,11 @@ CANDIDATE_FINDERS = (
         rf"\b(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?!Dear )(?:(?={_GIVEN})|(?!\w++ {_GIVEN}))"
         rf"{_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b",
     ),
-    _finder("secret", "[0-9]", r"(?a)(?<![\w-])(?=[\w-]{8})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++"),
+    _finder(
+        "secret",
+        f"[0-9]|{_KEY_PREFIXES}",
+        rf"(?a)(?<![\w-])(?=[\w-]{{8}})(?=[A-Za-z_-]*+[0-9]|{_KEY_PREFIXES})(?=[0-9_-]*+[A-Za-z])[\w-]++",
+    ),
 )
 
 
@@ -125,7 +131,7 @@ _KNOWN_PARTS = _by_kind(
     email=r"(?i)\b(?:com|org|net|edu|gov|io|de|fr|es|uk)$",
     address=r"\b(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Place|Square|Way)\b",
     name=rf"^{_GIVEN}",
-    secret=r"^(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk[_-]|xox[abps]-)",
+    secret=rf"^(?:{_KEY_PREFIXES}).{{12}}",
 )
 # A gazetteer of words that make a capitalized phrase the name of a thing.
 _THINGS = regex.compile(
