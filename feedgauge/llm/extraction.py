@@ -6,9 +6,11 @@ article is the innermost element that holds most of that prose, together with th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import Batches, map_batches, map_texts
 from feedgauge.llm.markup import CONTAINERS, Element, parse_page
-from feedgauge.llm.wrappers import Term, key_of, match_children, wrapper_of
+from feedgauge.llm.wrappers import MIN_PAGES, Term, key_of, match_children, wrapper_of
 from feedgauge.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string"
@@ -27,6 +29,7 @@ _BROADCAST_BYTES = 1 << 25
 _MAX_LINK_SHARE = 0.7
 _MAX_LOOSE_SHARE = 0.1
 _ARTICLE_BONUS = 3
+_ARTICLE_HEADER = re.compile("(article|content|entry|post|story).?header", re.IGNORECASE)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -80,13 +83,12 @@ def main_text(page: Element, wrapper: Term) -> str:
     if region is None:
         return ""
     while (place := _dominant_child(region)) is not None:
-        lead += [block for child in region.children[:place] for block in child.blocks()]
+        lead += region.children[:place]
         region = region.children[place]
-    body = region.blocks()
-    headlines = [place for place, (_, headline) in enumerate(lead) if headline]
-    if headlines and not any(headline for _, headline in body):
-        body = lead[headlines[-1] :] + body
-    return "\n".join(text for text, _ in body)
+    body = _without_trailing_records(region)
+    if not any(part.has_headline for part in body):
+        body = _from_headline(lead) + body
+    return "\n".join(text for part in body for text in part.texts())
 
 
 def _host() -> Column:
@@ -126,25 +128,23 @@ class _Region:
 
     @property
     def kind(self) -> object:
-        """Equal for siblings that are entries of one list."""
-        return key_of(self.element) if self.is_record else id(self.term)
+        """Equal for siblings that are entries of one list. Without enough pages to tell, look-alikes count as such."""
+        return id(self.term) if self.term.seen >= MIN_PAGES else key_of(self.element)
 
     @property
     def is_record(self) -> bool:
         return self.element.name in CONTAINERS and any(child.children for child in self.children)
 
-    def blocks(self, headline: bool = False) -> list[tuple[str, bool]]:
-        """The texts within, each with whether it is a headline."""
-        if self.element.text:
-            return [(self.element.text, headline)]
-        return [block for child in self.children for block in child.blocks(headline or self.element.name == "h1")]
+    @property
+    def has_headline(self) -> bool:
+        return self.element.name == "h1" or any(child.has_headline for child in self.children)
 
+    def texts(self) -> list[str]:
+        return [self.element.text] if self.element.text else [text for child in self.children for text in child.texts()]
 
-def _content(element: Element, term: Term, page: Element, in_article: bool) -> _Region | None:
-    """An element without its furniture, template texts and link lists; None if nothing else is in it.
 
-    Paragraphs add up, but a list of records, such as comments or teasers, weighs as much as one of them.
-    """
+def _content(element: Element, term: Term, page: Element, in_article: bool) -> _Region | None:
+    """An element without its furniture, template texts and link lists; None if nothing else is in it."""
     in_article |= element.name in ("article", "main")
     children = []
     for child, own in zip(element.children, match_children(element, term)):
@@ -155,19 +155,25 @@ def _content(element: Element, term: Term, page: Element, in_article: bool) -> _
             children.append(region)
     if not children:
         return None
-    weights: dict[object, float] = {}
-    for child in children:
-        usual_count = 1 if child.is_record else max(child.term.seen / term.seen, 1)
-        weights[child.kind] = max(weights.get(child.kind, 0), child.weight * usual_count)
     declared = element.name in ("article", "main") or any(child.element.name == "h1" for child in children)
-    return _Region(element, term, children, sum(weights.values()) * (_ARTICLE_BONUS if declared else 1))
+    return _Region(element, term, children, _usual_weight(children, term) * (_ARTICLE_BONUS if declared else 1))
+
+
+def _usual_weight(parts: list[_Region], parent: Term) -> float:
+    """Paragraphs count as often as the host usually has them, but a list of records, such as comments, as one."""
+    weights: dict[object, float] = {}
+    for part in parts:
+        usual_count = 1 if part.is_record else max(part.term.seen / parent.seen, 1)
+        weights[part.kind] = max(weights.get(part.kind, 0), part.weight * usual_count)
+    return sum(weights.values())
 
 
 def _is_furniture(element: Element, page: Element, in_article: bool) -> bool:
     """A name is not believed if the element has the headline and either heads the article or holds most of the page."""
     if not (element.furniture and _has_headline(element)):
         return element.furniture
-    return not in_article and 2 * _prose_chars(element) <= _prose_chars(page)
+    heads_article = in_article and "header" in element.label.lower() or _ARTICLE_HEADER.search(element.label)
+    return not heads_article and 2 * _prose_chars(element) <= _prose_chars(page)
 
 
 def _has_headline(element: Element) -> bool:
@@ -185,8 +191,31 @@ def _dominant_child(region: _Region) -> int | None:
     weights = [child.weight for child in region.children]
     place = weights.index(max(weights))
     best = region.children[place]
-    loose = sum(child.weight for child in region.children if child.element.name not in {*CONTAINERS, "h1"})
+    loose = sum(part.weight for part in _loose_parts(region))
     alone = sum(child.kind == best.kind for child in region.children) == 1
     dominant = 2 * best.weight > sum(weights) and loose <= _MAX_LOOSE_SHARE * sum(weights)
     can_descend = region.element.name != "article" and best.element.name in CONTAINERS
     return place if can_descend and alone and dominant else None
+
+
+def _loose_parts(region: _Region) -> list[_Region]:
+    """The prose that is neither a title nor inside a further container."""
+    return [part for part in region.children if part.element.name not in {*CONTAINERS, "h1", "h2"}]
+
+
+def _from_headline(lead: list[_Region]) -> list[_Region]:
+    """What leads up to the article from its last headline on, or failing that from its last subheading."""
+    starts = [place for place, part in enumerate(lead) if part.has_headline]
+    starts = starts or [place for place, part in enumerate(lead) if part.element.name == "h2"]
+    return lead[starts[-1] :] if starts else []
+
+
+def _without_trailing_records(region: _Region) -> list[_Region]:
+    """Boxes of repeated records that follow an article's own paragraphs are comments or teasers."""
+    own_prose = _usual_weight(_loose_parts(region), region.term)
+
+    def lists_records(box: _Region) -> bool:
+        entries = (child for child in box.children if child.element.name in ("div", "article"))
+        return box.weight < own_prose and any(entry.is_record and entry.term.repeated for entry in entries)
+
+    return list(dropwhile(lists_records, reversed(region.children)))[::-1]

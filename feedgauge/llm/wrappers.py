@@ -16,11 +16,12 @@ from zlib import crc32
 from feedgauge.llm.markup import CONTAINERS, TEXT, Element
 
 MAX_TERMS = 2000
+# Fewer pages than this may agree by chance.
+MIN_PAGES = 3
 
 _GROUP = "#group"
 _MAX_PERIOD = 8
 _LONG_LIST = 12
-_MIN_TEMPLATE_PAGES = 3
 
 
 @dataclass(slots=True)
@@ -53,7 +54,7 @@ class Term:
     @property
     def is_template(self) -> bool:
         """Whether this text stayed the same on several pages that are not all copies of one article."""
-        return self.literal is not None and self.witness is None and self.seen >= _MIN_TEMPLATE_PAGES
+        return self.literal is not None and self.witness is None and self.seen >= MIN_PAGES
 
     def absorb(self, other: Term) -> None:
         """Generalize this term so that it matches all that ``other`` does, which is used up."""

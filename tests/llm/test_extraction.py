@@ -24,6 +24,9 @@ LAYOUTS = {
         <div class=x4>Tell your friends about this story</div></div></div><div class=x5><p>{aside}</div>
         <div class=x6>{comments}</div>""",
     "nameless": "<div>{menu}</div><div>{aside}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div>©</div>",
+    "blog": """<div class=b1>{menu}</div><div class=b2><div class=post-header><h1>{title}</h1></div>{body}
+        <div class=b3>{comments}</div></div>""",
+    "plain": "<div><p>{aside}</div><div>{menu}</div><h2>{title}</h2><div>{body}</div><div><p>{aside}</div>",
     "tabular": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{aside}<tr><td>All rights reserved</table>",
 }
 
@@ -102,6 +105,7 @@ def test_odd_and_broken_pages(spark):
         "<nav>only a menu</nav><script>x = '<p>no</p>'</script><!-- <p>no -->": "",
         "just\n text &amp;lt; &#x1F600;&nbsp;1 < 2": "just text &lt; 😀 1 < 2",
         "<P title='a>b'>in<B>line</b><br>next<p hidden>no<p>cut <a href='": "inline\nnext\ncut",
+        "<div><div>short</div><div>a much longer paragraph</div></div>": "short\na much longer paragraph",
         "<div>" * 5000 + "deep": "deep",
         "<p>&#" + "9" * 5000 + ";": "�",
         "".join(f"<p>long {n}" for n in range(20_000)): "\n".join(f"long {n}" for n in range(20_000)),
