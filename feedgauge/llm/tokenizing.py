@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -9,10 +10,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from feedgauge.llm.arrays import Ragged, ranges
-from feedgauge.llm.words import utf8_bytes, word_spans
+from feedgauge.llm.words import Spans, utf8_bytes, word_spans
 
 _CACHE_SLOTS = 1 << 22
 _CACHED_IDS = 1 << 23
+_SEPARATOR = " \x01 "
+_WORDS_PER_LINE = 64
 # Words that tell whether a tokenizer looks across white space, or encodes it.
 _PROBE_WORDS = ("It", "'s", "a", "New", "York", "-", "test", ",", "12", "345", "é", "́x", "語", "言", "!", "!")
 
@@ -25,10 +28,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart = self._encode_words(list(_PROBE_WORDS)).values.tolist()
+        self._separator_ids = self._encode_whole([_SEPARATOR]).values
+        apart = self._encode_whole(list(_PROBE_WORDS)).values.tolist()
         together = self._encode_whole([gap.join(("", *_PROBE_WORDS, "")) for gap in (*" \t\n\v\f\r", "  ", "\n\n")])
         self._word_by_word = all(ids.tolist() == apart for ids in together)
         self._forget(_CACHED_IDS)
@@ -44,9 +50,7 @@ class Encoder:
         entries = self._slots.take(hashes % _CACHE_SLOTS)
         missing = np.flatnonzero((entries["hash"] != hashes) | (entries["start"] == 0))
         new_hashes, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        data, new = spans.data.tobytes(), missing[firsts]
-        words = [data[start:end].decode() for start, end in zip(spans.starts.values[new].tolist(), spans.ends[new].tolist())]
-        entries[missing] = self._remember(new_hashes, self._encode_words(words))[which]
+        entries[missing] = self._remember(new_hashes, self._encode_words(_spelled(spans, missing[firsts])))[which]
         places = ranges(entries["start"], entries["size"])
         return Ragged(self._ids.take(places.values), places.offsets[spans.starts.offsets])
 
@@ -65,13 +69,25 @@ class Encoder:
         return entries
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged.of_sizes(np.array(encoding.ids, np.uint32), sizes)
+        """The library is far quicker on lines than on single words, so these are joined and their ids cut apart."""
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        ids = self._encode_whole([_SEPARATOR.join([*words[at : at + _WORDS_PER_LINE], ""]) for at in starts]).values
+        between = np.isin(ids, self._separator_ids)
+        if between.sum() != len(words):
+            return self._encode_whole(words)
+        return Ragged(ids, np.append(0, np.flatnonzero(between))).where(~between)
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return Ragged.from_arrow(pa.array(ids, pa.list_(pa.uint32())))
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.from_arrow(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+
+
+def _spelled(spans: Spans, chosen: np.ndarray) -> list[str]:
+    """Some words as strings, taken with the byte after each, which becomes the space to split at."""
+    places = ranges(spans.starts.values[chosen], spans.ends[chosen] - spans.starts.values[chosen] + 1)
+    spelled = spans.data[places.values]
+    spelled[places.offsets[1:] - 1] = ord(" ")
+    return spelled.tobytes().decode().split(" ")[:-1]
 
 
 @lru_cache(maxsize=1)
