@@ -59,9 +59,9 @@ class Element:
     text: str = ""
     link_chars: int = 0
 
-    def texts(self) -> list[Element]:
-        """The texts within, in page order."""
-        return [self] if self.text else [text for child in self.children for text in child.texts()]
+    def longest_text(self) -> str:
+        """The longest text within that is not in furniture."""
+        return max([self.text, *(child.longest_text() for child in self.children if not child.furniture)], key=len)
 
 
 def parse_page(html: str) -> Element:

@@ -48,7 +48,8 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_copies: in
     if share < 0 or max_copies < 1:
         raise ValueError(f"share must not be negative and max_copies must be positive, got {share} and {max_copies}")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
-    sized = materialize(one_per_id(docs.select("doc_id", "text", "source")).select("doc_id", "source", size), "sizes")
+    needed = one_per_id(docs.select("doc_id", "text", F.col("source").cast("string")))
+    sized = materialize(needed.select("doc_id", "source", size), "sizes")
     sources = broadcast_if_small(materialize(_source_targets(sized, weight, share, max_copies), "targets"))
     placed = join_null_safe(sized, sources, ["source"])
     tilts = _solve_tilts(materialize(placed.groupBy("source_rank", "size").count(), "sizes"), sources, max_copies)

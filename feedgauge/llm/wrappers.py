@@ -92,7 +92,7 @@ class Term:
 
 def wrapper_of(page: Element) -> Term:
     """The wrapper of one page, or of a part of it."""
-    witness = crc32(max((block.text for block in page.texts()), key=len, default="").encode())
+    witness = crc32(page.longest_text().encode())
 
     def generalized(element: Element) -> Term:
         if element.text:

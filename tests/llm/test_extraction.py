@@ -111,7 +111,8 @@ def test_odd_and_broken_pages(spark):
         "".join(f"<p>long {n}" for n in range(20_000)): "\n".join(f"long {n}" for n in range(20_000)),
     }
     rows = [(key, f"http://site{key}.example", page) for key, page in enumerate(cases)]
-    copies = [(None, "http://copies.example", "<h1>Same</h1><p>on every page")] * 4
+    copy = "<h1>Same</h1><p>on every page<footer>while this longer footer counts to {}"
+    copies = [(None, "http://copies.example", copy.format(number // 2)) for number in range(4)]
     pages = frame(spark, rows + copies, PAGES).withColumns({name: F.lit(0) for name in ("text", "host", "wrapper")})
     assert_rows(texts_of(pages), [*enumerate(cases.values()), *[(None, "Same\non every page")] * 4])
 
