@@ -33,7 +33,7 @@ from feedgauge.scratch import materialize, release, supersede
 _BOUNDARIES = (0, 4, 8, 16, 32, 64)
 _MAX_COMMON_SHINGLES = 1_000_000
 _COMMON_IN_CHUNK = 4
-_PROBE_GROWTH = 16
+_FIRST_PROBES, _PROBE_GROWTH = 4, 15
 _SETS = "doc_id long, n_shingles long, digest array<long>, shared array<long>, scan_cost long"
 # Kinds of blocks: a set's size and digest, a shingle known to be in other sets too, and one yet to be counted.
 _PROFILE, _SHARED, _POSTING = range(3)
@@ -73,9 +73,12 @@ def index_shingles(
     docs = one_per_id(docs.select("doc_id", "text"))
     every_set = stored(_shared_shingles(docs, ratio, width, shingles_per_shard), "shingle-sets")
 
-    firsts = every_set.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
+    equal = every_set.where(F.col("n_shingles") > 0).groupBy("digest")
+    firsts = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    firsts = materialize(firsts, "copies")
+    placed = every_set.join(broadcast_if_small(firsts), "digest", "left")
     representative = F.coalesce("first", "doc_id").alias("representative")
-    members = materialize(every_set.join(firsts, "digest", "left").select("doc_id", "n_shingles", representative))
+    members = supersede(firsts, placed.select("doc_id", "n_shingles", representative), "members")
     copies = broadcast_if_small(members.where(F.col("doc_id") != F.col("representative")).select("doc_id"))
     sets = supersede(every_set, every_set.where(F.size("shared") > 0).join(copies, "doc_id", "left_anti"), "sets")
     return ShingleIndex(members, sets, ratio, _cheapest_boundary(sets, ratio) if boundary is None else boundary)
@@ -95,12 +98,12 @@ def near_duplicate_groups(index: ShingleIndex) -> DataFrame:
 
     A few members of each list at a time scan it for members of other components, and then leave it. A list is done
     once the rest belong to one component. Only pairs that are connected anyway are skipped, so the components are
-    exact, and a group of near copies of any size costs about one comparison per member.
+    exact, and a group of near copies of any size costs a few comparisons per member.
     """
-    lists = materialize(_open_lists(_list_entries(index)), "lists")
+    lists = _open_lists(_list_entries(index))
     links = index.members.select(F.col("doc_id").alias("low"), F.col("doc_id").alias("high")).limit(0)
     labels = links.toDF("node", "label")
-    probes_per_list = 1
+    probes_per_list = _FIRST_PROBES
     while not lists.isEmpty():
         # Small components go first, which leaves the large one; then typical sets, which link with the most.
         order = ["component_size", "unshared", "doc_id"]
@@ -109,10 +112,11 @@ def near_duplicate_groups(index: ShingleIndex) -> DataFrame:
         found = stored(_verified(candidates, index).select("low", "high"), "links")
         if not found.isEmpty():
             links = supersede(links, links.unionByName(found), "links")
-            labels = supersede(labels, connected_components(links), "labels")
-        waiting = lists.join(probes, ["key", "doc_id"], "left_anti")
-        lists = supersede(lists, _open_lists(_with_components(waiting, labels)), "lists")
-        release(probes, candidates, found)
+            release(labels)
+            labels = connected_components(links)
+        scanned = lists
+        lists = _open_lists(_with_components(scanned.join(probes, ["key", "doc_id"], "left_anti"), labels))
+        release(scanned, probes, candidates, found)
         probes_per_list *= _PROBE_GROWTH
 
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
@@ -251,9 +255,14 @@ def _list_entries(index: ShingleIndex) -> DataFrame:
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:
-    """The entries of lists that have members of two components or more."""
-    mixed = entries.groupBy("key").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return entries.join(mixed, "key", "left_semi")
+    """A stored table of the lists that have members of two components or more.
+
+    Similar sets meet in many lists. Those with the same members become one, in which each has its greatest reach.
+    """
+    members, mixed = F.bit_xor(F.xxhash64("doc_id")).alias("members"), (F.min("label") < F.max("label")).alias("mixed")
+    lists = materialize(entries.groupBy("key").agg(members, mixed).where("mixed").drop("mixed"), "memberships")
+    merged = entries.join(broadcast_if_small(lists), "key").drop("key").withColumnRenamed("members", "key")
+    return supersede(lists, merged.groupBy(merged.drop("reach").columns).agg(F.max("reach").alias("reach")), "lists")
 
 
 def _with_components(entries: DataFrame, labels: DataFrame) -> DataFrame:
