@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import uniform
-from feedgauge.relational.ranking import top_per_group
+from feedgauge.relational.ranking import running_totals
 from feedgauge.relational.skew import broadcast_if_small
 from feedgauge.scratch import materialize
 from feedgauge.session import setting
 from feedgauge.sources.schemas import quoted
 
+_ROWS_PER_RANGE = 32
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Materialize a step whose shuffles are as large as the corpus, and free their files at once."""
@@ -55,9 +57,10 @@ def sample_per_class(rows: DataFrame, column: str, limit: int) -> DataFrame:
     Each class is thinned to about twice the limit where it lies, so that the rest is never shuffled.
     """
     sizes = broadcast_if_small(materialize(rows.groupBy(column).agg(F.count("*").alias("_size")), "class-sizes"))
-    draw = uniform(*rows.columns)
-    thinned = rows.join(sizes, column).where(draw * F.col("_size") < 2 * limit + 20).drop("_size").distinct()
-    return top_per_group(thinned, [column], [draw], limit, "_rank").drop("_rank")
+    drawn = rows.join(sizes, column).withColumn("_place", uniform(*rows.columns) * F.col("_size"))
+    thinned = materialize(drawn.where(F.col("_place") < 2 * limit + 20).distinct(), "sample")
+    ranked = running_totals(thinned, [column], F.floor(F.col("_place") / _ROWS_PER_RANGE), "_place", F.lit(1))
+    return ranked.where(F.col("weight_before") < limit).select(rows.columns)
 
 
 def count_spectrum(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
