@@ -18,6 +18,8 @@ from feedgauge.session import share_package
 MAX_CHUNK_ROWS = 1 << 13
 CHUNK_BYTES = 1 << 18
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -28,7 +30,7 @@ def clean_text(column: str = "text") -> Column:
 
 def per_text(measure: Callable[[pa.Array], Mapping[str, object]], fields: str, column: str = "text") -> Column:
     """A struct column of ``fields``, for which ``measure`` returns one array each from a chunk of texts."""
-    share_package(SparkSession.active())
+    _prepare(SparkSession.active())
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_type(schema))
 
@@ -42,7 +44,7 @@ def per_text(measure: Callable[[pa.Array], Mapping[str, object]], fields: str, c
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(convert, schema)
 
 
@@ -62,3 +64,10 @@ def pieces(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // chunk_bytes
     bounds = runs(filled + np.arange(len(values)) // MAX_CHUNK_ROWS).offsets.tolist()
     return map(slice, bounds, bounds[1:])
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Spark sizes batches for short rows. Unless the session has chosen, those of texts are kept small."""
+    share_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
