@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import Ragged, look_up, ranges, runs, scramble, tally
 from feedgauge.llm.batches import Batches, clean_text, map_texts
-from feedgauge.llm.words import SHINGLE_WORDS, folded_words, shingles
+from feedgauge.llm.words import SHINGLE_WORDS, caseless_words, shingles
 from feedgauge.relational.frames import with_blank_rows
 from feedgauge.scratch import materialize
 
@@ -42,8 +42,9 @@ def find_leaks(
     Such a pair is missed with a probability of at most ``miss_rate``. The benchmark is indexed and broadcast in blocks
     of about ``block_bytes`` of text, each for one scan of the documents, which are never shuffled.
 
-    Words have A-Z in lower case. An item of fewer than ``width`` words matches only texts of just these words, and null
-    or empty items and texts match nothing. Rows are searched one by one, so null and repeated ids come back as given.
+    Case is ignored in every script. An item of fewer than ``width`` words matches only texts of just these words, and
+    null or empty items and texts match nothing. Rows are searched one by one, so null and repeated ids come back as
+    given.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError(f"threshold and miss_rate must lie between 0 and 1, got {threshold} and {miss_rate}")
@@ -54,13 +55,13 @@ def find_leaks(
     def search_block(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         item_ids, item_texts = (column.combine_chunks() for column in block.columns)
-        ensemble = _Ensemble(shingles(folded_words(item_texts), width).distinct(), threshold, miss_rate)
+        ensemble = _Ensemble(shingles(caseless_words(item_texts), width).distinct(), threshold, miss_rate)
         shared = docs.sparkSession.sparkContext.broadcast((item_ids, ensemble))
 
         def search(chunks: Batches) -> Batches:
             ids, index = shared.value
             for chunk in chunks:
-                if hits := list(index.search(shingles(folded_words(chunk["text"]), width))):
+                if hits := list(index.search(shingles(caseless_words(chunk["text"]), width))):
                     rows, found, shares = map(pa.array, zip(*hits))
                     yield pa.record_batch(
                         {"doc_id": chunk["doc_id"].take(rows), "item_id": ids.take(found), "containment": shares}

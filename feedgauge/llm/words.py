@@ -64,6 +64,11 @@ def folded_words(texts: pa.Array) -> Ragged:
     return word_spans(utf8_bytes(pc.ascii_lower(texts))).hashes()
 
 
+def caseless_words(texts: pa.Array) -> Ragged:
+    """The hashes of each text's words, whatever their case in any script."""
+    return word_spans(utf8_bytes(pa.array([text.casefold() for text in texts.to_pylist()], pa.string()))).hashes()
+
+
 def letters(texts: pa.Array) -> Ragged:
     """The code points of each text's letters in lower case, with one space before, between and after their runs."""
     framed = [f" {text} " for text in texts.to_pylist()]

@@ -9,8 +9,8 @@ ITEMS = "item_id long, text string"
 
 
 def brute_force(texts, items):
-    wanted = {key: shingle_set(text) for key, text in items}
-    common = overlaps({key: shingle_set(text) for key, text in texts}, wanted)
+    held, wanted = ({key: shingle_set((text or "").casefold()) for key, text in rows} for rows in (texts, items))
+    common = overlaps(held, wanted)
     return [(doc, item, n / len(wanted[item])) for (doc, item), n in common.items() if 4 * n >= 3 * len(wanted[item])]
 
 
@@ -38,6 +38,13 @@ def test_items_of_all_sizes_are_found_edited_scattered_and_deep_in_long_texts(sp
     assert_rows(decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark, block_bytes=12_000), expected)
 
 
+def test_a_leak_in_capitals_is_found_in_any_script(spark):
+    items = ["où étè déjà né cet élève très âgé", "größe straße für übel maß süß", "это один из вопросов нашего теста"]
+    texts = [*(f"{prose(key, 50)} {item.upper()} {prose(key, 9)}" for key, item in enumerate(items)), prose(7, 50)]
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    assert_rows(leaks, [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)])
+
+
 def test_null_and_repeated_ids_come_back_as_given(spark):
     docs = documents(spark, [(None, "a b c d e"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "clean")])
     leaks = decontamination.find_leaks(docs, frame(spark, [(None, "a b c d e")], ITEMS))
