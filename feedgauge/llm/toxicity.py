@@ -23,8 +23,7 @@ from feedgauge.llm.logistic import fit_logistic, sigmoid
 from feedgauge.llm.words import bare_words, shingles
 from feedgauge.scratch import release
 
-# The id between these two is that of the neutral class.
-_START, _FIRST_WORD = 0, 2
+_START, _NEUTRAL, _FIRST_WORD = range(3)
 _DISCOUNT = 0.75
 _RIDGE = 1e-3
 
@@ -40,11 +39,15 @@ class KneserNey:
 
     @classmethod
     def estimate(cls, keys: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> KneserNey:
-        """From sorted keys and their counts; ``shared`` is the distribution that it backs off to last."""
+        """From sorted keys and their counts; ``shared`` is the distribution that it backs off to last.
+
+        The neutral class stands for many different words, so each use of it is a new context of the word after it.
+        """
         previous, words = np.divmod(keys, len(shared))
         totals, successors = np.bincount(previous, counts, len(shared)), np.bincount(previous, minlength=len(shared))
         backoff_weights = np.divide(_DISCOUNT * successors, totals, out=np.ones(len(shared)), where=totals > 0)
-        own = (np.bincount(words, minlength=len(shared)) - _DISCOUNT).clip(0) / max(len(keys), 1)
+        contexts = np.bincount(words, np.where(previous == _NEUTRAL, counts, 1), len(shared))
+        own = (contexts - _DISCOUNT).clip(0) / max(contexts.sum(), 1)
         return cls(keys, (counts - _DISCOUNT) / totals[previous], backoff_weights, own + (1 - own.sum()) * shared)
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:

@@ -21,6 +21,16 @@ def test_kneser_ney_by_hand():
     assert table.sum(axis=1) == pytest.approx(1)
 
 
+def test_a_word_of_toxic_texts_still_counts_when_it_is_repeated():
+    # Word 2 stands among neutral words once in ordinary texts and twenty times in toxic ones, and never twice in a row.
+    keys, shared = np.array([1, 4, 5, 7]), np.array([0, 0.9998, 0.0002])
+    ordinary = toxicity.KneserNey.estimate(keys, np.array([900, 90_000, 1, 1]), shared)
+    toxic = toxicity.KneserNey.estimate(keys, np.array([100, 10_000, 20, 20]), shared)
+    repetition = np.array([2 * 3 + 2])
+    assert toxic.probabilities(repetition) > 10 * ordinary.probabilities(repetition)
+    assert toxic.probabilities(np.arange(9)).reshape(3, 3).sum(axis=1) == pytest.approx(1)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
     scores = plans.document_toxicity(spark, data_dir)
     rows = scores.where("held_out").join(plans.table(spark, data_dir, "labels"), "doc_id").toPandas()
