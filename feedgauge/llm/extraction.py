@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from feedgauge.llm.batches import Batches, map_batches, map_texts
 from feedgauge.llm.markup import CONTAINERS, Element, parse_page
 from feedgauge.llm.wrappers import MIN_PAGES, Term, key_of, match_children, wrapper_of
+from feedgauge.relational.skew import broadcast_if_small
 from feedgauge.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string"
 _OPEN_HOSTS = 256
 _MERGES_PER_PRUNING = 64
 _HOST_SPLITS = 256
-_BROADCAST_BYTES = 1 << 25
 _MAX_LINK_SHARE = 0.7
 _MAX_LOOSE_SHARE = 0.1
 _ARTICLE_BONUS = 3
@@ -55,11 +55,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return materialize(wrappers, "wrappers")
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame, broadcast_bytes: int = 1 << 25, pages_per_part: int = 2000
+) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the article's blocks joined by line feeds, for every row whatever its id.
 
     Null or empty HTML, and a page without an article, give an empty text. A page without a host or a wrapper, and any
     part of a page that its wrapper does not cover, is judged by its own structure. Of equal parts, the first wins.
+
+    Wrappers of up to ``broadcast_bytes`` in all are sent to the pages. Beyond that the pages go to their wrappers, a
+    large host in parts of about ``pages_per_part``. Neither number changes a result.
     """
 
     def extract(chunks: Batches) -> Batches:
@@ -69,12 +74,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
             texts = [main_text(page, restored(wrapper) if wrapper else wrapper_of(page)) for page, wrapper in rows]
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    # Beyond this size the join shuffles, and adaptive execution splits the large hosts.
-    if (wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0) <= _BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
     names = F.col("page_id").cast("long"), F.col("url").cast("string")
     hosted = pages.select(*names, _host(), F.col("html").alias("text"))
-    return map_texts(hosted.join(wrappers, "host", "left"), extract, "page_id long, url string, text string")
+    if (wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")))).first()[0] or 0) <= broadcast_bytes:
+        wrapped = hosted.join(F.broadcast(wrappers), "host", "left")
+    else:
+        wrapped = _joined_in_parts(hosted, wrappers, pages_per_part)
+    return map_texts(wrapped, extract, "page_id long, url string, text string")
 
 
 def main_text(page: Element, wrapper: Term) -> str:
@@ -93,7 +99,20 @@ def main_text(page: Element, wrapper: Term) -> str:
 
 def _host() -> Column:
     authority = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
-    return F.lower(authority).alias("host")
+    return F.coalesce(F.lower(authority), F.lit("")).alias("host")
+
+
+def _joined_in_parts(hosted: DataFrame, wrappers: DataFrame, pages_per_part: int) -> DataFrame:
+    """Each page with its host's wrapper, which is copied once for each part of the host. Hostless pages are split too.
+
+    Only the hosts that need several parts are listed, so the list stays short however many hosts there are.
+    """
+    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / pages_per_part).alias("parts"))
+    large = broadcast_if_small(materialize(sizes.where(F.col("parts") > 1), "large-hosts"))
+    parts = F.coalesce("parts", F.lit(1))
+    split = hosted.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url", "text"), parts))
+    copied = wrappers.join(large, "host", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return split.drop("parts").join(copied.drop("parts").hint("merge"), ["host", "part"], "left").drop("part")
 
 
 def _merged_by_host(wrappers: Iterator[tuple[str, Term]]) -> Batches:

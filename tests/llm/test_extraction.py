@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import extraction, plans, wrappers
 from feedgauge.llm.markup import parse_page
+from feedgauge.session import setting
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.texts import prose, sample_table
@@ -88,6 +89,18 @@ def test_articles_are_found_in_every_layout(spark):
     assert_rows(texts_of(pages), [(key, article) for key, (_, _, article) in enumerate(cases)])
 
 
+def test_without_a_broadcast_a_hot_host_is_spread_over_tasks_and_gives_the_same_texts(spark):
+    cases = [(f"https://hot.example/{seed}", *invented_page("obfuscated", seed)) for seed in range(200)]
+    cases += [(None, *invented_page("semantic", seed)) for seed in range(20)]
+    cases += [("https://once.example", *invented_page("named", 2))]
+    pages = frame(spark, [(key, url, page) for key, (url, page, _) in enumerate(cases)], PAGES)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        texts = extraction.extract_main_text(pages, extraction.infer_wrappers(pages), 0, pages_per_part=5)
+        found = texts.withColumn("task", F.spark_partition_id()).toPandas().sort_values("page_id")
+    assert found.text.tolist() == [article for _, _, article in cases]
+    assert found.task.value_counts().max() < len(cases) / 2
+
+
 def test_sample_pages_give_the_blocks_of_their_article(spark, data_dir):
     expected = []
     for row in sample_table(data_dir, "pages"):
