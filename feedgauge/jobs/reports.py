@@ -8,15 +8,16 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import DAY, as_utc, on_any_day
+from feedgauge.functions.periods import DAY, as_utc, on_any_day, on_days
 from feedgauge.operators import kpis
 from feedgauge.operators.adhoc import query_logs
 from feedgauge.operators.alerts import THRESHOLD, current_alerts
 from feedgauge.operators.monitoring import day_overlay, monitor_metrics, overlay_days
 from feedgauge.operators.series import metric_series
+from feedgauge.operators.tallies import pool_logs
 from feedgauge.scratch import materialize
 from feedgauge.sources.logs import Readable, read_feed, read_messages
-from feedgauge.sources.tables import publish_results, publisher
+from feedgauge.sources.tables import overwrite_partitions, publish_results, publisher, read_days, stored_days
 
 # Just after midnight the latest closed bucket is yesterday's, whose week-old baseline is eight days back.
 _ALERT_HISTORY_DAYS = 8
@@ -32,19 +33,25 @@ def feed_report(spark: SparkSession, feed: Readable, target: str, run_date: date
     return report
 
 
-def app_report(spark: SparkSession, feed: Readable, messages: Readable, target: str, run_date: date) -> DataFrame:
-    """Publish yesterday's ``digest`` of both products with its ``overview`` and ``trend``; return the digest."""
+def app_report(
+    spark: SparkSession, feed: Readable, messages: Readable, target: str, run_date: date, user_days: str | None = None
+) -> DataFrame:
+    """Publish yesterday's ``digest`` of both products with its ``overview`` and ``trend``; return the digest.
+
+    Telling who is new takes 100 days of both logs. With ``user_days``, a folder where the job keeps each settled day's
+    users, later runs read only the last three weeks. A row that arrives later still does not make its user known.
+    """
     report_date = run_date - DAY
-    series = kpis.app_series(read_feed(spark, feed), read_messages(spark, messages), run_date)
-    series = materialize(series, "app-series")
+    series = materialize(_app_series(spark, feed, messages, run_date, user_days), "app-series")
     _publish_trends(series, target, report_date)
     return publish_results(kpis.app_digest(series, report_date), f"{target}/digest", "report_date", report_date)
 
 
-def app_trends(spark: SparkSession, feed: Readable, messages: Readable, target: str, run_date: date) -> DataFrame:
+def app_trends(
+    spark: SparkSession, feed: Readable, messages: Readable, target: str, run_date: date, user_days: str | None = None
+) -> DataFrame:
     """Publish only the app's eight-day ``overview`` and its ``trend`` panels, and return the panels."""
-    series = kpis.app_series(read_feed(spark, feed), read_messages(spark, messages), run_date)
-    return _publish_trends(series, target, run_date - DAY)
+    return _publish_trends(_app_series(spark, feed, messages, run_date, user_days), target, run_date - DAY)
 
 
 def check_alerts(
@@ -77,6 +84,24 @@ def ask_logs(
     return query_logs(read_feed(spark, feed), read_messages(spark, messages), sql, parameters)
 
 
+def _app_series(
+    spark: SparkSession, feed: Readable, messages: Readable, run_date: date, user_days: str | None
+) -> DataFrame:
+    logs = read_feed(spark, feed), read_messages(spark, messages)
+    settled = _settled_users(pool_logs(*logs), user_days, run_date) if user_days else None
+    return kpis.app_series(*logs, run_date, settled_users=settled)
+
+
+def _settled_users(events: DataFrame, table: str, run_date: date) -> DataFrame:
+    """The users of each settled day of the lookback, from ``table``, to which the days that it lacks are added."""
+    spark, users = events.sparkSession, ["event_date", "user_id"]
+    wanted = [run_date - age * DAY for age in range(kpis.LOOKBACK_DAYS, kpis.SETTLING_DAYS, -1)]
+    if missing := sorted(set(wanted) - set(stored_days(spark, table, wanted[0], wanted[-1]))):
+        unstored = events.where(on_days(missing[0], missing[-1]) & F.col("event_date").isin(missing))
+        overwrite_partitions(unstored.select(users).distinct(), table, ["event_date"])
+    return read_days(spark, table, events.select(users).schema, wanted[0], wanted[-1])
+
+
 def _publish_trends(series: DataFrame, target: str, report_date: date) -> DataFrame:
     publish = publisher(target, "report_date", report_date)
     overview = publish(kpis.app_overview_daily(series), "overview")

@@ -22,6 +22,8 @@ from feedgauge.scratch import materialize
 
 # A user who was not seen for this many days counts as new.
 LOOKBACK_DAYS = 100
+# A day is settled once it is older than this: no more late rows are expected for it.
+SETTLING_DAYS = 21
 
 # The titles of the trend panels in the two reports, with the metrics that each shows.
 APP_PANELS = {
@@ -128,12 +130,15 @@ def new_users_daily(
     )
 
 
-def app_series(feed: DataFrame, messages: DataFrame, as_of: date, days: int = 8) -> DataFrame:
+def app_series(
+    feed: DataFrame, messages: DataFrame, as_of: date, days: int = 8, settled_users: DataFrame | None = None
+) -> DataFrame:
     """The four daily series side by side plus ``events_all``, with nulls where a series lacks a day.
 
     All figures about users come from one tally of both logs; only distinct posts need a narrow pass of their own.
+    Given ``settled_users``, who was active on each settled ``event_date``, the logs of those days are not read.
     """
-    per_user = _user_days(feed, messages, as_of, days)
+    per_user = _user_days(_report_tallies(feed, messages, as_of, days, settled_users), as_of, days)
     totals = per_user.groupBy("event_date").agg(
         F.count("*").alias("users"),
         F.count_if(F.col("feed_rows") > 0).alias("dau_feed"),
@@ -216,7 +221,19 @@ def _platform_flags() -> list[Column]:
     return [F.bool_or(F.col("os") == os).alias(name) for name, os in _PLATFORMS.items()]
 
 
-def _user_days(feed: DataFrame, messages: DataFrame, as_of: date, days: int) -> DataFrame:
+def _report_tallies(
+    feed: DataFrame, messages: DataFrame, as_of: date, days: int, settled_users: DataFrame | None
+) -> DataFrame:
+    """The tallies of the reported days, and at least a row per user and day for the rest of the lookback."""
+    if settled_users is None:
+        return _lookback(feed, messages, as_of, max(days, LOOKBACK_DAYS))
+    from_logs = max(days, SETTLING_DAYS)
+    earlier = F.col("event_date").between(as_of - LOOKBACK_DAYS * DAY, as_of - (from_logs + 1) * DAY)
+    recent = _lookback(feed, messages, as_of, from_logs)
+    return recent.unionByName(settled_users.where(earlier), allowMissingColumns=True)
+
+
+def _user_days(tallies: DataFrame, as_of: date, days: int) -> DataFrame:
     """Per user and reported day: their tally, platforms and sources, and whether the user ``is_new`` on it.
 
     Earlier days only tell that a user is not new, so they are folded into one before anything is shuffled.
@@ -224,8 +241,7 @@ def _user_days(feed: DataFrame, messages: DataFrame, as_of: date, days: int) ->
     first, day = as_of - days * DAY, F.col("event_date")
     start_date = F.min(F.when(day >= as_of - LOOKBACK_DAYS * DAY, day)).over(Window.partitionBy("user_id"))
     return (
-        _lookback(feed, messages, as_of, max(days, LOOKBACK_DAYS))
-        .groupBy("user_id", F.greatest(day, F.lit(first - DAY)).alias("event_date"), "source")
+        tallies.groupBy("user_id", F.greatest(day, F.lit(first - DAY)).alias("event_date"), "source")
         .agg(*sums(*TALLY_COUNTERS), *_platform_flags())
         .repartition("user_id")
         .groupBy("user_id", "event_date")

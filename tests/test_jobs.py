@@ -22,6 +22,22 @@ def stored(spark, target, table):
     return spark.read.parquet(f"{target}/{table}")
 
 
+def test_the_app_report_knows_old_users_from_stored_days_without_their_log_rows(spark, tmp_path):
+    # On 06-14 the lookback starts on 03-06, and the last settled day is 05-23.
+    settled = [view(1, "03-05 23:59"), view(2, "03-06 00:00"), message(3, 9, "05-23 23:59"), view(3, "05-23 10:00")]
+    recent = [view(4, "05-24 00:00"), *(view(user) for user in range(1, 6)), message(6, 1, source="ads")]
+    user_days = str(tmp_path / "user-days")
+
+    def digest(rows, name, **options):
+        return reports.app_report(spark, *logs(spark, rows), str(tmp_path / name), day("06-14"), **options)
+
+    expected = digest(settled + recent, "from-logs")
+    assert rows_of(expected.where("metric = 'new_users'"), "value") == [(3,)]
+    assert_rows(digest(settled + recent, "first", user_days=user_days), rows_of(expected))
+    assert_rows(digest(recent, "second", user_days=user_days), rows_of(expected))
+    assert_rows(spark.read.parquet(user_days), [(2, day("03-06")), (3, day("05-23"))])
+
+
 def test_a_rerun_replaces_its_day_of_slices_and_no_other(spark, target):
     slices.load_slices(spark, *logs(spark, [view(1, "06-12 10:00"), view(1)]), target, day("06-14"), days=2)
     for _ in range(2):
