@@ -7,13 +7,13 @@ Every n-gram is kept, in a table that is sharded by the word before the predicte
 for a token then lies in one shard, so scoring sends each token there once. A frequent word is split over several
 shards by the word before it, and a shard that is busy even so serves from several replicas.
 
-N-grams are counted over a lexicon of bounded size. All other words share one class in them, whose probability is
-divided among its members by the table of all word counts.
+Every word stands for itself in the n-grams. The commonest have short ids from a broadcast lexicon, which pack well.
+All others go by their 64-bit hashes and get their counts by a join, so the lexicon's size changes no probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,24 +26,24 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import blocks
 from feedgauge.llm.arrays import Ragged, full_tally, look_up, partial_tallies, ranges, runs, tally
-from feedgauge.llm.batches import Batches, map_texts
+from feedgauge.llm.batches import Batches, map_batches, map_texts
 from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, send, shard_of, to_blocks
 from feedgauge.llm.corpus import count_spectrum, most_frequent, one_per_id, stored
 from feedgauge.llm.words import folded_words
 from feedgauge.relational.skew import broadcast_if_small
 from feedgauge.scratch import release
 
-START, RARE, _FIRST_WORD = 0, 1, 2
+START, _FIRST_WORD = 0, 1
 MAX_DISCOUNTED = 5
 
-_END_HASH = 0
-_ID_BITS = 21
-_ID_MASK = (1 << _ID_BITS) - 1
+_END_HASH = -1
+_PENDING_NGRAMS = 1 << 19
 # Logarithms are whole multiples of this, so their sums do not depend on the order of the additions.
 _LOG_UNIT = 2.0**-24
 _BUSY_SHARD = 4
 # Kinds of blocks, besides those of n-grams, whose kind is their order.
-_SUMMARY, _TOKENS, _SUMS = 0, 8, 9
+_SUMMARY, _UNLISTED, _TOKENS, _SUMS = 0, 7, 8, 9
+_COPIED_BLOCKS = f"{BLOCKS}, copies long"
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The words that have an id of their own, by falling count, and the layout of the n-gram table."""
+    """The words that have a short id, by falling count, and the layout of the n-gram table."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -81,17 +81,18 @@ class Lexicon:
     order: int
     n_shards: int
 
+    @property
+    def n_ids(self) -> int:
+        return len(self.words) + _FIRST_WORD
+
     @cached_property
-    def probabilities(self) -> np.ndarray:
-        """The unigram probability of each id."""
-        own = self.unigrams.probability(self.counts)
-        return np.concatenate([[0, 1 - own.sum()], own])
+    def _probabilities(self) -> np.ndarray:
+        return np.concatenate([[0], self.unigrams.probability(self.counts), [1]])
 
     @cached_property
-    def splits(self) -> np.ndarray:
-        """Over how many shards the n-grams that follow each id are spread."""
-        documents, rare = self.counts[self.words == _END_HASH].sum(), self.unigrams.tokens - self.counts.sum()
-        shares = np.concatenate([[documents, rare], self.counts]) / max(self.unigrams.tokens, 1)
+    def _splits(self) -> np.ndarray:
+        documents = self.counts[self.words == _END_HASH].sum()
+        shares = np.concatenate([[documents], self.counts, [0]]) / max(self.unigrams.tokens, 1)
         return np.ceil(shares * self.n_shards).astype(np.int64).clip(1, self.n_shards if self.order > 2 else 1)
 
     @cached_property
@@ -99,21 +100,32 @@ class Lexicon:
         return pd.Index(self.words)
 
     def ids(self, tokens: Ragged) -> np.ndarray:
-        """The id of each token; ``RARE`` for those outside the lexicon."""
-        return self._index.get_indexer(tokens.values) + _FIRST_WORD
+        """The id of each token; outside the lexicon, that is its hash."""
+        places = self._index.get_indexer(tokens.values)
+        return np.where(places < 0, tokens.values, places + _FIRST_WORD)
+
+    def unlisted(self, ids: np.ndarray) -> np.ndarray:
+        """Marks the ids of words outside the lexicon."""
+        return ids.view(np.uint64) >= self.n_ids
 
-    def ngrams(self, texts: pa.Array) -> Ragged:
-        """Per token, the key of the longest n-gram that ends in it."""
-        tokens = _tokens(texts)
+    def probabilities(self, ids: np.ndarray) -> np.ndarray:
+        """The unigram probability of each id. An unlisted word has a one here, as its factor comes from a join."""
+        return self._probabilities[np.where(self.unlisted(ids), -1, ids)]
+
+    def splits(self, ids: np.ndarray) -> np.ndarray:
+        """Over how many shards the n-grams that follow each id are spread."""
+        return self._splits[np.where(self.unlisted(ids), -1, ids)]
+
+    def ngrams(self, tokens: Ragged) -> np.ndarray:
+        """A column per token: the ids of its history, nearest first, and then its own."""
         ids, positions = self.ids(tokens), ranges(0, tokens.sizes).values
         history = [np.where(positions < back, START, np.roll(ids, back)) for back in range(1, self.order)]
-        return tokens.holding(_key([*history, ids]))
+        return np.stack([*history, ids])
 
-    def shards(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """Where n-grams of an order are counted and looked up."""
-        previous, before, *_ = _fields(keys, order)
-        split = shard_of(before, self.splits[previous]) if order > 2 else 0
-        return (shard_of(previous, self.n_shards) + split) % self.n_shards
+    def shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """Where n-grams are counted and looked up."""
+        split = shard_of(ngrams[1], self.splits(ngrams[0])) if len(ngrams) > 2 else 0
+        return (shard_of(ngrams[0], self.n_shards) + split) % self.n_shards
 
 
 @dataclass(frozen=True)
@@ -136,11 +148,11 @@ def train_katz(
     """Learn a bigram or trigram model from the ``text`` of every row, repeated ones included.
 
     Tokens are the words, with A-Z in lower case, and one end token per text. Up to ``lexicon_size`` of the words
-    that occur at least twice get an id of their own; only they are broadcast. ``tokens_per_shard`` bounds the memory
-    of a task and does not change the model. Without any rows, the model gives every token probability one.
+    that occur at least twice are broadcast, and ``tokens_per_shard`` bounds the memory of a task. Neither number
+    changes the model. Without any rows, the model gives every token probability one.
     """
-    if order not in (2, 3) or not 0 <= lexicon_size <= _ID_MASK - _FIRST_WORD:
-        raise ValueError(f"order must be 2 or 3, and lexicon_size at most {_ID_MASK - _FIRST_WORD}")
+    if order not in (2, 3) or lexicon_size < 0:
+        raise ValueError("order must be 2 or 3, and lexicon_size must not be negative")
     texts = docs.select("text")
     word_counts = stored(_count_words(texts), "word-counts")
     unigrams = Unigrams.from_spectrum(*count_spectrum(word_counts))
@@ -152,7 +164,7 @@ def train_katz(
     summary = stored(blocks.to_rows(counts, _SUMMARY, "shard", "order", "count", "ngrams", "tokens"), "ngram-summary")
     discounts = {own: _discounts_of(summary.where(F.col("order") == own)) for own in range(2, order + 1)}
     replicated = _busy_shards(summary.where(F.col("order") == order), _BUSY_SHARD * (unigrams.tokens // n_shards + 1))
-    ngrams = stored(_with_backoff_weights(counts, lexicon, discounts), "ngrams")
+    ngrams = stored(_with_backoff_weights(counts, word_counts, lexicon, discounts), "ngrams")
     release(counts, summary)
     return KatzModel(word_counts, ngrams, lexicon, discounts, replicated)
 
@@ -191,23 +203,42 @@ def good_turing_discounts(counts: np.ndarray, items: np.ndarray) -> np.ndarray:
     return factors
 
 
-@dataclass(frozen=True)
-class _Level:
-    """One shard's n-grams of one order, sorted by key and so grouped by context."""
+class _Numbering:
+    """Consecutive numbers for the lexicon, the unlisted words of some n-grams, and lastly any word not among these."""
 
-    keys: np.ndarray
-    contexts: Ragged
-    probabilities: np.ndarray
+    def __init__(self, ngrams: np.ndarray, lexicon: Lexicon):
+        self._lexicon, self._others = lexicon, tally(ngrams[lexicon.unlisted(ngrams)])[0]
+        self.size = lexicon.n_ids + len(self._others) + 1
 
-    @classmethod
-    def estimate(cls, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lexicon: Lexicon) -> _Level:
-        """A context that has seen every id saves nothing; any other that discounts nothing saves one count."""
-        contexts = runs(keys >> _ID_BITS)
-        complete = contexts.sizes > len(lexicon.words)
-        kept = np.where(np.repeat(complete, contexts.sizes), counts, _discounted(counts, discounts))
-        totals = contexts.sums(counts)
-        totals += ~complete & (contexts.sums(kept) == totals)
-        return cls(keys, contexts, kept / np.repeat(totals, contexts.sizes))
+    def keys(self, rows: np.ndarray) -> np.ndarray:
+        """One number per column of one or two rows of ids."""
+        keys = 0
+        for ids in rows:
+            numbers, unlisted = ids.copy(), np.flatnonzero(self._lexicon.unlisted(ids))
+            found, places = look_up(self._others, ids[unlisted])
+            numbers[unlisted] = self.size - 1
+            numbers[unlisted[found]] = self._lexicon.n_ids + places
+            keys = keys * self.size + numbers
+        return keys
+
+
+class _Level:
+    """One shard's n-grams of one order, given in the order of their sort keys and so grouped by context."""
+
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lexicon: Lexicon):
+        """A context that discounts nothing saves one count."""
+        self._numbering = _Numbering(ngrams, lexicon)
+        self.contexts = runs(self._numbering.keys(ngrams[:-1]))
+        self._histories = self.contexts.values[self.contexts.offsets[:-1]]
+        self._keys = self.contexts.owners() * self._numbering.size + self._numbering.keys(ngrams[-1:])
+        kept, totals = _discounted(counts, discounts), self.contexts.sums(counts)
+        totals += self.contexts.sums(kept) == totals
+        self.probabilities = kept / np.repeat(totals, self.contexts.sizes)
+
+    def find(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each n-gram's context and its own place; -1 for what was never seen."""
+        contexts = _places(self._histories, self._numbering.keys(ngrams[:-1]))
+        return contexts, _places(self._keys, contexts * self._numbering.size + self._numbering.keys(ngrams[-1:]))
 
     def backoff_weights(self, shorter: np.ndarray) -> np.ndarray:
         """Per context, its spare probability over that which the shorter context gives to the same unseen words."""
@@ -216,33 +247,51 @@ class _Level:
 
 
 class _Shard:
-    """The part of a model that one task holds while it scores."""
+    """The part of a model that one task holds. Its orders are loaded from the lowest up."""
 
-    def __init__(self, lexicon: Lexicon):
-        self._lexicon = lexicon
+    def __init__(self, lexicon: Lexicon, discounts: dict[int, np.ndarray]):
+        self._lexicon, self._discounts = lexicon, discounts
+        self._words = self._counts = np.zeros(0, np.int64)
         self._levels = {}
 
-    def load(self, order: int, records: np.ndarray, discounts: np.ndarray) -> None:
-        keys = _key(records[:order])
-        places = np.argsort(keys, kind="stable")
-        level = _Level.estimate(keys[places], records[order, places], discounts, self._lexicon)
+    def load(self, ngrams: np.ndarray, counts: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+        """Take sorted n-grams and return the weights, computed if not given, that the first of each context carries."""
+        order = len(ngrams)
+        if order == 1:
+            self._words, self._counts = ngrams[0], counts
+            return np.zeros_like(counts)
+        level = _Level(ngrams, counts, self._discounts[order], self._lexicon)
         firsts = level.contexts.offsets[:-1]
-        backoffs = records[order + 1, places[firsts]]
-        self._levels[order] = level.keys, _log_units(level.probabilities), level.contexts.values[firsts], backoffs
+        if carried is None:
+            carried = np.zeros_like(counts)
+            carried[firsts] = _log_units(level.backoff_weights(self._seen_probabilities(_shortened(ngrams))))
+        own, unlisted = _log_units(level.probabilities), self._lexicon.unlisted(ngrams[-1])
+        own[unlisted] -= _log_units(self._seen_probabilities(ngrams[-1:, unlisted]))
+        self._levels[order] = level, own, carried[firsts]
+        return carried
+
+    def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+        """A seen n-gram's own probability, or else its context's weight times that of the shorter n-gram.
+
+        That of an unlisted word is divided by its unigram probability, which a shard knows only if it saw the word.
+        """
+        if len(ngrams) == 1:
+            return _log_units(self._lexicon.probabilities(ngrams[0]))
+        if len(ngrams) not in self._levels:
+            return self.log_probabilities(_shortened(ngrams))
+        level, own, backoffs = self._levels[len(ngrams)]
+        contexts, places = level.find(ngrams)
+        result = np.where(places >= 0, own[places], np.where(contexts >= 0, backoffs[contexts], 0))
+        result[places < 0] += self.log_probabilities(_shortened(ngrams).compress(places < 0, axis=1))
+        return result
 
-    def log_probabilities(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """A seen n-gram's own probability, or else its context's weight times that of the shorter n-gram."""
-        if order == 1:
-            return _log_units(self._lexicon.probabilities[keys])
-        if order not in self._levels:
-            return self.log_probabilities(_shortened(keys), order - 1)
-        known, own, contexts, backoffs = self._levels[order]
-        seen, places = look_up(known, keys)
-        backed_off = self.log_probabilities(_shortened(keys[~seen]), order - 1)
-        weighted, context_places = look_up(contexts, keys[~seen] >> _ID_BITS)
-        backed_off[weighted] += backoffs[context_places]
-        result = np.empty(len(keys), np.int64)
-        result[seen], result[~seen] = own[places], backed_off
+    def _seen_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+        if len(ngrams) > 1:
+            level = self._levels[len(ngrams)][0]
+            return level.probabilities[level.find(ngrams)[1]]
+        (ids,) = ngrams
+        result, unlisted = self._lexicon.probabilities(ids), self._lexicon.unlisted(ids)
+        result[unlisted] = self._lexicon.unigrams.probability(self._counts[np.searchsorted(self._words, ids[unlisted])])
         return result
 
 
@@ -250,18 +299,31 @@ def _tokens(texts: pa.Array) -> Ragged:
     return folded_words(texts).padded(_END_HASH)
 
 
-def _key(fields: Sequence[np.ndarray]) -> np.ndarray:
-    """An n-gram as one number: the ids of its history, nearest first, and then that of the predicted word."""
-    return sum(field << _ID_BITS * place for place, field in enumerate(reversed(fields)))
+def _sort_keys(ngrams: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """Numbers that tell these n-grams apart and order them by context. Only their order holds beyond one call."""
+    numbering = _Numbering(ngrams, lexicon)
+    contexts = numbering.keys(ngrams[:-1])
+    if numbering.size ** len(ngrams) > np.iinfo(np.int64).max:
+        contexts = np.unique(contexts, return_inverse=True)[1]
+    return contexts * numbering.size + numbering.keys(ngrams[-1:])
 
 
-def _fields(keys: np.ndarray, order: int) -> list[np.ndarray]:
-    return [keys >> _ID_BITS * place & _ID_MASK for place in reversed(range(order))]
+def _tallied(ngrams: np.ndarray, counts: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, each with the sum of its counts."""
+    keys = _sort_keys(ngrams, lexicon)
+    places = np.argsort(keys)
+    groups = runs(keys[places])
+    return ngrams.take(places[groups.offsets[:-1]], axis=1), groups.sums(counts[places])
 
 
-def _shortened(keys: np.ndarray) -> np.ndarray:
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+
+
+def _shortened(ngrams: np.ndarray) -> np.ndarray:
     """The n-grams without their most distant word."""
-    return keys >> 2 * _ID_BITS << _ID_BITS | keys & _ID_MASK
+    return np.delete(ngrams, -2, axis=0)
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
@@ -281,39 +343,79 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _merged_counts(parts: Iterator[Block]) -> tuple[np.ndarray, np.ndarray]:
-    return full_tally((_key(records[:-1]), records[-1].copy()) for records in map(Block.columns, parts))
+def _merged_counts(parts: Iterator[Block], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Add up blocks of n-grams and counts, in memory that follows the number of distinct n-grams."""
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        records = np.concatenate(pending, axis=1)
+        pending.clear()
+        return _tallied(records[:-1], records[-1], lexicon)
+
+    pending, room = [], _PENDING_NGRAMS
+    for part in parts:
+        if room <= 0:
+            pending.append(np.vstack(merged()))
+            room = max(_PENDING_NGRAMS, pending[0].shape[1])
+        pending.append(part.columns())
+        room -= pending[-1].shape[1]
+    return merged()
+
+
+def _copied(copies: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.append_column("copies", pa.array([copies] * len(batch), pa.int64()))
 
 
 def _count_ngrams(texts: DataFrame, shared: Broadcast[Lexicon]) -> DataFrame:
-    """Blocks of n-grams with their counts, and a summary. A split word's bigrams need ``copies`` for all its shards."""
+    """Blocks of n-grams with their counts, of the unlisted words that they end in, and of a summary.
+
+    A split word's bigrams need ``copies`` for all its shards.
+    """
 
     def count(chunks: Batches) -> Batches:
         lexicon = shared.value
         for chunk in chunks:
-            occurrences = lexicon.ngrams(chunk["text"]).values
+            ngrams = lexicon.ngrams(_tokens(chunk["text"]))
+            counts = np.ones(ngrams.shape[1], np.int64)
             for order in range(lexicon.order, 1, -1):
-                keys, counts = tally(occurrences)
-                yield send(lexicon.n_shards, order, lexicon.shards(keys, order), *_fields(keys, order), counts)
-                occurrences = _shortened(occurrences)
+                ngrams, counts = _tallied(ngrams, counts, lexicon)
+                yield send(lexicon.n_shards, order, lexicon.shards(ngrams), *ngrams, counts)
+                ngrams = _shortened(ngrams)
 
     def add_up(shard: int, received: Iterator[Block]) -> Batches:
-        def own_blocks(copies: int, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
-            batch = to_blocks(kind, shard, *columns)
-            return batch.append_column("copies", pa.array([copies] * len(batch), pa.int64()))
+        def own_blocks(copies: int, kind: int, *columns: np.ndarray | int) -> pa.RecordBatch:
+            return _copied(copies, to_blocks(kind, shard, *np.broadcast_arrays(*columns)))
 
         lexicon = shared.value
         for order, parts in blocks.by_kind(received):
-            keys, counts = _merged_counts(parts)
+            ngrams, counts = _merged_counts(parts, lexicon)
             classes = counts.clip(max=MAX_DISCOUNTED + 2)
-            ngrams, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
-            yield own_blocks(1, _SUMMARY, *np.broadcast_arrays(shard, order, np.arange(len(ngrams)), ngrams, tokens))
-            splits = lexicon.splits[keys >> _ID_BITS] if order == 2 else np.ones(len(keys), np.int64)
+            sizes, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
+            yield own_blocks(1, _SUMMARY, shard, order, np.arange(len(sizes)), sizes, tokens)
+            if order > 2:
+                yield own_blocks(1, order, *ngrams, counts)
+                continue
+            splits, unlisted = lexicon.splits(ngrams[0]), lexicon.unlisted(ngrams[1])
             for copies in tally(splits)[0]:
-                yield own_blocks(copies, order, *_fields(keys[splits == copies], order), counts[splits == copies])
+                own = splits == copies
+                yield own_blocks(copies, order, *ngrams[:, own], counts[own])
+                yield own_blocks(1, _UNLISTED, shard, copies, tally(ngrams[1, own & unlisted])[0])
 
     sent = map_texts(texts, count, BLOCKS, SENDER_CHUNK_BYTES)
-    return blocks.per_shard(sent, shared.value.n_shards, add_up, f"{BLOCKS}, copies long")
+    return blocks.per_shard(sent, shared.value.n_shards, add_up, _COPIED_BLOCKS)
+
+
+def _unlisted_unigrams(counts: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Blocks with the count of each unlisted word, for the shards that hold a bigram that ends in it."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            shards, splits, words, totals = (batch[name].to_numpy() for name in ("shard", "copies", "word", "count"))
+            for copies in tally(splits)[0]:
+                own = splits == copies
+                yield _copied(copies, to_blocks(1, shards[own], words[own], totals[own]))
+
+    wanted = blocks.to_rows(counts, _UNLISTED, "shard", "copies", "word").join(word_counts, "word")
+    return map_batches(wanted.repartition("shard").sortWithinPartitions("shard", "word"), pack, _COPIED_BLOCKS)
 
 
 def _discounts_of(summary: DataFrame) -> np.ndarray:
@@ -328,22 +430,19 @@ def _busy_shards(summary: DataFrame, tokens_per_replica: int) -> np.ndarray:
     return np.repeat(busy["shard"].to_numpy(), busy["replicas"].to_numpy())
 
 
-def _with_backoff_weights(counts: DataFrame, shared: Broadcast[Lexicon], discounts: dict[int, np.ndarray]) -> DataFrame:
+def _with_backoff_weights(
+    counts: DataFrame, word_counts: DataFrame, shared: Broadcast[Lexicon], discounts: dict[int, np.ndarray]
+) -> DataFrame:
     """The n-gram blocks with one more column, in which the first n-gram of each context carries its weight."""
 
-    def normalize(shard: int, received: Iterator[Block]) -> Batches:
-        lexicon = shared.value
-        shorter_keys, shorter = np.arange(len(lexicon.probabilities)), lexicon.probabilities
+    def normalize(number: int, received: Iterator[Block]) -> Batches:
+        shard = _Shard(shared.value, discounts)
         for order, parts in blocks.by_kind(received):
-            keys, totals = _merged_counts(parts)
-            level = _Level.estimate(keys, totals, discounts[order], lexicon)
-            weights = level.backoff_weights(shorter[np.searchsorted(shorter_keys, _shortened(keys))])
-            carried = np.zeros(len(keys), np.int64)
-            carried[level.contexts.offsets[:-1]] = _log_units(weights)
-            yield to_blocks(order, shard, *_fields(keys, order), totals, carried)
-            shorter_keys, shorter = keys, level.probabilities
-
-    placed = blocks.multicast(counts.where(F.col("kind") != _SUMMARY), shared.value.n_shards)
+            ngrams, totals = _merged_counts(parts, shared.value)
+            yield to_blocks(order, number, *ngrams, totals, shard.load(ngrams, totals))
+
+    all_orders = counts.where(~F.col("kind").isin(_SUMMARY, _UNLISTED)).union(_unlisted_unigrams(counts, word_counts))
+    placed = blocks.multicast(all_orders, shared.value.n_shards)
     return blocks.per_shard(placed, shared.value.n_shards, normalize, BLOCKS)
 
 
@@ -355,23 +454,26 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     def ask(chunks: Batches) -> Batches:
         lexicon = shared.value
         for chunk in chunks:
-            ngrams = lexicon.ngrams(chunk["text"])
-            places = np.argsort(ngrams.values)
-            keys, doc_ids = ngrams.values[places], np.repeat(chunk["doc_id"].to_numpy(), ngrams.sizes)[places]
-            shards = lexicon.shards(keys, lexicon.order)
+            words = _tokens(chunk["text"])
+            ngrams = lexicon.ngrams(words)
+            places = np.argsort(_sort_keys(ngrams, lexicon))
+            ngrams, doc_ids = ngrams.take(places, axis=1), np.repeat(chunk["doc_id"].to_numpy(), words.sizes)[places]
+            shards = lexicon.shards(ngrams)
             first, end = (np.searchsorted(replicated, shards, side) for side in ("left", "right"))
             replica = first + shard_of(doc_ids, end - first + 1)
             shards = np.where(replica < end, n_shards + replica, shards)
-            yield send(n_shards + len(replicated), _TOKENS, shards, *_fields(keys, lexicon.order), doc_ids)
+            yield send(n_shards + len(replicated), _TOKENS, shards, *ngrams, doc_ids)
 
     def evaluate(_: int, received: Iterator[Block]) -> Batches:
-        shard, order = _Shard(shared.value), shared.value.order
+        shard = _Shard(shared.value, discounts)
         for kind, parts in blocks.by_kind(received):
             if kind != _TOKENS:
-                shard.load(kind, blocks.joined(parts), discounts[kind])
+                records = blocks.joined(parts)
+                records = records.take(np.argsort(_sort_keys(records[:kind], shared.value), kind="stable"), axis=1)
+                shard.load(records[:kind], *records[kind:])
                 continue
             asked = map(Block.columns, parts)
-            sums = (tally(doc_ids, shard.log_probabilities(_key(fields), order)) for *fields, doc_ids in asked)
+            sums = (tally(records[-1], shard.log_probabilities(records[:-1])) for records in asked)
             for doc_ids, units in partial_tallies(sums):
                 yield send(n_shards, _SUMS, shard_of(doc_ids, n_shards), doc_ids, units)
 
@@ -395,7 +497,7 @@ def _with_replicas(model: KatzModel) -> DataFrame:
 def _word_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     """What needs no context: a row for the lexicon words of each document, and one for each of its other words.
 
-    The ``score`` of the latter is their share of the class of rare words.
+    The ``score`` of the latter is their unigram probability, which the shards leave out.
     """
     shared, unigrams = model.lexicon, model.lexicon.value.unigrams
 
@@ -404,9 +506,10 @@ def _word_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
         for chunk in chunks:
             tokens = _tokens(chunk["text"])
             ids = lexicon.ids(tokens)
-            own = tokens.holding(ids - _FIRST_WORD).where(ids != RARE)
+            unlisted = lexicon.unlisted(ids)
+            own = tokens.holding(ids - _FIRST_WORD).where(~unlisted)
             base_scores = own.sums(np.log10((lexicon.counts[own.values] + 0.5) / unigrams.add_half_total))
-            columns = [chunk["doc_id"], own.sizes, base_scores, tokens.where(ids == RARE).to_arrow()]
+            columns = [chunk["doc_id"], own.sizes, base_scores, tokens.where(unlisted).to_arrow()]
             yield pa.record_batch(columns, ["doc_id", "n_known", "base_score", "rare"])
 
     words = stored(map_texts(docs, split, "doc_id long, n_known long, base_score double, rare array<long>"), "words")
@@ -419,5 +522,5 @@ def _word_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
         F.lit(1).cast("long").alias("n_tokens"),
         (count > 0).cast("long").alias("n_known"),
         F.log10((count + 0.5) / unigrams.add_half_total).alias("base_score"),
-        F.log10(probability / float(shared.value.probabilities[RARE])).alias("score"),
+        (F.rint(F.log10(probability) / _LOG_UNIT) * _LOG_UNIT).alias("score"),
     ).unionByName(words.drop("rare").withColumn("n_tokens", F.col("n_known")), allowMissingColumns=True)

@@ -11,15 +11,14 @@ from feedgauge.llm import katz, plans
 from tests.compare import assert_rows
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, words_of
 
-START, END, RARE = ("start",), ("end",), ("rare",)
+START, END, UNSEEN = ("start",), ("end",), ("unseen",)
 
 
 class PlainKatz:
-    """The textbook model, in which words seen fewer than ``min_count`` times form one class."""
+    """The textbook model, in which every word stands for itself."""
 
-    def __init__(self, texts, order, min_count):
+    def __init__(self, texts, order):
         self.order, self.words = order, Counter(word for text in texts for word in [*words_of(text), END])
-        self.lexicon = {word for word, count in self.words.items() if count >= min_count}
         self.followers = defaultdict(Counter)
         for text in texts:
             for context, word in self.ngrams(text):
@@ -31,7 +30,6 @@ class PlainKatz:
             self.discounts[size] = self.good_turing(count for counts in own for count in counts.values())
         self.unigrams = self.discounted(self.words, 0)
         self.unseen = (1 - sum(self.unigrams.values())) / (len(self.words) + 1)
-        self.rare = 1 - sum(self.unigrams[word] for word in self.lexicon)
         self.context_model = cache(self.context_model)
 
     @staticmethod
@@ -39,7 +37,7 @@ class PlainKatz:
         return katz.good_turing_discounts(*map(np.array, zip(*Counter(counts).items())))
 
     def ngrams(self, text):
-        ids = [START] * (self.order - 1) + [word if word in self.lexicon else RARE for word in [*words_of(text), END]]
+        ids = [START] * (self.order - 1) + [*words_of(text), END]
         return [(tuple(ids[end - self.order + 1 : end]), ids[end]) for end in range(self.order - 1, len(ids))]
 
     def discounted(self, counts, size):
@@ -49,21 +47,18 @@ class PlainKatz:
 
     def context_model(self, context):
         counts = self.followers[context]
-        if len(counts) > len(self.lexicon):
-            return {word: count / counts.total() for word, count in counts.items()}, 0
         seen = self.discounted(counts, len(context))
         return seen, (1 - sum(seen.values())) / (1 - sum(self.probability(context[1:], word) for word in seen))
 
     def probability(self, context, word):
         if not context:
-            return self.rare if word == RARE else self.unigrams[word]
+            return self.unigrams.get(word, self.unseen)
         seen, weight = self.context_model(context)
         return seen[word] if word in seen else weight * self.probability(context[1:], word)
 
     def row(self, doc_id, text):
         words, total = [*words_of(text), END], self.words.total() + 0.5 * (len(self.words) + 1)
         factors = [self.probability(*ngram) for ngram in self.ngrams(text)]
-        factors += [self.unigrams.get(word, self.unseen) / self.rare for word in words if word not in self.lexicon]
         base_score = sum(math.log10((self.words[word] + 0.5) / total) for word in words)
         return doc_id, len(words), sum(word in self.words for word in words), base_score, sum(map(math.log10, factors))
 
@@ -79,20 +74,36 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
 def test_scores_equal_the_plain_model(spark, order, min_count, tokens_per_shard):
     training = [*(prose(seed, 150) for seed in range(60)), *AWKWARD_TEXTS, "hot pair " * 3000, *[prose(1, 150)] * 3]
     scored = [*training[50:], prose(100, 20_000), "never seen before", "hot hot pair pair"]
-    plain = PlainKatz(training, order, min_count)
-    model = katz.train_katz(documents(spark, enumerate(training)), order, len(plain.lexicon), tokens_per_shard)
+    plain = PlainKatz(training, order)
+    lexicon_size = sum(count >= min_count for count in plain.words.values())
+    model = katz.train_katz(documents(spark, enumerate(training)), order, lexicon_size, tokens_per_shard)
     found = katz.score_documents(documents(spark, [*enumerate(scored), (0, ""), (None, "no id")]), model)
     assert len(model.replicated)
     assert_rows(found, [plain.row(*row) for row in enumerate(scored)], tolerance=1e-3)
     for context in [*list(plain.followers)[:40], ("hot", "pair")[1 - order :]]:
-        assert sum(plain.probability(context, word) for word in [*plain.lexicon, RARE]) == pytest.approx(1)
+        unseen = plain.probability(context, UNSEEN) * (len(plain.words) + 1)
+        assert sum(plain.probability(context, word) for word in plain.words) + unseen == pytest.approx(1)
 
 
-def test_a_context_that_has_seen_everything_saves_nothing(spark):
+def test_the_size_of_the_lexicon_changes_no_score_and_words_seen_once_keep_their_order(spark):
+    training = [*(prose(seed, 60) for seed in range(20)), "only seen once"]
+    scored = documents(spark, enumerate(["only seen once", "once seen only", *training[:3], prose(99, 300), None]))
+    models = (katz.train_katz(documents(spark, enumerate(training)), lexicon_size=size) for size in (0, 3_000_000))
+    none, whole = ([row.score for row in sorted(katz.score_documents(scored, model).collect())] for model in models)
+    assert none == whole and whole[0] > whole[1] + 3
+
+
+def test_trigrams_of_millions_of_words_stay_apart():
+    lexicon = katz.Lexicon(np.arange(2**22 - 2), None, None, 3, 1)
+    ngrams, counts = katz._tallied(np.array([[1 + 2**20, 1, 1], [2, 2, 2], [3, 3, 3]]), np.ones(3, np.int64), lexicon)
+    assert ngrams[0].tolist() == [1, 1 + 2**20] and counts.tolist() == [2, 1]
+
+
+def test_a_context_that_has_seen_every_word_leaves_room_for_new_ones(spark):
     training, scored = ["a a b", "a", "a a a c"], ["a z a a", "b a", None]
     model = katz.train_katz(documents(spark, enumerate(training)))
     found = katz.score_documents(documents(spark, enumerate(scored)), model)
-    assert_rows(found, [PlainKatz(training, 3, 2).row(*row) for row in enumerate(scored)], tolerance=1e-6)
+    assert_rows(found, [PlainKatz(training, 3).row(*row) for row in enumerate(scored)], tolerance=1e-6)
 
 
 def test_an_empty_model_and_an_empty_table(spark):
