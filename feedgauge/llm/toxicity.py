@@ -1,13 +1,13 @@
 """Toxicity as the log-likelihood ratio per word of two Kneser-Ney bigram models, one toxic and one ordinary.
 
-Most words are too rare, or too evenly used, for the labels to say anything about them, and estimating them twice
-would only add noise. Both models leave them to the shared counts: they form one neutral class, within which a word is
-as likely in either model, so that this factor cancels. The telling words and the neutral class are modelled per
-label, backing off from bigrams to the label's continuation counts and from there to the word counts of both labels.
+Both models hold every word and bigram of the labelled sample, and divide its shared count between them. A bigram's
+toxic share backs off to that of its last word, and a word's to that of the sample, as far as their own evidence is
+weak. So noise nearly cancels in the ratio, while a rare insult or a toxic phrase of ordinary words still counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,155 +16,312 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.arrays import Ragged, look_up, partial_tallies, ranges, tally
-from feedgauge.llm.batches import Batches, map_texts, per_text
+from feedgauge.llm.arrays import Ragged, look_up, ranges, tally
+from feedgauge.llm.batches import MAX_CHUNK_ROWS, Batches, map_batches, map_texts, per_text
 from feedgauge.llm.corpus import binary_labels, sample_per_class, stored
 from feedgauge.llm.logistic import fit_logistic, sigmoid
 from feedgauge.llm.words import bare_words, shingles
 from feedgauge.scratch import release
 
-_START, _NEUTRAL, _FIRST_WORD = range(3)
+_START, _UNSEEN, _FIRST_WORD = range(3)
 _DISCOUNT = 0.75
 _RIDGE = 1e-3
+_FOLDS = 3
+_COUNTS = ("count", "documents", "toxic")
+_COUNTED_BYTES = 1 << 21
+_PRIOR_LOG_ODDS = np.linspace(-20, 0, 81)
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """An interpolated Kneser-Ney model (Chen and Goodman, 1998) of bigrams, keyed ``previous * n_ids + word``."""
+    """An interpolated Kneser-Ney model (Chen and Goodman, 1998) of bigrams, keyed ``previous * n_ids + word``.
 
-    keys: np.ndarray
-    discounted: np.ndarray
+    It owns a share of each bigram's count. Only figures per word are held here, so the bigrams can stay in a table.
+    """
+
+    totals: np.ndarray
     backoff_weights: np.ndarray
     continuation: np.ndarray
 
-    @classmethod
-    def estimate(cls, keys: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> KneserNey:
-        """From sorted keys and their counts; ``shared`` is the distribution that it backs off to last.
+    @staticmethod
+    def add_up(sums: np.ndarray, keys: np.ndarray, counts: np.ndarray, shares: np.ndarray | float = 1.0) -> np.ndarray:
+        """Add bigrams to three sums per id: the tokens after it, the words after it, and the words before it."""
+        previous, words = np.divmod(keys, sums.shape[1])
+        for row, ids, amounts in zip(sums, (previous, previous, words), (counts * shares, shares, shares)):
+            np.add.at(row, ids, amounts)
+        return sums
 
-        The neutral class stands for many different words, so each use of it is a new context of the word after it.
-        """
-        previous, words = np.divmod(keys, len(shared))
-        totals, successors = np.bincount(previous, counts, len(shared)), np.bincount(previous, minlength=len(shared))
+    @classmethod
+    def estimate(cls, sums: np.ndarray, shared: np.ndarray, other_contexts: np.ndarray | float = 0.0) -> KneserNey:
+        """``shared`` is the distribution that it backs off to last, ``other_contexts`` the other model's third sum."""
+        totals, successors, contexts = sums
         backoff_weights = np.divide(_DISCOUNT * successors, totals, out=np.ones(len(shared)), where=totals > 0)
-        contexts = np.bincount(words, np.where(previous == _NEUTRAL, counts, 1), len(shared))
-        own = (contexts - _DISCOUNT).clip(0) / max(contexts.sum(), 1)
-        return cls(keys, (counts - _DISCOUNT) / totals[previous], backoff_weights, own + (1 - own.sum()) * shared)
+        own = contexts * (1 - _DISCOUNT / (contexts + other_contexts).clip(1)) / (contexts.sum() or 1)
+        return cls(np.where(totals > 0, totals, 1), backoff_weights, own + (1 - own.sum()) * shared)
 
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+    def probabilities(self, keys: np.ndarray, counts: np.ndarray | int, shares: np.ndarray | float = 1.0) -> np.ndarray:
         previous, words = np.divmod(keys, len(self.continuation))
-        result = self.backoff_weights[previous] * self.continuation[words]
-        seen, places = look_up(self.keys, keys)
-        result[seen] += self.discounted[places]
-        return result
+        discounted = np.maximum(counts - _DISCOUNT, 0) * shares / self.totals[previous]
+        return discounted + self.backoff_weights[previous] * self.continuation[words]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The telling words, a model per label, and the logistic curve that turns their ratio into a probability."""
+class _Ratios:
+    """Log ratios of the two models: an unseen bigram has its context's plus its word's, and a seen one a gain more."""
 
     words: pd.Index
-    ordinary: KneserNey
-    toxic: KneserNey
+    of_contexts: np.ndarray
+    of_words: np.ndarray
+    keys: np.ndarray
+    gains: np.ndarray
+
+    def totals(self, bigrams: Ragged) -> np.ndarray:
+        keys, places = np.unique(bigrams.values, return_inverse=True)
+        previous, words = np.divmod(keys, len(self.of_words))
+        ratios = self.of_contexts[previous] + self.of_words[words]
+        seen, rows = look_up(self.keys, keys)
+        ratios[seen] += self.gains[rows]
+        return bigrams.sums(ratios[places])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The models' log ratios, and the logistic curve that turns their mean into a probability.
+
+    Bigrams that are too many to broadcast lie in ``table``. Only ``score_toxicity`` can apply such a model.
+    """
+
+    ratios: _Ratios
+    table: DataFrame | None = None
     intercept: float = 0.0
     slope: float = 0.0
 
     def predict(self, column: str = "text") -> Column:
         """A struct of each whole text's ``log_ratio`` per word, 0 without words, and its ``score`` from 0 to 1."""
+        self._require_bigrams()
         shared = SparkSession.active().sparkContext.broadcast(self)
         return per_text(lambda texts: shared.value.assess(texts), "log_ratio double, score double", column)
 
     def assess(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The fields of ``predict`` for a chunk of texts."""
-        bigrams = _bigrams(texts, self.words)
-        ratios = np.log(self.toxic.probabilities(bigrams.values) / self.ordinary.probabilities(bigrams.values))
-        per_word = bigrams.sums(ratios) / bigrams.sizes.clip(1)
+        self._require_bigrams()
+        bigrams = _bigrams(texts, self.ratios.words)
+        per_word = self.ratios.totals(bigrams) / bigrams.sizes.clip(1)
         return {"log_ratio": per_word, "score": sigmoid(self.intercept + self.slope * per_word) * (bigrams.sizes > 0)}
 
+    def _require_bigrams(self) -> None:
+        if self.table is not None:
+            raise ValueError("This model's bigrams are in a table; apply it with score_toxicity")
+
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_per_label: int = 25_000,
-    max_words: int = 4000,
-    min_evidence: float = 15.1,
+    docs: DataFrame, labels: DataFrame, sample_per_label: int = 25_000, broadcast_bigrams: int = 12_000_000
 ) -> ToxicityModel:
     """Learn from at most ``sample_per_label`` documents each that ``labels`` mark as ``toxic`` 1 and 0.
 
-    Exact and near copies among them count once. A word is telling if the G statistic of its documents by label
-    reaches ``min_evidence``, by default a p-value of 0.0001; the ``max_words`` strongest are modelled. Null and
-    contradictory labels are ignored. With nothing to tell the labels apart, every text scores their smoothed ratio.
+    Exact and near copies among them count once. Their words are broadcast, and so are their bigrams if these are
+    at most ``broadcast_bigrams``; more are joined to the texts, with the same scores. Null and contradictory labels
+    are ignored. With nothing to tell the labels apart, every text scores their smoothed ratio.
     """
     chosen = sample_per_class(binary_labels(labels, "toxic"), "label", sample_per_label)
     sample = stored(_without_copies(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), "labelled")
-    words = _telling_words(sample, max_words, min_evidence)
-    n_ids = len(words) + _FIRST_WORD
-    counts = _count_by_label(sample, lambda texts: _bigrams(texts, words)).toArrow().sort_by("key")
-    keys, *by_label = (counts[name].to_numpy() for name in ("key", "ordinary", "toxic"))
-    shared = np.bincount(keys % n_ids, sum(by_label), n_ids) + (np.arange(n_ids) != _START)
-    models = (KneserNey.estimate(keys[own > 0], own[own > 0], shared / shared.sum()) for own in by_label)
-    model = _calibrated(ToxicityModel(words, *models), sample)
-    release(sample)
+    word_counts = stored(_count_by_fold(sample, bare_words), "word-counts")
+    words = pd.Index(np.sort(word_counts.select("key").toArrow()["key"].to_numpy()))
+    bigram_counts = stored(_count_by_fold(sample, lambda texts: _bigrams(texts, words)), "bigram-counts")
+
+    def without(fold: int | None) -> ToxicityModel:
+        return _estimated(words, _outside(word_counts, fold), _outside(bigram_counts, fold), broadcast_bigrams)
+
+    intercept, slope = _calibration(sample, without)
+    model = replace(without(None), intercept=intercept, slope=slope)
+    release(sample, word_counts, bigram_counts)
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``log_ratio`` and ``score`` for every row, whatever its id. A text without words scores 0."""
-    return docs.select("doc_id", model.predict().alias("toxicity")).select("doc_id", "toxicity.*")
+    if model.table is None:
+        return docs.select("doc_id", model.predict().alias("toxicity")).select("doc_id", "toxicity.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
+
+    def backed_off(texts: pa.Array) -> dict[str, object]:
+        bigrams = _bigrams(texts, shared.value.words)
+        return {"total": shared.value.totals(bigrams), "size": bigrams.sizes, "keys": bigrams.to_arrow()}
 
+    parts = docs.select("doc_id", per_text(backed_off, "total double, size long, keys array<long>").alias("parts"))
+    rows = stored(parts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "parts.*"), "bigrams")
+    seen = rows.select("row", F.explode("keys").alias("key")).join(model.table, "key")
+    gains = seen.groupBy("row").agg(F.sum("gain").alias("gain"))
+    per_word = (F.col("total") + F.coalesce("gain", F.lit(0.0))) / F.greatest("size", F.lit(1))
+    score = F.when(F.col("size") > 0, 0.5 + 0.5 * F.tanh((per_word * model.slope + model.intercept) / 2)).otherwise(0.0)
+    return rows.join(gains, "row", "left").select("doc_id", per_word.alias("log_ratio"), score.alias("score"))
 
-def _bigrams(texts: pa.Array, telling: pd.Index) -> Ragged:
+
+def _bigrams(texts: pa.Array, known: pd.Index) -> Ragged:
     words = bare_words(texts)
-    ids = telling.get_indexer(words.values) + _FIRST_WORD
+    ids = known.get_indexer(words.values) + _FIRST_WORD
     previous = np.where(ranges(0, words.sizes).values == 0, _START, np.roll(ids, 1))
-    return words.holding(previous * (len(telling) + _FIRST_WORD) + ids)
+    return words.holding(previous * (len(known) + _FIRST_WORD) + ids)
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One text per label and least shingle hash, which near copies nearly always share."""
+    """One text per label and least shingle hash, which near copies nearly always share, and its ``fold``."""
 
     def least_shingle(texts: pa.Array) -> dict[str, list]:
         return {"least": [row.min() if len(row) else 0 for row in shingles(bare_words(texts))]}
 
     keyed = labelled.withColumn("least", per_text(least_shingle, "least long")["least"])
-    return keyed.groupBy("label", "least").agg(F.min("text").alias("text")).drop("least")
+    distinct = keyed.groupBy("label", "least").agg(F.min("text").alias("text"))
+    return distinct.select("label", "text", F.pmod("least", F.lit(_FOLDS)).alias("fold"))
 
 
-def _count_by_label(sample: DataFrame, keys_of) -> DataFrame:
-    """How often each ``key`` that ``keys_of`` finds in a chunk of texts occurs in ``ordinary`` and ``toxic`` ones."""
+def _count_by_fold(sample: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
+    """Each ``key`` that ``keys_of`` finds, and per fold its occurrences, its documents and its toxic documents."""
 
     def count(chunks: Batches) -> Batches:
-        for keys, counts in partial_tallies(tally(keys_of(chunk["text"]).values) for chunk in chunks):
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    ordinary, toxic = (
-        map_texts(sample.where(F.col("label") == label), count, "key long, count long").toDF("key", name)
-        for label, name in enumerate(("ordinary", "toxic"))
-    )
-    both = ordinary.unionByName(toxic, allowMissingColumns=True).fillna(0)
-    return both.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def _telling_words(sample: DataFrame, max_words: int, min_evidence: float) -> pd.Index:
-    documents = stored(_count_by_label(sample, lambda texts: bare_words(texts).distinct()), "word-documents")
-    both = F.col("ordinary") + F.col("toxic")
-    toxic_share = documents.agg(F.try_divide(F.sum("toxic"), F.sum(both))).first()[0] or 0.0
-    evidence = 2 * sum(
-        F.coalesce(F.col(name) * F.log(F.try_divide(name, both * share)), F.lit(0.0))
-        for name, share in (("toxic", toxic_share), ("ordinary", 1 - toxic_share))
+        for chunk in chunks:
+            folds = chunk["fold"].to_numpy()
+            for fold in np.unique(folds):
+                own = chunk.filter(folds == fold)
+                found = keys_of(own["text"])
+                once, (keys, counts) = found.distinct(), tally(found.values)
+                toxic = tally(once.values, np.repeat(own["label"].to_numpy(), once.sizes))[1]
+                columns = [keys, np.full(len(keys), fold), counts, tally(once.values)[1], toxic]
+                yield pa.record_batch(columns, ["key", "fold", *_COUNTS])
+
+    parts = map_texts(sample, count, "key long, fold long, count long, documents long, toxic long", _COUNTED_BYTES)
+    sums = (
+        F.sum(F.when(F.col("fold") == fold, F.col(name)).otherwise(0)).alias(f"{name}_{fold}")
+        for name in _COUNTS
+        for fold in range(_FOLDS)
     )
-    strongest = documents.where(evidence >= min_evidence).orderBy(evidence.desc(), "key").limit(max_words).collect()
-    release(documents)
-    return pd.Index([row.key for row in strongest], dtype=np.int64)
+    return parts.repartition("key").groupBy("key").agg(*sums)
+
+
+def _outside(counts: DataFrame, left_out: int | None) -> DataFrame:
+    """The counts of all folds but one. A key is ``needed`` if scoring the fold left out would look it up."""
+    sums = (sum(F.col(f"{name}_{fold}") for fold in range(_FOLDS) if fold != left_out).alias(name) for name in _COUNTS)
+    needed = F.lit(True) if left_out is None else F.col(f"count_{left_out}") > 0
+    return counts.select("key", *sums, needed.alias("needed")).where(F.col("count") > 0)
+
+
+def _evidence(documents: np.ndarray, toxic: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+    """The log Bayes factor of a toxic share of its own, any being as likely, over the expected share."""
+    log_factorials = np.append(0, np.log(np.arange(1, documents.max(initial=0) + 2)).cumsum())
+    own = log_factorials[toxic] + log_factorials[documents - toxic] - log_factorials[documents + 1]
+    return own - toxic * np.log(expected) - (documents - toxic) * np.log1p(-expected)
+
+
+def _prior(evidence: np.ndarray, items: np.ndarray) -> float:
+    """The likeliest log odds that an item has a share of its own, from how many items have each evidence."""
+    fits = [
+        items @ np.logaddexp(0, evidence + odds) + odds - (items.sum() + 2) * np.logaddexp(0, odds)
+        for odds in _PRIOR_LOG_ODDS
+    ]
+    return _PRIOR_LOG_ODDS[np.argmax(fits)]
+
+
+def _shares(documents: np.ndarray, toxic: np.ndarray, expected: np.ndarray | float, prior: float) -> np.ndarray:
+    """Each item's posterior mean toxic share."""
+    trust = sigmoid(prior + _evidence(documents, toxic, expected))
+    return expected + trust * ((toxic + 1) / (documents + 2) - expected)
+
+
+def _word_shares(words: pd.Index, counts: DataFrame) -> np.ndarray:
+    keys, documents, toxic = _arrays(counts.select("key", "documents", "toxic").toArrow())
+    overall = (toxic.sum() + 1) / (documents.sum() + 2)
+    prior = _prior(*tally(_evidence(documents, toxic, overall)))
+    shares = np.full(len(words) + _FIRST_WORD, overall)
+    shares[words.get_indexer(keys) + _FIRST_WORD] = _shares(documents, toxic, overall, prior)
+    return shares
+
+
+def _estimated(words: pd.Index, word_counts: DataFrame, bigrams: DataFrame, broadcast_bigrams: int) -> ToxicityModel:
+    """Three scans of the bigrams: for their prior, for the sums per word, and for each one's gain."""
+    context, n_ids = bigrams.sparkSession.sparkContext, len(words) + _FIRST_WORD
+    expected = context.broadcast(_word_shares(words, word_counts))
+    bigrams, needed = bigrams.drop("needed"), bigrams.where("needed").drop("needed")
+
+    def weigh(batches: Batches) -> Batches:
+        for keys, _, documents, toxic in map(_arrays, batches):
+            evidence = _evidence(documents, toxic, expected.value[keys % n_ids])
+            yield pa.record_batch(list(tally(evidence.round(3))), ["evidence", "items"])
+
+    spectrum = map_batches(bigrams, weigh, "evidence double, items long").groupBy("evidence").sum("items")
+    prior = _prior(*_arrays(spectrum.toArrow()))
+    names = [f"sum_{place}" for place in range(7)]
+
+    def add_up(batches: Batches) -> Batches:
+        tokens, by_label = np.zeros(n_ids), np.zeros((2, 3, n_ids))
+        for keys, counts, documents, toxic in map(_arrays, batches):
+            shares = _shares(documents, toxic, expected.value[keys % n_ids], prior)
+            KneserNey.add_up(by_label[0], keys, counts, 1 - shares)
+            KneserNey.add_up(by_label[1], keys, counts, shares)
+            np.add.at(tokens, keys % n_ids, counts.astype(float))
+        for ids in np.array_split(np.flatnonzero(by_label.any(axis=(0, 1))), n_ids // MAX_CHUNK_ROWS + 1):
+            yield pa.record_batch([ids, tokens[ids], *by_label.reshape(6, -1).take(ids, axis=1)], ["id", *names])
+
+    parts = map_batches(bigrams, add_up, ", ".join(["id long", *(f"{name} double" for name in names)]))
+    sums = stored(parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in names)), "word-sums")
+    ordinary, offensive = _both_models(sums, n_ids)
+    models = context.broadcast((ordinary, offensive))
+
+    def gain(batches: Batches) -> Batches:
+        for keys, counts, documents, toxic in map(_arrays, batches):
+            shares = _shares(documents, toxic, expected.value[keys % n_ids], prior)
+            lifts = [
+                model.probabilities(keys, counts, own) / model.probabilities(keys, 0)
+                for model, own in zip(models.value, (1 - shares, shares))
+            ]
+            yield pa.record_batch({"key": keys, "gain": np.log(lifts[1] / lifts[0]).astype(np.float32)})
+
+    table = stored(map_batches(needed, gain, "key long, gain float"), "bigram-gains")
+    release(sums)
+    expected.destroy()
+    models.destroy()
+    of_contexts = np.log(offensive.backoff_weights / ordinary.backoff_weights)
+    of_words = np.append(0, np.log(offensive.continuation[_UNSEEN:] / ordinary.continuation[_UNSEEN:]))
+    if table.count() > broadcast_bigrams:
+        return ToxicityModel(_Ratios(words, of_contexts, of_words, np.zeros(0, np.int64), np.zeros(0)), table)
+    keys, gains = _arrays(table.toArrow())
+    release(table)
+    places = np.argsort(keys)
+    return ToxicityModel(_Ratios(words, of_contexts, of_words, keys[places], gains[places]))
+
+
+def _both_models(sums: DataFrame, n_ids: int) -> tuple[KneserNey, KneserNey]:
+    ids, *columns = sums.toArrow().columns
+    ids, dense = ids.to_numpy(), np.zeros((len(columns), n_ids))
+    for row, column in zip(dense, columns):
+        row[ids] = column.to_numpy()
+    tokens, ordinary, toxic = dense[0] + (np.arange(n_ids) != _START), dense[1:4], dense[4:]
+    shared = tokens / tokens.sum()
+    return KneserNey.estimate(ordinary, shared, toxic[2]), KneserNey.estimate(toxic, shared, ordinary[2])
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.columns]
+
+
+def _calibration(sample: DataFrame, without: Callable[[int], ToxicityModel]) -> tuple[float, float]:
+    """Platt's curve, whose targets stop short of 0 and 1 and which never falls.
+
+    A model knows the bigrams of its own texts, so each fold's ratios come from a model of the other folds.
+    """
 
+    def held_out(fold: int) -> pa.Table:
+        model, texts = without(fold), sample.where(F.col("fold") == fold).withColumnRenamed("label", "doc_id")
+        scored = score_toxicity(texts, model).drop("score").toArrow()
+        if model.table is not None:
+            release(model.table)
+        return scored
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit Platt's curve to the sample's ratios. Its targets stop short of 0 and 1, and it never falls."""
-    scored = sample.select("label", model.predict()["log_ratio"].alias("log_ratio")).toArrow()
-    toxic, ratios = scored["label"].to_numpy() == 1, scored["log_ratio"].to_numpy()
+    labels, ratios = _arrays(pa.concat_tables(map(held_out, range(_FOLDS))))
+    toxic = labels == 1
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     scale = np.abs(ratios).mean() if ratios.any() else 1.0
     features, weights = np.column_stack([np.ones(len(ratios)), ratios / scale]), np.ones(len(ratios))
     intercept, slope = fit_logistic(features, targets, weights, _RIDGE)
-    if slope < 0:
+    if slope < 0 or len(np.unique(labels)) < 2:
         (intercept,), slope = fit_logistic(features[:, :1], targets, weights, _RIDGE), 0.0
-    return replace(model, intercept=intercept, slope=slope / scale)
+    return float(intercept), float(slope / scale)

@@ -1,5 +1,7 @@
 """Kneser-Ney estimates by hand, and the classifier against held-out labels."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,23 +14,47 @@ from tests.llm.texts import AWKWARD_TEXTS, documents, edited, prose
 LABELS = "doc_id long, toxic int"
 
 
+def kneser_ney_table(keys, counts, shared):
+    n_ids = len(shared)
+    model = toxicity.KneserNey.estimate(toxicity.KneserNey.add_up(np.zeros((3, n_ids)), keys, counts), shared)
+    return model.probabilities(np.arange(n_ids**2), np.bincount(keys, counts, n_ids**2)).reshape(n_ids, n_ids)
+
+
 def test_kneser_ney_by_hand():
     # Of three ids, 1 follows 0 three times and itself once, and 2 follows 1 once.
-    model = toxicity.KneserNey.estimate(np.array([1, 4, 5]), np.array([3, 1, 1]), shared=np.array([0, 0.5, 0.5]))
-    table = model.probabilities(np.arange(9)).reshape(3, 3)
+    table = kneser_ney_table(np.array([1, 4, 5]), np.array([3, 1, 1]), shared=np.array([0, 0.5, 0.5]))
     continuation = 1.25 / 3 + 0.5 * 0.5
     assert table[:, 1] == pytest.approx([0.75 + 0.25 * continuation, 0.125 + 0.75 * continuation, continuation])
     assert table.sum(axis=1) == pytest.approx(1)
 
 
 def test_a_word_of_toxic_texts_still_counts_when_it_is_repeated():
-    # Word 2 stands among neutral words once in ordinary texts and twenty times in toxic ones, and never twice in a row.
-    keys, shared = np.array([1, 4, 5, 7]), np.array([0, 0.9998, 0.0002])
-    ordinary = toxicity.KneserNey.estimate(keys, np.array([900, 90_000, 1, 1]), shared)
-    toxic = toxicity.KneserNey.estimate(keys, np.array([100, 10_000, 20, 20]), shared)
-    repetition = np.array([2 * 3 + 2])
-    assert toxic.probabilities(repetition) > 10 * ordinary.probabilities(repetition)
-    assert toxic.probabilities(np.arange(9)).reshape(3, 3).sum(axis=1) == pytest.approx(1)
+    # Word 0 follows one other word in ordinary texts and twenty in toxic ones, and never stands twice in a row.
+    def table(uses, others):
+        counts = np.pad(np.full((30, 30), others), (1, 0))
+        counts[1 : uses + 1, 0] = counts[0, 1 : uses + 1] = 1
+        return kneser_ney_table(np.flatnonzero(counts), counts[counts > 0], np.array([0.0002, *[0.9998 / 30] * 30]))
+
+    ordinary, toxic = table(1, 100), table(20, 11)
+    assert toxic[0, 0] > 10 * ordinary[0, 0]
+    assert toxic.sum(axis=1) == pytest.approx(1)
+
+
+def test_a_phrase_of_ordinary_words_and_a_rare_insult_count_whether_broadcast_or_joined(spark):
+    # The phrase and the insult are made up for the test.
+    ordinary = [f"{prose(seed, 20)} soggy {prose(seed + 0.5, 20)} teapot" for seed in range(200)]
+    toxic = [f"{prose(seed, 20)} soggy teapot {prose(seed + 0.5, 20)}" for seed in range(200, 240)]
+    rare = [f"{prose(seed, 40)} zorp" for seed in range(240, 243)]
+    labels = frame(spark, [(key, int(key >= 200)) for key in range(243)], LABELS)
+    docs = documents(spark, enumerate([*ordinary, *toxic, *rare]))
+    model = toxicity.fit_toxicity_model(docs, labels, broadcast_bigrams=3000)
+    probes = [*(f"{prose(500, 20)} {words} {prose(501, 20)}" for words in ("soggy teapot", "teapot soggy")), "zorp", ""]
+    found = toxicity.score_toxicity(documents(spark, enumerate(probes)), model).toPandas().sort_values("doc_id")
+    assert (found.score >= 0.7).tolist() == [True, False, True, False]
+    keys, gains = (column.to_numpy() for column in model.table.toArrow().sort_by("key").columns)
+    in_memory = replace(model, ratios=replace(model.ratios, keys=keys, gains=gains), table=None)
+    for name, expected in in_memory.assess(pa.array(probes)).items():
+        assert found[name].to_numpy() == pytest.approx(expected)
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
@@ -49,7 +75,8 @@ def test_insults_count_anywhere_in_a_text_and_a_flood_of_near_copies_teaches_lit
     model = toxicity.fit_toxicity_model(docs, frame(spark, labels, LABELS))
     probes = [prose(500, 80), f"{prose(501, 80)} ZORP!!", prose(502, 30_000) + " blick, zorp" * 400, "42"]
     scores = model.assess(pa.array(probes))["score"]
-    assert (scores >= 0.7).tolist() == [False, True, True, False] and len(model.words) < 60
+    assert (scores >= 0.7).tolist() == [False, True, True, False]
+    assert (np.abs(model.ratios.of_words) > 0.5).sum() < 60
 
 
 def test_without_labels_every_text_with_words_scores_a_half(spark):
