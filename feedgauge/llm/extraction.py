@@ -24,7 +24,6 @@ from feedgauge.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string"
 _OPEN_HOSTS = 256
-_MERGES_PER_PRUNING = 64
 _HOST_SPLITS = 256
 _MAX_LINK_SHARE = 0.7
 _MAX_LOOSE_SHARE = 0.1
@@ -126,8 +125,6 @@ def _merged_by_host(wrappers: Iterator[tuple[str, Term]]) -> Batches:
     for host, wrapper in wrappers:
         if host in merged:
             merged[host].absorb(wrapper)
-            if wrapper.seen > 1 or merged[host].seen % _MERGES_PER_PRUNING == 0:
-                merged[host].pruned()
             continue
         if len(merged) == _OPEN_HOSTS:
             yield finished()

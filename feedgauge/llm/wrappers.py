@@ -15,7 +15,6 @@ from zlib import crc32
 
 from feedgauge.llm.markup import CONTAINERS, TEXT, Element
 
-MAX_TERMS = 2000
 # Fewer pages than this may agree by chance.
 MIN_PAGES = 3
 
@@ -70,17 +69,8 @@ class Term:
         elif self.parts or other.parts:
             self.parts = _folded([_reconciled(*pair) for pair in _aligned(self.parts, other.parts)])
 
-    def pruned(self) -> Term:
-        """This term without the rarest of its descendants, if it has more than ``MAX_TERMS``."""
-        terms = list(_descendants(self))
-        if len(terms) > MAX_TERMS:
-            too_rare = sorted(term.seen for term in terms)[-MAX_TERMS - 1]
-            for term in terms:
-                term.parts = [part for part in term.parts if part.seen > too_rare]
-        return self
-
     def to_json(self) -> str:
-        return json.dumps(self.pruned(), default=lambda term: [getattr(term, own.name) for own in fields(Term)])
+        return json.dumps(self, default=lambda term: [getattr(term, own.name) for own in fields(Term)])
 
     @classmethod
     def from_json(cls, text: str) -> Term:
@@ -185,9 +175,3 @@ def _merged_by_key(terms: Iterable[Term]) -> list[Term]:
 
 def _members(terms: Iterable[Term]) -> Iterator[Term]:
     return (member for term in terms for member in (term.parts if term.label == _GROUP else (term,)))
-
-
-def _descendants(term: Term) -> Iterator[Term]:
-    yield term
-    for part in term.parts:
-        yield from _descendants(part)

@@ -73,12 +73,20 @@ def test_mismatches_become_slots_optional_parts_and_repeats(pages, expected):
     assert str(merged(*pages)) == f"<page>{expected}</>"
 
 
-def test_a_wrapper_stays_bounded_and_what_it_lacks_is_still_extracted():
+def test_a_large_wrapper_keeps_every_term_and_what_a_wrapper_lacks_is_still_extracted():
     names = ["".join(random.Random(seed).choices("qwxz", k=12)) for seed in range(2400)]
     pages = ["<article>" + "".join(f"<p class={name}>{name}" for name in names[half::2]) for half in (0, 1)]
-    wrapper = merged(*pages).pruned()
-    assert str(wrapper).count("<p.") <= wrappers.MAX_TERMS
-    assert extraction.main_text(parse_page(pages[1]), wrapper).split() == names[1::2]
+    assert str(merged(*pages)).count("<p.") >= len(set(names))
+    for wrapper in (merged(*pages), merged(pages[0])):
+        assert extraction.main_text(parse_page(pages[1]), wrapper).split() == names[1::2]
+
+
+def test_a_notice_is_template_text_however_large_the_layout():
+    names = ["".join(random.Random(seed).choices("qwxz", k=12)) for seed in range(1100)]
+    bodies = ["".join(f"<p class={name}>{name}{page}" for name in names) for page in range(3)]
+    pages = [f"<article>{body}<p class=k>Share this" for body in bodies]
+    wrapper = wrappers.Term.from_json(merged(*pages).to_json())
+    assert extraction.main_text(parse_page(pages[0]), wrapper).split() == [f"{name}0" for name in names]
 
 
 def test_articles_are_found_in_every_layout(spark):
