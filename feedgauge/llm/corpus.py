@@ -54,10 +54,12 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_per_class(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows per non-null value of ``column``, chosen by a hash of their content.
 
-    Each class is thinned to about twice the limit where it lies, so that the rest is never shuffled.
+    Each class is thinned to about twice the limit where it lies, so that only hashes of the rest are shuffled.
+    Copies count once in the size of a class, as they are drawn together.
     """
-    sizes = broadcast_if_small(materialize(rows.groupBy(column).agg(F.count("*").alias("_size")), "class-sizes"))
-    drawn = rows.join(sizes, column).withColumn("_place", uniform(*rows.columns) * F.col("_size"))
+    draw = uniform(*rows.columns)
+    sizes = materialize(rows.groupBy(column).agg(F.count_distinct(draw).alias("_size")), "class-sizes")
+    drawn = rows.join(broadcast_if_small(sizes), column).withColumn("_place", draw * F.col("_size"))
     thinned = materialize(drawn.where(F.col("_place") < 2 * limit + 20).distinct(), "sample")
     ranked = running_totals(thinned, [column], F.floor(F.col("_place") / _ROWS_PER_RANGE), "_place", F.lit(1))
     return ranked.where(F.col("weight_before") < limit).select(rows.columns)

@@ -81,6 +81,12 @@ def test_samples_are_bounded_per_class_and_independent_of_partitioning(spark):
     assert rows_of(sample_per_class(rows.repartition(5), "kind", 20), "kind", "n") == sample
 
 
+def test_copies_do_not_shrink_a_sample(spark):
+    rows = frame(spark, [(n, "one") for n in [*range(30), *[0] * 5000]], "n long, kind string")
+    sample = rows_of(sample_per_class(rows, "kind", 20), "n")
+    assert len(sample) == 20 and sample == rows_of(sample_per_class(rows.distinct(), "kind", 20), "n")
+
+
 def test_the_most_frequent_keys_never_split_a_tie(spark):
     counts = frame(spark, [(1, 9), (2, 5), (3, 5), (4, 1)], "key long, count long")
     assert [most_frequent(counts, "key", limit)[0].tolist() for limit in (2, 3)] == [[1], [1, 2, 3]]
