@@ -7,7 +7,7 @@ weak. So noise nearly cancels in the ratio, while a rare insult or a toxic phras
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +29,7 @@ _RIDGE = 1e-3
 _FOLDS = 3
 _COUNTS = ("count", "documents", "toxic")
 _COUNTED_BYTES = 1 << 21
+_NUMPY_TYPES = {"bigint": np.int64, "float": np.float32, "double": np.float64}
 _PRIOR_LOG_ODDS = np.linspace(-20, 0, 81)
 
 
@@ -126,7 +127,7 @@ def fit_toxicity_model(
     chosen = sample_per_class(binary_labels(labels, "toxic"), "label", sample_per_label)
     sample = stored(_without_copies(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), "labelled")
     word_counts = stored(_count_by_fold(sample, bare_words), "word-counts")
-    words = pd.Index(np.sort(word_counts.select("key").toArrow()["key"].to_numpy()))
+    words = pd.Index(np.sort(*_collected(word_counts.select("key"))))
     bigram_counts = stored(_count_by_fold(sample, lambda texts: _bigrams(texts, words)), "bigram-counts")
 
     def without(fold: int | None) -> ToxicityModel:
@@ -228,11 +229,11 @@ def _shares(documents: np.ndarray, toxic: np.ndarray, expected: np.ndarray | flo
 
 
 def _word_shares(words: pd.Index, counts: DataFrame) -> np.ndarray:
-    keys, documents, toxic = _arrays(counts.select("key", "documents", "toxic").toArrow())
+    keys, documents, toxic = _collected(counts.select("key", "documents", "toxic"))
     overall = (toxic.sum() + 1) / (documents.sum() + 2)
     prior = _prior(*tally(_evidence(documents, toxic, overall)))
     shares = np.full(len(words) + _FIRST_WORD, overall)
-    shares[words.get_indexer(keys) + _FIRST_WORD] = _shares(documents, toxic, overall, prior)
+    shares[words.searchsorted(keys) + _FIRST_WORD] = _shares(documents, toxic, overall, prior)
     return shares
 
 
@@ -281,19 +282,18 @@ def _estimated(words: pd.Index, word_counts: DataFrame, bigrams: DataFrame, broa
     models.destroy()
     of_contexts = np.log(offensive.backoff_weights / ordinary.backoff_weights)
     of_words = np.append(0, np.log(offensive.continuation[_UNSEEN:] / ordinary.continuation[_UNSEEN:]))
+    del ordinary, offensive
     if table.count() > broadcast_bigrams:
         return ToxicityModel(_Ratios(words, of_contexts, of_words, np.zeros(0, np.int64), np.zeros(0)), table)
-    keys, gains = _arrays(table.toArrow())
+    keys, gains = _collected(table.orderBy("key"))
     release(table)
-    places = np.argsort(keys)
-    return ToxicityModel(_Ratios(words, of_contexts, of_words, keys[places], gains[places]))
+    return ToxicityModel(_Ratios(words, of_contexts, of_words, keys, gains))
 
 
 def _both_models(sums: DataFrame, n_ids: int) -> tuple[KneserNey, KneserNey]:
-    ids, *columns = sums.toArrow().columns
-    ids, dense = ids.to_numpy(), np.zeros((len(columns), n_ids))
-    for row, column in zip(dense, columns):
-        row[ids] = column.to_numpy()
+    dense = np.zeros((len(sums.columns) - 1, n_ids))
+    for ids, *columns in _in_pieces(sums):
+        dense[:, ids] = columns
     tokens, ordinary, toxic = dense[0] + (np.arange(n_ids) != _START), dense[1:4], dense[4:]
     shared = tokens / tokens.sum()
     return KneserNey.estimate(ordinary, shared, toxic[2]), KneserNey.estimate(toxic, shared, ordinary[2])
@@ -303,6 +303,29 @@ def _arrays(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.columns]
 
 
+def _in_pieces(rows: DataFrame) -> Iterator[list[np.ndarray]]:
+    """Numeric columns in the order of their rows, fetched one partition at a time."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"columns": [[values.tobytes() for values in _arrays(batch)]]})
+
+    types = [_NUMPY_TYPES[kind] for _, kind in rows.dtypes]
+    for (columns,) in map_batches(rows, pack, "columns array<binary>").toLocalIterator():
+        yield list(map(np.frombuffer, columns, types))
+
+
+def _collected(rows: DataFrame) -> list[np.ndarray]:
+    """Whole numeric columns, filled in place. Collecting them at once would hold several copies of each."""
+    size, start = rows.count(), 0
+    columns = [np.empty(size, _NUMPY_TYPES[kind]) for _, kind in rows.dtypes]
+    for piece in _in_pieces(rows):
+        for column, values in zip(columns, piece):
+            column[start : start + len(values)] = values
+        start += len(piece[0])
+    return columns
+
+
 def _calibration(sample: DataFrame, without: Callable[[int], ToxicityModel]) -> tuple[float, float]:
     """Platt's curve, whose targets stop short of 0 and 1 and which never falls.
 

@@ -79,6 +79,19 @@ def test_insults_count_anywhere_in_a_text_and_a_flood_of_near_copies_teaches_lit
     assert (np.abs(model.ratios.of_words) > 0.5).sum() < 60
 
 
+def test_tables_of_words_and_bigrams_are_fetched_in_pieces(spark, monkeypatch):
+    docs, sizes = documents(spark, [(seed, prose(seed, 200)) for seed in range(12)]), []
+    to_arrow = type(docs).toArrow
+
+    def measuring(rows):
+        sizes.append(len(table := to_arrow(rows)))
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", measuring)
+    ratios = toxicity.fit_toxicity_model(docs, frame(spark, [(key, key % 2) for key in range(12)], LABELS)).ratios
+    assert max(sizes) < len(ratios.keys) / 4 and (np.diff(ratios.keys) > 0).all()
+
+
 def test_without_labels_every_text_with_words_scores_a_half(spark):
     docs = documents(spark, [*enumerate(AWKWARD_TEXTS), (None, "a"), (3, "One")])
     model = toxicity.fit_toxicity_model(docs, frame(spark, [], LABELS))
