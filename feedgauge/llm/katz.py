@@ -130,7 +130,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables of word counts and of n-grams with their backoff weights, and what is needed to read them.
+    """The stored tables of word counts and of n-gram counts, and what is needed to read them.
 
     Replica ``i`` serves as shard ``n_shards + i`` and is a copy of shard ``replicated[i]``.
     """
@@ -164,7 +164,7 @@ def train_katz(
     summary = stored(blocks.to_rows(counts, _SUMMARY, "shard", "order", "count", "ngrams", "tokens"), "ngram-summary")
     discounts = {own: _discounts_of(summary.where(F.col("order") == own)) for own in range(2, order + 1)}
     replicated = _busy_shards(summary.where(F.col("order") == order), _BUSY_SHARD * (unigrams.tokens // n_shards + 1))
-    ngrams = stored(_with_backoff_weights(counts, word_counts, lexicon, discounts), "ngrams")
+    ngrams = stored(_complete_shards(counts, word_counts, lexicon), "ngrams")
     release(counts, summary)
     return KatzModel(word_counts, ngrams, lexicon, discounts, replicated)
 
@@ -254,21 +254,17 @@ class _Shard:
         self._words = self._counts = np.zeros(0, np.int64)
         self._levels = {}
 
-    def load(self, ngrams: np.ndarray, counts: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
-        """Take sorted n-grams and return the weights, computed if not given, that the first of each context carries."""
+    def load(self, ngrams: np.ndarray, counts: np.ndarray) -> None:
+        """Take sorted n-grams. Backoff weights follow from the counts, and would take much room if they were stored."""
         order = len(ngrams)
         if order == 1:
             self._words, self._counts = ngrams[0], counts
-            return np.zeros_like(counts)
+            return
         level = _Level(ngrams, counts, self._discounts[order], self._lexicon)
-        firsts = level.contexts.offsets[:-1]
-        if carried is None:
-            carried = np.zeros_like(counts)
-            carried[firsts] = _log_units(level.backoff_weights(self._seen_probabilities(_shortened(ngrams))))
+        backoffs = _log_units(level.backoff_weights(self._seen_probabilities(_shortened(ngrams))))
         own, unlisted = _log_units(level.probabilities), self._lexicon.unlisted(ngrams[-1])
         own[unlisted] -= _log_units(self._seen_probabilities(ngrams[-1:, unlisted]))
-        self._levels[order] = level, own, carried[firsts]
-        return carried
+        self._levels[order] = level, own, backoffs
 
     def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """A seen n-gram's own probability, or else its context's weight times that of the shorter n-gram.
@@ -430,20 +426,17 @@ def _busy_shards(summary: DataFrame, tokens_per_replica: int) -> np.ndarray:
     return np.repeat(busy["shard"].to_numpy(), busy["replicas"].to_numpy())
 
 
-def _with_backoff_weights(
-    counts: DataFrame, word_counts: DataFrame, shared: Broadcast[Lexicon], discounts: dict[int, np.ndarray]
-) -> DataFrame:
-    """The n-gram blocks with one more column, in which the first n-gram of each context carries its weight."""
+def _complete_shards(counts: DataFrame, word_counts: DataFrame, shared: Broadcast[Lexicon]) -> DataFrame:
+    """The blocks of n-gram counts, with all that a shard backs off to. Trigrams are in place already."""
 
-    def normalize(number: int, received: Iterator[Block]) -> Batches:
-        shard = _Shard(shared.value, discounts)
+    def merge(number: int, received: Iterator[Block]) -> Batches:
         for order, parts in blocks.by_kind(received):
             ngrams, totals = _merged_counts(parts, shared.value)
-            yield to_blocks(order, number, *ngrams, totals, shard.load(ngrams, totals))
+            yield to_blocks(order, number, *ngrams, totals)
 
-    all_orders = counts.where(~F.col("kind").isin(_SUMMARY, _UNLISTED)).union(_unlisted_unigrams(counts, word_counts))
-    placed = blocks.multicast(all_orders, shared.value.n_shards)
-    return blocks.per_shard(placed, shared.value.n_shards, normalize, BLOCKS)
+    shorter = counts.where(F.col("kind") == 2).union(_unlisted_unigrams(counts, word_counts))
+    placed = blocks.multicast(shorter, shared.value.n_shards)
+    return blocks.per_shard(placed, shared.value.n_shards, merge, BLOCKS).union(counts.where("kind = 3").drop("copies"))
 
 
 def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -470,7 +463,7 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
             if kind != _TOKENS:
                 records = blocks.joined(parts)
                 records = records.take(np.argsort(_sort_keys(records[:kind], shared.value), kind="stable"), axis=1)
-                shard.load(records[:kind], *records[kind:])
+                shard.load(records[:kind], records[kind])
                 continue
             asked = map(Block.columns, parts)
             sums = (tally(records[-1], shard.log_probabilities(records[:-1])) for records in asked)

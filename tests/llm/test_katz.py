@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from feedgauge.llm import katz, plans
+from feedgauge.llm import blocks, katz, plans
 from tests.compare import assert_rows
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, words_of
 
@@ -93,6 +93,12 @@ def test_the_size_of_the_lexicon_changes_no_score_and_words_seen_once_keep_their
     assert none == whole and whole[0] > whole[1] + 3
 
 
+def test_the_stored_model_holds_only_ids_and_counts(spark):
+    model = katz.train_katz(documents(spark, enumerate(["a a b", "a a a c"])))
+    widths = {(row.kind, len(blocks.Block(*row).columns())) for row in model.ngrams.collect()}
+    assert widths == {(1, 2), (2, 3), (3, 4)}
+
+
 def test_trigrams_of_millions_of_words_stay_apart():
     lexicon = katz.Lexicon(np.arange(2**22 - 2), None, None, 3, 1)
     ngrams, counts = katz._tallied(np.array([[1 + 2**20, 1, 1], [2, 2, 2], [3, 3, 3]]), np.ones(3, np.int64), lexicon)
