@@ -6,21 +6,34 @@ factor, so normalizing once at the end replaces a global sum in every step.
 
 The state is an estimate ``score`` and its residual. Pushing the residual along the edges moves it into the
 score and leaves a smaller one. No score is off by a larger share than the greatest residual.
+
+``A`` is cut into blocks of senders that stay where they are. Two blocks agree once on the receivers that link them,
+so a step shuffles only a vector of amounts for each pair of blocks, without ids or earlier residuals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
 from feedgauge.relational.frames import with_blank_rows
 from feedgauge.scratch import cached, materialize, release, supersede
-from feedgauge.session import shuffle_partitions
+from feedgauge.session import overriding, share_package, task_slots
 
 _STEPS_PER_PASS = 10
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_PASS + 1)]
+_ENTRIES_PER_BLOCK = 500_000
+_BLOCKS = (
+    "block int, senders array<int>, receivers array<int>, shares array<double>, "
+    "peers array<int>, bounds array<int>, outgoing array<int>, incoming array<int>"
+)
+_AMOUNTS = "block int, peer int, amounts array<double>"
 
 
 def influence_rank(
@@ -28,69 +41,147 @@ def influence_rank(
 ) -> DataFrame:
     """Each account's PageRank ``score``, weighted by messages, within a relative error of ``tolerance``.
 
-    An account that writes to more than ``shard_links`` others has its links spread over several tasks. The links
-    are partitioned and sorted by their join key once, so that each step shuffles only scores.
+    An account that writes to more than ``shard_links`` others has its links spread over several blocks.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    stored = _links(messages, damping, shard_links)
-    key = ["node"] if stored.where("shards > 1").isEmpty() else ["node", "shard"]
-    start = {"score": F.lit(0.0), _RESIDUALS[0]: F.lit(1.0)}
-    state = ranks = stored.where("shards IS NOT NULL").select("node", "shards").withColumns(start)
+    share_package(messages.sparkSession)
+    nodes, links, n_blocks = _graph(messages, damping, shard_links)
+    stored = supersede(links, _blocks(nodes, links), "blocks")
+    state = ranks = nodes.withColumns({"score": F.lit(0.0), _RESIDUALS[0]: F.lit(1.0)})
     greatest = 1.0
-    with cached(stored.repartition(shuffle_partitions(stored.sparkSession), *key).sortWithinPartitions(*key)) as links:
+    with cached(stored.repartition(n_blocks, "block").sortWithinPartitions("block")) as blocks:
+        # Only a filled cache tells the planner how it is partitioned.
+        blocks.count()
         while greatest > tolerance / 2:
-            for step in range(_STEPS_PER_PASS):
-                state = _push(state, links, step, key)
-            ranks = supersede(ranks, state, "ranks")
+            # Adaptive execution does not see that two shuffles over a cache are the same, and would run both.
+            with overriding(messages.sparkSession, "spark.sql.adaptive.enabled", "false"):
+                ranks = supersede(ranks, _with_residuals(state, blocks, n_blocks), "ranks")
             state, greatest = _extrapolate(ranks)
-    release(stored)
+    release(nodes, stored)
+    state = state.where("shard = 0")
     share = F.col("score") / state.agg(F.sum("score")).scalar()
     return state.select(F.col("node").alias("user_id"), share.alias("score"))
 
 
-def _links(messages: DataFrame, damping: float, shard_links: int) -> DataFrame:
-    """The damped ``share`` that each node passes to each ``target``, and a loop that its state stays on.
+def _graph(messages: DataFrame, damping: float, shard_links: int) -> tuple[DataFrame, DataFrame, int]:
+    """Stored nodes, stored links with the damped ``share`` for each ``target``, and the number of their blocks.
 
-    A node's links are cut into shards of about ``shard_links``. Only the loop has their number, ``shards``.
+    A node's links are cut into shards of about ``shard_links``, and the node has a row in the block of each.
     """
     to_others = messages.where(F.col("user_id") != F.col("receiver_id"))
     counts = to_others.groupBy(F.col("user_id").alias("node"), F.col("receiver_id").alias("target")).count()
     counts = materialize(counts, "counts")
-    shards = F.floor(F.count("target") / shard_links) + 1
+    n_blocks = max(task_slots(messages.sparkSession), counts.count() // _ENTRIES_PER_BLOCK)
+
+    def block_of(shard: Column) -> Column:
+        return ((F.pmod(F.xxhash64("node"), F.lit(n_blocks)) + shard) % n_blocks).cast("int").alias("block")
+
+    shards = F.least(F.floor(F.count("target") / shard_links) + 1, F.lit(n_blocks))
     ends = with_blank_rows(counts, counts.select(F.col("target").alias("node")))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("count").alias("sent"), shards.alias("shards")), "nodes")
-    shares = counts.join(nodes, "node").select(
+    totals = materialize(ends.groupBy("node").agg(F.sum("count").alias("sent"), shards.alias("shards")), "totals")
+    copies = totals.select("node", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    nodes = materialize(copies.select(block_of(F.col("shard")), "node", "shard"), "nodes")
+    shares = counts.join(totals, "node").select(
+        block_of(F.pmod(F.xxhash64("target"), "shards")),
         "node",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
         "target",
         (damping * F.col("count") / F.col("sent")).alias("share"),
     )
-    loops = nodes.drop("sent").withColumns({"shard": F.lit(0), "target": F.col("node"), "share": F.lit(0.0)})
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True), "links")
-    release(counts, nodes)
-    return links
-
-
-def _push(state: DataFrame, links: DataFrame, step: int, key: list[str]) -> DataFrame:
-    """Add the next residual. Earlier columns travel on the loops, so that the plan uses ``state`` only once."""
-    if "shard" in key:
-        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    earlier = ("score", *_RESIDUALS[: step + 1])
-    return (
-        links.join(state.drop("shards"), key)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("shards").alias("shards"),
-            *(F.expr(f"max(nvl2(shards, {name}, null)) AS {name}") for name in earlier),
-            F.sum(F.col("share") * F.col(_RESIDUALS[step])).alias(_RESIDUALS[step + 1]),
-        )
-    )
+    links = materialize(shares, "links")
+    release(counts, totals)
+    return nodes, links, n_blocks
+
+
+def _blocks(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """A row per block, with its links and the places of the amounts that it sends to its ``peers`` and gets back."""
+
+    def index(rows: pa.Table) -> pa.Table:
+        own, arcs, sent, received = (rows.filter(rows["part"].to_numpy() == part) for part in range(4))
+        sent, received = (part.sort_by([("peer", "ascending"), ("target", "ascending")]) for part in (sent, received))
+        ids = np.sort(own["node"].to_numpy())
+        targets, receivers = np.unique(arcs["target"].to_numpy(), return_inverse=True)
+        peers, starts = np.unique(sent["peer"].to_numpy(), return_index=True)
+        places = {
+            "senders": np.searchsorted(ids, arcs["node"].to_numpy()),
+            "receivers": receivers,
+            "peers": peers,
+            "bounds": np.append(starts, len(sent)),
+            "outgoing": np.searchsorted(targets, sent["target"].to_numpy()),
+            "incoming": np.searchsorted(ids, received["target"].to_numpy()),
+        }
+        cells = {name: _cell(values.astype(np.int32)) for name, values in places.items()}
+        return pa.table({"block": rows["block"][:1], "shares": _cell(arcs["share"].to_numpy()), **cells})
+
+    homes = nodes.select(F.col("node").alias("target"), F.col("block").alias("peer"))
+    routes = links.select("block", "target").distinct().join(homes, "target").select("block", "peer", "target")
+    parts = nodes.drop("shard"), links, routes, routes.toDF("peer", "block", "target")
+    numbered = (part.withColumn("part", F.lit(number)) for number, part in enumerate(parts))
+    return reduce(with_blank_rows, numbered).groupBy("block").applyInArrow(index, _BLOCKS)
+
+
+def _with_residuals(state: DataFrame, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the residuals of a pass. Each step's shuffle is read twice: for the next step, and for its residual."""
+
+    def per_block(rows: DataFrame, work: Callable, schema: str, needed: list[str]) -> DataFrame:
+        matrix = blocks.select(*(F.col(name).alias(name) for name in needed))
+        paired = matrix.groupBy("block").cogroup(rows.repartition(n_blocks, "block").groupBy("block"))
+        return paired.applyInArrow(work, schema)
+
+    sent, residuals = state.select("block", "node", _RESIDUALS[0]), []
+    for step in range(1, _STEPS_PER_PASS + 1):
+        sent = per_block(sent, _push if residuals else _first_push, _AMOUNTS, blocks.columns)
+        residual = per_block(sent, _residual, "block int, amounts array<double>", ["block", "incoming"])
+        residuals.append(residual.withColumn("step", F.lit(step)))
+    schema = state.withColumns({name: F.col(_RESIDUALS[0]) for name in _RESIDUALS[1:]}).schema
+    nodes, steps = (rows.repartition(n_blocks, "block") for rows in (state, reduce(DataFrame.union, residuals)))
+    return nodes.groupBy("block").cogroup(steps.groupBy("block")).applyInArrow(_as_columns, schema)
+
+
+def _first_push(block: pa.Table, state: pa.Table) -> pa.Table:
+    return _sent(block, state.sort_by("node")[_RESIDUALS[0]].to_numpy())
+
+
+def _push(block: pa.Table, received: pa.Table) -> pa.Table:
+    return _sent(block, _added_up(block, received, _vector(block, "senders").max(initial=0) + 1))
+
+
+def _residual(block: pa.Table, received: pa.Table) -> pa.Table:
+    return pa.table({"block": block["block"], "amounts": _cell(_added_up(block, received))})
+
+
+def _sent(block: pa.Table, residual: np.ndarray) -> pa.Table:
+    passed = _vector(block, "shares") * residual[_vector(block, "senders")]
+    totals = np.bincount(_vector(block, "receivers"), passed).astype(float)
+    amounts = pa.ListArray.from_arrays(_vector(block, "bounds"), totals[_vector(block, "outgoing")])
+    origin = pa.repeat(block["block"][0], len(amounts))
+    return pa.table({"block": _vector(block, "peers"), "peer": origin, "amounts": amounts})
+
+
+def _added_up(block: pa.Table, received: pa.Table, least_size: int = 0) -> np.ndarray:
+    amounts = _vector(received.sort_by("peer"), "amounts")
+    return np.bincount(_vector(block, "incoming"), amounts, least_size).astype(float)
+
+
+def _as_columns(state: pa.Table, steps: pa.Table) -> pa.Table:
+    state = state.sort_by("node")
+    for name, amounts in zip(_RESIDUALS[1:], steps.sort_by("step")["amounts"], strict=True):
+        state = state.append_column(name, [np.pad(amounts.values.to_numpy(), (0, len(state) - len(amounts)))])
+    return state
+
+
+def _cell(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _vector(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(0)
 
 
 def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
     """Blend the steps of a pass into the estimate with the least residual; also return its greatest one."""
-    last_mass, products = state.agg(F.sum(F.abs(_RESIDUALS[-1])), cross_products(_RESIDUALS)).first()
+    accounts = state.where("shard = 0")
+    last_mass, products = accounts.agg(F.sum(F.abs(_RESIDUALS[-1])), cross_products(_RESIDUALS)).first()
     last_step = _blend(state, np.eye(len(_RESIDUALS))[-1])
     if not last_mass:
         return last_step, 0.0
@@ -100,7 +191,7 @@ def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
     weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-12 * np.eye(len(gram)), 1 / norms) / norms
     blended = _blend(state, weights / weights.sum())
     size = F.abs(_RESIDUALS[0])
-    mass, greatest = blended.agg(F.sum(size), F.max(size)).first()
+    mass, greatest = blended.where("shard = 0").agg(F.sum(size), F.max(size)).first()
     # Plain steps always shrink the total residual, so never doing worse than they do ensures convergence.
     return (blended, greatest) if mass <= last_mass else (last_step, last_mass)
 
@@ -109,4 +200,4 @@ def _blend(state: DataFrame, weights: np.ndarray) -> DataFrame:
     """The weighted mean of the estimates after each step; that after step ``j`` holds residuals before ``j``."""
     score = F.col("score") + weighted_sum(_RESIDUALS, 1 - np.cumsum(weights))
     residual = weighted_sum(_RESIDUALS, weights)
-    return state.select("node", "shards", score.alias("score"), residual.alias(_RESIDUALS[0]))
+    return state.select("block", "node", "shard", score.alias("score"), residual.alias(_RESIDUALS[0]))

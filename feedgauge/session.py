@@ -81,6 +81,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, and then go back to what the session had."""
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks can run at once: the width for a bounded number of rows that each cause much work."""
     return spark.sparkContext.defaultParallelism

@@ -14,6 +14,7 @@ from feedgauge.graph.influence import influence_rank
 from feedgauge.plans import inputs, models
 from tests.builders import message, message_log
 from tests.compare import assert_rows, database, md5_group, rows_of
+from tests.costs import rows_shuffled_by
 
 
 def arcs_of(data_dir):
@@ -75,6 +76,13 @@ def test_influence_with_one_way_cycles_silent_accounts_and_a_sharded_hub(spark):
     assert_is_page_rank(influence_rank(message_log(spark, [message(*arc) for arc in arcs]), shard_links=4), arcs)
 
 
+def test_the_steps_of_influence_shuffle_no_row_per_account(spark):
+    chance = random.Random(2)
+    arcs = [(sender, chance.randrange(2000)) for sender in range(2000) for _ in range(3)]
+    log = message_log(spark, [message(*arc) for arc in arcs])
+    assert rows_shuffled_by(spark, lambda: assert_is_page_rank(influence_rank(log), arcs)) < 14 * len(arcs)
+
+
 def test_communities_are_modular_and_their_counts_are_right(spark, data_dir):
     rows = rows_of(models.message_communities(spark, data_dir))
     community = {user: name for user, name, _, _ in rows}
