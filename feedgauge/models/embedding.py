@@ -1,24 +1,30 @@
 """Placing users so that those who like the same posts point the same way.
 
 The places are the leading singular vectors of the like matrix, normalized by regularized degrees (Qin and Rohe, 2013)
-so that neither a bot nor a tiny circle claims an axis. Subspace iteration finds them with joins and sums on the ids
-themselves: a hot user or post is summed in parts, and no id is hashed into a smaller range.
+so that neither a bot nor a tiny circle claims an axis. Subspace iteration finds them on blocks of users, whose
+likes stay where they are. A pass moves only the vectors of posts, one for each block that likes the post, and no id
+is hashed into a smaller range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.algebra import cross_products, symmetric_matrix, weighted_sum
+from feedgauge.functions.algebra import weighted_sum
 from feedgauge.functions.hashing import uniform
-from feedgauge.scratch import materialize, release, supersede
+from feedgauge.functions.measures import sums
+from feedgauge.scratch import cached, materialize, release
+from feedgauge.session import share_package, task_slots
 
 # A direction with less than this share of the strongest one's energy is rounding noise.
 _NEGLIGIBLE = 1e-12
+_LIKES_PER_BLOCK = 2_000_000
 
 
 def user_directions(likes: DataFrame, axes: Sequence[str], seed: int, tolerance: float) -> DataFrame:
@@ -26,25 +32,42 @@ def user_directions(likes: DataFrame, axes: Sequence[str], seed: int, tolerance:
 
     Passes end once one of them adds less than the share ``tolerance`` to how much of the matrix the axes explain.
     """
-    edges = materialize(_normalized(likes), "edges")
-    noise = ((uniform(F.lit(seed), F.lit(axis), "user_id") - 0.5).alias(axis) for axis in axes)
-    users = sums = likes.select("user_id").distinct().select("user_id", *noise)
-    explained = [0.0]
-    while not edges.isEmpty():
-        posts = _passed_on(users, edges, "user_id", "post_id", axes)
-        sums = supersede(sums, _passed_on(posts, edges, "post_id", "user_id", axes), "directions")
-        energies, rotation = np.linalg.eigh(symmetric_matrix(sums.agg(cross_products(axes)).first()[0]))
-        real = energies > _NEGLIGIBLE * energies.max()
-        orthonormal = (rotation[:, real] / np.sqrt(energies[real])) @ rotation[:, real].T
-        users = sums.select("user_id", *(weighted_sum(axes, row).alias(axis) for axis, row in zip(axes, orthonormal)))
-        explained.append(np.sqrt(energies[real]).sum())
-        # The first pass starts from axes that are not orthonormal, so its figure cannot be compared.
-        if len(explained) > 3 and explained[-1] - explained[-2] <= tolerance * explained[-1]:
-            break
-    measured = users.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
-    unit = (F.zeroifnull(F.try_divide(axis, "length")).alias(axis) for axis in axes)
-    directions = materialize(measured.select("user_id", *unit), "directions")
-    release(edges, sums)
+    spark = likes.sparkSession
+    if not (size := likes.count()):
+        return materialize(likes.select("user_id", *(F.lit(0.0).alias(axis) for axis in axes)), "directions")
+    share_package(spark)
+    n_blocks = max(task_slots(spark), size // _LIKES_PER_BLOCK)
+    placed = _normalized(likes).withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)))
+    noise = (F.sum(F.col("strength") * (uniform(F.lit(seed), F.lit(axis), "user_id") - 0.5)) for axis in axes)
+    vector = ", ".join(f"`{axis}` double" for axis in axes)
+    with cached(placed.repartition(n_blocks, "block").sortWithinPartitions("block")) as edges:
+        routes = materialize(edges.select("block", "post_id").distinct(), "routes")
+
+        def per_block(posts: DataFrame, work: Callable, keys: str) -> DataFrame:
+            copies = routes.join(posts, "post_id").select("block", "post_id", *axes).repartition(n_blocks, "block")
+            return edges.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(work, f"{keys}, {vector}")
+
+        posts = stored = materialize(edges.groupBy("post_id").agg(*noise).toDF("post_id", *axes), "posts")
+        explained = [0.0]
+        while True:
+            parts = per_block(posts, _there_and_back, "post_id long, product_row long")
+            totals = materialize(parts.groupBy("post_id", "product_row").agg(*sums(*axes)), "posts")
+            products = totals.where("product_row IS NOT NULL").select("product_row", *axes).collect()
+            energies, rotation = np.linalg.eigh(np.array(sorted(products))[:, 1:])
+            real = energies > _NEGLIGIBLE * energies.max()
+            orthonormal = (rotation[:, real] / np.sqrt(energies[real])) @ rotation[:, real].T
+            turned = [weighted_sum(axes, row).alias(axis) for axis, row in zip(axes, orthonormal)]
+            explained.append(np.sqrt(energies[real]).sum())
+            # The first pass starts from axes that are not orthonormal, so its figure cannot be compared.
+            if len(explained) > 3 and explained[-1] - explained[-2] <= tolerance * explained[-1]:
+                break
+            release(stored)
+            stored, posts = totals, totals.where("product_row IS NULL").select("post_id", *turned)
+        users = per_block(posts, _to_users, "user_id long").select("user_id", *turned)
+        measured = users.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
+        unit = (F.zeroifnull(F.try_divide(axis, "length")).alias(axis) for axis in axes)
+        directions = materialize(measured.select("user_id", *unit), "directions")
+    release(routes, stored, totals)
     return directions
 
 
@@ -57,6 +80,36 @@ def _normalized(likes: DataFrame) -> DataFrame:
     return edges
 
 
-def _passed_on(vectors: DataFrame, edges: DataFrame, origin: str, goal: str, axes: Sequence[str]) -> DataFrame:
-    sums = (F.sum(F.col("strength") * F.col(axis)).alias(axis) for axis in axes)
-    return edges.join(vectors, origin).groupBy(goal).agg(*sums)
+class _Block:
+    """The likes of a block of users, and in ``sums`` what the vectors of their posts add up to, per axis and user."""
+
+    def __init__(self, edges: pa.Table, posts: pa.Table):
+        users, liked = (edges[end].combine_chunks().dictionary_encode() for end in ("user_id", "post_id"))
+        self.user_ids, self.post_ids = users.dictionary.cast(pa.int64()), liked.dictionary.cast(pa.int64())
+        self._users, self._posts = users.indices.to_numpy(), liked.indices.to_numpy()
+        self._strengths = edges["strength"].to_numpy()
+        vectors = posts.take(pc.index_in(liked.dictionary, posts["post_id"])).drop_columns(["block", "post_id"])
+        self.axes = vectors.column_names
+        self.sums = self._passed_on([axis.to_numpy() for axis in vectors.columns], self._posts, self._users)
+
+    def post_sums(self) -> np.ndarray:
+        return self._passed_on(self.sums, self._users, self._posts)
+
+    def _passed_on(self, vectors: Sequence[np.ndarray], origins: np.ndarray, goals: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(goals, self._strengths * axis[origins]) for axis in vectors])
+
+
+def _to_users(edges: pa.Table, posts: pa.Table) -> pa.Table:
+    block = _Block(edges, posts)
+    return pa.table([block.user_ids, *block.sums], ["user_id", *block.axes])
+
+
+def _there_and_back(edges: pa.Table, posts: pa.Table) -> pa.Table:
+    """A block's share of the posts' next vectors, and of each ``product_row`` of its users' cross products."""
+    block = _Block(edges, posts)
+    products = np.einsum("iu,ju->ij", block.sums, block.sums)
+    parts = [
+        pa.table([block.post_ids, *block.post_sums()], ["post_id", *block.axes]),
+        pa.table([np.arange(len(products)), *products], ["product_row", *block.axes]),
+    ]
+    return pa.concat_tables(parts, promote_options="default").select(["post_id", "product_row", *block.axes])

@@ -15,6 +15,7 @@ from feedgauge.plans import inputs, models
 from feedgauge.plans.settings import MODEL_CUTOFF, TEST_WEEK
 from tests.builders import at, feed_log, frame, like, logs, message, view
 from tests.compare import assert_matches_sql, assert_rows, database, rows_of
+from tests.costs import rows_shuffled_by
 
 
 def area_under_curve(outcomes, scores):
@@ -194,6 +195,11 @@ def test_similar_posts_equal_brute_force_whoever_counts_as_heavy(spark, monkeypa
     assert_rows(similarity.similar_posts(feed_log(spark, rows), 3, heavy_likes, mask_bits), expected)
 
 
+def test_the_passes_of_the_embedding_shuffle_no_users(spark):
+    likes = spark.range(6000).selectExpr("id AS user_id", "id % 30 AS post_id")
+    assert rows_shuffled_by(spark, lambda: embedding.user_directions(likes, ["x", "y"], 1, 0.01)) < 5 * 6000
+
+
 def test_recommendations_beat_the_most_liked_posts(spark, data_dir):
     before, after = (posts_liked(data_dir, f"event_time {side} '2023-06-07'") for side in ("<", ">="))
     recommended = defaultdict(set)
