@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge import filesystem
-from feedgauge.relational.frames import literal_table
 from feedgauge.scratch import cached, materialize
+from feedgauge.session import setting
 from feedgauge.sources import tables
 
 FILE_BYTES = 128 * 2**20
@@ -41,18 +41,24 @@ def _files_per_day(spark: SparkSession, log: str) -> DataFrame:
 def _rewrite(spark: SparkSession, log: str, files_by_day: dict[date, int]) -> None:
     folders = [f"{log}/event_date={day}" for day in files_by_day]
     stored = spark.read.options(basePath=log, mergeSchema=True).parquet(*folders)
-    # Rows are dealt out by where they lie, so that even a flood of equal ones fills the files evenly.
-    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    sizes = F.broadcast(literal_table(spark, files_by_day.items(), "event_date date, _files long"))
-    dealt = placed.join(sizes, "event_date").repartition("event_date", F.pmod("_place", "_files"))
+    # The rows lie by day already, so merging each day's splits spares them a shuffle.
+    days = [stored.where(F.col("event_date") == day).coalesce(files) for day, files in files_by_day.items()]
     spare = f"{log}/_compaction/{uuid.uuid4().hex}"
-    with cached(dealt.select(stored.columns).sortWithinPartitions("event_date", "event_time")) as rows:
+    # Otherwise Spark would run a union of days that have one file each as a single task.
+    side_by_side = setting(spark, "spark.sql.unionOutputPartitioning", "false")
+    with side_by_side, cached(_stacked(days).sortWithinPartitions("event_date", "event_time")) as rows:
         rows.write.partitionBy("event_date").parquet(spare)
         filesystem.touch(spark, f"{spare}/_COMPLETE")
         tables.overwrite_as_arranged(rows, log, ["event_date"])
     filesystem.remove(spark, spare)
 
 
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    """The union of frames, by halves so that the plans on the way stay small."""
+    half = len(frames) // 2
+    return _stacked(frames[:half]).union(_stacked(frames[half:])) if half else frames[0]
+
+
 def _restore_interrupted(spark: SparkSession, log: str) -> None:
     for marker in filesystem.find(spark, log, "_compaction/*/_COMPLETE"):
         spare = f"{log}/{marker.removesuffix('/_COMPLETE')}"

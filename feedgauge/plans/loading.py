@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.functions.measures import sums
 from feedgauge.jobs import compaction, loads, upkeep
 from feedgauge.operators import quality
 from feedgauge.plans import inputs
@@ -44,11 +45,14 @@ def feed_log_compaction(spark: SparkSession, data_dir: str, run_date: date = RUN
     replay_loads(feed, log)
     files = compaction.compact_log(spark, log, run_date)
     distinct = read_table(spark, log, feed.schema).groupBy(feed.columns).count()
-    contents = distinct.groupBy("event_date").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    # Collecting a set needs a sorting aggregate, so the rows are first reduced by a hashing one.
+    visits = distinct.groupBy("event_date", "user_id", F.to_date("loaded_at").alias("load")).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"), F.max("loaded_at").alias("loaded_at")
+    )
+    contents = visits.groupBy("event_date").agg(
+        *sums("row_count", "distinct_rows"),
         F.count_distinct("user_id").alias("users"),
-        F.size(F.collect_set(F.to_date("loaded_at"))).cast("long").alias("loads"),
+        F.size(F.collect_set("load")).cast("long").alias("loads"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
     return contents.join(files, "event_date")

@@ -16,6 +16,7 @@ from feedgauge.sources.schemas import EXPORT_LINES, SLICES, SchemaError
 from feedgauge.streaming.replay import replay_loads
 from tests.builders import arrow_table, at, day, feed_log, frame, like, logs, message, view
 from tests.compare import assert_matches_sql, assert_rows, files_in, rows_of
+from tests.costs import stages_of
 
 
 def stored(spark, target, table):
@@ -209,6 +210,16 @@ def test_compaction_keeps_every_days_contents(spark, awkward_dir):
     assert report.where(f"NOT ({as_promised})").isEmpty()
 
 
+def test_compaction_shuffles_no_rows_and_gives_each_day_a_task(spark, target):
+    days = [f"06-{number:02}" for number in range(1, 13)]
+    feed = feed_log(spark, [view(user, time, loaded_at=at(days[user % 2])) for time in days for user in range(200)])
+    replay_loads(feed, target)
+    stages = stages_of(spark, lambda: compaction.compact_log(spark, target, day("06-14")))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 200
+    assert {stage.numTasks() for stage in stages if stage.outputRecords() == 2400} == {len(days)}
+    assert_rows(read_feed(spark, target), rows_of(feed))
+
+
 def test_a_compaction_that_stopped_within_its_swap_loses_nothing_and_a_second_rewrites_nothing(spark, target):
     def stop_within_swap(*_):
         shutil.rmtree(f"{target}/event_date=2023-06-10")
