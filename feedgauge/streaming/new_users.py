@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,24 @@ from feedgauge.sources.logs import Readable, stream_feed, stream_messages
 from feedgauge.streaming.batches import add_to_totals, for_each_batch
 
 _COUNTS_SCHEMA = "hour_ts timestamp, new_users long, via_feed long, via_messages long"
+_THINNED_ROWS = 1_000_000
 
 
 def start_new_users(
-    spark: SparkSession, feed: Readable, messages: Readable, target: str, interval: str | None = None
+    spark: SparkSession,
+    feed: Readable,
+    messages: Readable,
+    target: str,
+    interval: str | None = None,
+    user_groups: int = 4096,
 ) -> StreamingQuery:
     """Keep hourly counts of first-time users current, split by the product that they entered through.
 
     The state holds one number per user, their ``entry``. If a late row shows that a user came earlier, the old
     entry is taken back with weight -1 and the new one is booked.
+
+    Users are hashed into ``user_groups`` that are each booked in one call, which costs far less than a call per
+    user. A group takes 16 bytes per user and is rewritten when one of them changes. A stream must keep its number.
     """
 
     def process(changes: DataFrame, batch_id: int) -> None:
@@ -47,9 +57,10 @@ def start_new_users(
     # Entries compare by time, and at the same time one through the feed comes first.
     entry = (2 * F.unix_micros("event_time") + F.col("messages")).alias("entry")
     sightings = pool_logs(stream_feed(spark, feed), stream_messages(spark, messages)).select("user_id", entry)
-    per_user = sightings.mapInPandas(_earliest_sightings, sightings.schema).groupBy("user_id")
-    changes = per_user.applyInPandasWithState(
-        _book_entry, "entry long, weight long", "entry long", "append", GroupStateTimeout.NoTimeout
+    thinned = sightings.mapInPandas(_earliest_sightings, sightings.schema)
+    groups = thinned.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(user_groups))).groupBy("group")
+    changes = groups.applyInPandasWithState(
+        _book_entries, "entry long, weight long", "users binary, entries binary", "append", GroupStateTimeout.NoTimeout
     )
     return for_each_batch(changes, process, target, interval)
 
@@ -61,12 +72,28 @@ def read_new_users(spark: SparkSession, target: str) -> DataFrame:
 
 def _earliest_sightings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin the rows out before the shuffle, so that a hot user's do not all meet in one task."""
-    return (frame.groupby("user_id", as_index=False).min() for frame in frames)
-
-
-def _book_entry(_: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    earliest = min(int(frame["entry"].to_numpy().min()) for frame in sightings)
-    known = list(state.getOption or ())
-    if not known or earliest < known[0]:
-        state.update((earliest,))
-        yield pd.DataFrame({"entry": [earliest, *known], "weight": [1, *(-1 for _ in known)]})
+    pending, rows = [], 0
+    for frame in frames:
+        pending.append(frame)
+        rows += len(frame)
+        if rows >= _THINNED_ROWS:
+            yield pd.concat(pending).groupby("user_id", as_index=False).min()
+            pending, rows = [], 0
+    if pending:
+        yield pd.concat(pending).groupby("user_id", as_index=False).min()
+
+
+def _book_entries(_: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known_users, known_entries = (np.frombuffer(column, "<i8") for column in state.getOption or (b"", b""))
+    users, entries = known_users, known_entries
+    for frame in sightings:
+        users, entries = np.append(users, frame["user_id"].to_numpy()), np.append(entries, frame["entry"].to_numpy())
+        by_time = np.argsort(entries)
+        users, firsts = np.unique(users[by_time], return_index=True)
+        entries = entries[by_time[firsts]]
+    places, booked = np.searchsorted(users, known_users), np.ones(len(users), bool)
+    booked[places] = moved = entries[places] < known_entries
+    if booked.any():
+        state.update(tuple(column.astype("<i8").tobytes() for column in (users, entries)))
+        weights = np.repeat([1, -1], [booked.sum(), moved.sum()])
+        yield pd.DataFrame({"entry": np.append(entries[booked], known_entries[moved]), "weight": weights})

@@ -109,6 +109,17 @@ def test_a_late_row_moves_a_new_user_and_empties_their_hour(spark, target):
     assert seen == [[(at("06-13 12:00"), 1, 1, 0)], [(at("06-10 09:00"), 1, 0, 1)], [(at("06-10 09:00"), 1, 1, 0)]]
 
 
+def test_new_users_are_booked_by_the_group_and_only_those_who_moved_are_taken_back(spark, target):
+    late = {"loaded_at": at("06-14")}
+    rows = [view(user) for user in (-(2**63), *range(48), 2**63 - 1)]
+    rows += [message(7, 1, "06-10 09:30", **late), view(8, "06-13 15:00", **late), view(-5, **late), view(9, **late)]
+    job = partial(new_users.start_new_users, user_groups=2)
+    seen = tables_after_each_wave(spark, job, new_users.read_new_users, rows, ["06-14"], target)
+    noon = (at("06-13 12:00"), 50, 50, 0)
+    assert seen == [[noon], [(at("06-10 09:00"), 1, 0, 1), noon]]
+    assert spark.read.format("statestore").load(f"{target}/_checkpoint").count() == 2
+
+
 @pytest.mark.parametrize(
     ("start_job", "read", "sql"),
     [
