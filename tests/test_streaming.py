@@ -2,8 +2,9 @@
 
 from functools import partial
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
@@ -13,6 +14,7 @@ from feedgauge.streaming.batches import follow
 from feedgauge.streaming.replay import replay_files, replay_logs
 from tests.builders import at, feed_log, like, logs, message, view
 from tests.compare import assert_matches_sql, database, rows_of
+from tests.costs import stages_of
 
 
 def tables_after_each_wave(spark, start_job, read, rows, cutoffs, target):
@@ -42,6 +44,18 @@ def stopping_before_each_commit(spark, start_job, target):
     return run_twice
 
 
+def test_waves_are_laid_out_without_holding_rows_and_an_empty_one_is_skipped(spark):
+    log, landed = feed_log(spark, [view(1, "06-01"), view(2, "06-01"), view(3, "06-09")]), []
+
+    def look(landing):
+        landed.append({wave.name: len(pq.read_table(wave)) for wave in Path(landing).iterdir()})
+        return Mock()
+
+    stages = stages_of(spark, lambda: replay_logs([log], [at("06-03"), at("06-05")], look))
+    assert landed == [{"wave-0": 2}, {"wave-0": 2, "wave-2": 1}]
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+
+
 def test_a_bucket_is_written_once_when_it_closes(spark, target):
     rows = [view(1, "06-13 12:00"), message(1, 2, "06-13 12:05"), view(9, "06-13 12:44:59")]
     in_time, too_late = {"loaded_at": at("06-13 13:00")}, {"loaded_at": at("06-13 14:00")}
