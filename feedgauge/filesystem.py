@@ -21,6 +21,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or under the paths that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or ())
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _resolve(spark, location)

@@ -26,6 +26,11 @@ SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# A log row takes about ten bytes in a file and over a hundred in a task's hash table or sort.
+_LOG_BYTES_PER_SPLIT = 16 * 2**20
+_LOG_BYTES_PER_PARTITION = 8 * 2**20
 # State grows with the users, so it is kept off the heap, and a batch saves only its changes to it.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,6 +65,19 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def size_tasks(spark: SparkSession, log_bytes: int) -> None:
+    """Keep a task's share of a log from growing with the log.
+
+    Files are read in small splits, unless the session chose their size. The shuffles of a large log start with more
+    partitions, which adaptive execution merges wherever they turn out small.
+    """
+    if spark.conf.get(_SPLIT_BYTES, None) is None:
+        spark.conf.set(_SPLIT_BYTES, _LOG_BYTES_PER_SPLIT)
+    needed = log_bytes // _LOG_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
 def share_package(spark: SparkSession) -> None:
     """Let the Python workers of a local session import this package. A cluster gets it through ``--py-files``."""
     context, home = spark.sparkContext, str(Path(__file__).resolve().parents[1])

@@ -1,7 +1,7 @@
 """Readers for the two event logs and the small tables beside them.
 
 Every reader checks its source against the declared schema and pins the session to UTC. A log needs its time of
-arrival, ``loaded_at``, only for jobs that ask for ``arrivals``.
+arrival, ``loaded_at``, only for jobs that ask for ``arrivals``. Reading a log also sizes the session's tasks for it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgauge.session import use_utc
+from feedgauge import filesystem
+from feedgauge.session import size_tasks, use_utc
 from feedgauge.sources import schemas
 
 _FORMATS_WITHOUT_TYPES = ("csv", "json")
@@ -79,10 +80,20 @@ def read_declared(spark: SparkSession, source: Readable, schema: T.StructType) -
     return rows.select(schemas.declared_columns(rows.schema, schema, names))
 
 
+def stored_bytes(spark: SparkSession, source: Readable) -> int:
+    """The size of an input's files as they stand; 0 for one that is not given as files."""
+    if isinstance(source, str):
+        source = Source(source)
+    if isinstance(source, DataFrame) or source.format not in (*_FORMATS_WITHOUT_TYPES, *_FORMATS_WITH_NAMES):
+        return 0
+    return filesystem.size(spark, source.location)
+
+
 def _read_log(
     spark: SparkSession, source: Readable, schema: T.StructType, arrivals: bool, streaming: bool
 ) -> DataFrame:
     rows, names = _open(spark, source, schema, streaming)
+    size_tasks(spark, stored_bytes(spark, source))
     columns = schemas.declared_columns(rows.schema, schema, names, optional=() if arrivals else ("loaded_at",))
     # A log stored by date keeps that column, so that date filters prune its partitions.
     if ("event_date", "date") in rows.dtypes:

@@ -94,3 +94,11 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, monkeypatch, limit, s
     joined = skew.join_lookup(log, frame(spark, [(1, "a"), (2, "b"), (None, "c")], "key int, name string"), ["key"])
     assert_rows(joined, [(1, 10, "a"), (1, 11, "a")])
     assert ("_salt" in "".join(operators_of(joined))) == salted
+
+
+def test_a_larger_log_is_audited_in_more_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("feedgauge.filesystem.size", lambda *_: 400 * 2**20, raising=False)
+    session = spark.newSession()
+    operators = operators_of(all_plans()["log_quality_audit"](session, awkward_dir))
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", "".join(operators))) == {"50"}
+    assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) == 16 * 2**20
