@@ -176,6 +176,19 @@ def test_deduplication_forgets_old_events_but_loses_none_to_wrong_clocks_or_stra
     assert [user for (user,) in rows_of(state, "key.user_id")] == [2, 3, 4]
 
 
+def test_the_state_of_deduplication_is_as_wide_as_its_backlog_needs(spark, tmp_path, target, monkeypatch):
+    landing, width = tmp_path / "landing", spark.conf.get("spark.sql.shuffle.partitions")
+    feed_log(spark, [view(user % 40) for user in range(80)]).drop("event_date").write.parquet(str(landing))
+    backlog = sum(file.stat().st_size for file in landing.glob("part-*"))
+    monkeypatch.setattr("feedgauge.session._LOG_BYTES_PER_PARTITION", backlog // 11, raising=False)
+    query = ingest.start_feed_dedup(spark, str(landing), target)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 11
+    assert ingest.read_clean_feed(spark, target).count() == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
 def rows_opened_by(run):
     """The rows of all the stored tables and partitions that a function opens."""
     opened, read = [], DataFrameReader.parquet
