@@ -6,6 +6,9 @@ of one user, and no window ever holds more than such an hour or one row per hour
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -27,16 +30,17 @@ def revised_hours(log: DataFrame, increment: DataFrame) -> DataFrame:
     hour = bucket_start("event_time", HOUR).alias("hour_ts")
     touched = increment.groupBy("user_id", hour).agg(F.max("loaded_at").alias("revision"))
     rows = log.where(F.col("event_date").isin(distinct_values(increment, "event_date"))).select("*", hour)
-    nulls_last = (part for name in ATTRIBUTES for part in (F.col(name).isNull(), F.col(name)))
+    precedence = _within_hour().orderBy("event_time", F.desc("loaded_at"), *map(F.asc_nulls_last, ATTRIBUTES))
+    # Both windows share one sort, and compare plain columns, which is much cheaper than aggregating structs.
+    same = [F.col(name).eqNullSafe(F.lag(name).over(_within_hour())) for name in ATTRIBUTES]
     return (
         rows.join(touched, _USER_HOUR)
         .where(F.col("loaded_at") <= F.col("revision"))
-        .groupBy(*_USER_HOUR, "revision", "event_time")
-        .agg(F.min(F.struct(-F.unix_micros("loaded_at"), *nulls_last)).alias("winner"))
-        .select(*_USER_HOUR, "revision", "event_time", *(f"winner.{name}" for name in ATTRIBUTES))
-        .withColumn("unchanged", _state().eqNullSafe(F.lag(_state()).over(_within_hour())))
+        .withColumn("earlier_time", F.lag("event_time").over(precedence))
+        .where(~F.col("event_time").eqNullSafe(F.col("earlier_time")))
+        .withColumn("unchanged", reduce(and_, same, F.col("earlier_time").isNotNull()))
         .where("NOT unchanged")
-        .drop("unchanged")
+        .select(*_USER_HOUR, "revision", "event_time", *ATTRIBUTES)
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from feedgauge.models.behaviour import impressions
 from feedgauge.operators.activity import daily_slices
+from feedgauge.operators.attributes import revised_hours
 from feedgauge.operators.kpis import app_series
 from feedgauge.operators.tallies import pool_logs
 from feedgauge.plans import inputs
@@ -82,6 +83,11 @@ def test_raw_views_and_likes_are_reduced_before_anything_is_sorted(spark, awkwar
     assert from_the_scan_up.index("Exchange") < from_the_scan_up.index("Sort")
 
 
+def test_changes_of_attributes_are_found_without_a_sorting_aggregate(spark, awkward_dir):
+    log = pool_logs(*inputs.logs(spark, awkward_dir))
+    assert "SortAggregate" not in "".join(operators_of(revised_hours(log, log)))
+
+
 def test_samples_are_trimmed_before_they_are_shuffled(spark, awkward_dir):
     operators = operators_of(all_plans()["sample_per_group"](spark, awkward_dir))
     assert any("WindowGroupLimit" in operator and "Partial" in operator for operator in operators)
