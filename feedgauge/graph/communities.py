@@ -55,7 +55,7 @@ def _settle(arcs: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
     """One level's best labels, and how much more modular they are than its nodes alone."""
     degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")), "degrees")
     total = degrees.agg(F.sum("degree")).first()[0] or 1
-    between_nodes = arcs.where(F.col("node") != F.col("neighbour"))
+    between_nodes = materialize(arcs.where(F.col("node") != F.col("neighbour")).join(degrees, "node"), "ties")
     labels = supersede(degrees, _first_move(between_nodes, degrees, total), "labels")
     earlier, earlier_gain = degrees, -1.0
     for turn in count(1):
@@ -64,7 +64,7 @@ def _settle(arcs: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
         gain = round((moved.agg(F.sum("present_gain")).first()[0] or 0) / total, 9)
         if gain - earlier_gain < tolerance:
             best, worse = (labels, earlier) if gain >= earlier_gain else (earlier, labels)
-            release(worse, moved)
+            release(worse, moved, between_nodes)
             return best, max(gain, earlier_gain)
         release(earlier)
         earlier, earlier_gain, labels = labels, gain, moved
@@ -76,7 +76,6 @@ def _first_move(arcs: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
     luck = _luck("neighbour", "volume")
     choices = (
         arcs.join(singletons, "neighbour")
-        .join(degrees, "node")
         .where((_gain(total) > 0) & (luck > _luck("node", "degree")))
         .groupBy("node")
         .agg(F.max_by("neighbour", F.struct("weight", luck)).alias("label"))
@@ -85,25 +84,28 @@ def _first_move(arcs: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
 
 
 def _next_move(arcs: DataFrame, labels: DataFrame, total: int, turn: int) -> DataFrame:
-    """Let the nodes whose turn it is choose between their own community and those of their neighbours."""
-    neighbours = labels.select(F.col("node").alias("neighbour"), "label")
-    ties = arcs.join(neighbours, "neighbour").select("node", "label", "weight")
-    options = ties.unionByName(labels.select("node", "label", F.lit(0).alias("weight")))
-    volumes = materialize(labels.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-    stays = F.col("label") == F.col("own")
+    """Let the nodes whose turn it is choose between their own community and those of their neighbours.
+
+    The arcs carry their node's ``degree`` and the labels get their ``volume`` first, so the arcs are joined only once.
+    """
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    members = materialize(labels.select("node", "degree", "label").join(volumes, "label"), "volumes")
+    option = ["node", "degree", "label", "volume"]
+    neighbours = members.select(F.col("node").alias("neighbour"), "label", "volume")
+    ties = arcs.join(neighbours, "neighbour").select(*option, "weight", F.lit(False).alias("stays"))
+    options = ties.union(members.select(*option, F.lit(0), F.lit(True)))
+    stays = F.col("stays")
     has_turn = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(100)) < _MOVING_PERCENT
     best = F.max_by("label", F.struct(_gain(total), F.xxhash64("label")))
     choices = (
-        options.groupBy("node", "label")
-        .agg(*sums("weight"))
-        .join(volumes, "label")
-        .join(labels.withColumnRenamed("label", "own"), "node")
+        options.groupBy(option)
+        .agg(*sums("weight"), F.bool_or("stays").alias("stays"))
         .where(stays | has_turn)
         .withColumn("volume", F.col("volume") - F.when(stays, F.col("degree")).otherwise(0))
         .groupBy("node", "degree")
         .agg(best.alias("label"), F.max(F.when(stays, _gain(total))).alias("present_gain"))
     )
-    return supersede(volumes, choices, "labels")
+    return supersede(members, choices, "labels")
 
 
 def _gain(total: int) -> Column:

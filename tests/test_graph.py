@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from feedgauge.graph import communities
 from feedgauge.graph.communities import message_communities
 from feedgauge.graph.components import contact_clusters
 from feedgauge.graph.influence import influence_rank
@@ -116,3 +117,11 @@ def test_iterations_leave_no_scratch_tables_behind(spark, search):
     before = scratch_tables()
     result = search(message_log(spark, [message(*arc) for arc in [*pairwise(range(12)), *pairwise(range(12, 0, -1))]]))
     assert result.count() >= 12 and len(scratch_tables() - before) <= 2
+
+
+def test_a_move_between_communities_joins_the_arcs_once(spark, monkeypatch):
+    arcs = spark.range(6).selectExpr("id AS node", "id ^ 1 AS neighbour", "1 AS weight", "1L AS degree")
+    labels = arcs.selectExpr("node", "degree", "node AS label")
+    monkeypatch.setattr(communities, "supersede", lambda _, rows, label: rows)
+    moved = communities._next_move(arcs, labels, 6, 1)
+    assert moved._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
