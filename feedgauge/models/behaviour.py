@@ -12,11 +12,13 @@ from feedgauge.functions.measures import is_like, is_view, sums
 from feedgauge.functions.periods import DAY, instant, midnight, on_days
 from feedgauge.models.fitting import fit_clusters, fit_probability
 from feedgauge.operators.tallies import pool_logs, sum_tallies
+from feedgauge.relational.skew import split_hot_keys
 from feedgauge.scratch import materialize, release
 
 _FOLDS = 5
 # A user's or post's like rate starts from this many imagined views at the overall rate.
 _PRIOR_VIEWS = 20
+_ROWS_PER_PAIR = 500_000
 _SEGMENT_COUNTS = ("views", "likes", "messages", "active_days")
 
 
@@ -31,19 +33,27 @@ def attribute_features() -> dict[str, Column]:
 def impressions(feed: DataFrame) -> DataFrame:
     """Per user and post that they viewed: the ``event_time`` and attributes of the first view, and ``liked_at``."""
     attributes = attribute_features()
-    first_view, first_like = (F.min(F.when(action, F.col("event_time"))) for action in (is_view(), is_like()))
     view = F.when(F.col("event_time").isNotNull(), F.struct("event_time", *attributes))
-    # Picking attributes by time needs a sorting aggregate, so the raw rows are first reduced by a hashing one.
-    return (
-        feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
-        .withColumns(attributes)
-        .groupBy("user_id", "post_id", *attributes)
-        .agg(first_view.alias("event_time"), first_like.alias("liked_at"))
-        .groupBy("user_id", "post_id")
-        .agg(F.min(view).alias("view"), F.min("liked_at").alias("liked_at"))
-        .where(F.col("view").isNotNull())
-        .select("user_id", "post_id", "view.*", "liked_at")
-    )
+    actions = feed.where(F.col("post_id").isNotNull() & (is_view() | is_like()))
+    times = {"event_time": is_view(), "liked_at": is_like()}
+    rows = actions.withColumns(attributes | {name: F.when(kind, F.col("event_time")) for name, kind in times.items()})
+    pair = ["user_id", "post_id"]
+
+    def per_pair(part: DataFrame) -> DataFrame:
+        # Picking attributes by time needs a sorting aggregate, so the raw rows are first reduced by a hashing one.
+        return (
+            part.groupBy(*pair, *attributes)
+            .agg(*(F.min(name).alias(name) for name in times))
+            .groupBy(pair)
+            .agg(F.min(view).alias("view"), F.min("liked_at").alias("liked_at"))
+            .where(F.col("view").isNotNull())
+            .select(*pair, "view.*", "liked_at")
+        )
+
+    # Most pairs have a row or two, so one shuffle serves both aggregates. Only a flood is reduced before it moves.
+    usual, floods = split_hot_keys(rows.select(*pair, *attributes, *times), pair, _ROWS_PER_PAIR)
+    found = per_pair(usual.repartition(*pair))
+    return found if floods is None else found.union(per_pair(floods))
 
 
 def like_propensity(feed: DataFrame, as_of: date) -> DataFrame:

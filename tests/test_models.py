@@ -99,6 +99,17 @@ def test_ids_with_the_same_short_hash_keep_their_own_tastes(spark):
     assert [directions[one] @ directions[user] for user in (1, other)] == pytest.approx([1, 0], abs=1e-6)
 
 
+def test_impressions_take_one_shuffle_and_a_flood_is_reduced_before_it(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "_ROWS_PER_PAIR", 2000, raising=False)
+    feed = feed_log(spark, [*map(view, range(1000)), *[like(0, "06-13 13:00")] * 5000])
+    expected = [(user, None if user else at("06-13 13:00")) for user in range(1000)]
+
+    def compare():
+        assert_rows(behaviour.impressions(feed).select("user_id", "liked_at"), expected)
+
+    assert rows_shuffled_by(spark, compare) < 1500
+
+
 def test_like_propensity_on_held_out_views(spark, data_dir):
     rows = models.like_propensity(spark, data_dir).toPandas()
     assert rows.probability.between(0, 1, inclusive="neither").all()
