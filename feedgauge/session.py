@@ -28,15 +28,18 @@ SETTINGS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # A log row takes about ten bytes in a file and over a hundred in a task's hash table or sort.
 _LOG_BYTES_PER_SPLIT = 16 * 2**20
 _LOG_BYTES_PER_PARTITION = 8 * 2**20
+# A user's rows are reduced before they reach a stream's state, and each partition of it costs a commit per batch.
+_LOG_BYTES_PER_USER_PARTITION = 32 * 2**20
 # State grows with the users, so it is kept off the heap, and a batch saves only its changes to it.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG: "true",
 }
 
 
@@ -146,3 +149,18 @@ def state_sized_for(spark: SparkSession, log_bytes: int) -> Iterator[None]:
             # Every partition keeps a write buffer of its own between batches.
             applied.enter_context(setting(spark, "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", "16"))
         yield
+
+
+@contextmanager
+def user_state_sized_for(spark: SparkSession, log_bytes: int) -> Iterator[None]:
+    """Give a stream that starts in this block enough partitions to aggregate so large a backlog by user.
+
+    Adaptive execution leaves a stream's state alone, so a task would otherwise hash a fixed share of all its keys.
+    """
+    chosen, needed = spark.conf.get(_SHUFFLE_PARTITIONS, None), log_bytes // _LOG_BYTES_PER_USER_PARTITION
+    with ExitStack() as applied:
+        if needed > int(chosen or task_slots(spark)):
+            applied.enter_context(overriding(spark, _SHUFFLE_PARTITIONS, str(needed)))
+            # With a changelog, every partition would keep its write buffer filled after its task has ended.
+            applied.enter_context(setting(spark, _CHANGELOG, "false"))
+        yield

@@ -17,8 +17,9 @@ from feedgauge.operators.monitoring import COUNT_METRICS, METRICS, both_products
 from feedgauge.operators.series import PERIODS
 from feedgauge.operators.tallies import LOG_NAMES, pool_logs, sum_tallies
 from feedgauge.scratch import materialize, release
+from feedgauge.session import user_state_sized_for
 from feedgauge.sources import tables
-from feedgauge.sources.logs import Readable, stream_feed, stream_messages
+from feedgauge.sources.logs import Readable, stored_bytes, stream_feed, stream_messages
 from feedgauge.streaming.batches import add_batch, add_to_totals, first_sightings, for_each_batch
 
 _BUCKET = ("event_date", "bucket_ts")
@@ -44,6 +45,7 @@ def start_monitor_metrics(
     """Append each bucket's six metrics to a table once, when events have passed its end by ``watermark``.
 
     State holds one tally per user of an open bucket. Rows for a bucket that was already written are dropped.
+    All buckets of a backlog are open at once, so the files that wait at the first start set its number of partitions.
 
     One device with its clock in the future would close every bucket before its time. With ``max_lead_minutes``,
     rows dated more than that after their ``loaded_at`` are not counted, and go to the table ``premature`` instead.
@@ -67,7 +69,8 @@ def start_monitor_metrics(
     output = buckets.select(F.col("window.start").alias("bucket_ts"), *METRICS)
     if guarded:
         output = output.unionByName(events.where(premature).select(F.struct("*").alias("event")), True)
-    return for_each_batch(output, process, target, interval)
+    with user_state_sized_for(spark, stored_bytes(spark, feed) + stored_bytes(spark, messages)):
+        return for_each_batch(output, process, target, interval)
 
 
 def start_alerts(
@@ -97,7 +100,8 @@ def start_alerts(
     audiences = ((F.col("log_name") == log).cast("int").alias(f"users_{log}") for log in LOG_NAMES)
     newcomers = first_sightings(rows, [*_BUCKET, "log_name", "user_id"]).select(*_BUCKET, *audiences)
     increments = rows.select(*_BUCKET, "likes", "views", "messages").unionByName(newcomers, allowMissingColumns=True)
-    return for_each_batch(increments, process, target, interval, "update")
+    with user_state_sized_for(spark, stored_bytes(spark, feed) + stored_bytes(spark, messages)):
+        return for_each_batch(increments, process, target, interval, "update")
 
 
 def read_metrics(spark: SparkSession, target: str) -> DataFrame:

@@ -189,6 +189,45 @@ def test_the_state_of_deduplication_is_as_wide_as_its_backlog_needs(spark, tmp_p
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
+def land(spark, rows, landings):
+    """Add rows to the landing folders of their logs, and return the bytes that all of them now hold."""
+    for log, landing in zip(logs(spark, rows), landings):
+        log.drop("event_date").coalesce(1).write.mode("append").parquet(landing)
+    return sum(file.stat().st_size for landing in landings for file in Path(landing).glob("part-*"))
+
+
+def state_widths(query):
+    """Wait for a stream to catch up, and return the numbers of partitions that its state has."""
+    query.awaitTermination()
+    return {operator.numShufflePartitions for operator in query.lastProgress.stateOperators}
+
+
+@pytest.mark.parametrize("start_job", [monitoring.start_monitor_metrics, monitoring.start_alerts])
+def test_the_users_of_buckets_are_spread_as_widely_as_both_backlogs_need(
+    spark, tmp_path, target, monkeypatch, start_job
+):
+    landings, width = [f"{tmp_path}/feed", f"{tmp_path}/messages"], spark.conf.get("spark.sql.shuffle.partitions")
+    backlog = land(spark, [row for user in range(80) for row in (view(user % 40), message(user % 20, 1))], landings)
+    monkeypatch.setattr("feedgauge.session._LOG_BYTES_PER_USER_PARTITION", backlog // 11, raising=False)
+    assert state_widths(start_job(spark, *landings, target)) == {11}
+    land(spark, [like(1), like(40), message(1, 2), view(1, "06-13 13:00")], landings)
+    assert state_widths(start_job(spark, *landings, target)) == {11}
+    assert rows_of(monitoring.read_metrics(spark, target))[0] == (at("06-13 12:00"), 41, 20, 2, 80, 0.025, 81)
+    assert not list(Path(target).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
+def test_a_stream_that_began_small_keeps_its_users_when_a_backlog_arrives(spark, tmp_path, target, monkeypatch):
+    landings = [f"{tmp_path}/feed", f"{tmp_path}/messages"]
+    land(spark, [view(1), view(2), message(1, 2)], landings)
+    widths = state_widths(monitoring.start_monitor_metrics(spark, *landings, target))
+    assert list(Path(target).rglob("*.changelog"))
+    backlog = land(spark, [like(1), view(3), view(3), view(1, "06-13 13:00")], landings)
+    monkeypatch.setattr("feedgauge.session._LOG_BYTES_PER_USER_PARTITION", backlog // 11, raising=False)
+    assert state_widths(monitoring.start_monitor_metrics(spark, *landings, target)) == widths
+    assert rows_of(monitoring.read_metrics(spark, target)) == [(at("06-13 12:00"), 3, 1, 1, 4, 0.25, 1)]
+
+
 def rows_opened_by(run):
     """The rows of all the stored tables and partitions that a function opens."""
     opened, read = [], DataFrameReader.parquet
