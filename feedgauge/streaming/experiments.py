@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from feedgauge.experiments.portfolio import plan_rows
 from feedgauge.functions.measures import ctr
 from feedgauge.operators.tallies import tally_feed
+from feedgauge.session import user_state_sized_for
 from feedgauge.sources import schemas, tables
-from feedgauge.sources.logs import Readable, read_declared, stream_feed
+from feedgauge.sources.logs import Readable, read_declared, stored_bytes, stream_feed
 from feedgauge.streaming.batches import add_to_totals, first_sightings, for_each_batch
 
 _ARM = ("experiment_id", "arm")
@@ -25,6 +26,7 @@ def start_experiment_board(
     """Keep exact users, likes, views and pooled CTR current for both arms of every plan.
 
     The state remembers each arm's users, so every figure of a batch is an increment that simply adds up.
+    The files that wait at the first start set its number of partitions.
     """
 
     def process(increments: DataFrame, batch_id: int) -> None:
@@ -36,7 +38,8 @@ def start_experiment_board(
     rows = plan_rows(events, read_declared(spark, plans, schemas.EXPERIMENT_PLANS))
     newcomers = first_sightings(rows, [*_ARM, "user_id"]).select(*_ARM, F.lit(1).alias("users"))
     increments = tally_feed(rows).select(*_ARM, "likes", "views").unionByName(newcomers, allowMissingColumns=True)
-    return for_each_batch(increments, process, target, interval, "update")
+    with user_state_sized_for(spark, stored_bytes(spark, feed)):
+        return for_each_batch(increments, process, target, interval, "update")
 
 
 def read_board(spark: SparkSession, target: str) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from feedgauge.plans import inputs, streams, streams_sql
+from feedgauge.sources import schemas
 from feedgauge.streaming import experiments, ingest, monitoring, new_users, slices
 from feedgauge.streaming.batches import follow
 from feedgauge.streaming.replay import replay_files, replay_logs
-from tests.builders import at, feed_log, like, logs, message, view
+from tests.builders import at, day, feed_log, frame, like, logs, message, view
 from tests.compare import assert_matches_sql, database, rows_of
 from tests.costs import stages_of
 
@@ -228,6 +229,19 @@ def test_a_stream_that_began_small_keeps_its_users_when_a_backlog_arrives(spark,
     assert rows_of(monitoring.read_metrics(spark, target)) == [(at("06-13 12:00"), 3, 1, 1, 4, 0.25, 1)]
 
 
+def test_the_users_of_the_board_are_spread_as_widely_as_its_backlog_needs(spark, tmp_path, target, monkeypatch):
+    plans = frame(spark, [(7, "ranker", "salt", 2, 0, 1, day("06-01"), None)], schemas.EXPERIMENT_PLANS.toDDL())
+    landing, width = f"{tmp_path}/feed", spark.conf.get("spark.sql.shuffle.partitions")
+    backlog = land(spark, [view(user % 40, exp_group=user % 2) for user in range(80)], [landing])
+    monkeypatch.setattr("feedgauge.session._LOG_BYTES_PER_USER_PARTITION", backlog // 11, raising=False)
+    assert state_widths(experiments.start_experiment_board(spark, landing, plans, target)) == {11}
+    land(spark, [like(0), like(40)], [landing])
+    assert state_widths(experiments.start_experiment_board(spark, landing, plans, target)) == {11}
+    board = rows_of(experiments.read_board(spark, target))
+    assert board == [(7, "control", 21, 2, 40, 0.05), (7, "treatment", 20, 0, 40, 0.0)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
 def rows_opened_by(run):
     """The rows of all the stored tables and partitions that a function opens."""
     opened, read = [], DataFrameReader.parquet
