@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import blocks
-from feedgauge.llm.arrays import Ragged, full_tally, look_up, partial_tallies, ranges, runs, tally
+from feedgauge.llm.arrays import Ragged, full_tally, partial_tallies, ranges, runs, tally
 from feedgauge.llm.batches import Batches, map_batches, map_texts
 from feedgauge.llm.blocks import BLOCKS, SENDER_CHUNK_BYTES, Block, send, shard_of, to_blocks
 from feedgauge.llm.corpus import count_spectrum, most_frequent, one_per_id, stored
@@ -38,6 +39,7 @@ MAX_DISCOUNTED = 5
 
 _END_HASH = -1
 _PENDING_NGRAMS = 1 << 19
+_POOLED_TOKENS = 1 << 16
 # Logarithms are whole multiples of this, so their sums do not depend on the order of the additions.
 _LOG_UNIT = 2.0**-24
 _BUSY_SHARD = 4
@@ -203,42 +205,69 @@ def good_turing_discounts(counts: np.ndarray, items: np.ndarray) -> np.ndarray:
     return factors
 
 
-class _Numbering:
-    """Consecutive numbers for the lexicon, the unlisted words of some n-grams, and lastly any word not among these."""
+class _Coding:
+    """One number for each of some n-grams, which tells it from any other n-gram and orders them by context.
 
-    def __init__(self, ngrams: np.ndarray, lexicon: Lexicon):
-        self._lexicon, self._others = lexicon, tally(ngrams[lexicon.unlisted(ngrams)])[0]
-        self.size = lexicon.n_ids + len(self._others) + 1
+    The words are its digits: the lexicon's ids, then one for all words not met here, then the unlisted words that are.
+    Where three digits exceed 64 bits, a context goes by its rank. Only the order of keys holds beyond one coding.
+    """
 
-    def keys(self, rows: np.ndarray) -> np.ndarray:
-        """One number per column of one or two rows of ids."""
-        keys = 0
+    def __init__(self, ngrams: np.ndarray, lexicon: Lexicon):
+        self._lexicon, self._order = lexicon, len(ngrams)
+        self._others = pd.Index(tally(ngrams[lexicon.unlisted(ngrams)])[0])
+        self.base = lexicon.n_ids + 1 + len(self._others)
+        fits = self.base**self._order <= np.iinfo(np.int64).max
+        self._ranked = None if fits else tally(self._number(ngrams[:-1]))[0]
+
+    def keys(self, ngrams: np.ndarray) -> np.ndarray:
+        """The key of each n-gram. Without its last digit, it stands for the context."""
+        if self._ranked is None:
+            return self._number(ngrams)
+        return _places(self._ranked, self._number(ngrams[:-1])) * self.base + self._number(ngrams[-1:])
+
+    def ngrams(self, keys: np.ndarray) -> np.ndarray:
+        """The inverse of ``keys``, for the n-grams that the coding was made for."""
+        ngrams = np.empty((self._order, len(keys)), np.int64)
+        ngrams[0] = keys
+        for row in range(self._order - 1, 0, -1):
+            np.divmod(ngrams[0], self.base, out=(ngrams[0], ngrams[row]))
+            if self._ranked is not None and row == self._order - 1:
+                ngrams[0] = self._ranked[ngrams[0]]
+        for ids in ngrams:
+            unlisted = np.flatnonzero(self._lexicon.unlisted(ids))
+            ids[unlisted] = self._others.to_numpy()[ids[unlisted] - self._lexicon.n_ids - 1]
+        return ngrams
+
+    def _number(self, rows: np.ndarray) -> np.ndarray:
+        numbers = np.zeros(rows.shape[1], np.int64)
         for ids in rows:
-            numbers, unlisted = ids.copy(), np.flatnonzero(self._lexicon.unlisted(ids))
-            found, places = look_up(self._others, ids[unlisted])
-            numbers[unlisted] = self.size - 1
-            numbers[unlisted[found]] = self._lexicon.n_ids + places
-            keys = keys * self.size + numbers
-        return keys
+            digits, unlisted = ids.copy(), np.flatnonzero(self._lexicon.unlisted(ids))
+            digits[unlisted] = self._lexicon.n_ids + 1 + self._others.get_indexer(ids[unlisted])
+            numbers *= self.base
+            numbers += digits
+        return numbers
 
 
 class _Level:
-    """One shard's n-grams of one order, given in the order of their sort keys and so grouped by context."""
+    """One shard's n-grams of one order, given in the order of their keys and so grouped by context."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lexicon: Lexicon):
         """A context that discounts nothing saves one count."""
-        self._numbering = _Numbering(ngrams, lexicon)
-        self.contexts = runs(self._numbering.keys(ngrams[:-1]))
-        self._histories = self.contexts.values[self.contexts.offsets[:-1]]
-        self._keys = self.contexts.owners() * self._numbering.size + self._numbering.keys(ngrams[-1:])
+        self.coding = _Coding(ngrams, lexicon)
+        self._keys = self.coding.keys(ngrams)
+        self.contexts = runs(self._keys // self.coding.base).holding(self._keys)
+        self._histories = self._keys[self.contexts.offsets[:-1]] // self.coding.base
         kept, totals = _discounted(counts, discounts), self.contexts.sums(counts)
         totals += self.contexts.sums(kept) == totals
         self.probabilities = kept / np.repeat(totals, self.contexts.sizes)
 
-    def find(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each n-gram's context and its own place; -1 for what was never seen."""
-        contexts = _places(self._histories, self._numbering.keys(ngrams[:-1]))
-        return contexts, _places(self._keys, contexts * self._numbering.size + self._numbering.keys(ngrams[-1:]))
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each n-gram; -1 for one that was never seen."""
+        return _places(self._keys, keys)
+
+    def find_contexts(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each n-gram's context; -1 for one that was never seen."""
+        return _places(self._histories, keys // self.coding.base)
 
     def backoff_weights(self, shorter: np.ndarray) -> np.ndarray:
         """Per context, its spare probability over that which the shorter context gives to the same unseen words."""
@@ -276,15 +305,18 @@ class _Shard:
         if len(ngrams) not in self._levels:
             return self.log_probabilities(_shortened(ngrams))
         level, own, backoffs = self._levels[len(ngrams)]
-        contexts, places = level.find(ngrams)
-        result = np.where(places >= 0, own[places], np.where(contexts >= 0, backoffs[contexts], 0))
-        result[places < 0] += self.log_probabilities(_shortened(ngrams).compress(places < 0, axis=1))
+        keys = level.coding.keys(ngrams)
+        places = level.find(keys)
+        result, unseen = own[places], np.flatnonzero(places < 0)
+        contexts = level.find_contexts(keys[unseen])
+        shorter = self.log_probabilities(_shortened(ngrams.take(unseen, axis=1)))
+        result[unseen] = np.where(contexts >= 0, backoffs[contexts], 0) + shorter
         return result
 
     def _seen_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         if len(ngrams) > 1:
             level = self._levels[len(ngrams)][0]
-            return level.probabilities[level.find(ngrams)[1]]
+            return level.probabilities[level.find(level.coding.keys(ngrams))]
         (ids,) = ngrams
         result, unlisted = self._lexicon.probabilities(ids), self._lexicon.unlisted(ids)
         result[unlisted] = self._lexicon.unigrams.probability(self._counts[np.searchsorted(self._words, ids[unlisted])])
@@ -295,25 +327,58 @@ def _tokens(texts: pa.Array) -> Ragged:
     return folded_words(texts).padded(_END_HASH)
 
 
-def _sort_keys(ngrams: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """Numbers that tell these n-grams apart and order them by context. Only their order holds beyond one call."""
-    numbering = _Numbering(ngrams, lexicon)
-    contexts = numbering.keys(ngrams[:-1])
-    if numbering.size ** len(ngrams) > np.iinfo(np.int64).max:
-        contexts = np.unique(contexts, return_inverse=True)[1]
-    return contexts * numbering.size + numbering.keys(ngrams[-1:])
+def _tallied(ngrams: np.ndarray, counts: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, each with the sum of its counts.
 
+    Bare keys sort several times faster than records do, so only the counts above one are carried through a sort.
+    """
+    coding, repeated = _Coding(ngrams, lexicon), np.flatnonzero(counts > 1)
+    distinct, totals = tally(coding.keys(ngrams))
+    frequent, surplus = tally(coding.keys(ngrams.take(repeated, axis=1)), counts[repeated] - 1)
+    totals[np.searchsorted(distinct, frequent)] += surplus
+    return coding.ngrams(distinct), totals
+
+
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of keys by their high bits. The low ones give way to each key's place, so that it is sorted bare."""
+    place_bits = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
+    return np.sort((keys >> excess << place_bits) | np.arange(len(keys))) & ((1 << place_bits) - 1)
+
+
+def _table(parts: Iterator[Block], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted n-grams and their counts, from the blocks that they were cut into, which come in any order."""
+    pieces = [part.columns() for part in parts]
+    firsts = np.stack([piece[:-1, 0] for piece in pieces], axis=1)
+    records = np.concatenate([pieces[place] for place in np.argsort(_Coding(firsts, lexicon).keys(firsts))], axis=1)
+    return records[:-1], records[-1]
 
-def _tallied(ngrams: np.ndarray, counts: np.ndarray, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, each with the sum of its counts."""
-    keys = _sort_keys(ngrams, lexicon)
-    places = np.argsort(keys)
-    groups = runs(keys[places])
-    return ngrams.take(places[groups.offsets[:-1]], axis=1), groups.sums(counts[places])
+
+def _pooled(parts: Iterator[Block]) -> Iterator[np.ndarray]:
+    """The records of blocks in batches of a bounded size, which does not shrink as more shards make blocks smaller."""
+    pending, room = [], _POOLED_TOKENS
+    for part in parts:
+        if room <= 0:
+            yield np.concatenate(pending, axis=1)
+            pending, room = [], _POOLED_TOKENS
+        pending.append(part.columns())
+        room -= pending[-1].shape[1]
+    yield np.concatenate(pending, axis=1)
+
+
+def _document_sums(shard: _Shard, tokens: Iterator[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents with the sum of their tokens' logarithms. A document may come up several times."""
+    for records in _pooled(tokens):
+        owners, doc_ids = pd.factorize(records[-1])
+        units = np.zeros(len(doc_ids), np.int64)
+        np.add.at(units, owners, shard.log_probabilities(records[:-1]))
+        yield doc_ids, units
 
 
 def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(keys, wanted)
+    """The place of each wanted value among sorted keys, or -1. Searching in order keeps the keys in the CPU's cache."""
+    order, places = _rough_order(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
     return np.where(keys.take(places, mode="clip") == wanted, places, -1)
 
 
@@ -364,27 +429,32 @@ def _copied(copies: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _count_ngrams(texts: DataFrame, shared: Broadcast[Lexicon]) -> DataFrame:
     """Blocks of n-grams with their counts, of the unlisted words that they end in, and of a summary.
 
-    A split word's bigrams need ``copies`` for all its shards.
+    A shard has all trigrams around a word that is not split, and gets its bigrams from these. Only a split word's
+    bigrams are sent, and they need ``copies`` for all its shards.
     """
 
+    def with_bigrams(ngrams: np.ndarray, counts: np.ndarray, split: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield ngrams, counts
+        if len(ngrams) > 2:
+            own = np.flatnonzero((shared.value.splits(ngrams[0]) > 1) == split)
+            yield _tallied(_shortened(ngrams).take(own, axis=1), counts[own], shared.value)
+
     def count(chunks: Batches) -> Batches:
         lexicon = shared.value
         for chunk in chunks:
             ngrams = lexicon.ngrams(_tokens(chunk["text"]))
-            counts = np.ones(ngrams.shape[1], np.int64)
-            for order in range(lexicon.order, 1, -1):
-                ngrams, counts = _tallied(ngrams, counts, lexicon)
-                yield send(lexicon.n_shards, order, lexicon.shards(ngrams), *ngrams, counts)
-                ngrams = _shortened(ngrams)
+            distinct = _tallied(ngrams, np.ones(ngrams.shape[1], np.int64), lexicon)
+            for ngrams, counts in with_bigrams(*distinct, split=True):
+                yield send(lexicon.n_shards, len(ngrams), lexicon.shards(ngrams), *ngrams, counts)
 
     def add_up(shard: int, received: Iterator[Block]) -> Batches:
         def own_blocks(copies: int, kind: int, *columns: np.ndarray | int) -> pa.RecordBatch:
             return _copied(copies, to_blocks(kind, shard, *np.broadcast_arrays(*columns)))
 
         lexicon = shared.value
-        for order, parts in blocks.by_kind(received):
-            ngrams, counts = _merged_counts(parts, lexicon)
-            classes = counts.clip(max=MAX_DISCOUNTED + 2)
+        tables = (with_bigrams(*_merged_counts(parts, lexicon), split=False) for _, parts in blocks.by_kind(received))
+        for ngrams, counts in chain.from_iterable(tables):
+            order, classes = len(ngrams), counts.clip(max=MAX_DISCOUNTED + 2)
             sizes, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
             yield own_blocks(1, _SUMMARY, shard, order, np.arange(len(sizes)), sizes, tokens)
             if order > 2:
@@ -414,6 +484,13 @@ def _unlisted_unigrams(counts: DataFrame, word_counts: DataFrame) -> DataFrame:
     return map_batches(wanted.repartition("shard").sortWithinPartitions("shard", "word"), pack, _COPIED_BLOCKS)
 
 
+def _distinct_unigrams(parts: Iterator[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's unlisted words in order. One that follows several words may arrive repeatedly, with its whole count."""
+    words, counts = blocks.joined(parts)
+    words, firsts = np.unique(words, return_index=True)
+    return words[np.newaxis], counts[firsts]
+
+
 def _discounts_of(summary: DataFrame) -> np.ndarray:
     spectrum = summary.groupBy("count").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     return good_turing_discounts(spectrum["count"].to_numpy(), spectrum["ngrams"].to_numpy())
@@ -431,7 +508,7 @@ def _complete_shards(counts: DataFrame, word_counts: DataFrame, shared: Broadcas
 
     def merge(number: int, received: Iterator[Block]) -> Batches:
         for order, parts in blocks.by_kind(received):
-            ngrams, totals = _merged_counts(parts, shared.value)
+            ngrams, totals = _merged_counts(parts, shared.value) if order > 1 else _distinct_unigrams(parts)
             yield to_blocks(order, number, *ngrams, totals)
 
     shorter = counts.where(F.col("kind") == 2).union(_unlisted_unigrams(counts, word_counts))
@@ -449,25 +526,22 @@ def _ngram_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
         for chunk in chunks:
             words = _tokens(chunk["text"])
             ngrams = lexicon.ngrams(words)
-            places = np.argsort(_sort_keys(ngrams, lexicon))
+            places = _rough_order(_Coding(ngrams[:-1], lexicon).keys(ngrams[:-1]))
             ngrams, doc_ids = ngrams.take(places, axis=1), np.repeat(chunk["doc_id"].to_numpy(), words.sizes)[places]
             shards = lexicon.shards(ngrams)
-            first, end = (np.searchsorted(replicated, shards, side) for side in ("left", "right"))
-            replica = first + shard_of(doc_ids, end - first + 1)
-            shards = np.where(replica < end, n_shards + replica, shards)
+            busy = np.flatnonzero(np.isin(shards, replicated))
+            first, end = (np.searchsorted(replicated, shards[busy], side) for side in ("left", "right"))
+            replica = first + shard_of(doc_ids[busy], end - first + 1)
+            shards[busy] = np.where(replica < end, n_shards + replica, shards[busy])
             yield send(n_shards + len(replicated), _TOKENS, shards, *ngrams, doc_ids)
 
     def evaluate(_: int, received: Iterator[Block]) -> Batches:
         shard = _Shard(shared.value, discounts)
         for kind, parts in blocks.by_kind(received):
             if kind != _TOKENS:
-                records = blocks.joined(parts)
-                records = records.take(np.argsort(_sort_keys(records[:kind], shared.value), kind="stable"), axis=1)
-                shard.load(records[:kind], records[kind])
+                shard.load(*_table(parts, shared.value))
                 continue
-            asked = map(Block.columns, parts)
-            sums = (tally(records[-1], shard.log_probabilities(records[:-1])) for records in asked)
-            for doc_ids, units in partial_tallies(sums):
+            for doc_ids, units in partial_tallies(_document_sums(shard, parts)):
                 yield send(n_shards, _SUMS, shard_of(doc_ids, n_shards), doc_ids, units)
 
     def add_up(_: int, received: Iterator[Block]) -> Batches:
@@ -496,12 +570,13 @@ def _word_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     def split(chunks: Batches) -> Batches:
         lexicon = shared.value
+        add_half = np.log10((lexicon.counts + 0.5) / unigrams.add_half_total)
         for chunk in chunks:
             tokens = _tokens(chunk["text"])
             ids = lexicon.ids(tokens)
             unlisted = lexicon.unlisted(ids)
             own = tokens.holding(ids - _FIRST_WORD).where(~unlisted)
-            base_scores = own.sums(np.log10((lexicon.counts[own.values] + 0.5) / unigrams.add_half_total))
+            base_scores = own.sums(add_half[own.values])
             columns = [chunk["doc_id"], own.sizes, base_scores, tokens.where(unlisted).to_arrow()]
             yield pa.record_batch(columns, ["doc_id", "n_known", "base_score", "rare"])
 

@@ -3,12 +3,15 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from feedgauge.llm import blocks, katz, plans
+from feedgauge.llm.arrays import full_tally
 from tests.compare import assert_rows
+from tests.costs import rows_shuffled_by
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, words_of
 
 START, END, UNSEEN = ("start",), ("end",), ("unseen",)
@@ -93,6 +96,50 @@ def test_the_size_of_the_lexicon_changes_no_score_and_words_seen_once_keep_their
     assert none == whole and whole[0] > whole[1] + 3
 
 
+def test_an_unlisted_word_that_follows_several_split_words_keeps_its_count(spark):
+    training = [prose(seed, 150) for seed in range(60)]
+    docs, plain = documents(spark, enumerate(training)), PlainKatz(training, 3)
+    found = katz.score_documents(docs, katz.train_katz(docs, lexicon_size=40))
+    assert_rows(found, [plain.row(*row) for row in enumerate(training)], tolerance=1e-5)
+
+
+def test_counting_shuffles_no_bigrams_of_words_that_are_not_split(spark):
+    texts = spark.createDataFrame([(prose(1, 5000),)], "text string")
+    lexicon = katz.train_katz(texts, lexicon_size=0).lexicon
+    assert 0 < rows_shuffled_by(spark, katz._count_ngrams(texts, lexicon).collect) <= lexicon.value.n_shards
+
+
+def test_tokens_of_many_small_blocks_are_looked_up_in_few_bounded_batches():
+    (block,) = blocks.to_blocks(katz._TOKENS, 0, np.full(100, 2**45 + 1), np.arange(100) % 2 - 1).to_pylist()
+    shard = Mock(**{"log_probabilities.side_effect": lambda ngrams: ngrams[0]})
+    doc_ids, units = full_tally(katz._document_sums(shard, [blocks.Block(**block)] * 1000))
+    assert doc_ids.tolist() == [-1, 0] and units.tolist() == [50_000 * (2**45 + 1)] * 2
+    assert shard.log_probabilities.call_count == 2
+
+
+def test_a_table_is_put_together_from_blocks_in_any_order():
+    lexicon = katz.Lexicon(np.arange(50), None, None, 3, 1)
+    drawn = np.random.default_rng(1).integers(-30, 80, (3, 200_000))
+    ngrams, counts = katz._tallied(drawn, np.ones(200_000, np.int64), lexicon)
+    parts = [blocks.Block(**row) for row in blocks.to_blocks(3, 0, *ngrams, counts).to_pylist()]
+    assert len(parts) > 2 and np.array_equal(np.vstack(katz._table(parts[::-1], lexicon)), np.vstack([ngrams, counts]))
+
+
+@pytest.mark.parametrize("lexicon_size", [0, 4, 2**22])
+def test_ngrams_are_counted_and_found_whatever_their_ids(lexicon_size):
+    lexicon, chance = katz.Lexicon(np.arange(lexicon_size), None, None, 3, 1), np.random.default_rng(2)
+    ids = np.array([-(2**63), -1, *range(7), 2**22, 2**62, 2**63 - 1])
+    drawn, amounts = chance.choice(ids, (3, 300)), chance.integers(1, 4, 300)
+    expected = Counter(map(tuple, drawn.repeat(amounts, axis=1).T))
+    ngrams, counts = katz._tallied(drawn, amounts, lexicon)
+    assert sorted(zip(map(tuple, ngrams.T), counts)) == sorted(expected.items())
+
+    level, asked = katz._Level(ngrams, counts, np.ones(1), lexicon), chance.choice([*ids, -5, 9], (3, 3000))
+    keys, contexts = level.coding.keys(asked), {ngram[:2] for ngram in expected}
+    assert np.append(counts, 0)[level.find(keys)].tolist() == [expected[tuple(ngram)] for ngram in asked.T]
+    assert (level.find_contexts(keys) >= 0).tolist() == [tuple(ngram[:2]) in contexts for ngram in asked.T]
+
+
 def test_the_stored_model_holds_only_ids_and_counts(spark):
     model = katz.train_katz(documents(spark, enumerate(["a a b", "a a a c"])))
     widths = {(row.kind, len(blocks.Block(*row).columns())) for row in model.ngrams.collect()}
